@@ -25,6 +25,11 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def earliest_time() -> Column:
+    """A time before that of any record, for periods that have no lower bound."""
+    return F.expr("TIMESTAMP_NTZ '0000-01-01 00:00:00'")
+
+
 def parse_time(text: Column | str) -> Column:
     """Feed time text as a timestamp; null unless it is a valid ``yyyy-MM-dd HH:mm:ss``."""
     text = _column(text).cast("string")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from recohort.functions.times import run_time
 from recohort.jobs.batches import apply_once
 from recohort.jobs.layouts import bucketed
+from recohort.jobs.merges import stored_for
 from recohort.operators.joins import splittable_join, stack
 from recohort.plans.timeline import return_timeline
 from recohort.sources.schemas import USER
@@ -53,7 +54,7 @@ class LiveTimeline:
             self.timeline.overwrite(rows, _LAYOUT, notes)
 
     def _episodes_of(self, users: DataFrame, run_date: date) -> DataFrame:
-        return return_timeline(stage(self.log.matching(users), "returns"), run_date)
+        return return_timeline(stage(stored_for(self.log, users), "returns"), run_date)
 
     def _moved(self, returns: DataFrame, old_run_date: date, run_date: date) -> DataFrame:
         """The whole timeline under a new run date, which moves the end of every open episode."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recohort.jobs.layouts import BY_SLICE
+from recohort.jobs.merges import stored_for
 from recohort.operators.groups import first_per_group
 from recohort.operators.joins import stack
 from recohort.plans import reinstalls
@@ -79,7 +80,7 @@ def repair_missing_slices(
     return missing
 
 
-def merge_events(data: Dataset, table: Table, events: DataFrame) -> None:
+def merge_events(data: Dataset, table: Table, events: DataFrame, notes: Notes | None = None) -> None:
     """Take in feed events that arrived after their day was loaded.
 
     An event that beats the stored one of its user and day replaces that day's rows. One that only
@@ -92,9 +93,9 @@ def merge_events(data: Dataset, table: Table, events: DataFrame) -> None:
     first, last = arrivals.agg(F.min("install_date"), F.max("install_date")).first()
     if first is None:
         return
-    holders = table.matching(arrivals.select(*USER_DAY)).select(arrivals.columns)
+    holders = stored_for(table, arrivals.select(*USER_DAY)).select(arrivals.columns)
     rivals = stack([holders.withColumn("new", F.lit(False)), arrivals.withColumn("new", F.lit(True))])
     winners = first_per_group(rivals, USER_DAY, [*contest, "new"]).where("new")
     activity = reinstalls.daily_activity(data.snapshots, apps, DayRange(first, last))
     rows = stage(reinstalls.join_activity_snapshot(winners, activity), "new_winners")
-    table.upsert(rows, rows.select(*USER_DAY))
+    table.upsert(rows, rows.select(*USER_DAY), notes)

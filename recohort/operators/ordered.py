@@ -77,14 +77,17 @@ def running(
     """Replace each column in ``folds`` by its fold over the key's rows up to this one.
 
     ``order`` starts with a timestamp column, and rows that tie in it see each other. ``backward``
-    runs from the last row instead. Keys and order must not be null.
+    runs from the last row instead. A row with a null in its keys or order has no place: it gets
+    null, and must not bring a value itself.
     """
     direction = F.desc if backward else F.asc
+    position = [*keys, *order]
 
     def scan(part: DataFrame, *within: str) -> DataFrame:
         window = Window.partitionBy(*keys, *within).orderBy(*map(direction, order))
+        placed = known(*position)
         return part.withColumns(
-            {name: fold.aggregate(name).over(window) for name, fold in folds.items()}
+            {name: F.when(placed, fold.aggregate(name).over(window)) for name, fold in folds.items()}
         )
 
     def by_hour(part: DataFrame) -> DataFrame:
@@ -104,8 +107,7 @@ def running(
                 for name, fold in folds.items()
             }
         )
-        position = [*keys, *order]
-        return splittable_join(part.drop(*folds), results.select(*position, *folds), position)
+        return splittable_join(part.drop(*folds), results.select(*position, *folds), position, "left")
 
     return hot.route(rows, ordinary=scan, hot=by_hour)
 
@@ -126,11 +128,10 @@ def asof_join(
     tie. Rows without a candidate, or with a null key or time, stay and get a null match. Both sides
     are merged into one order, so no pairs are formed.
     """
-    usable = known(*keys, time)
     offers = candidates.where(known(*keys, candidate_order[0])).select(
         *keys, F.col(candidate_order[0]).alias(time), F.struct(*candidate_order).alias("match")
     )
-    merged = stack([rows.where(usable).withColumn("_asks", F.lit(True)), offers])
+    merged = stack([rows.withColumn("_asks", F.lit(True)), offers])
     folds = {"match": MIN if forward else MAX}
     matched = running(merged, keys, [time], folds, hot, backward=forward).where("_asks")
-    return stack([matched.select(*rows.columns, "match"), rows.where(~usable)])
+    return matched.select(*rows.columns, "match")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recohort.plans import events, installs, links, reinstalls, report, returns, timeline
 from recohort.plans.spend import LinkedPurchases
@@ -46,6 +47,11 @@ class Dataset:
     def purchases(self) -> DataFrame:
         return self.inputs.table("purchases")
 
+    @cached_property
+    def payments(self) -> DataFrame:
+        """The purchases that brought money in: no refunds, and no zero or null amounts."""
+        return self.purchases.where(F.col("revenue_usd") > 0)
+
     @cached_property
     def registry(self) -> DataFrame:
         return self.inputs.table("app_registry")
@@ -124,6 +130,10 @@ class Dataset:
     def linked_purchases(self) -> LinkedPurchases:
         return LinkedPurchases(self.links, self.purchases)
 
+    @cached_property
+    def linked_payments(self) -> LinkedPurchases:
+        return LinkedPurchases(self.links, self.payments)
+
     @cached_property
     def credited_links(self) -> DataFrame:
         """Each user's players as the report counts them."""

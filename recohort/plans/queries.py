@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recohort.plans import coverage, returns
+from recohort.plans import coverage, reinstalls, returns
 from recohort.plans.dataset import Dataset
 from recohort.settings import Settings
 from recohort.sources.scratch import stage
@@ -15,6 +15,12 @@ def reinstall_events(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).events
 
 
+def normal_reinstalls_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Each return with its last activity from the latest earlier snapshot, however old that is."""
+    data = Dataset(spark, folder)
+    return reinstalls.returns_with_latest_snapshot(data.events, data.snapshots)
+
+
 def first_installs(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's first install ever per app, with its player and acquisition channel."""
     return Dataset(spark, folder).first_installs

@@ -4,14 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recohort.functions.times import from_epoch_millis, midnight, month_start
-from recohort.operators.joins import known, splittable_join
-from recohort.plans.events import filter_apps, first_event_per_day
+from recohort.functions.times import (
+    SECONDS_PER_DAY,
+    days_between,
+    epoch_to_day,
+    from_epoch_millis,
+    from_epoch_seconds,
+    midnight,
+    month_start,
+)
+from recohort.operators.joins import known, splittable_join, stack
+from recohort.plans.events import filter_apps, first_event_per_day, usable_events
 from recohort.plans.links import link_rows
-from recohort.plans.snapshots import midnight_snapshots
+from recohort.plans.snapshots import midnight_snapshots, user_snapshots
 from recohort.settings import DEFAULTS, DayRange
 from recohort.sources.schemas import RETURN_COLUMNS, USER, USER_DAY
 
@@ -49,6 +57,36 @@ def normal_reinstalls(
     return join_activity_snapshot(firsts, daily_activity(snapshots, apps, days))
 
 
+def returns_with_latest_snapshot(events: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every user's daily returns, with their last activity from the latest snapshot by that midnight.
+
+    Unlike for normal reinstalls, a missing export drops nothing. A snapshot counts from the first
+    midnight at or after it, so both sides reduce to one row per user and day before the window.
+    """
+    first_midnight = epoch_to_day(F.col("hour") + (SECONDS_PER_DAY - 1))
+    states = user_snapshots(snapshots).select(
+        *USER, first_midnight.alias("install_date"), F.struct("hour", "last_active").alias("state")
+    )
+    returns = usable_events(events).select(*USER_DAY, "install_time")
+    days = stack([returns, states]).groupBy(*USER_DAY)
+    days = days.agg(F.min("install_time").alias("install_time"), F.max("state").alias("state"))
+    latest = F.last("state", ignorenulls=True).over(Window.partitionBy(*USER).orderBy("install_date"))
+    last_active = from_epoch_millis("state.last_active")
+    return (
+        days.withColumn("state", latest)
+        .where(known("install_time"))
+        .select(
+            "app_short",
+            "user_id",
+            "install_date",
+            "install_time",
+            from_epoch_seconds("state.hour").alias("snapshot_time"),
+            last_active.alias("last_active"),
+            days_between(last_active, "install_date").alias("days_away"),
+        )
+    )
+
+
 def lost_candidates(events: DataFrame, apps: Sequence[str], days: DayRange) -> DataFrame:
     """Each user's first event per day across all apps, among those logged on the given days."""
     logged = days.months.holds(F.col("month")) & days.holds(F.col("event_time"))

@@ -91,8 +91,8 @@ def credited_links(identities: DataFrame, firsts: DataFrame) -> DataFrame:
     return credited.where(known(*LINK)).groupBy(*LINK).agg(F.count("*").alias("weight"))
 
 
-def episode_periods() -> dict[str, Period]:
-    """The periods over which an episode's revenue is measured.
+def episode_periods(*names: str) -> dict[str, Period]:
+    """The periods over which an episode's revenue columns are measured: the named ones, or all.
 
     Horizon N takes in the whole return day and the whole of day N, but stops short of the switch.
     ``revenue_all`` starts at the return itself and includes the switch. So a purchase at the switch
@@ -100,7 +100,14 @@ def episode_periods() -> dict[str, Period]:
     """
     start, switch = F.col("install_time"), F.col("switch_date")
     horizons = [Period(midnight(start), F.least(midnight(start, n + 1), switch)) for n in HORIZONS]
-    return dict(zip(REVENUE, [*horizons, Period.through(start, switch)], strict=True))
+    periods = dict(zip(REVENUE, [*horizons, Period.through(start, switch)], strict=True))
+    return {name: periods[name] for name in names or REVENUE}
+
+
+def days_before_return(days: int) -> Period:
+    """That many days before the return's day: the earlier one, if its date and time disagree."""
+    day = F.least(midnight("install_time"), midnight("install_date"))
+    return Period(midnight(day, -days), day)
 
 
 def reinstall_revenue(eligible: DataFrame, credited: LinkedPurchases) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 
@@ -91,5 +91,14 @@ class Settings:
     countries: tuple[str, ...] = REPORT_COUNTRIES
     channels: tuple[str, ...] = REPORT_CHANNELS
 
+    @property
+    def last_full_day(self) -> date:
+        return self.run_date - timedelta(days=1)
+
+    @property
+    def last_full_month(self) -> date:
+        """The first day of the last month that has ended by the run date."""
+        return (self.run_date.replace(day=1) - timedelta(days=1)).replace(day=1)
+
 
 DEFAULTS = Settings()

@@ -12,7 +12,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from recohort.sources.files import Files
 
@@ -67,3 +68,10 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage_counted(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Stage the rows, and count them on their way out."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, F.count("*").alias("rows")), name)
+    return staged, observation.get["rows"]

@@ -112,6 +112,10 @@ class Table:
     def exists(self) -> bool:
         return bool(self._versions(1))
 
+    def is_empty(self) -> bool:
+        """Whether the table has no files at all. This reads no data."""
+        return not self._current().folders
+
     @property
     def notes(self) -> Notes:
         """The latest value of every note that a write has left."""
@@ -123,13 +127,10 @@ class Table:
         folders = version.folders if partitions is None else version.folders_in(partitions)
         return self._scan(version, folders)
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that equal a row of ``keys`` on its columns; nulls equal each other.
-
-        Only the partitions in which the keys belong are read. ``keys`` is read twice.
-        """
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions in which the given rows belong."""
         version = self._current()
-        return _filter_by(self._scan(version, _touched(version, keys)), keys, "semi")
+        return self._scan(version, _touched(version, rows))
 
     def create(self, schema: StructType, layout: Layout = Layout()) -> None:
         """Publish an empty table, unless one exists."""
@@ -156,10 +157,16 @@ class Table:
         touched = _touched(version, keys)
         if touched:
             require_columns(self.path, version.schema, rows.schema)
-            kept = _filter_by(self._scan(version, touched), keys, "anti")
+            stored = self._scan(version, touched)
+            kept = splittable_join(stored, keys.distinct(), keys.columns, "anti", nulls_match=True)
             rows = kept.unionByName(rows, allowMissingColumns=True)
         self._add(replace(version, folders=sorted({*version.folders} - {*touched})), rows, notes)
 
+    def annotate(self, notes: Notes) -> None:
+        """Publish notes without changing any row."""
+        version = self._current(or_new=True)
+        self._publish(replace(version, notes={**version.notes, **notes}))
+
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Load folders that none of the latest versions reads: replaced, or never published."""
         versions = self._versions(keep_versions)
@@ -220,7 +227,3 @@ class Table:
 
 def _touched(version: _Version, keys: DataFrame) -> list[str]:
     return version.folders_in(version.layout.partitions_of(keys)) if version.folders else []
-
-
-def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return splittable_join(rows, keys.distinct(), keys.columns, how, nulls_match=True)
