@@ -48,15 +48,15 @@ def load_feeds(feed_rows: DataFrame, loaded: Table, quarantine: Table) -> None:
     quarantine.overwrite(judged.where(F.isnotnull("reason")), FEED_LAYOUT)
 
 
-def scan_month_partitions(table: Table, days: DayRange) -> DataFrame:
+def read_months(table: Table, days: DayRange) -> DataFrame:
     """The months that the days touch. The folders of other months are not even listed."""
     return table.read([month.isoformat() for month in days.month_starts()])
 
 
 def feed_load_summary(loaded: Table, quarantine: Table, days: DayRange) -> DataFrame:
     """Rows and the range of event times per feed, month and status, read back from both tables."""
-    good = scan_month_partitions(loaded, days).withColumn("status", F.lit("loaded"))
-    bad = scan_month_partitions(quarantine, days).withColumns(
+    good = read_months(loaded, days).withColumn("status", F.lit("loaded"))
+    bad = read_months(quarantine, days).withColumns(
         {"status": F.col("reason"), "event_time": parse_time("event_time")}
     )
     group = ["feed", "month", "status"]

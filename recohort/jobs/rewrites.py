@@ -19,7 +19,7 @@ from recohort.sources.table import Layout, Notes, Table
 def rewrite_and_swap(
     table: Table,
     transform: Callable[[DataFrame], DataFrame],
-    layout: Layout,
+    layout: Layout = Layout(),
     notes: Notes | None = None,
 ) -> None:
     """Replace the table, under its own name, by a transformation of it. The schema may change."""

@@ -1,15 +1,5 @@
 -- Ledger rows under the report's dimensions.
--- uses: attribution_ledger
-WITH shown_countries AS (
-    SELECT unnest(['US', 'JP', 'UK', 'DE', 'KR', 'CA', 'AU', 'FR', 'CN', 'IT', 'BR']) AS country
-),
-shown_channels AS (
-    SELECT unnest([
-        'googleadwords_int', 'vungle_int', 'applovin_int', 'unityads_int', 'ironsource_int',
-        'Facebook Ads', 'liftoff_int', 'aura_int', 'moloco_int', 'digitalturbine_int',
-        'mistplay_int', 'organic'
-    ]) AS channel
-)
+-- uses: attribution_ledger, shown_countries, shown_channels
 SELECT l.* REPLACE (
            coalesce(country, 'Other') AS country_code, coalesce(channel, 'Other') AS media_source
        ),

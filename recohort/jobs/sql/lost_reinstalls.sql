@@ -2,8 +2,7 @@
 WITH unknown_links AS (
     SELECT id AS user_id FROM identities ANTI JOIN users USING (player_id)
 )
-SELECT c.* EXCLUDE (feed, traffic, event_time, month),
-       CAST(c.install_date - 181 AS TIMESTAMP) AS last_active
+SELECT c.*, CAST(c.install_date - 181 AS TIMESTAMP) AS last_active
 FROM lost_candidates c
 JOIN unknown_links USING (user_id)
 ANTI JOIN users USING (user_id)

@@ -43,6 +43,17 @@ def splittable_join(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def join_keeping_unmatched(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], nulls_match: bool = False
+) -> DataFrame:
+    """A left join for hot keys on the right, a side that Spark only splits in an inner join.
+
+    Both sides are read twice.
+    """
+    unmatched = splittable_join(left, right.select(*keys).distinct(), keys, "anti", nulls_match)
+    return stack([splittable_join(left, right, keys, "inner", nulls_match), unmatched])
+
+
 def label_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``after`` with ``row_change``: ``inserted``, ``updated`` or ``unchanged``.
 

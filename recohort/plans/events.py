@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from recohort.functions.times import day_of, parse_time
 from recohort.operators.groups import first_per_group
 from recohort.operators.joins import known, stack
+from recohort.settings import DayRange
 from recohort.sources.inputs import FEEDS
-from recohort.sources.schemas import USER, USER_DAY
+from recohort.sources.schemas import RETURN_COLUMNS, USER, USER_DAY
 
 
 def feed_rows(read: Callable[[str], DataFrame]) -> DataFrame:
@@ -55,6 +56,11 @@ def filter_apps(rows: DataFrame, apps: Sequence[str]) -> DataFrame:
     return rows.where(F.col("app_short").isin(list(apps)))
 
 
+def filter_months(rows: DataFrame, days: DayRange) -> DataFrame:
+    """The feed rows filed under a month that the days touch. This prunes a feed split by month."""
+    return rows.where(days.months.holds(F.col("month")))
+
+
 def usable_events(events: DataFrame) -> DataFrame:
     """The events that say who came back, to which app, and when."""
     return events.where(known(*USER, "install_time"))
@@ -63,7 +69,8 @@ def usable_events(events: DataFrame) -> DataFrame:
 def first_event_per_day(events: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
     """The earliest event per key and day: several feeds often report the same return."""
     ties = [name for name in ("app_short", "media_source", "country_code") if name not in keys]
-    return first_per_group(events, [*keys, "install_date"], ["install_time", *ties])
+    reports = events.select([name for name in RETURN_COLUMNS if name != "last_active"])
+    return first_per_group(reports, [*keys, "install_date"], ["install_time", *ties])
 
 
 def daily_returns(events: DataFrame) -> DataFrame:

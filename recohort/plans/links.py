@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recohort.operators.joins import known
+from recohort.operators.joins import known, splittable_join
+from recohort.sources.schemas import USER
 
 LINK = ("user_id", "player_id", "app_short")
 
@@ -18,3 +19,10 @@ def link_rows(identities: DataFrame) -> DataFrame:
 def distinct_links(identities: DataFrame) -> DataFrame:
     """Each user's players in an app, once each and so with a ``weight`` of 1."""
     return link_rows(identities).where(known(*LINK)).distinct().withColumn("weight", F.lit(1))
+
+
+def join_identity(rows: DataFrame, links: DataFrame, match_app: bool = True) -> DataFrame:
+    """Each row once per link of its user: in the row's own app, or else in any."""
+    if match_app:
+        return splittable_join(rows, links, USER)
+    return splittable_join(rows, links.drop("app_short"), ["user_id"])

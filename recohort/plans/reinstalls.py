@@ -17,8 +17,8 @@ from recohort.functions.times import (
     month_start,
 )
 from recohort.operators.joins import known, splittable_join, stack
-from recohort.plans.events import filter_apps, first_event_per_day, usable_events
-from recohort.plans.links import link_rows
+from recohort.plans.events import filter_apps, filter_months, first_event_per_day, usable_events
+from recohort.plans.links import join_identity, link_rows
 from recohort.plans.snapshots import midnight_snapshots, user_snapshots
 from recohort.settings import DEFAULTS, DayRange
 from recohort.sources.schemas import RETURN_COLUMNS, USER, USER_DAY
@@ -26,7 +26,7 @@ from recohort.sources.schemas import RETURN_COLUMNS, USER, USER_DAY
 
 def backfill_events(events: DataFrame, apps: Sequence[str], days: DayRange) -> DataFrame:
     """The events that a load of those days sees: the ones filed under their own day's month."""
-    in_months = filter_apps(events, apps).where(days.months.holds(F.col("month")))
+    in_months = filter_months(filter_apps(events, apps), days)
     day = F.when(F.col("month") == month_start("install_date"), F.col("install_date"))
     return in_months.where(days.holds(day))
 
@@ -89,9 +89,9 @@ def returns_with_latest_snapshot(events: DataFrame, snapshots: DataFrame) -> Dat
 
 def lost_candidates(events: DataFrame, apps: Sequence[str], days: DayRange) -> DataFrame:
     """Each user's first event per day across all apps, among those logged on the given days."""
-    logged = days.months.holds(F.col("month")) & days.holds(F.col("event_time"))
-    in_scope = filter_apps(events, apps).where(known("user_id") & logged)
-    return first_event_per_day(in_scope, ["user_id"])
+    in_months = filter_months(filter_apps(events, apps), days)
+    logged = in_months.where(known("user_id") & days.holds(F.col("event_time")))
+    return first_event_per_day(logged, ["user_id"])
 
 
 def anti_join_known_returns(candidates: DataFrame, normal: DataFrame) -> DataFrame:
@@ -124,8 +124,8 @@ def lost_reinstalls(
 
     A return is listed once per link to an unknown player, in any app, so rows may repeat.
     """
-    unknown = anti_join_known_users(link_rows(identities), users).select("user_id")
+    unknown = anti_join_known_users(link_rows(identities), users)
     candidates = anti_join_known_returns(lost_candidates(events, apps, days), normal)
-    lost = splittable_join(candidates, unknown, ["user_id"])
+    lost = join_identity(candidates, unknown, match_app=False)
     last_active = impute_last_active("install_date", assumed_days_away)
     return lost.withColumn("last_active", last_active).select(*RETURN_COLUMNS)

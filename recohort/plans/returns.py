@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from recohort.functions.labels import inactivity_bucket, unmask_channel
 from recohort.functions.times import days_between, midnight
 from recohort.operators.groups import nulls_last
-from recohort.operators.joins import known, splittable_join
+from recohort.operators.joins import known, splittable_join, stack
 from recohort.operators.periods import Period
 from recohort.plans.links import LINK, link_rows
 from recohort.plans.spend import LinkedPurchases
 from recohort.settings import DEFAULTS, HORIZONS
 from recohort.sources.schemas import REVENUE, USER, USER_DAY
+from recohort.sources.scratch import stage
 
 
 def linked_episodes(timeline: DataFrame, identities: DataFrame) -> DataFrame:
@@ -29,7 +30,8 @@ def left_join_first_install(episodes: DataFrame, firsts: DataFrame) -> DataFrame
         F.col("media_source").alias("first_media_source"),
         F.lit(True).alias("has_install"),
     )
-    return episodes.join(origins, list(USER), "left").fillna({"has_install": False})
+    joined = episodes.join(origins, list(USER), "left").fillna({"has_install": False})
+    return joined.select(*episodes.columns, "first_install_time", "first_media_source", "has_install")
 
 
 def filter_eligible_returns(episodes: DataFrame, min_days_away: int) -> DataFrame:
@@ -104,6 +106,11 @@ def episode_periods(*names: str) -> dict[str, Period]:
     return {name: periods[name] for name in names or REVENUE}
 
 
+def episode_reach() -> Period:
+    """The time in which a purchase can count for any of an episode's revenue columns."""
+    return Period.through(midnight("install_time"), F.col("switch_date"))
+
+
 def days_before_return(days: int) -> Period:
     """That many days before the return's day: the earlier one, if its date and time disagree."""
     day = F.least(midnight("install_time"), midnight("install_date"))
@@ -118,7 +125,8 @@ def reinstall_revenue(eligible: DataFrame, credited: LinkedPurchases) -> DataFra
 def episode_purchases(timeline: DataFrame, linked: LinkedPurchases) -> DataFrame:
     """The purchases that can count for each episode; one row of nulls if there are none."""
     episodes = timeline.drop("country_code", "media_source", "last_active")
-    reach = Period.through(midnight("install_time"), F.col("switch_date"))
-    found = linked.within(episodes, reach).select(*USER_DAY, "player_id", "created", "revenue_usd")
-    listed = splittable_join(episodes, found, USER_DAY, "left", nulls_match=True)
-    return listed.withColumn("days_after", days_between("install_time", "created"))
+    found = linked.within(episodes, episode_reach())
+    found = stage(found.select(*episodes.columns, "player_id", "created", "revenue_usd"), "found")
+    paying = found.select(*USER_DAY).distinct()
+    unpaid = splittable_join(episodes, paying, USER_DAY, "anti", nulls_match=True)
+    return stack([found, unpaid]).withColumn("days_after", days_between("install_time", "created"))

@@ -1,5 +1,5 @@
 -- uses: reinstall_events, report_apps
-SELECT DISTINCT ON (user_id, install_date) *
+SELECT DISTINCT ON (user_id, install_date) * EXCLUDE (feed, traffic, event_time, month)
 FROM reinstall_events
 SEMI JOIN report_apps USING (app_short)
 WHERE user_id IS NOT NULL
