@@ -68,6 +68,5 @@ def install_record_audit(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Booked revenue split into what is credited to installs, returns, both or nothing."""
     data = Dataset(spark, folder)
-    return revenue.reconcile(
-        data.purchases, data.install_players, data.eligible_returns, data.credited_links
-    )
+    players, eligible = data.together("install_players", "eligible_returns")
+    return revenue.reconcile(data.purchases, players, eligible, data.credited_links)

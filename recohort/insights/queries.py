@@ -14,7 +14,7 @@ from recohort.sources.table import Table
 def net_install_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Each install cohort's revenue after taking out what its users' first returns earned."""
     data = Dataset(spark, folder)
-    return cohorts.net_install_revenue(data.install_revenue, data.reinstall_revenue)
+    return cohorts.net_install_revenue(*data.together("install_revenue", "reinstall_revenue"))
 
 
 def cohort_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,19 +61,19 @@ def multi_touch_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def reengagement_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Payers and revenue of re-engagements, which end other episodes but never reach the report."""
     data = Dataset(spark, folder)
-    return episodes.reengagement_revenue(data.timeline, data.linked_purchases)
+    return episodes.reengagement_revenue(*data.together("staged_timeline", "linked_purchases"))
 
 
 def absence_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How returns and their revenue change if another absence than 30 days is demanded."""
     data = Dataset(spark, folder, Settings(min_days_away=min(episodes.ABSENCE_THRESHOLDS)))
-    return episodes.absence_threshold_sweep(data.eligible_returns, data.credited_purchases)
+    return episodes.absence_threshold_sweep(*data.together("eligible_returns", "credited_purchases"))
 
 
 def spend_around_return(spark: SparkSession, folder: str) -> DataFrame:
     """Each returning user's spend in the 30 days before leaving and the 30 after coming back."""
     data = Dataset(spark, folder)
-    return episodes.spend_around_return(data.timeline, data.linked_purchases)
+    return episodes.spend_around_return(*data.together("staged_timeline", "linked_purchases"))
 
 
 def days_to_first_purchase(spark: SparkSession, folder: str) -> DataFrame:

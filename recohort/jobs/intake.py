@@ -89,4 +89,5 @@ def load_typed_returns(
     rejected = too_wide_column()
     create_typed_table(quarantine.spark, target, _SOURCED_RECORD, folder, RETURN_WIDTHS)
     insert_by_position(records.where(rejected.isNull()), target)
-    quarantine.overwrite(records.where(rejected.isNotNull()).withColumn("rejected_column", rejected))
+    too_wide = records.where(rejected.isNotNull()).withColumn("rejected_column", rejected)
+    quarantine.overwrite(too_wide, Layout(cluster_by=["rejected_column"]))

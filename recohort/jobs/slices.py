@@ -45,11 +45,17 @@ def write_slices(
         table.upsert(rows, slices.select(*SLICE), notes)
 
 
-def backfill(data: Dataset, table: Table, apps: Sequence[str], days: DayRange) -> None:
-    """Replace every slice of these apps and days. Fails on an app that the registry lacks."""
+def backfill(
+    data: Dataset,
+    table: Table,
+    apps: Sequence[str],
+    days: DayRange,
+    mode: WriteMode = WriteMode.REPLACE,
+) -> None:
+    """Load every slice of these apps and days. Fails on an app that the registry lacks."""
     resolve_apps(data.registry, apps)
     rows = reinstalls.normal_reinstalls(data.events, data.snapshots, apps, days)
-    write_slices(rows, table, planned_slices(data.spark, apps, days), WriteMode.REPLACE)
+    write_slices(rows, table, planned_slices(data.spark, apps, days), mode)
 
 
 def load_slices(

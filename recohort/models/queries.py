@@ -30,8 +30,8 @@ def predict_return(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_return_payer(spark: SparkSession, folder: str) -> DataFrame:
     """The chance, at the moment of a return, that the user pays within 30 days."""
-    data, store = Dataset(spark, folder), _new_store(spark)
-    return returners.predict_return_payer(data.eligible_returns, data.credited_purchases, store)
+    eligible, credited = Dataset(spark, folder).together("eligible_returns", "credited_purchases")
+    return returners.predict_return_payer(eligible, credited, _new_store(spark))
 
 
 def impute_lost_absence(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +61,5 @@ def markov_channel_credit(spark: SparkSession, folder: str) -> DataFrame:
 
 def paid_return_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue that each paid win-back channel adds over comparable organic returns."""
-    data = Dataset(spark, folder)
-    returns = uplift.comparable_returns(data.eligible_returns, data.linked_purchases, DEFAULTS.run_date)
-    return uplift.channel_uplift(returns)
+    eligible, linked = Dataset(spark, folder).together("eligible_returns", "linked_purchases")
+    return uplift.channel_uplift(uplift.comparable_returns(eligible, linked, DEFAULTS.run_date))

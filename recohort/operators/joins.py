@@ -43,6 +43,15 @@ def splittable_join(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark the side that is joined with the rows of hot keys alone.
+
+    Those rows may all be copies in one shuffle partition. A sort-merge join splits that partition,
+    whereas a switch to broadcasting after the shuffle would read it in a single task.
+    """
+    return rows.hint("merge")
+
+
 def join_keeping_unmatched(
     left: DataFrame, right: DataFrame, keys: Sequence[str], nulls_match: bool = False
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from recohort.functions.times import hour_number
 from recohort.operators.groups import nulls_last
-from recohort.operators.joins import known, splittable_join, stack
+from recohort.operators.joins import known, never_broadcast, splittable_join, stack
 from recohort.operators.skew import HotKeys
 
 
@@ -107,7 +107,8 @@ def running(
                 for name, fold in folds.items()
             }
         )
-        return splittable_join(part.drop(*folds), results.select(*position, *folds), position, "left")
+        results = never_broadcast(results.select(*position, *folds))
+        return splittable_join(part.drop(*folds), results, position, "left")
 
     return hot.route(rows, ordinary=scan, hot=by_hour)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recohort.functions.money import exact
 from recohort.functions.times import day_of, just_after, midnight
-from recohort.operators.joins import known, stack
+from recohort.operators.joins import known, never_broadcast, stack
 from recohort.operators.ordered import SUM, running
 from recohort.operators.skew import HotKeys
 
@@ -55,7 +55,7 @@ def period_join(
     if hot:
         first, last, day = (F.unix_date(day_of(time)) for time in ("_start", "_end", at))
         days = F.when(hot.test, F.sequence(first, last)).otherwise(F.array(F.lit(0)))
-        spans = spans.withColumn("_day", F.explode(days))
+        spans = never_broadcast(spans.withColumn("_day", F.explode(days)))
         points = points.withColumn("_day", F.when(hot.test, day).otherwise(0))
         on.append("_day")
     inside = Period(F.col("_start"), F.col("_end")).holds(F.col(at))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_SETTING = "spark.recohort.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 100_000
+_DEFAULT_HOT_KEY_ROWS = 25_000
 
 # Hot keys are listed in the plan. If there are more than this, every key is treated as hot.
 MAX_LISTED_KEYS = 10_000

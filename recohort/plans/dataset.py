@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recohort.plans import events, installs, links, reinstalls, report, returns, timeline
 from recohort.plans.spend import LinkedPurchases
+from recohort.session import side_by_side
 from recohort.settings import DEFAULTS, Settings
 from recohort.sources.inputs import Inputs
 from recohort.sources.scratch import stage
@@ -27,6 +28,10 @@ class Dataset:
         self.inputs = Inputs(spark, folder)
         self.settings = settings
 
+    def together(self, *names: str) -> list:
+        """The named results, built at the same time. They should not stage the same things."""
+        return side_by_side(self.spark, *[partial(getattr, self, name) for name in names])
+
     @cached_property
     def snapshots(self) -> DataFrame:
         return self.inputs.table("activity_snapshots")
@@ -97,6 +102,10 @@ class Dataset:
         settings = self.settings
         return timeline.return_timeline(self.returns, settings.run_date, settings.dedupe_first)
 
+    @cached_property
+    def staged_timeline(self) -> DataFrame:
+        return stage(self.timeline, "timeline")
+
     @cached_property
     def first_installs(self) -> DataFrame:
         return installs.first_installs(self.users, self.partners, self.settings.apps)
@@ -145,11 +154,11 @@ class Dataset:
 
     @cached_property
     def reinstall_revenue(self) -> DataFrame:
-        return returns.reinstall_revenue(self.eligible_returns, self.credited_purchases)
+        return returns.reinstall_revenue(*self.together("eligible_returns", "credited_purchases"))
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return report.attribution_ledger(self.install_revenue, self.reinstall_revenue)
+        return report.attribution_ledger(*self.together("install_revenue", "reinstall_revenue"))
 
     @cached_property
     def report(self) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from recohort.plans import coverage, reinstalls, returns
 from recohort.plans.dataset import Dataset
 from recohort.settings import Settings
-from recohort.sources.scratch import stage
 
 
 def reinstall_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +48,7 @@ def reinstall_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def episode_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """The purchases in each episode of the timeline, for drilling into attributed revenue."""
     data = Dataset(spark, folder)
-    return returns.episode_purchases(stage(data.timeline, "timeline"), data.linked_purchases)
+    return returns.episode_purchases(*data.together("staged_timeline", "linked_purchases"))
 
 
 def attribution_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,15 +26,10 @@ UPSTREAM_RETURNS = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each table as ``<name>.parquet``: one file, or a folder of files.
-
-    Attributes:
-        files_per_batch: How many new files of a table a stream takes at once; all by default.
-    """
+    """A folder that holds each table as ``<name>.parquet``: one file, or a folder of files."""
 
     spark: SparkSession
     folder: str
-    files_per_batch: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -52,13 +47,13 @@ class Inputs:
         for name in names:
             require_columns(name, self.as_delivered(name).schema, INPUTS[name])
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it, under its declared schema."""
         reader = self.spark.readStream.schema(INPUTS[name])
         # The file source would otherwise skip files that are a week older than the newest one.
         reader = reader.option("maxFileAge", "36500d")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if Files(self.spark, self.folder).is_file(self.path(name)):
             # The file source takes a folder or a pattern, but not the name of one file.
             return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -59,11 +59,12 @@ class Layout:
         return {value or _NULL_PARTITION for (value,) in values}
 
     def write(self, rows: DataFrame, folder: str) -> None:
-        """Write files of an even size: rebalancing merges small groups and splits hot ones."""
+        """Write the rows. Rebalancing merges small groups and splits hot ones into even files."""
         folders = [self.partition] if self.partition else []
         if self.derived_from:
             rows = rows.withColumn(self.partition, self.partition_value())
-        rows = rows.hint("rebalance", *folders, *self.cluster_by)
+        if folders or self.cluster_by:
+            rows = rows.hint("rebalance", *folders, *self.cluster_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)
         rows.write.mode("append").partitionBy(*folders).parquet(folder)

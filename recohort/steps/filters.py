@@ -69,4 +69,4 @@ def union_return_types(spark: SparkSession, folder: str) -> DataFrame:
 def union_ledger_branches(spark: SparkSession, folder: str) -> DataFrame:
     """Install revenue and reinstall revenue in one table, before the minus columns are added."""
     data = Dataset(spark, folder)
-    return report.union_ledger_branches(data.install_revenue, data.reinstall_revenue)
+    return report.union_ledger_branches(*data.together("install_revenue", "reinstall_revenue"))

@@ -55,7 +55,7 @@ def join_fallback_key(spark: SparkSession, folder: str) -> DataFrame:
 def left_join_first_return(spark: SparkSession, folder: str) -> DataFrame:
     """Each counted install with the revenue of its user's first eligible return, if any."""
     data = Dataset(spark, folder)
-    entries = report.union_ledger_branches(data.install_revenue, data.reinstall_revenue)
+    entries = report.union_ledger_branches(*data.together("install_revenue", "reinstall_revenue"))
     install_rows = report.with_first_return(entries).where(report.is_install())
     return install_rows.select(*installs.INSTALL, *MINUS_REVENUE)
 

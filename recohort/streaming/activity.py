@@ -24,7 +24,7 @@ class LatestActivity(StreamJob):
     """Each user's current state. An older snapshot never overwrites a newer one."""
 
     def source(self) -> DataFrame:
-        return user_snapshots(self.data.inputs.stream("activity_snapshots")).select(
+        return user_snapshots(self._stream("activity_snapshots")).select(
             "app_short",
             "user_id",
             from_epoch_seconds("hour").alias("snapshot_time"),

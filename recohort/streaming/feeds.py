@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ from recohort.jobs.live_timeline import LiveTimeline
 from recohort.jobs.merges import accumulate, not_yet_stored
 from recohort.jobs.slices import merge_events
 from recohort.operators.joins import known, stack
-from recohort.plans.dataset import Dataset
 from recohort.plans.events import (
     feed_rows,
     filter_reattribution,
@@ -24,7 +25,7 @@ from recohort.plans.events import (
 from recohort.plans.timeline import upstream_returns
 from recohort.sources.schemas import RETURN_RECORD
 from recohort.sources.scratch import stage
-from recohort.sources.table import Layout, Notes
+from recohort.sources.table import Layout, Notes, Table
 from recohort.streaming.job import StreamJob
 
 
@@ -34,17 +35,17 @@ class FeedIngest(StreamJob):
     Events without an app, a user or a readable time go to ``quarantine`` as they came, with a reason.
     """
 
-    def __init__(self, data: Dataset, output: str) -> None:
-        super().__init__(data, output)
-        self.quarantine = self._open("quarantine")
+    @cached_property
+    def quarantine(self) -> Table:
+        return self._open("quarantine")
 
     def source(self) -> DataFrame:
-        rows = filter_reattribution(feed_rows(self.data.inputs.stream))
+        rows = filter_reattribution(feed_rows(self._stream))
         return rows.withColumn("reason", feed_fault(return_time_text()))
 
     def prepare(self, nothing: DataFrame) -> None:
         self.table.create(self._clean(nothing).schema, Layout("return_month", sort_by=["install_time"]))
-        self.quarantine.create(nothing.schema)
+        self.quarantine.create(nothing.schema, Layout(cluster_by=["reason"]))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         clean, bad = self._clean(rows), rows.where(known("reason"))
@@ -72,7 +73,7 @@ class NormalReinstalls(StreamJob):
     """The table of normal reinstalls. A later arrival with an earlier time replaces its day's rows."""
 
     def source(self) -> DataFrame:
-        events = reinstall_events(feed_rows(self.data.inputs.stream))
+        events = reinstall_events(feed_rows(self._stream))
         return events.drop("feed", "traffic", "event_time")
 
     def prepare(self, nothing: DataFrame) -> None:
@@ -90,12 +91,12 @@ class DailyReturns(StreamJob):
 
     _GROUP = ("app_short", "return_date", "media_source")
 
-    def __init__(self, data: Dataset, output: str) -> None:
-        super().__init__(data, output)
-        self.counted = self._open("counted")
+    @cached_property
+    def counted(self) -> Table:
+        return self._open("counted")
 
     def source(self) -> DataFrame:
-        events = reinstall_events(feed_rows(self.data.inputs.stream))
+        events = reinstall_events(feed_rows(self._stream))
         return events.where(known("install_date")).select(
             "app_short",
             F.col("install_date").alias("return_date"),
@@ -136,13 +137,16 @@ class DailyReturns(StreamJob):
 class ReturnTimeline(StreamJob):
     """The timeline, starting from the normal and lost reinstalls, as upstream returns stream in."""
 
-    def __init__(self, data: Dataset, output: str) -> None:
-        super().__init__(data, output)
-        self._live = LiveTimeline(data.spark, output)
-        self.table = self._live.timeline
+    @cached_property
+    def _live(self) -> LiveTimeline:
+        return LiveTimeline(self.data.spark, self.output)
+
+    @property
+    def table(self) -> Table:
+        return self._live.timeline
 
     def source(self) -> DataFrame:
-        return upstream_returns(self.data.inputs.stream)
+        return upstream_returns(self._stream)
 
     def prepare(self, nothing: DataFrame) -> None:
         if not self.table.exists():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -20,10 +21,15 @@ class StreamJob(ABC):
     batch is published under its number, so one that is replayed after a stop is not applied twice.
     """
 
-    def __init__(self, data: Dataset, output: str) -> None:
+    def __init__(self, data: Dataset, output: str, files_per_batch: int | None = None) -> None:
         self.data = data
         self.output = output
-        self.table = self._open("result")
+        self._files_per_batch = files_per_batch
+
+    @cached_property
+    def table(self) -> Table:
+        """The table that the job keeps current."""
+        return self._open("result")
 
     @abstractmethod
     def source(self) -> DataFrame:
@@ -50,6 +56,9 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self.table.read()
 
+    def _stream(self, name: str) -> DataFrame:
+        return self.data.inputs.stream(name, self._files_per_batch)
+
     def _open(self, name: str) -> Table:
         return Table(self.data.spark, f"{self.output}/{name}")
 

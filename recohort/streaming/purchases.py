@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,13 +15,12 @@ from recohort.jobs.layouts import bucketed, by_month
 from recohort.jobs.merges import accumulate, combine, not_yet_stored
 from recohort.operators.joins import known, splittable_join, stack
 from recohort.operators.periods import Period
-from recohort.plans.dataset import Dataset
 from recohort.plans.installs import INSTALL, install_revenue
 from recohort.plans.report import payer_tests
 from recohort.plans.spend import LinkedPurchases
 from recohort.sources.schemas import PLAYER, REVENUE, USER
 from recohort.sources.scratch import stage
-from recohort.sources.table import Notes
+from recohort.sources.table import Notes, Table
 from recohort.streaming.job import StreamJob
 
 SPELL_GAP = timedelta(days=30)
@@ -44,12 +44,12 @@ class InstallRevenue(StreamJob):
     and the cohorts that a batch touches are counted again from it.
     """
 
-    def __init__(self, data: Dataset, output: str) -> None:
-        super().__init__(data, output)
-        self.spenders = self._open("spenders")
+    @cached_property
+    def spenders(self) -> Table:
+        return self._open("spenders")
 
     def source(self) -> DataFrame:
-        return self.data.inputs.stream("purchases")
+        return self._stream("purchases")
 
     def prepare(self, nothing: DataFrame) -> None:
         installers = install_revenue(self.data.install_players, nothing.limit(0))
@@ -88,16 +88,19 @@ class ReturnPurchases(StreamJob):
     _PURCHASE = ("app_short", "player_id", "created", "revenue_usd")
     _MATCH = (*_RETURN, *_PURCHASE[1:])
 
-    def __init__(self, data: Dataset, output: str) -> None:
-        super().__init__(data, output)
-        self.returns = self._open("returns")
-        self.purchases = self._open("purchases")
+    @cached_property
+    def returns(self) -> Table:
+        return self._open("returns")
+
+    @cached_property
+    def purchases(self) -> Table:
+        return self._open("purchases")
 
     def source(self) -> DataFrame:
-        returns = self.data.inputs.stream("paid_reinstalls").withColumns(
+        returns = self._stream("paid_reinstalls").withColumns(
             {"user_id": F.col("customer_user_id"), "install_time": parse_time("install_time")}
         )
-        purchases = self.data.inputs.stream("purchases").where(known(*PLAYER, "created"))
+        purchases = self._stream("purchases").where(known(*PLAYER, "created"))
         return stack([returns.select(*self._RETURN).where(known(*USER, "install_time")), purchases])
 
     def prepare(self, nothing: DataFrame) -> None:
@@ -153,7 +156,7 @@ class SpendingSpells(StreamJob):
     """Each player's spells of paying, separated by over 30 days. A late purchase may join two."""
 
     def source(self) -> DataFrame:
-        purchases = self.data.inputs.stream("purchases")
+        purchases = self._stream("purchases")
         return purchases.where(known(*PLAYER, "created") & (F.col("revenue_usd") > 0)).select(
             "app_short",
             "player_id",
