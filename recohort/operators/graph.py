@@ -6,12 +6,17 @@ gathered, so a node with a third of all edges costs no more than its edges do.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recohort.operators.joins import splittable_join, stack
 from recohort.sources.scratch import stage, stage_counted
 
+# Most searches end within this many passes, and so never pay for building jumps.
+_PLAIN_PASSES = 6
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     forth = F.struct("node", "other")
@@ -55,22 +60,47 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Join each jump that lands on a node with just two edges to the jump that carries on from there."""
+    onward = jumps.where("in_chain").select(F.col("node").alias("other"), F.struct("*").alias("next"))
+    # The bound on the length stops jumps from circling a ring until they overflow.
+    carries_on = (F.col("next.first") != F.col("last")) & (F.col("length") < 2**40)
+    joined = splittable_join(jumps, onward, ["other"]).where(carries_on)
+    length = (F.col("length") + F.col("next.length")).alias("length")
+    return joined.select("node", "next.other", "first", "next.last", length, "in_chain")
+
+
+def _single_jumps(arcs: DataFrame) -> DataFrame:
+    """Arcs as paths from ``node`` to ``other``, through ``first`` at one end and ``last`` at the other."""
+    chained = arcs.groupBy("node").agg((F.count("*") == 2).alias("in_chain"))
+    jumps = splittable_join(arcs, chained, ["node"])
+    return jumps.withColumns({"first": F.col("other"), "last": F.col("node")})
+
+
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that a source reaches, with the fewest ``hops`` to one.
 
     ``sources`` has one row per source: its ``node`` and a ``value``. The result's ``value`` is the
-    least among the nearest sources. The search spreads from all sources at once, one hop a pass.
+    least among the nearest sources.
+
+    In every pass, nodes offer their distance to their neighbours, until none improves. A search that
+    lasts more than a few passes also sends offers along jumps down unbranched chains. The jumps
+    double in length with every pass, so such a chain takes passes in the logarithm of its length.
     """
-    frontier, size = stage_counted(sources.select("node", "value"), "frontier")
-    arcs = splittable_join(_both_ways(edges), frontier.toDF("other", "value"), ["other"], "anti")
-    arcs = stage(arcs, "arcs")
-    levels = [frontier]
-    while size:
-        offers = splittable_join(arcs, frontier, ["node"]).select(F.col("other").alias("node"), "value")
-        # A neighbour of the frontier is new, or lies in the frontier or the level before it.
-        visited = [level.withColumn("visited", F.lit(True)) for level in levels[-2:]]
-        reached = stack([offers, *visited]).groupBy("node")
-        reached = reached.agg(F.min("value").alias("value"), F.count("visited").alias("visits"))
-        frontier, size = stage_counted(reached.where("visits = 0").drop("visits"), "frontier")
-        levels.append(frontier)
-    return stack(level.withColumn("hops", F.lit(hops).cast("long")) for hops, level in enumerate(levels))
+    arcs = stage(_both_ways(_simplified(edges)).withColumn("length", F.lit(1).cast("long")), "arcs")
+    news = F.lit(True).alias("is_news")
+    best = stage(sources.select("node", F.lit(0).cast("long").alias("hops"), "value", news), "best")
+    jumps = None
+    for passes in count(1):
+        offers = splittable_join(arcs, best.where("is_news"), ["node"])
+        if passes > _PLAIN_PASSES:
+            jumps = stage(_doubled(jumps if jumps is not None else _single_jumps(arcs)), "jumps")
+            offers = stack([offers, splittable_join(jumps, best, ["node"])])
+        hops = (F.col("hops") + F.col("length")).alias("hops")
+        offers = offers.select(F.col("other").alias("node"), hops, "value", news)
+        rivals = stack([best.withColumn("is_news", F.lit(False)), offers]).groupBy("node")
+        winner = F.min(F.struct("hops", F.isnull("value"), "value", "is_news")).alias("winner")
+        best = rivals.agg(winner).select("node", "winner.hops", "winner.value", "winner.is_news")
+        best, improved = stage_counted(best, "best", where="is_news")
+        if not improved:
+            return best.drop("is_news")

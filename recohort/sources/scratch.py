@@ -70,8 +70,8 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stage_counted(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """Stage the rows, and count them on their way out."""
-    observation = Observation()
-    staged = stage(rows.observe(observation, F.count("*").alias("rows")), name)
+def stage_counted(rows: DataFrame, name: str, where: str | None = None) -> tuple[DataFrame, int]:
+    """Stage the rows and count them on their way out: all, or those with a true ``where`` column."""
+    observation, counted = Observation(), F.count_if(where) if where else F.count("*")
+    staged = stage(rows.observe(observation, counted.alias("rows")), name)
     return staged, observation.get["rows"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -52,3 +53,11 @@ def medium(samples) -> str:
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("odd"), awkward.tables(seed=1))
+
+
+@pytest.fixture(scope="module")
+def pool():
+    """Threads for starting independent Spark jobs together; on tiny tables they mostly wait."""
+    with ThreadPoolExecutor(6) as threads:
+        yield threads
+        threads.shutdown(cancel_futures=True)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql.types import StructType
 from recohort import plain_sql
 from recohort.operators.skew import HOT_KEY_SETTING
 from recohort.sources.schemas import INPUTS
+from recohort.sources.table import Table
 
 Rows = Sequence[tuple]
 
@@ -53,6 +56,12 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run SQL over the tables of an input folder."""
     connection = duckdb.connect(config={"threads": 2})
@@ -117,3 +126,21 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
 def hot_above(spark: SparkSession, rows: int):
     """Within the block, keys with more rows than this take the plans for hot keys."""
     return configured(spark, {HOT_KEY_SETTING: rows})
+
+
+class Stopped(Exception):
+    """Stands in for a process that is killed."""
+
+
+@contextmanager
+def stop_before_publishing(table: Table) -> Iterator[None]:
+    """Within the block, a write to this table gets all its files out and then stops."""
+    with mock.patch.object(table, "_publish", side_effect=Stopped):
+        yield
+
+
+def selected(request, parameter: str) -> list:
+    """The values of a parameter among the tests of this module that are going to run."""
+    items = [item for item in request.session.items if item.path == request.path]
+    values = [item.callspec.params.get(parameter) for item in items if hasattr(item, "callspec")]
+    return [value for value in dict.fromkeys(values) if value is not None]
