@@ -18,6 +18,7 @@ from recohort.plans.dataset import Dataset
 from recohort.queries import all_queries
 from recohort.session import build_session
 from recohort.settings import DEFAULTS, DayRange, Settings
+from recohort.sources.schemas import INPUTS
 from recohort.sources.table import Table
 from recohort.streaming import activity, feeds, purchases
 
@@ -75,6 +76,11 @@ def repair(args: argparse.Namespace) -> None:
     print(f"Reloaded {missing.count()} empty slices")
 
 
+def copy(args: argparse.Namespace) -> None:
+    """Store a copy of an input table, which can then be rewritten or compacted in place."""
+    _table(args).overwrite(_data(args).inputs.table(args.name))
+
+
 def intervals(args: argparse.Namespace) -> None:
     """Rewrite a table of return records in place, giving each one its switch_date."""
     rewrites.add_switch_dates(_table(args), args.run_date, args.dedupe_first)
@@ -159,6 +165,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--mode", type=slices.WriteMode, choices=slices.WriteMode, default="replace")
     sub = command(repair, "--input", "--table")
     sub.add_argument("--planned", action="store_true", help="expect every app and backfill day")
+    sub = command(copy, "--input", "--table", settings=False)
+    sub.add_argument("name", choices=INPUTS, metavar="name")
     command(intervals, "--table")
     sub = command(compact, "--table", settings=False)
     sub.add_argument("--key", default="user_id", help="the id column")

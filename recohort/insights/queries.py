@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recohort.insights import absence, cohorts, episodes, touches, traffic
+from recohort.insights import absence, cohorts, episodes, last_touch, multi_touch, traffic
+from recohort.insights.touches import Touches
 from recohort.plans.dataset import Dataset
 from recohort.plans.installs import join_partner
 from recohort.settings import DEFAULTS, Settings
@@ -48,14 +49,14 @@ def return_survival(spark: SparkSession, folder: str) -> DataFrame:
 def last_touch_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Every purchase credited once, to its player's latest install or reinstall before it."""
     data = Dataset(spark, folder)
-    touched, installs = touches.Touches(data.events, data.links), join_partner(data.users, data.partners)
-    return touches.last_touch_revenue(touched, installs, data.purchases)
+    installs = join_partner(data.users, data.partners)
+    return last_touch.last_touch_revenue(Touches(data.events, data.links), installs, data.purchases)
 
 
 def multi_touch_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Every purchase split equally among its player's reinstalls in the year before it."""
     data = Dataset(spark, folder)
-    return touches.multi_touch_revenue(touches.Touches(data.events, data.links), data.purchases)
+    return multi_touch.multi_touch_revenue(Touches(data.events, data.links), data.purchases)
 
 
 def reengagement_revenue(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,174 +1,44 @@
-"""Crediting each purchase exactly once, to the installs and reinstalls that touched its player."""
+"""The reinstall events that touch each player, for crediting every purchase exactly once."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recohort.functions.money import total
-from recohort.functions.times import month_start
 from recohort.operators.groups import first_per_group
-from recohort.operators.joins import known, splittable_join, stack
-from recohort.operators.ordered import SUM, asof_join, running, with_next
-from recohort.operators.periods import Period, period_join
+from recohort.operators.joins import splittable_join
 from recohort.operators.skew import HotKeys
 from recohort.plans.events import usable_events
 from recohort.plans.links import LINK
 from recohort.sources.schemas import PLAYER, USER
 from recohort.sources.scratch import stage
 
-_TOUCH = ("touched_at", "media_source")
+TOUCH = ("touched_at", "media_source")
 
 
 class Touches:
-    """The reinstall events that touch each player, through any user linked to it.
+    """An event touches every player that its user is linked to.
 
-    Events are normally copied to the user's players. A placeholder user with millions of events and
+    Events are normally copied to those players. A placeholder user with millions of events and
     millions of players would make that quadratic, so the events of such a busy user stay where they
-    are and its players borrow them. A player borrows from at most one user, its busiest.
+    are, and its players borrow them. A player borrows from at most one user, its busiest.
 
     Attributes:
-        of_users: Every event, as ``touched_at`` and ``media_source`` by user.
-        copied: The events that were copied, by player.
+        copied: The touches that were copied, by player.
         loans: The links along which players borrow; None if no user is busy.
+        lent: The touches that are borrowed, by user; None if no user is busy.
     """
 
     def __init__(self, events: DataFrame, links: DataFrame) -> None:
         timed = usable_events(events).withColumnRenamed("install_time", "touched_at")
-        self.of_users = timed.select(*USER, *_TOUCH)
+        of_users, links = timed.select(*USER, *TOUCH), links.select(*LINK)
         self.loans: DataFrame | None = None
+        self.lent: DataFrame | None = None
 
-        links = links.select(*LINK)
         sized = splittable_join(links, events.groupBy(*USER).count(), USER)
         if busy := HotKeys.find(sized, USER, weight="count"):
             busiest = first_per_group(sized.where(busy.test), PLAYER, [-F.col("count"), "user_id"])
             self.loans = stage(busiest.select(*LINK), "loans")
+            self.lent = stage(of_users.where(busy.test).distinct(), "lent_touches")
             links = links.join(self.loans, list(LINK), "anti")
-        self.copied = splittable_join(self.of_users, links, USER).select(*PLAYER, *_TOUCH)
-
-
-def _latest_borrowed(touches: Touches, purchases: DataFrame) -> DataFrame:
-    """Of the events that players borrow, those that are the latest before one of their purchases."""
-    moments = purchases.select(*PLAYER, "created")
-    asking = splittable_join(moments, touches.loans, PLAYER)
-    lent = splittable_join(touches.of_users, touches.loans.select(*USER).distinct(), USER, "semi")
-    winners = first_per_group(lent, [*USER, "touched_at"], ["media_source"])
-    found = asof_join(asking, winners, USER, "created", _TOUCH, HotKeys.every_key())
-    return found.select(*PLAYER, "match.*")
-
-
-def last_touch_revenue(touches: Touches, installs: DataFrame, purchases: DataFrame) -> DataFrame:
-    """All purchases by app and month, and by the type and channel of their player's latest touch.
-
-    ``installs`` are install records with their channel. In a tie, an install wins over a reinstall.
-    """
-    reinstalls = [touches.copied]
-    if touches.loans is not None:
-        reinstalls.append(_latest_borrowed(touches, purchases))
-    installs = installs.withColumnRenamed("install_datetime", "touched_at").select(*PLAYER, *_TOUCH)
-    candidates = stack(
-        rows.withColumn("touch_type", F.lit(kind)).where(known(*PLAYER, "touched_at"))
-        for kind, rows in (("install", installs), ("reinstall", stack(reinstalls)))
-    )
-    winners = first_per_group(candidates, [*PLAYER, "touched_at"], ["touch_type", "media_source"])
-    winners = stage(winners, "touches")
-
-    hot = HotKeys.find(stack(side.select(*PLAYER) for side in (purchases, winners)), PLAYER)
-    credited = asof_join(purchases, winners, PLAYER, "created", [*_TOUCH, "touch_type"], hot)
-    return credited.groupBy(
-        "app_short",
-        month_start("created").alias("purchase_month"),
-        F.coalesce("match.touch_type", F.lit("none")).alias("touch_type"),
-        F.col("match.media_source").alias("media_source"),
-    ).agg(F.count("*").alias("purchase_rows"), total("revenue_usd").alias("revenue"))
-
-
-# Touches are kept by their owner: the player they were copied to, or the user who lends them.
-_OWNER = ("owner", "app_short", "borrowed")
-
-
-def _owned_by(rows: DataFrame, column: str) -> DataFrame:
-    return rows.withColumns({"owner": F.col(column), "borrowed": F.lit(column == "user_id")})
-
-
-def _distinct_touches(touches: Touches) -> DataFrame:
-    """Each player's touches by owner, such that no time and channel reaches a player twice."""
-    owned = _owned_by(touches.copied, "player_id")
-    if touches.loans is not None:
-        lenders = touches.loans.select(*USER).distinct()
-        lent = splittable_join(touches.of_users, lenders, USER, "semi").distinct()
-        owned = splittable_join(owned, touches.loans, PLAYER, "left")
-        owned = splittable_join(owned, lent, [*USER, *_TOUCH], "anti", nulls_match=True)
-        owned = stack([owned, _owned_by(lent, "user_id")])
-    return owned.select(*_OWNER, *_TOUCH).distinct()
-
-
-def _counted_twice(spans: DataFrame, moments: DataFrame, loans: DataFrame, hot: HotKeys) -> DataFrame:
-    """One row per purchase and channel that both a player's own and its borrowed touches assist."""
-    spans = spans.withColumn("channel", F.struct("media_source"))
-    purchases = _owned_by(splittable_join(moments, loans, PLAYER), "player_id")
-    assists = Period(F.col("touched_at"), F.col("assists_until"))
-    own = period_join(spans, purchases, _OWNER, assists, "at", hot)
-    own = own.select(*USER, "channel", "at", "purchase_rows")
-    lent = spans.where("borrowed").withColumnRenamed("owner", "user_id")
-    found = asof_join(
-        own, lent, [*USER, "channel"], "at", ["touched_at", "assists_until"], HotKeys.every_key()
-    )
-    twice = found.where(F.col("at") < F.col("match.assists_until"))
-    return twice.select("app_short", "channel.media_source", "purchase_rows")
-
-
-def multi_touch_revenue(touches: Touches, purchases: DataFrame, within_days: int = 365) -> DataFrame:
-    """Each purchase shared equally among its player's recent reinstalls, summed by app and channel.
-
-    Purchases and touches are never paired. A first scan along time counts the touches that are open
-    at each purchase, which fixes the size of its shares. A second one accumulates the shares, and a
-    touch earns what has accumulated between its opening and its closing.
-    """
-    moments = purchases.where(known(*PLAYER, "created", "revenue_usd")).select(
-        *PLAYER, F.col("created").alias("at"), F.lit(1).alias("purchase_rows"), "revenue_usd"
-    )
-    probes = _owned_by(moments, "player_id")
-    if touches.loans is not None:
-        moments = moments.groupBy(*PLAYER, "at").agg(
-            F.count("*").alias("purchase_rows"), F.sum("revenue_usd").alias("revenue_usd")
-        )
-        borrowing = splittable_join(moments, touches.loans, PLAYER)
-        probes = stack([_owned_by(moments, "player_id"), _owned_by(borrowing, "user_id")])
-        probes = stage(probes.drop("user_id"), "purchases")
-    distinct = stage(_distinct_touches(touches), "touches")
-    hot = HotKeys.find(stack(side.select(*_OWNER) for side in (probes, distinct)), _OWNER)
-
-    # A purchase assists a channel once: through the channel's latest touch.
-    closes = Period.following("touched_at", within_days).end
-    spans = with_next(distinct, [*_OWNER, "media_source"], ["touched_at"], {"next": "touched_at"}, hot)
-    spans = stage(spans.withColumn("assists_until", F.least("next", closes)), "touch_spans")
-
-    def mark(at: Column, opened: int, assisting: int) -> Column:
-        return F.struct(at.alias("at"), F.lit(opened).alias("opened"), F.lit(assisting).alias("assisting"))
-
-    bounds = [mark(F.col("touched_at"), 1, 1), mark(closes, -1, 0), mark(F.col("assists_until"), 0, -1)]
-    marks = spans.select(*_OWNER, "media_source", F.inline(F.array(*bounds)))
-    marks = marks.withColumn("is_purchase", F.lit(False))
-    order = ["at", "is_purchase"]
-
-    merged = stack([marks.withColumn("open", F.col("opened")), probes.withColumn("is_purchase", F.lit(True))])
-    counted = running(merged, _OWNER, order, {"open": SUM}, hot).where("is_purchase AND open > 0")
-    if touches.loans is not None:
-        counted = counted.withColumn("open", F.sum("open").over(Window.partitionBy(*PLAYER, "at")))
-    shares = counted.select(
-        *_OWNER,
-        *order,
-        F.col("purchase_rows").alias("assisted_purchases"),
-        (F.col("purchase_rows") / F.col("open")).alias("purchase_credit"),
-        (F.col("revenue_usd") / F.col("open")).alias("revenue"),
-    )
-    signs = {"assisted_purchases": "assisting", "purchase_credit": "opened", "revenue": "opened"}
-    merged = stack([marks, stage(shares, "shares")])
-    read = running(merged, _OWNER, order, dict.fromkeys(signs, SUM), hot).where("NOT is_purchase")
-    earned = read.withColumns({name: -F.col(sign) * F.col(name) for name, sign in signs.items()})
-    if touches.loans is not None:
-        twice = _counted_twice(spans, moments, touches.loans, hot)
-        earned = stack([earned, twice.withColumn("assisted_purchases", -F.col("purchase_rows"))])
-    channels = earned.groupBy("app_short", "media_source").agg(*[total(name).alias(name) for name in signs])
-    return channels.where(F.col("assisted_purchases") > 0)
+        self.copied = splittable_join(of_users, links, USER).select(*PLAYER, *TOUCH)

@@ -19,6 +19,7 @@ from recohort.plans.report import (
 )
 from recohort.plans.returns import reinstall_revenue
 from recohort.plans.spend import LinkedPurchases
+from recohort.session import side_by_side
 from recohort.settings import DEFAULTS, Settings
 from recohort.sources.schemas import REPORT_GROUP, STORED_REPORT
 from recohort.sources.scratch import stage
@@ -48,9 +49,12 @@ class LiveReport:
         if self.report.exists():
             return
         notes = {"batch": 0}
-        self._installs.overwrite(data.install_players)
-        self._returns.overwrite(data.eligible_returns)
-        self._links.overwrite(data.credited_links)
+        side_by_side(
+            data.spark,
+            lambda: self._installs.overwrite(data.install_players),
+            lambda: self._returns.overwrite(data.eligible_returns),
+            lambda: self._links.overwrite(data.credited_links),
+        )
         self.entries.overwrite(self._ledger(data.purchases, 0), notes=notes)
         report = cohort_report(self.entries.read(), self._settings)
         self.report.overwrite(report.to(STORED_REPORT), REPORT_LAYOUT, notes)

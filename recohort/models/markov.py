@@ -23,7 +23,7 @@ from recohort.sources.schemas import USER
 from recohort.sources.scratch import stage, stage_counted
 
 # Up to this many channels, N is a small dense matrix. Beyond it, N is computed with joins.
-MAX_DENSE_CHANNELS = 1_000
+MAX_DENSE_CHANNELS = 300
 
 _NEGLIGIBLE = 1e-10
 

@@ -32,6 +32,17 @@ def first_per_group(
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
+def first_and_last(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """The first and the last row of each group, nulls last; just one row for a group of one."""
+    place = F.struct(*[part for column in order for part in (F.isnull(column), column)])
+    placed = F.struct(place, F.struct(*rows.columns).alias("row"))
+    ends = F.array(F.min(placed)["row"], F.max(placed)["row"])
+    kept = F.slice(ends, 1, F.least(F.count("*"), F.lit(2)))
+    return rows.groupBy(*keys).agg(kept.alias("rows")).select(F.inline("rows"))
+
+
 def summarize_users(
     rows: DataFrame,
     dimensions: Sequence[str],

@@ -44,7 +44,7 @@ def splittable_join(
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark the side that is joined with the rows of hot keys alone.
+    """Mark the side that is joined with the rows of hot keys.
 
     Those rows may all be copies in one shuffle partition. A sort-merge join splits that partition,
     whereas a switch to broadcasting after the shuffle would read it in a single task.

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 HOT_KEY_SETTING = "spark.recohort.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 25_000
 
-# Hot keys are listed in the plan. If there are more than this, every key is treated as hot.
+# Hot keys are listed in the plan, the largest first. A key that does not make the list has less than
+# one in this many of the rows, and so can take the ordinary plan without holding up the others.
 MAX_LISTED_KEYS = 10_000
 
 Step = Callable[[DataFrame], DataFrame]
@@ -42,10 +43,8 @@ class HotKeys:
         digest = F.xxhash64(*keys)
         sizes = rows.groupBy(digest.alias("digest")).agg(F.sum(weight or F.lit(1)).alias("size"))
         hot = sizes.where(F.col("size") > hot_key_rows(rows.sparkSession))
-        found = [row.digest for row in hot.orderBy("digest").limit(MAX_LISTED_KEYS + 1).collect()]
-        if len(found) > MAX_LISTED_KEYS:
-            return cls.every_key()
-        return cls(digest.isin(found) if found else None)
+        largest = hot.orderBy(F.desc("size")).limit(MAX_LISTED_KEYS).collect()
+        return cls(digest.isin([row.digest for row in largest]) if largest else None)
 
     @classmethod
     def every_key(cls) -> HotKeys:

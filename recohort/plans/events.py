@@ -37,14 +37,16 @@ def filter_reattribution(rows: DataFrame) -> DataFrame:
 
 def reinstall_events(rows: DataFrame) -> DataFrame:
     """One typed row per reinstall in the raw feed rows. Repeats and unreadable times stay."""
-    install_time = parse_time(return_time_text())
-    return filter_reattribution(rows).select(
+    # Spark copies an expression into every later filter on it, unless it comes out of a generator.
+    parsed_once = F.explode(F.array(parse_time(return_time_text())))
+    events = filter_reattribution(rows).withColumn("install_time", parsed_once)
+    return events.select(
         "feed",
         F.when(F.col("feed") == "organic", "organic").otherwise("paid").alias("traffic"),
         "app_short",
         F.col("customer_user_id").alias("user_id"),
-        day_of(install_time).alias("install_date"),
-        install_time.alias("install_time"),
+        day_of("install_time").alias("install_date"),
+        "install_time",
         parse_time("event_time").alias("event_time"),
         "country_code",
         "media_source",

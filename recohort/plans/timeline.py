@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recohort.functions.times import hour_number, run_time
-from recohort.operators.groups import first_per_group, nulls_last
+from recohort.operators.groups import first_and_last, first_per_group, nulls_last
 from recohort.operators.joins import stack
 from recohort.operators.ordered import with_next
 from recohort.operators.skew import HotKeys
@@ -93,7 +93,9 @@ def _deciding_rows(returns: DataFrame) -> DataFrame:
     Those are the first row of each ``install_date`` within the hour and the row right after it. A
     few rows per hour remain, and they give the same timeline as all rows.
     """
-    instants = first_per_group(returns, [*USER_DAY, "install_time"], _episode_order(), count=2)
+    # Among rows of one instant, only the first can open an episode, and the last shows whether any
+    # row of that instant follows the one that does.
+    instants = first_and_last(returns, [*USER_DAY, "install_time"], _episode_order())
     hour = [*USER, "hour"]
     placed = _in_sequence(instants.withColumn("hour", hour_number("install_time")), hour)
     ends_episode = F.lag("opens_day").over(Window.partitionBy(*hour).orderBy("position"))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType, TimestampType
 
+from recohort.session import side_by_side
 from recohort.sources.files import Files
-from recohort.sources.schemas import INPUTS, require_columns
+from recohort.sources.schemas import INPUTS, TIME, require_columns
 
 # The reinstall feeds by their short names.
 FEEDS = {
@@ -39,13 +42,18 @@ class Inputs:
         return self.spark.read.schema(INPUTS[name]).parquet(self.path(name))
 
     def as_delivered(self, name: str) -> DataFrame:
-        """A table under the schema that its files have."""
-        return self.spark.read.parquet(self.path(name))
+        """A table under the schema that its files have, with every time read as UTC."""
+        fields = [
+            StructField(field.name, TIME) if field.dataType == TimestampType() else field
+            for field in self.spark.read.parquet(self.path(name)).schema
+        ]
+        return self.spark.read.schema(StructType(fields)).parquet(self.path(name))
 
     def check(self, *names: str) -> None:
         """Fail if the files lack a declared column, which a plain read would fill with nulls."""
-        for name in names:
-            require_columns(name, self.as_delivered(name).schema, INPUTS[name])
+        tables = side_by_side(self.spark, *[partial(self.as_delivered, name) for name in names])
+        for name, table in zip(names, tables, strict=True):
+            require_columns(name, table.schema, INPUTS[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it, under its declared schema."""

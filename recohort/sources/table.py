@@ -104,6 +104,7 @@ class Table:
         self.path = path
         self._files = Files(spark, path)
         self._own_loads: list[OwnFolder] = []
+        self._known_number = 0
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, name: str) -> Table:
@@ -111,7 +112,7 @@ class Table:
         return cls(spark, scratch_path(spark, name))
 
     def exists(self) -> bool:
-        return bool(self._versions(1))
+        return self._latest_number() > 0
 
     def is_empty(self) -> bool:
         """Whether the table has no files at all. This reads no data."""
@@ -170,7 +171,8 @@ class Table:
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Load folders that none of the latest versions reads: replaced, or never published."""
-        versions = self._versions(keep_versions)
+        numbers = range(self._latest_number(), 0, -1)[:keep_versions]
+        versions = [self._version(number) for number in numbers]
         used = {folder.partition("/")[0] for version in versions for folder in version.folders}
         loads = [name for name in self._files.names(self.path) if name.startswith("load=")]
         return [f"{self.path}/{name}" for name in loads if name not in used]
@@ -202,28 +204,39 @@ class Table:
             load.remove()
             raise
         self._own_loads.append(load)
-        written = [load.path.removeprefix(f"{self.path}/")]
-        if base.layout.partition:
-            written = [f"{written[0]}/{name}" for name in self._files.names(load.path) if "=" in name]
-        all_notes = {**base.notes, **(notes or {})}
-        self._publish(replace(base, folders=[*base.folders, *written], notes=all_notes))
+        folders = [*base.folders, *self._data_folders(load, base.layout)]
+        self._publish(replace(base, folders=folders, notes={**base.notes, **(notes or {})}))
+
+    def _data_folders(self, load: OwnFolder, layout: Layout) -> list[str]:
+        name = load.path.removeprefix(f"{self.path}/")
+        if not layout.partition:
+            return [name]
+        return [f"{name}/{part}" for part in self._files.names(load.path) if "=" in part]
 
     def _publish(self, changed: _Version) -> None:
         version = replace(changed, number=changed.number + 1)
-        path = f"{self.path}/_versions/{version.number:010d}.json"
-        self._files.create_text(path, version.to_json())
+        self._files.create_text(self._version_path(version.number), version.to_json())
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
+    def _version(self, number: int) -> _Version:
+        return _Version.from_json(self._files.read_text(self._version_path(number)))
 
-    def _versions(self, count: int) -> list[_Version]:
-        folder = f"{self.path}/_versions"
-        names = [name for name in self._files.names(folder) if name.endswith(".json")]
-        texts = [self._files.read_text(f"{folder}/{name}") for name in names[-count:]]
-        return [_Version.from_json(text) for text in texts]
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so only the first call has to list them."""
+        if not self._known_number:
+            names = self._files.names(f"{self.path}/_versions")
+            self._known_number = sum(name.endswith(".json") for name in names)
+        while self._files.exists(self._version_path(self._known_number + 1)):
+            self._known_number += 1
+        return self._known_number
 
     def _current(self, or_new: bool = False) -> _Version:
-        latest = self._versions(1)
-        if not latest and not or_new:
+        number = self._latest_number()
+        if not number and not or_new:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        return latest[0] if latest else _Version()
+        return self._version(number) if number else _Version()
 
 
 def _touched(version: _Version, keys: DataFrame) -> list[str]:

@@ -1 +1,2 @@
-SELECT * FROM hidden_reinstalls
+-- uses: lost_reinstalls
+SELECT * FROM lost_reinstalls

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from recohort.jobs import rewrites, slices
 from recohort.jobs.layouts import BUCKETS, BY_USER
+from recohort.plans.coverage import planned_slices
 from recohort.plans.dataset import Dataset
 from recohort.plans.events import filter_months
 from recohort.settings import DEFAULTS
 from recohort.sources import catalog
 from recohort.sources.inputs import UPSTREAM_RETURNS, Inputs
-from recohort.sources.schemas import RETURN_RECORD
+from recohort.sources.schemas import RETURN_RECORD, STORED_REPORT
 from recohort.sources.scratch import scratch_path
 from recohort.sources.table import Table
 
@@ -26,31 +28,30 @@ def scan_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return filter_months(Inputs(spark, folder).table("paid_reinstalls"), DEFAULTS.backfill_days)
 
 
-def _in_typed_table(rows: DataFrame) -> DataFrame:
+def _in_typed_table(rows: DataFrame, schema: StructType) -> DataFrame:
     spark = rows.sparkSession
-    with catalog.temporary_name(spark, "returns") as name:
-        catalog.create_typed_table(spark, name, RETURN_RECORD, scratch_path(spark, "returns"))
+    with catalog.temporary_name(spark, "typed") as name:
+        catalog.create_typed_table(spark, name, schema, scratch_path(spark, "typed"))
         catalog.insert_by_position(rows, name)
         return spark.table(name)
 
 
 def create_typed_table(spark: SparkSession, folder: str) -> DataFrame:
-    """A new catalog table with the schema of a return record, filled with the hidden reinstalls."""
-    return _in_typed_table(Inputs(spark, folder).table("hidden_reinstalls"))
+    """A new catalog table with the schema of a return record, filled with the lost reinstalls."""
+    data = Dataset(spark, folder)
+    return _in_typed_table(data.lost_beside(data.normal), RETURN_RECORD)
 
 
 def insert_from_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed events inserted by position as return records, which casts a time to a date and back."""
-    columns = ["install_time", "install_time", "country_code", "media_source", "install_date"]
-    return _in_typed_table(Dataset(spark, folder).events.select("app_short", "user_id", *columns))
+    """The cohort report inserted by position into a catalog table, which narrows its counts."""
+    return _in_typed_table(Dataset(spark, folder).report, STORED_REPORT)
 
 
 def write_slices(spark: SparkSession, folder: str) -> DataFrame:
-    """Attributed re-engagements by slice, with the slices that have direct ones replaced by those."""
-    inputs, table = Inputs(spark, folder), Table.in_scratch(spark, "reengagements")
-    for name in ("reengagements_attributed", "reengagements_direct"):
-        rows = inputs.table(name)
-        slices.write_slices(rows, table, slices=rows, mode=slices.WriteMode.REPLACE)
+    """The slices of the backfill, appended to a new table."""
+    rows, table = Dataset(spark, folder).normal, Table.in_scratch(spark, "normal_reinstalls")
+    planned = planned_slices(spark, DEFAULTS.apps, DEFAULTS.backfill_days)
+    slices.write_slices(rows, table, planned, slices.WriteMode.APPEND)
     return table.read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recohort.functions.labels import unmask_channel
 from recohort.functions.times import month_start, parse_time
-from recohort.jobs.batches import apply_once
+from recohort.jobs.batches import apply_once, last_batch
 from recohort.jobs.intake import feed_fault
 from recohort.jobs.layouts import BY_SLICE, by_month
 from recohort.jobs.live_timeline import LiveTimeline
@@ -149,8 +149,11 @@ class ReturnTimeline(StreamJob):
         return upstream_returns(self._stream)
 
     def prepare(self, nothing: DataFrame) -> None:
-        if not self.table.exists():
-            self._live.merge(self.data.feed_returns, 0, self.data.settings.run_date)
+        if not upstream_returns(self.data.inputs.table).inputFiles():
+            self.merge(nothing, -1)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
+        # The feeds' returns go in with the first batch, so that the timeline is built only once.
+        if last_batch(self._live.log) < 0:
+            rows = stack([self.data.feed_returns, rows])
         self._live.merge(rows, batch + 1, self.data.settings.run_date)

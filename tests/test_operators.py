@@ -47,7 +47,7 @@ def hot(request, spark):
     return {"no key": HotKeys(), "one key": one, "every key": HotKeys.every_key()}[request.param]
 
 
-def test_hot_keys_are_those_above_the_limit(spark, monkeypatch):
+def test_hot_keys_are_the_largest_of_those_above_the_limit(spark, monkeypatch):
     rows = frame(spark, [("a", 1)] * 3 + [(None, 1)] * 3 + [("b", 5), ("c", 1)], "key string, n int")
 
     def found(**options):
@@ -59,7 +59,7 @@ def test_hot_keys_are_those_above_the_limit(spark, monkeypatch):
         assert found() == {"a", None}
         assert found(weight="n") == {"a", "b", None}
         monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
-        assert found() == {"a", "b", "c", None}
+        assert found(weight="n") == {"b"}
 
 
 def test_with_next(spark, hot):
