@@ -26,7 +26,7 @@ def app_code_status(feed_rows: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def feed_quality(feed_rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """Repeated, unreadable, misfiled and late rows per feed and month. A row can have many faults."""
+    """Repeated, unreadable, misfiled and late rows per feed and month. The counts overlap."""
     registered = registry.select("app_short", F.lit(True).alias("registered"))
     rows = feed_rows.groupBy(*feed_rows.columns).agg(F.count("*").alias("copies"))
     rows = rows.join(registered, "app_short", "left")
@@ -55,15 +55,17 @@ def claim_overlap(events: DataFrame) -> DataFrame:
     claims = usable_events(events).groupBy(*USER_DAY, F.col("media_source").alias("rival"))
     claims = claims.agg(F.min("install_time").alias("claimed_at"))
     contest = Window.partitionBy(*USER_DAY).orderBy(*nulls_last("claimed_at", "rival"))
-    judged = claims.withColumns(
+    ranked = claims.withColumns(
         {
             "place": F.row_number().over(contest),
             "winner": F.first("rival").over(contest),
             "tied": F.col("claimed_at") == F.first("claimed_at").over(contest),
         }
     )
-    pairs = judged.where(F.col("place") > 1).groupBy("app_short", "winner", "rival")
-    return pairs.agg(F.count("*").alias("contested_returns"), F.count_if("tied").alias("tied_returns"))
+    pairs = ranked.where(F.col("place") > 1).groupBy("app_short", "winner", "rival")
+    return pairs.agg(
+        F.count("*").alias("contested_returns"), F.count_if("tied").alias("tied_returns")
+    )
 
 
 def return_funnel(

@@ -33,8 +33,8 @@ def reconcile(
     """Per app and month, the revenue credited to installs, to returns, to both and to neither.
 
     ``players`` are the installs' players and ``credited`` the returns'. The number of claims on a
-    purchase is the running sum of the claims that opened and closed before it, so purchases are never
-    joined with episodes.
+    purchase is the running sum of the claims that opened and closed before it, so purchases are
+    never joined with episodes.
     """
     changes = stage(_claim_changes(players, eligible, credited), "claim_changes")
     timed = purchases.withColumns(

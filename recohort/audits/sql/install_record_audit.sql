@@ -3,13 +3,14 @@ WITH records AS (
     FROM users
     LEFT JOIN partners ON partners.partner_id = users.partner_id
 ),
-judged AS (
+flagged AS (
     SELECT *,
            count(DISTINCT install_datetime) OVER own > 1 AS repeats,
            NOT bool_or(usable) OVER own AS dropped,
            bool_or(usable AND install_datetime < DATE '2021-01-01') OVER own AS early,
            bool_or(
-               usable AND install_datetime >= DATE '2021-01-01' AND install_datetime < DATE '2023-11-01'
+               usable AND install_datetime >= DATE '2021-01-01'
+               AND install_datetime < DATE '2023-11-01'
            ) OVER own AS in_range
     FROM records
     WINDOW own AS (PARTITION BY app_short, user_id)
@@ -19,5 +20,5 @@ SELECT app_short, count(*) AS install_rows, count(*) FILTER (NOT usable) AS no_p
        count(DISTINCT user_id) FILTER (repeats) AS repeat_installers,
        count(DISTINCT user_id) FILTER (dropped) AS dropped_users,
        count(DISTINCT user_id) FILTER (early AND in_range) AS shifted_users
-FROM judged
+FROM flagged
 GROUP BY ALL

@@ -1,12 +1,13 @@
 -- uses: typed_snapshots
 WITH expected AS (
     SELECT app_short,
-           CAST(unnest(generate_series(DATE '2020-10-25', DATE '2023-12-01', INTERVAL 1 DAY)) AS DATE)
-               AS snapshot_date
+           CAST(unnest(generate_series(DATE '2020-10-25', DATE '2023-12-01', INTERVAL 1 DAY))
+               AS DATE) AS snapshot_date
     FROM (SELECT DISTINCT app_short FROM activity_snapshots)
 ),
 per_user AS (
-    SELECT app_short, snapshot_date, user_id, count(*) AS n, count(DISTINCT [last_active]) AS versions
+    SELECT app_short, snapshot_date, user_id, count(*) AS n,
+           count(DISTINCT [last_active]) AS versions
     FROM typed_snapshots WHERE at_midnight GROUP BY ALL
 ),
 exports AS (

@@ -16,4 +16,5 @@ def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def recover_lost_installs(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest known install that each lost user's identity links lead to."""
     data = Dataset(spark, folder)
-    return resolution.recover_lost_installs(data.lost_beside(data.normal), data.identities, data.users)
+    lost = data.lost_beside(data.normal)
+    return resolution.recover_lost_installs(lost, data.identities, data.users)

@@ -14,8 +14,8 @@ from recohort.sources.scratch import stage
 def identity_clusters(identities: DataFrame) -> DataFrame:
     """Each user id with its cluster: the ids that shared players connect it to, by any chain.
 
-    A player is represented by its smallest user, so a player with n users makes n - 1 edges, and the
-    great majority with a single user makes none.
+    A player is represented by its smallest user, so a player with n users makes n - 1 edges, and
+    the great majority with a single user makes none.
     """
     links = link_rows(identities).where(known("user_id")).drop("app_short")
     anchors = links.where(known("player_id")).groupBy("player_id")
@@ -61,7 +61,8 @@ def recover_lost_installs(lost: DataFrame, identities: DataFrame, users: DataFra
     neighbours = links.where(user_known | player_known).groupBy(
         F.when(user_known, F.col("other")).otherwise(F.col("node")).alias("node")
     )
-    neighbours = neighbours.agg(F.min(F.coalesce("node_install", "other_install")["value"]).alias("value"))
+    first_install = F.min(F.coalesce("node_install.value", "other_install.value"))
+    neighbours = neighbours.agg(first_install.alias("value"))
     reached = nearest_sources(links.where(~user_known & ~player_known), neighbours)
     lost_users = lost.select("user_id").distinct().withColumn("node", user)
     return lost_users.join(reached, "node", "left").select(

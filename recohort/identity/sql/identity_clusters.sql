@@ -1,5 +1,7 @@
 WITH RECURSIVE neighbours AS (
-    SELECT DISTINCT a.id AS user_id, b.id AS other FROM identities a JOIN identities b USING (player_id)
+    SELECT DISTINCT a.id AS user_id, b.id AS other
+    FROM identities a
+    JOIN identities b USING (player_id)
     WHERE a.id <> b.id
 ),
 reach (origin, user_id) AS (
@@ -15,4 +17,4 @@ sizes AS (
     JOIN identities ON id = user_id
     GROUP BY cluster_id
 )
-SELECT user_id, cluster_id, cluster_users, cluster_players FROM members JOIN sizes USING (cluster_id)
+SELECT * FROM members JOIN sizes USING (cluster_id)

@@ -38,23 +38,26 @@ def inactivity_mix(snapshots: DataFrame) -> DataFrame:
     users = midnight_snapshots(user_snapshots(snapshots)).groupBy("user_id", *export)
     users = users.agg(days_between(_latest_active_day(), "snapshot_date").alias("days_away"))
     away = F.col("days_away")
-    bucket = F.coalesce(inactivity_bucket(away), F.when(away.isNull(), "unknown").otherwise("active"))
+    not_absent = F.when(away.isNull(), "unknown").otherwise("active")
+    bucket = F.coalesce(inactivity_bucket(away), not_absent)
     buckets = users.groupBy(*export, bucket.alias("bucket")).agg(F.count("*").alias("user_count"))
     everyone = F.sum("user_count").over(Window.partitionBy(*export))
     return buckets.withColumn("user_share", F.col("user_count") / everyone)
 
 
 def snapshot_comebacks(snapshots: DataFrame, events: DataFrame, min_days_away: int) -> DataFrame:
-    """Users who are long absent in one snapshot and active in their next, and whether a feed said so."""
+    """Users who are long absent in one snapshot and active in the next, and if a feed said so."""
     rows = user_snapshots(snapshots).where(F.isnotnull("last_active"))
-    states = rows.groupBy(*USER, "hour").agg(from_epoch_millis(F.max("last_active")).alias("left_at"))
+    last_active = from_epoch_millis(F.max("last_active"))
+    states = rows.groupBy(*USER, "hour").agg(last_active.alias("left_at"))
     states = states.withColumn("absent_at", from_epoch_seconds("hour"))
     later = {"snapshot_time": "absent_at", "seen_again": "left_at"}
     pairs = with_next(states, USER, ["absent_at"], later, HotKeys.find(rows, USER))
     was_away = days_between("left_at", "absent_at") >= min_days_away
     comebacks = pairs.where(was_away & (F.col("seen_again") > F.col("absent_at")))
     comebacks = stage(
-        comebacks.select("app_short", "user_id", "snapshot_time", "left_at", "seen_again"), "comebacks"
+        comebacks.select("app_short", "user_id", "snapshot_time", "left_at", "seen_again"),
+        "comebacks",
     )
 
     hot = HotKeys.find(stack(side.select(*USER) for side in (comebacks, events)), USER)

@@ -111,7 +111,7 @@ def ltv_curve(members: DataFrame, purchases: DataFrame, last_month: date) -> Dat
 
 
 def fit_ltv_curves(curves: DataFrame, months: int = 24, min_points: int = 3) -> DataFrame:
-    """Fit revenue per user as a line in ln(1 + age) per cohort, and read it off after ``months``."""
+    """Fit each cohort's revenue per user as a line in ln(1 + age), and read it after ``months``."""
     y, x = F.col("revenue_per_user"), F.log1p("age_months")
     lines = curves.groupBy(*COHORT, "cohort_users").agg(
         F.count("*").alias("points"),
@@ -126,7 +126,7 @@ def fit_ltv_curves(curves: DataFrame, months: int = 24, min_points: int = 3) ->
 
 
 def with_days_to_return(members: DataFrame, events: DataFrame, at_least: int = 1) -> DataFrame:
-    """Add ``days_to_return``: the first day with an event, from ``at_least`` days after the install."""
+    """Add ``days_to_return``: the days until the first event, ``at_least`` after the install."""
     days = daily_returns(events).select(*USER, F.col("install_date").alias("return_date"))
     age = days_between("install_date", "return_date")
     first = F.min(F.when(age >= at_least, age)).alias("days_to_return")
@@ -158,8 +158,10 @@ def return_survival(members: DataFrame, events: DataFrame, last_day: date) -> Da
         F.count_if(returned).alias("returned"), F.count_if(~returned).alias("censored")
     )
     app = Window.partitionBy("app_short")
-    at_risk = F.sum(F.col("returned") + F.col("censored")).over(app.orderBy(F.desc("duration_days")))
-    survival = F.product(1 - F.col("returned") / F.col("at_risk")).over(app.orderBy("duration_days"))
+    ending = F.col("returned") + F.col("censored")
+    at_risk = F.sum(ending).over(app.orderBy(F.desc("duration_days")))
+    staying_away = 1 - F.col("returned") / F.col("at_risk")
+    survival = F.product(staying_away).over(app.orderBy("duration_days"))
     table = durations.select(
         "app_short", "duration_days", at_risk.alias("at_risk"), "returned", "censored"
     )

@@ -32,7 +32,7 @@ _MEASURES = {"assisted_purchases": "assisting", "purchase_credit": "opening", "r
 
 
 def multi_touch_revenue(touches: Touches, purchases: DataFrame, days: int = 365) -> DataFrame:
-    """Per app and channel: the purchases that it has any share in, its shares, and their revenue."""
+    """Per app and channel: the purchases that it has a share in, its shares, and their revenue."""
     owned = stage(_touches_by_owner(touches), "touches")
     bought = _purchases_by_owner(purchases, touches)
     hot = HotKeys.find(stack([bought, owned]), _OWNER)
@@ -113,7 +113,7 @@ def _shares(counted: DataFrame) -> DataFrame:
 
 
 def _earnings(bounds: DataFrame, shares: DataFrame, hot: HotKeys) -> DataFrame:
-    """The accumulated shares at each bound: negative where earning starts, positive where it ends."""
+    """The accumulated shares at each bound: negative where earning starts, else positive."""
     scanned = running(stack([bounds, shares]), _OWNER, _ORDER, dict.fromkeys(_MEASURES, SUM), hot)
     signed = {name: -F.col(change) * F.col(name) for name, change in _MEASURES.items()}
     return scanned.where("NOT is_purchase").withColumns(signed)

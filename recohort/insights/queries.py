@@ -30,7 +30,7 @@ def cohort_ltv_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_curve_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """A growth curve for each cohort's revenue per user, projected to the end of its second year."""
+    """A growth curve for each cohort's revenue per user, projected to the end of year two."""
     return cohorts.fit_ltv_curves(cohort_ltv_curve(spark, folder))
 
 
@@ -68,7 +68,8 @@ def reengagement_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def absence_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How returns and their revenue change if another absence than 30 days is demanded."""
     data = Dataset(spark, folder, Settings(min_days_away=min(episodes.ABSENCE_THRESHOLDS)))
-    return episodes.absence_threshold_sweep(*data.together("eligible_returns", "credited_purchases"))
+    eligible, credited = data.together("eligible_returns", "credited_purchases")
+    return episodes.absence_threshold_sweep(eligible, credited)
 
 
 def spend_around_return(spark: SparkSession, folder: str) -> DataFrame:

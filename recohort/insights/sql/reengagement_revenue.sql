@@ -8,7 +8,8 @@ WITH earned AS (
     WHERE reinstall_type = 're-engagement'
     GROUP BY ALL
 )
-SELECT t.app_short, CAST(date_trunc('month', t.install_date) AS DATE) AS install_month, media_source,
+SELECT t.app_short, CAST(date_trunc('month', t.install_date) AS DATE) AS install_month,
+       media_source,
        count(*) AS episodes, count(DISTINCT t.user_id) AS user_count,
        count(DISTINCT t.user_id) FILTER (whole > 0) AS payers_all,
        coalesce(sum(week), 0) AS revenue_7, coalesce(sum(month), 0) AS revenue_30,

@@ -9,5 +9,6 @@ WITH durations AS (
     GROUP BY app_short, duration_days
 )
 SELECT *,
-       product(1 - returned / at_risk) OVER (PARTITION BY app_short ORDER BY duration_days) AS survival
+       product(1 - returned / at_risk) OVER (PARTITION BY app_short ORDER BY duration_days)
+           AS survival
 FROM durations

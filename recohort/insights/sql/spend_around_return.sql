@@ -6,8 +6,9 @@ SELECT app_short, user_id, install_date, reinstall_type,
        coalesce(sum(revenue_usd) FILTER (
            created >= install_time AND created < CAST(install_time AS DATE) + 31
        ), 0) AS spend_after,
-       if(spend_before > 0, if(spend_after > 0, 'kept', 'lapsed'), if(spend_after > 0, 'new', 'none'))
-           AS payer_change
+       CASE WHEN spend_before > 0 THEN if(spend_after > 0, 'kept', 'lapsed')
+            ELSE if(spend_after > 0, 'new', 'none')
+       END AS payer_change
 FROM return_timeline
 LEFT JOIN linked_purchases USING (app_short, user_id)
 WHERE reinstall_type <> 'lost' AND app_short IS NOT NULL AND user_id IS NOT NULL

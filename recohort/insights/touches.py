@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recohort.operators.groups import first_per_group
-from recohort.operators.joins import splittable_join
+from recohort.operators.joins import never_broadcast, splittable_join
 from recohort.operators.skew import HotKeys
 from recohort.plans.events import usable_events
 from recohort.plans.links import LINK
@@ -35,9 +35,10 @@ class Touches:
         self.loans: DataFrame | None = None
         self.lent: DataFrame | None = None
 
-        sized = splittable_join(links, events.groupBy(*USER).count(), USER)
-        if busy := HotKeys.find(sized, USER, weight="count"):
-            busiest = first_per_group(sized.where(busy.test), PLAYER, [-F.col("count"), "user_id"])
+        counts = events.groupBy(*USER).count()
+        if busy := HotKeys.find(splittable_join(links, counts, USER), USER, weight="count"):
+            offers = splittable_join(links.where(busy.test), never_broadcast(counts), USER)
+            busiest = first_per_group(offers, PLAYER, [-F.col("count"), "user_id"])
             self.loans = stage(busiest.select(*LINK), "loans")
             self.lent = stage(of_users.where(busy.test).distinct(), "lent_touches")
             links = links.join(self.loans, list(LINK), "anti")

@@ -23,7 +23,7 @@ def apply_once(batch: int, *writes: Write) -> None:
     """
     done = [last_batch(table) for table, _ in writes]
     if done[-1] < done[0] < batch:
-        raise ValueError(f"Batch {done[0]} was left unfinished; apply it again before batch {batch}")
+        raise ValueError(f"Batch {done[0]} was left unfinished; apply it again first")
     for (table, write), last in zip(writes, done):
         if last < batch:
             with scratch_scope(table.spark):

@@ -42,10 +42,11 @@ def load_feeds(feed_rows: DataFrame, loaded: Table, quarantine: Table) -> None:
 
     Both tables are split by ``month``, and a rerun replaces them.
     """
-    judged = feed_rows.withColumn("reason", feed_fault("event_time", return_time_text()))
+    checked = feed_rows.withColumn("reason", feed_fault("event_time", return_time_text()))
     typed = {name: F.col(name).try_cast("timestamp_ntz") for name in ("install_time", "event_time")}
-    loaded.overwrite(judged.where(F.isnull("reason")).drop("reason").withColumns(typed), FEED_LAYOUT)
-    quarantine.overwrite(judged.where(F.isnotnull("reason")), FEED_LAYOUT)
+    good = checked.where(F.isnull("reason")).drop("reason")
+    loaded.overwrite(good.withColumns(typed), FEED_LAYOUT)
+    quarantine.overwrite(checked.where(F.isnotnull("reason")), FEED_LAYOUT)
 
 
 def read_months(table: Table, days: DayRange) -> DataFrame:

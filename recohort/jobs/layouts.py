@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from recohort.sources.table import Layout
 
-# A change to a few users rewrites only their buckets. A large bucket is still written as many files.
+# A change to a few users rewrites only their buckets. A large bucket is written as many files.
 BUCKETS = 16
 
 
@@ -19,7 +19,7 @@ def clustered(key: str) -> Layout:
 
 
 def bucketed(key: str) -> Layout:
-    """One folder per hash bucket of an id, sorted by app and id, for tables that change by the id."""
+    """One folder per hash bucket of an id, sorted by app and id, for tables that change by id."""
     return Layout("bucket", f"pmod(xxhash64({key}), {BUCKETS})", sort_by=("app_short", key))
 
 

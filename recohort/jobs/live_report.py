@@ -32,8 +32,8 @@ class LiveReport:
     """A cohort report in one folder with the installs, returns and links that it was built from.
 
     Payer counts cannot be added up, and a refund can take a payer away. Revenue per user can be
-    added up. So each batch of purchases is booked as further ledger entries, and the groups that got
-    any are counted again from theirs. Earlier purchases are never read again.
+    added up. So each batch of purchases is booked as further ledger entries, and the groups that
+    got any are counted again from theirs. Earlier purchases are never read again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
@@ -74,7 +74,8 @@ class LiveReport:
             ledger = affected.groupBy(*LEDGER_LABELS).agg(
                 *[F.sum(name).alias(name) for name in LEDGER_AMOUNTS]
             )
-            self.report.upsert(cohort_report(ledger, self._settings).to(STORED_REPORT), groups, notes)
+            recounted = cohort_report(ledger, self._settings)
+            self.report.upsert(recounted.to(STORED_REPORT), groups, notes)
 
         apply_once(batch, (self.entries, book), (self.report, recount))
 

@@ -64,4 +64,5 @@ class LiveTimeline:
         users = stage(stack([returns, ambiguous]).select(*USER).distinct(), "users")
         others = splittable_join(self.timeline.read(), users, USER, "anti", nulls_match=True)
         extended = F.when(switch == old_end, run_time(run_date)).otherwise(switch)
-        return stack([others.withColumn("switch_date", extended), self._episodes_of(users, run_date)])
+        others = others.withColumn("switch_date", extended)
+        return stack([others, self._episodes_of(users, run_date)])

@@ -1,4 +1,4 @@
-"""Ways to merge new rows into a stored table. Each reads only the partitions that the rows touch."""
+"""Ways to merge new rows into a stored table. Each reads only the partitions that they touch."""
 
 from __future__ import annotations
 
@@ -14,12 +14,14 @@ from recohort.sources.table import Notes, Table
 
 def stored_for(table: Table, keys: DataFrame) -> DataFrame:
     """The stored rows that equal a row of ``keys`` on its columns; nulls equal each other."""
-    return splittable_join(table.near(keys), keys.distinct(), keys.columns, "semi", nulls_match=True)
+    stored = table.near(keys)
+    return splittable_join(stored, keys.distinct(), keys.columns, "semi", nulls_match=True)
 
 
 def not_yet_stored(table: Table, rows: DataFrame) -> DataFrame:
     """The distinct rows that the table does not hold."""
-    return splittable_join(rows.distinct(), table.near(rows), rows.columns, "anti", nulls_match=True)
+    stored = table.near(rows)
+    return splittable_join(rows.distinct(), stored, rows.columns, "anti", nulls_match=True)
 
 
 def combine(
@@ -29,7 +31,7 @@ def combine(
     reduce: Callable[[DataFrame], DataFrame],
     notes: Notes | None = None,
 ) -> None:
-    """Replace the stored rows of the given rows' keys by ``reduce`` of the old and the new together.
+    """For the keys of the given rows, store ``reduce`` of the old and the new rows together.
 
     ``reduce`` must accept its own results as input.
     """
@@ -41,7 +43,9 @@ def combine(
     table.upsert(reduce(stack([stored_for(table, touched), reduced])), touched, notes)
 
 
-def accumulate(table: Table, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
+def accumulate(
+    table: Table, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None
+) -> None:
     """Add the rows' other columns to the stored totals of their keys."""
     sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
     combine(table, rows, keys, lambda parts: parts.groupBy(*keys).agg(*sums), notes)

@@ -71,14 +71,14 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_feed_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the feeds typed and split by month, quarantine bad rows, and count a range of months."""
+    """Store the feeds typed and split by month, quarantine bad rows, and count some months."""
     loaded, quarantine = Table.in_scratch(spark, "feeds"), Table.in_scratch(spark, "quarantine")
     intake.load_feeds(Dataset(spark, folder).feed_rows, loaded, quarantine)
     return intake.feed_load_summary(loaded, quarantine, DEFAULTS.lost_days)
 
 
 def load_typed_returns(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the upstream returns into a table with declared widths, setting aside what is too wide."""
+    """Load the upstream returns into a table with declared widths, and quarantine wider rows."""
     sources = {name: Inputs(spark, folder).as_delivered(name) for name in UPSTREAM_RETURNS}
     quarantine = Table.in_scratch(spark, "quarantine")
     with temporary_name(spark, "typed_returns") as target:

@@ -106,7 +106,8 @@ class Refresh:
         slices.repair_missing_slices(self._dataset(), self.normal, notes=notes)
 
     def _add_switch_dates(self, table: Table, notes: Notes) -> None:
-        rewrites.add_switch_dates(table, self._settings.run_date, self._settings.dedupe_first, notes)
+        settings = self._settings
+        rewrites.add_switch_dates(table, settings.run_date, settings.dedupe_first, notes)
 
     def _reinstall_intervals(self, notes: Notes) -> None:
         self._add_switch_dates(self.normal, notes)

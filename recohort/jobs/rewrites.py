@@ -35,7 +35,7 @@ def compact_table(table: Table, layout: Layout) -> None:
 def add_switch_dates(
     table: Table, run_date: date, dedupe_first: bool = False, notes: Notes | None = None
 ) -> None:
-    """Give each stored return record the time of its user's next one, replacing any earlier value."""
+    """Give each stored return record the time of its user's next one, anew if it has one."""
     rewrite_and_swap(
         table, lambda records: return_intervals(records, run_date, dedupe_first), BY_USER, notes
     )

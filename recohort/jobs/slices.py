@@ -86,7 +86,9 @@ def repair_missing_slices(
     return missing
 
 
-def merge_events(data: Dataset, table: Table, events: DataFrame, notes: Notes | None = None) -> None:
+def merge_events(
+    data: Dataset, table: Table, events: DataFrame, notes: Notes | None = None
+) -> None:
     """Take in feed events that arrived after their day was loaded.
 
     An event that beats the stored one of its user and day replaces that day's rows. One that only
@@ -100,7 +102,7 @@ def merge_events(data: Dataset, table: Table, events: DataFrame, notes: Notes |
     if first is None:
         return
     holders = stored_for(table, arrivals.select(*USER_DAY)).select(arrivals.columns)
-    rivals = stack([holders.withColumn("new", F.lit(False)), arrivals.withColumn("new", F.lit(True))])
+    rivals = stack([holders, arrivals.withColumn("new", F.lit(True))]).fillna({"new": False})
     winners = first_per_group(rivals, USER_DAY, [*contest, "new"]).where("new")
     activity = reinstalls.daily_activity(data.snapshots, apps, DayRange(first, last))
     rows = stage(reinstalls.join_activity_snapshot(winners, activity), "new_winners")

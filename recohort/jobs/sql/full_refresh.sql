@@ -1,4 +1,5 @@
--- uses: reinstall_intervals, reengagement_intervals, lost_reinstalls, return_timeline, cohort_report
+-- The report brings the lost reinstalls and the timeline with it.
+-- uses: reinstall_intervals, reengagement_intervals, cohort_report
 WITH names AS (
     SELECT unnest([
         'reinstall_intervals', 'reengagement_intervals', 'lost_reinstalls', 'return_timeline',

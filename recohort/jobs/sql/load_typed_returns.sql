@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH measured AS (
     SELECT *,
            CASE WHEN length(rtrim(app_short, ' ')) > 256 THEN 'app_short'
                 WHEN length(rtrim(user_id, ' ')) > 256 THEN 'user_id'
@@ -11,10 +11,10 @@ WITH judged AS (
         UNION ALL SELECT 'reengagements_direct', * FROM reengagements_direct
     )
 )
-SELECT * FROM judged WHERE rejected_column IS NOT NULL
+SELECT * FROM measured WHERE rejected_column IS NOT NULL
 UNION ALL
 SELECT * REPLACE (
     left(app_short, 256) AS app_short, left(user_id, 256) AS user_id,
     left(country_code, 2) AS country_code, left(media_source, 256) AS media_source
 )
-FROM judged WHERE rejected_column IS NULL
+FROM measured WHERE rejected_column IS NULL

@@ -40,7 +40,8 @@ def forecast_daily_returns(events: DataFrame, days: DayRange = FORECAST_DAYS) ->
     )
 
     past = F.when(offset < 0, users)
-    app, weekday = Window.partitionBy("app_short"), Window.partitionBy("app_short", F.dayofweek(day))
+    app = Window.partitionBy("app_short")
+    weekday = Window.partitionBy("app_short", F.dayofweek(day))
     line = F.regr_intercept(past, offset).over(app) + F.regr_slope(past, offset).over(app) * offset
     has_trend = F.count(past).over(app) >= _DAYS_FOR_TREND
     level = F.greatest(F.when(has_trend, line).otherwise(F.avg(past).over(app)), F.lit(0.0))

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recohort.functions.money import or_zero
+from recohort.functions.money import total
 from recohort.insights.cohorts import with_days_to_return
 from recohort.models.training import (
     ModelStore,
@@ -33,7 +33,7 @@ _ORDINARY_PAYERS = 0.998
 
 
 def _between_ages(first: int | None, end: int, value: Column | str) -> Column:
-    """The sum of a daily value from the age ``first`` (or any age) to just before the age ``end``."""
+    """The sum of a daily value from the age ``first``, or any age, to just before ``end``."""
     age = F.col("age")
     in_band = age < end if first is None else age.between(first, end - 1)
     return F.sum(F.when(in_band, F.col(value) if isinstance(value, str) else value))
@@ -65,7 +65,7 @@ def predict_install_ltv(
         "year": _between_ages(None, 365, "revenue_usd"),
     }
     spend = spend_by_age(players.where(known("user_id")), purchases, measures).groupBy(*INSTALL)
-    spend = spend.agg(*[or_zero(F.sum(F.col(name) * F.col("weight"))).alias(name) for name in measures])
+    spend = spend.agg(*[total(F.col(name) * F.col("weight")).alias(name) for name in measures])
     examples = stage(spend, "examples").withColumns(
         {
             "split": split_around(test),
@@ -84,7 +84,7 @@ def predict_install_ltv(
         "app_short",
         "user_id",
         "split",
-        observed(F.col("year")).alias("actual_365"),
+        observed("year").alias("actual_365"),
         (F.col("month") + F.greatest("prediction", F.lit(0.0))).alias("predicted_365"),
     )
 
@@ -97,7 +97,7 @@ def predict_return(
     settings: Settings = DEFAULTS,
     test: DayRange = TEST_INSTALLS,
 ) -> DataFrame:
-    """Each installer's chance of reinstalling on days 7 through 365, judged after their first week."""
+    """Each installer's chance of reinstalling on days 7 through 365, from their first week."""
     labelled = stage(with_days_to_return(members, events, at_least=7), "installers")
     first_week = {
         "purchases": _between_ages(None, 7, "purchase_rows"),
@@ -112,5 +112,5 @@ def predict_return(
         }
     )
     return with_probability(examples, "returned", store).select(
-        "app_short", "user_id", "split", observed(F.col("returned")).alias("returned"), "probability"
+        "app_short", "user_id", "split", observed("returned"), "probability"
     )

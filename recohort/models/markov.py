@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +24,15 @@ from recohort.sources.schemas import USER
 from recohort.sources.scratch import stage, stage_counted
 
 # Up to this many channels, N is a small dense matrix. Beyond it, N is computed with joins.
-MAX_DENSE_CHANNELS = 300
+MAX_DENSE_CHANNELS = 1_000
 
 _NEGLIGIBLE = 1e-10
 
 
 def path_steps(events: DataFrame, payments: LinkedPurchases) -> DataFrame:
-    """How often each ``channel`` is followed by each ``next`` one on users' paths to a first payment.
+    """How often each ``channel`` is followed by each ``next`` one on the way to a first payment.
 
-    The last step of a path has a null ``next``, and counts in ``paid`` if the path ends in a payment.
+    A path's last step has a null ``next``, and counts in ``paid`` if the path ends in a payment.
     """
     touches = usable_events(events).where(known("media_source"))
     touches = stage(touches.select(*USER, "install_time", "media_source").distinct(), "touches")
@@ -49,19 +50,20 @@ def path_steps(events: DataFrame, payments: LinkedPurchases) -> DataFrame:
     )
 
 
-def _dense_visits(shares: DataFrame, channels: DataFrame) -> DataFrame:
-    """N as the inverse of I - Q, where Q holds the transition shares."""
-    names = [row.channel for row in channels.select("channel").collect()]
-    index = {name: number for number, name in enumerate(names)}
+def _solve_dense(shares: DataFrame, exits: DataFrame) -> DataFrame:
+    """Each channel's ``pays`` and ``repeats`` (N[c, c]), with N as the inverse of I - Q.
+
+    ``shares`` holds Q, and ``exits`` the chance that a channel is followed by a payment.
+    """
+    moves, ends = shares.toArrow(), exits.toArrow()
+    names = ends["channel"].combine_chunks()
+    cells = tuple(pc.index_in(moves[end], names).to_numpy() for end in ("source", "target"))
     matrix = np.eye(len(names))
-    for source, target, share in shares.collect():
-        matrix[index[source], index[target]] -= share
-    cells = {
-        "source": pa.array([name for name in names for _ in names], pa.string()),
-        "target": pa.array(names * len(names), pa.string()),
-        "value": np.linalg.inv(matrix).ravel(),
-    }
-    return shares.sparkSession.createDataFrame(pa.table(cells))
+    matrix[cells] -= moves["value"].to_numpy()
+    visits = np.linalg.inv(matrix)
+    pays = visits @ ends["exit"].to_numpy()
+    solved = pa.table({"channel": names, "pays": pays, "repeats": visits.diagonal()})
+    return shares.sparkSession.createDataFrame(solved)
 
 
 def _summed(*matrices: DataFrame) -> DataFrame:
@@ -69,40 +71,42 @@ def _summed(*matrices: DataFrame) -> DataFrame:
 
 
 def _product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
-    terms = splittable_join(left.toDF("source", "via", "a"), right.toDF("via", "target", "b"), ["via"])
+    left, right = left.toDF("source", "via", "a"), right.toDF("via", "target", "b")
+    terms = splittable_join(left, right, ["via"])
     return terms.select("source", "target", (F.col("a") * F.col("b")).alias("value"))
 
 
-def _sparse_visits(shares: DataFrame, channels: DataFrame) -> DataFrame:
-    """N as (I + Q)(I + Q^2)(I + Q^4)..., where each pass doubles the length of the paths covered."""
-    visits = channels.select("channel", "channel", F.lit(1.0)).toDF(*shares.columns)
+def _solve_with_joins(shares: DataFrame, exits: DataFrame) -> DataFrame:
+    """The same with N as (I + Q)(I + Q^2)(I + Q^4)..., so each pass covers paths twice as long."""
+    visits = exits.select("channel", "channel", F.lit(1.0)).toDF(*shares.columns)
     power = stage(shares, "power")
     while power.agg(total("value")).first()[0] > _NEGLIGIBLE:
         visits = stage(_summed(visits, _product_terms(visits, power)), "visits")
         power = stage(_summed(_product_terms(power, power)), "power")
-    return visits
+    reached = splittable_join(visits, exits.withColumnRenamed("channel", "target"), ["target"])
+    return reached.groupBy(F.col("source").alias("channel")).agg(
+        F.sum(F.col("value") * F.col("exit")).alias("pays"),
+        F.sum(F.when(F.col("source") == F.col("target"), F.col("value"))).alias("repeats"),
+    )
 
 
 def removal_effects(steps: DataFrame, max_dense: int = MAX_DENSE_CHANNELS) -> DataFrame:
     """Per channel, the chain's conversion rate with it and without it, and the relative fall.
 
-    A chain that is estimated from whole paths visits each state, on average, exactly as often as the
-    paths did. So the visits from the start and the conversion rate are plain counts.
+    A chain that is estimated from whole paths visits each state, on average, exactly as often as
+    the paths did. So the visits from the start and the conversion rate are plain counts.
     """
     steps = stage(steps, "steps")
-    channels = steps.groupBy("channel").agg(F.sum("steps").alias("visits"), F.sum("paid").alias("paid"))
+    channels = steps.groupBy("channel").agg(
+        F.sum("steps").alias("visits"), F.sum("paid").alias("paid")
+    )
     channels, size = stage_counted(channels, "channels")
     shares = splittable_join(steps.where(known("next")).drop("paid"), channels, ["channel"])
     shares = shares.select("channel", "next", F.col("steps") / F.col("visits"))
-    solve = _dense_visits if size <= max_dense else _sparse_visits
-    expected = solve(shares.toDF("source", "target", "value"), channels)
-
-    value = F.col("value")
-    onward = splittable_join(expected, channels.withColumnRenamed("channel", "target"), ["target"])
-    onward = onward.groupBy(F.col("source").alias("channel")).agg(
-        F.sum(value * F.col("paid") / F.col("visits")).alias("pays"),
-        F.sum(F.when(F.col("source") == F.col("target"), value)).alias("repeats"),
-    )
+    exits = channels.select("channel", (F.col("paid") / F.col("visits")).alias("exit"))
+    solve = _solve_dense if size <= max_dense else _solve_with_joins
+    onward = solve(shares.toDF("source", "target", "value"), exits)
+
     paths, paid = steps.where(F.isnull("next")).agg(total("steps"), total("paid")).first()
     lost = F.least(F.col("visits") / F.col("repeats") * F.col("pays"), F.lit(paid))
     return channels.join(onward, "channel").select(

@@ -1,4 +1,4 @@
-"""Each model fitted on an input folder with the default settings, and stored in a scratch location."""
+"""Each model fitted on an input folder with the default settings, and stored in scratch."""
 
 from __future__ import annotations
 
@@ -41,8 +41,9 @@ def impute_lost_absence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Payers clustered by recency, frequency and spend into five segments for win-back campaigns."""
-    payers = stage(segments.payer_traits(Dataset(spark, folder).payments, DEFAULTS.run_date), "payers")
+    """Payers clustered by recency, frequency and spend into five segments for campaigns."""
+    traits = segments.payer_traits(Dataset(spark, folder).payments, DEFAULTS.run_date)
+    payers = stage(traits, "payers")
     model = Table.in_scratch(spark, "segments")
     model.overwrite(segments.fit_segments(payers))
     return segments.assign_segments(payers, model.read())

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recohort.functions.labels import first_label
 from recohort.functions.money import or_zero
 from recohort.functions.times import days_between
 from recohort.models.training import (
@@ -56,15 +57,19 @@ def predict_return_payer(
         *app_and_channel(settings),
     ]
     examples = returns.withColumns(
-        {"split": split_around(test), "features": as_vector(features), "paid": or_zero("revenue_30") > 0}
+        {
+            "split": split_around(test),
+            "features": as_vector(features),
+            "paid": or_zero("revenue_30") > 0,
+        }
     )
     return with_probability(examples, "paid", store).select(
-        "app_short", "user_id", "install_date", "split", observed(F.col("paid")).alias("paid"), "probability"
+        "app_short", "user_id", "install_date", "split", observed("paid"), "probability"
     )
 
 
 def fit_absence(train: DataFrame) -> DataFrame:
-    """Median days away overall, per channel, and per channel and app, marked by ``depth`` 0 to 2."""
+    """Median days away overall, per channel, and per channel and app: ``depth`` 0, 1 and 2."""
     return train.rollup("media_source", "app_short").agg(
         (2 - F.grouping("media_source") - F.grouping("app_short")).alias("depth"),
         F.count("*").alias("returns"),
@@ -73,7 +78,7 @@ def fit_absence(train: DataFrame) -> DataFrame:
 
 
 def with_predicted_absence(rows: DataFrame, medians: DataFrame, default: int) -> DataFrame:
-    """Add ``predicted_days``: the median of the row's group, drawn toward its parent's if it is small.
+    """Add ``predicted_days``: the median of the row's group, drawn toward its parent's if small.
 
     A median is the guess with the least absolute error. A channel or app that training never saw
     falls back on the level above it.
@@ -91,13 +96,21 @@ def with_predicted_absence(rows: DataFrame, medians: DataFrame, default: int) ->
 
 
 def impute_lost_absence(
-    feed_returns: DataFrame, model: Table, settings: Settings = DEFAULTS, test: DayRange = TEST_RETURNS
+    feed_returns: DataFrame,
+    model: Table,
+    settings: Settings = DEFAULTS,
+    test: DayRange = TEST_RETURNS,
 ) -> DataFrame:
     """Days away for every normal and lost return, as learned from the earlier normal ones."""
     is_lost = F.col("reinstall_type") == "lost"
-    days = feed_returns.where(known("install_date")).groupBy(*USER_DAY, "media_source", "reinstall_type")
-    days = days.agg(F.when(~is_lost, days_between(F.max("last_active"), "install_date")).alias("actual_days"))
-    split = F.when(is_lost, "score").when(F.col("install_date") < test.first, "train").otherwise("test")
+    days_away = F.when(~is_lost, days_between(F.max("last_active"), "install_date"))
+    days = (
+        feed_returns.where(known("install_date"))
+        .groupBy(*USER_DAY, "media_source", "reinstall_type")
+        .agg(days_away.alias("actual_days"))
+    )
+    is_early = F.col("install_date") < test.first
+    split = first_label({"score": is_lost, "train": is_early}, otherwise="test")
     examples = days.where(is_lost | F.col("actual_days").between(0, _LONGEST_ABSENCE))
     examples = stage(examples.withColumn("split", split), "examples")
 

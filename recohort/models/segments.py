@@ -17,7 +17,7 @@ TRAITS = ("recency_days", "purchase_rows", "revenue")
 
 
 def payer_traits(payments: DataFrame, run_date: date) -> DataFrame:
-    """Each player's days since their last payment, number of payments and revenue, by the run date."""
+    """Each player's recency, number of payments and revenue, as of the run date."""
     before = payments.where(known(*PLAYER) & (F.col("created") < run_time(run_date)))
     return before.groupBy("app_short", "player_id").agg(
         days_between(F.max("created"), F.lit(run_date)).alias("recency_days"),
@@ -46,7 +46,8 @@ def fit_segments(payers: DataFrame, segments: int = 5, seed: int = 1) -> DataFra
     if scaling.payers:
         points = payers.select(as_vector(_point(scaling)).alias("features"))
         fitted = KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3).fit(points)
-        centres = sorted((centre.tolist() for centre in fitted.clusterCenters()), key=lambda c: c[::-1])
+        centres = [centre.tolist() for centre in fitted.clusterCenters()]
+        centres.sort(key=lambda centre: centre[TRAITS.index("revenue")])
     return payers.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("segment", "centre"),
         F.lit(scaling.means).cast("array<double>").alias("means"),
@@ -59,6 +60,7 @@ def assign_segments(payers: DataFrame, segments: DataFrame) -> DataFrame:
     options = []
     for row in segments.collect():
         gaps = (value - centre for value, centre in zip(_point(row), row.centre, strict=True))
-        options.append(F.struct(sum(gap * gap for gap in gaps), F.lit(row.segment).alias("segment")))
+        distance = sum(gap * gap for gap in gaps)
+        options.append(F.struct(distance, F.lit(row.segment).alias("segment")))
     nearest = F.array_min(F.array(*options))["segment"] if options else F.lit(None)
     return payers.withColumn("segment", nearest.cast("long"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recohort.functions.labels import first_label, unmask_channel
+from recohort.functions.money import or_zero
 from recohort.settings import DayRange, Settings
 from recohort.sources.table import Table
 
@@ -29,9 +30,9 @@ def in_split(name: str) -> Column:
     return F.col("split") == name
 
 
-def observed(outcome: Column) -> Column:
+def observed(outcome: str) -> Column:
     """The outcome, but null on the rows that are too young to have one."""
-    return F.when(~in_split("score"), outcome)
+    return F.when(~in_split("score"), F.col(outcome)).alias(outcome)
 
 
 def one_hot(value: Column, levels: Sequence[str]) -> list[Column]:
@@ -46,11 +47,11 @@ def app_and_channel(settings: Settings) -> list[Column]:
 
 def as_vector(features: Sequence[Column]) -> Column:
     """Numbers and flags as one feature vector, with null as 0."""
-    return array_to_vector(F.array(*[F.coalesce(value.cast("double"), F.lit(0.0)) for value in features]))
+    return array_to_vector(F.array(*[or_zero(value.cast("double")) for value in features]))
 
 
 class ModelStore:
-    """Fitted models in a folder. Each is saved beside the earlier ones, and then made the current."""
+    """Fitted models in a folder. Each is saved beside the earlier ones and then made current."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
@@ -76,7 +77,7 @@ def fit_and_store(estimator: Estimator, train: DataFrame, store: ModelStore) ->
 
 
 def with_probability(examples: DataFrame, outcome: str, store: ModelStore) -> DataFrame:
-    """Add the ``probability`` of a boolean outcome, by logistic regression on the ``train`` rows."""
+    """Add the ``probability`` of an outcome, by logistic regression on the ``train`` rows."""
     train = examples.where(in_split("train")).select("features", F.col(outcome).cast("double"))
     estimator = LogisticRegression(labelCol=outcome, regParam=1e-3, maxIter=50, tol=1e-4)
     model = fit_and_store(estimator, train, store)

@@ -2,9 +2,9 @@
 
 Campaigns aim at users who paid before, so a plain comparison of paid with organic returns mostly
 measures the targeting. Here each paid return is compared with the organic returns of its stratum
-(coarsened exact matching: Iacus, King and Porro, 2012). This is an observational estimate. It removes
-only the differences that the strata capture, and it measures extra revenue per return; the tables
-cannot say whether the user would have come back without the campaign.
+(coarsened exact matching: Iacus, King and Porro, 2012). This is an observational estimate. It
+removes only the differences that the strata capture, and it measures extra revenue per return; the
+tables cannot say whether the user would have come back without the campaign.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ _Z_95 = 1.96
 
 
 def comparable_returns(eligible: DataFrame, linked: LinkedPurchases, run_date: date) -> DataFrame:
-    """The returns with a channel and a full 30 days behind them: their stratum and their ``revenue``."""
+    """The stratum and 30-day ``revenue`` of each return that has a channel and is old enough."""
     mature = days_between("install_time", F.lit(run_date)) > 30
     returns = eligible.where(mature & (F.trim("media_source") != ""))
     periods = {**episode_periods("revenue_30"), "last_year": days_before_return(365)}
@@ -56,7 +56,9 @@ def channel_uplift(returns: DataFrame) -> DataFrame:
     is_organic = F.lower(F.trim("media_source")) == "organic"
     channel = F.when(~is_organic, F.col("media_source")).alias("media_source")
     cells = returns.groupBy(*STRATUM, channel).agg(
-        F.count("*").alias("n"), F.avg("revenue").alias("mean"), F.var_pop("revenue").alias("spread")
+        F.count("*").alias("n"),
+        F.avg("revenue").alias("mean"),
+        F.var_pop("revenue").alias("spread"),
     )
     cells = stage(cells, "strata")
     controls = cells.where(F.isnull("media_source") & (F.col("n") >= _MIN_CONTROLS))

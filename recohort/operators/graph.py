@@ -61,8 +61,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _doubled(jumps: DataFrame) -> DataFrame:
-    """Join each jump that lands on a node with just two edges to the jump that carries on from there."""
-    onward = jumps.where("in_chain").select(F.col("node").alias("other"), F.struct("*").alias("next"))
+    """Extend each jump that lands on a node with just two edges by the jump that carries on."""
+    onward = jumps.where("in_chain").select("node", F.struct("*")).toDF("other", "next")
     # The bound on the length stops jumps from circling a ring until they overflow.
     carries_on = (F.col("next.first") != F.col("last")) & (F.col("length") < 2**40)
     joined = splittable_join(jumps, onward, ["other"]).where(carries_on)
@@ -71,7 +71,7 @@ def _doubled(jumps: DataFrame) -> DataFrame:
 
 
 def _single_jumps(arcs: DataFrame) -> DataFrame:
-    """Arcs as paths from ``node`` to ``other``, through ``first`` at one end and ``last`` at the other."""
+    """Arcs as jumps: ``first`` is the node after a jump's start, ``last`` that before its end."""
     chained = arcs.groupBy("node").agg((F.count("*") == 2).alias("in_chain"))
     jumps = splittable_join(arcs, chained, ["node"])
     return jumps.withColumns({"first": F.col("other"), "last": F.col("node")})
@@ -83,9 +83,9 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``sources`` has one row per source: its ``node`` and a ``value``. The result's ``value`` is the
     least among the nearest sources.
 
-    In every pass, nodes offer their distance to their neighbours, until none improves. A search that
-    lasts more than a few passes also sends offers along jumps down unbranched chains. The jumps
-    double in length with every pass, so such a chain takes passes in the logarithm of its length.
+    In every pass, nodes offer their distance to their neighbours, until none improves. A search
+    that lasts more than a few passes also sends offers along jumps down unbranched chains. Jumps
+    double with every pass, so such a chain takes passes in the logarithm of its length.
     """
     arcs = stage(_both_ways(_simplified(edges)).withColumn("length", F.lit(1).cast("long")), "arcs")
     news = F.lit(True).alias("is_news")

@@ -1,4 +1,4 @@
-"""Reductions of groups that start before the shuffle, so that no task receives a hot group whole."""
+"""Reductions of groups that start before the shuffle, so no task receives a hot group whole."""
 
 from __future__ import annotations
 

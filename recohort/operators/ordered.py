@@ -1,7 +1,7 @@
 """Looking along each key's rows in order of time: next values, running values and as-of joins.
 
-A window puts all rows of a key into one task. Here that is done for ordinary keys only. A hot key is
-cut into hours that are scanned in parallel, and just one summary row per hour meets in one task.
+A window puts all rows of a key into one task. Here that is done for ordinary keys only. A hot key
+is cut into hours that are scanned in parallel, and just one summary row per hour meets in one task.
 
 Every operator takes the ``hot`` keys as an argument, so that the caller can find them in whatever
 is cheapest to count. With hot keys, the input is read more than once.
@@ -87,7 +87,10 @@ def running(
         window = Window.partitionBy(*keys, *within).orderBy(*map(direction, order))
         placed = known(*position)
         return part.withColumns(
-            {name: F.when(placed, fold.aggregate(name).over(window)) for name, fold in folds.items()}
+            {
+                name: F.when(placed, fold.aggregate(name).over(window))
+                for name, fold in folds.items()
+            }
         )
 
     def by_hour(part: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def period_totals(
 
     This is for keys with many spans and many points. A sum is the difference between the running
     totals at the period's two bounds, so the work grows with spans plus points and not with their
-    product. A period without amounts gives null, and a group whose periods are all empty is left out.
+    product. A period without amounts gives null, and a group with only empty periods is left out.
     """
     bounds = [
         F.struct(

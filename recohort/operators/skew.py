@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 HOT_KEY_SETTING = "spark.recohort.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 25_000
 
-# Hot keys are listed in the plan, the largest first. A key that does not make the list has less than
-# one in this many of the rows, and so can take the ordinary plan without holding up the others.
+# Hot keys are listed in the plan, the largest first. A key that misses the list has less than one
+# in this many of the rows, and so can take the ordinary plan without holding up the others.
 MAX_LISTED_KEYS = 10_000
 
 Step = Callable[[DataFrame], DataFrame]
@@ -53,6 +53,9 @@ class HotKeys:
     def __bool__(self) -> bool:
         return self._test is not None
 
+    def __or__(self, other: HotKeys) -> HotKeys:
+        return HotKeys(self.test | other.test) if self and other else self or other
+
     @property
     def test(self) -> Column:
         """True on the rows of hot keys and false on all others, in any frame with the keys."""

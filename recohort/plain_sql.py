@@ -1,8 +1,8 @@
 """Each query's result, stated in plain SQL with no thought for scale.
 
 The ``sql`` folder of a package holds one DuckDB statement per result. They serve as executable
-definitions: the tests compare the Spark plans with them. A statement reads the input tables by name,
-and may read other statements, which it lists in a line ``-- uses: first, second``.
+definitions: the tests compare the Spark plans with them. A statement reads the input tables by
+name, and may read other statements, which it lists in a line ``-- uses: first, second``.
 """
 
 from __future__ import annotations

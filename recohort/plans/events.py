@@ -17,7 +17,7 @@ from recohort.sources.schemas import RETURN_COLUMNS, USER, USER_DAY
 
 def feed_rows(read: Callable[[str], DataFrame]) -> DataFrame:
     """All raw rows of the three feeds, tagged by ``feed``; ``read`` gives a table or a stream."""
-    return stack(read(table).select(F.lit(feed).alias("feed"), "*") for feed, table in FEEDS.items())
+    return stack(read(name).select(F.lit(feed).alias("feed"), "*") for feed, name in FEEDS.items())
 
 
 def is_retargeting() -> Column:
@@ -37,9 +37,9 @@ def filter_reattribution(rows: DataFrame) -> DataFrame:
 
 def reinstall_events(rows: DataFrame) -> DataFrame:
     """One typed row per reinstall in the raw feed rows. Repeats and unreadable times stay."""
+    events = filter_reattribution(rows).withColumn("time_text", return_time_text())
     # Spark copies an expression into every later filter on it, unless it comes out of a generator.
-    parsed_once = F.explode(F.array(parse_time(return_time_text())))
-    events = filter_reattribution(rows).withColumn("install_time", parsed_once)
+    events = events.withColumn("install_time", F.explode(F.array(parse_time("time_text"))))
     return events.select(
         "feed",
         F.when(F.col("feed") == "organic", "organic").otherwise("paid").alias("traffic"),

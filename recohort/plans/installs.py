@@ -84,7 +84,7 @@ def install_horizons() -> dict[str, Column]:
 
 
 def install_revenue(players: DataFrame, purchases: DataFrame) -> DataFrame:
-    """One row per install in ``install_players``, with its revenue; null where it has no amounts."""
+    """One row per install in ``install_players``, with its revenue; null without amounts."""
     spend = spend_by_age(players, purchases, install_horizons())
     sums = [F.sum(F.col(name) * F.col("weight")).alias(name) for name in REVENUE]
     return spend.groupBy(*INSTALL).agg(*sums)

@@ -58,7 +58,7 @@ def normal_reinstalls(
 
 
 def returns_with_latest_snapshot(events: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Every user's daily returns, with their last activity from the latest snapshot by that midnight.
+    """All daily returns, with their last activity from the latest snapshot by that midnight.
 
     Unlike for normal reinstalls, a missing export drops nothing. A snapshot counts from the first
     midnight at or after it, so both sides reduce to one row per user and day before the window.
@@ -70,7 +70,8 @@ def returns_with_latest_snapshot(events: DataFrame, snapshots: DataFrame) -> Dat
     returns = usable_events(events).select(*USER_DAY, "install_time")
     days = stack([returns, states]).groupBy(*USER_DAY)
     days = days.agg(F.min("install_time").alias("install_time"), F.max("state").alias("state"))
-    latest = F.last("state", ignorenulls=True).over(Window.partitionBy(*USER).orderBy("install_date"))
+    so_far = Window.partitionBy(*USER).orderBy("install_date")
+    latest = F.last("state", ignorenulls=True).over(so_far)
     last_active = from_epoch_millis("state.last_active")
     return (
         days.withColumn("state", latest)

@@ -23,7 +23,7 @@ def linked_episodes(timeline: DataFrame, identities: DataFrame) -> DataFrame:
 
 
 def left_join_first_install(episodes: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Add the user's first install ever. Its time may be null, so ``has_install`` says if it exists."""
+    """Add the user's first install ever. Its time may be null, so ``has_install`` marks it."""
     origins = firsts.select(
         *USER,
         F.col("install_datetime").alias("first_install_time"),
@@ -31,7 +31,7 @@ def left_join_first_install(episodes: DataFrame, firsts: DataFrame) -> DataFrame
         F.lit(True).alias("has_install"),
     )
     joined = episodes.join(origins, list(USER), "left").fillna({"has_install": False})
-    return joined.select(*episodes.columns, "first_install_time", "first_media_source", "has_install")
+    return joined.select(*episodes.columns, *origins.drop(*USER).columns)
 
 
 def filter_eligible_returns(episodes: DataFrame, min_days_away: int) -> DataFrame:
@@ -84,8 +84,8 @@ def eligible_returns(
 def credited_links(identities: DataFrame, firsts: DataFrame) -> DataFrame:
     """Whose purchases a user's returns earn, and how many times over.
 
-    Each identity row brings the purchases of the user's first install's player, or of its own player
-    if there is none. So a user with several links earns the same purchases several times.
+    Each identity row brings the purchases of the player of the user's first install, or else of its
+    own player. So a user with several links earns the same purchases several times.
     """
     first_players = firsts.select(*USER, F.col("player_id").alias("first_player"))
     links = splittable_join(link_rows(identities), first_players, USER, "left")

@@ -29,7 +29,8 @@ def user_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def export_sizes(snapshots: DataFrame, days: DayRange) -> DataFrame:
     """Rows, users and the latest activity in each daily export of the per-project tables."""
-    exports = midnight_snapshots(snapshots, days).groupBy("app_short", "snapshot_date", "project_id")
+    export = ("app_short", "snapshot_date", "project_id")
+    exports = midnight_snapshots(snapshots, days).groupBy(*export)
     return exports.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("event_user").alias("user_count"),

@@ -1,8 +1,8 @@
 """Bringing users' episodes and their players' purchases together.
 
 Links are many to many: a reseller's player has millions of purchases, a placeholder user has
-millions of players, and a placeholder player has millions of users. No fixed join order survives all
-three, so the order is chosen per player:
+millions of players, and a placeholder player has millions of users. No fixed join order survives
+all three, so the order is chosen per player:
 
 * An ordinary player's purchases are copied to its few users, and meet their episodes there.
 * A busy player's purchases stay where they are, and its users' episodes are copied to it.
@@ -11,6 +11,7 @@ three, so the order is chosen per player:
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,30 +44,41 @@ class LinkedPurchases:
         self._at_players = purchases.where(busy)
         self._busy_links = paying.where(busy)
 
-    def within(self, episodes: DataFrame, period: Period) -> DataFrame:
-        """One row per episode and purchase in its period, with the link's ``weight``."""
-        parts = [period_join(episodes, self._at_users, USER, period, "created", self._busy_users)]
+    def within(self, episodes: DataFrame, period: Period, hot: HotKeys = HotKeys()) -> DataFrame:
+        """One row per episode and purchase in its period, with the link's ``weight``.
+
+        Here a user may have any number of episodes, if those with very many are given as ``hot``.
+        """
+        hot |= self._busy_users
+        parts = [period_join(episodes, self._at_users, USER, period, "created", hot)]
         if self._busy_players:
             copies, hot = self._copied_to_players(episodes), HotKeys.every_key()
             parts.append(period_join(copies, self._at_players, PLAYER, period, "created", hot))
         return stack(parts)
 
     def totals(self, episodes: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
-        """The episodes with one column per period: its weighted revenue, null without amounts."""
-        spans, reach = _keyed(episodes), Period.around(periods.values())
-        pairs = period_join(spans, self._at_users, USER, reach, "created", self._busy_users)
-        amounts = {
-            name: F.when(period.holds(F.col("created")), F.col("revenue_usd"))
-            for name, period in periods.items()
-        }
+        """The episodes with one column per period: its weighted revenue, null without amounts.
+
+        Only ordinary users' purchases are paired with episodes. Those of busy users and busy
+        players are read off running totals.
+        """
+        spans, busy_user = _keyed(episodes), self._busy_users.test
+        created, revenue, weight = F.col("created"), F.col("revenue_usd"), F.col("weight")
+        weighted = self._at_users.withColumn("revenue_usd", revenue * weight)
+        read_off = partial(period_totals, periods=periods, at="created", amount="revenue_usd")
+
+        reach = Period.around(periods.values())
+        pairs = period_join(spans, weighted.where(~busy_user), USER, reach, "created", HotKeys())
+        amounts = {name: F.when(period.holds(created), revenue) for name, period in periods.items()}
         parts = [pairs.withColumns(amounts)]
+        if self._busy_users:
+            sides = spans.where(busy_user), weighted.where(busy_user)
+            parts.append(read_off(*sides, USER, per=["episode"]))
         if self._busy_players:
-            copies, purchases = self._copied_to_players(spans), self._at_players
-            per = ["episode", "weight"]
-            parts.append(
-                period_totals(copies, purchases, PLAYER, periods, "created", "revenue_usd", per)
-            )
-        sums = [F.sum(F.col(name) * F.col("weight")).alias(name) for name in periods]
+            sides = self._copied_to_players(spans), self._at_players
+            once = read_off(*sides, PLAYER, per=["episode", "weight"])
+            parts.append(once.withColumns({name: F.col(name) * weight for name in periods}))
+        sums = [F.sum(name).alias(name) for name in periods]
         return _attach(episodes, stack(parts).groupBy("episode").agg(*sums))
 
     def first_from(self, episodes: DataFrame, time: str, name: str) -> DataFrame:
@@ -83,11 +95,11 @@ class LinkedPurchases:
         return _attach(episodes, found.groupBy("episode").agg(F.min("match.created").alias(name)))
 
     def _copied_to_players(self, episodes: DataFrame) -> DataFrame:
-        return splittable_join(episodes, self._busy_links, USER)
+        return stage(splittable_join(episodes, self._busy_links, USER), "copied_episodes")
 
 
 def _keyed(episodes: DataFrame) -> DataFrame:
-    """Name each episode by one column; grouping by it leaves the join before it free to be split."""
+    """Name each episode by one column. Grouping by it leaves the join before it free to split."""
     return episodes.withColumn("episode", F.struct(*USER_DAY))
 
 

@@ -1,7 +1,8 @@
 -- uses: eligible_candidates, credited_players
 WITH seen AS (
     SELECT app_short, user_id, install_date, revenue_usd,
-           if(created < switch_date, CAST(created AS DATE) - CAST(install_time AS DATE), NULL) AS age,
+           if(created < switch_date, CAST(created AS DATE) - CAST(install_time AS DATE), NULL)
+               AS age,
            created BETWEEN install_time AND switch_date AS in_episode
     FROM eligible_candidates
     JOIN credited_players USING (app_short, user_id)

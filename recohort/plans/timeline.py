@@ -65,7 +65,8 @@ def return_intervals(
         records = hot.route(
             records, hot=lambda rows: first_per_group(rows, RETURN_COLUMNS, ["install_time"], 2)
         )
-    linked = with_next(records, USER, ["install_time", *_TIES], {"switch_date": "install_time"}, hot)
+    order = ["install_time", *_TIES]
+    linked = with_next(records, USER, order, {"switch_date": "install_time"}, hot)
     return linked.withColumn("switch_date", _ending_at("switch_date", run_date)).distinct()
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Join by hash instead of sorting wherever every partition of one side turns out to be this small.
+    # Join by hash instead of sorting wherever every partition of one side turns out this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The rows are narrow and compress well, so even a small partition is worth a task of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -40,7 +40,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
-    """Run independent tasks at once, so that one's jobs fill the cores that another's leave idle."""
+    """Run independent tasks at once, so that each one's jobs fill the cores the others leave."""
     in_same_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(tasks)) as pool:
         started = [pool.submit(copy_context().run, in_same_job_group(task)) for task in tasks]

@@ -34,7 +34,9 @@ def _hll_of_users(test: Column) -> Column:
 def store_daily_summaries(events: DataFrame, table: Table) -> None:
     """Store each app and day's number of events, and a sketch of its users."""
     summaries = usable_events(events).groupBy(*SLICE)
-    summaries = summaries.agg(F.count("*").alias("event_count"), _hll_of_users(F.lit(True)).alias("users"))
+    summaries = summaries.agg(
+        F.count("*").alias("event_count"), _hll_of_users(F.lit(True)).alias("users")
+    )
     table.overwrite(summaries, Layout(sort_by=SLICE))
 
 

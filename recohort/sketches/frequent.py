@@ -24,11 +24,12 @@ _COUNTERS = 16_384
 def heavy_ids(ids: Mapping[str, DataFrame], one_in: int = 100) -> DataFrame:
     """The ids that hold at least one in ``one_in`` of a table's ids, given one column per table.
 
-    A first pass counts rows into a fixed number of hashed counters, as a count-min sketch does. Only
-    the ids of a counter that reaches the share can be heavy, and a second pass counts those exactly.
+    A first pass counts rows into a fixed number of hashed counters, as a count-min sketch does.
+    Only the ids of a counter that reaches the share can be heavy; a second pass counts those.
     """
     rows = stack(
-        column.toDF("id_value").withColumn("source_table", F.lit(name)) for name, column in ids.items()
+        column.toDF("id_value").withColumn("source_table", F.lit(name))
+        for name, column in ids.items()
     )
     rows = rows.where(known("id_value"))
     rows = rows.withColumn("counter", F.pmod(F.xxhash64("id_value"), F.lit(_COUNTERS)))
@@ -40,4 +41,5 @@ def heavy_ids(ids: Mapping[str, DataFrame], one_in: int = 100) -> DataFrame:
     # No more than one_in counters of a table can each reach the share.
     suspects = rows.join(F.broadcast(full), ["source_table", "counter"])
     heavy = suspects.groupBy("source_table", "id_value", "total_rows").count().where(is_heavy)
-    return heavy.select("source_table", "id_value", F.col("count").alias("approx_rows"), "total_rows")
+    heavy = heavy.withColumnRenamed("count", "approx_rows")
+    return heavy.select("source_table", "id_value", "approx_rows", "total_rows")

@@ -28,7 +28,7 @@ def approx_channel_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_absence_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """How long users stay away, per app and type of return, to judge the report's bucket edges."""
+    """How long users stay away, per app and type of return, to check the report's bucket edges."""
     return quantiles.absence_quantiles(Dataset(spark, folder).timeline)
 
 

@@ -71,7 +71,7 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
 
 
 def stage_counted(rows: DataFrame, name: str, where: str | None = None) -> tuple[DataFrame, int]:
-    """Stage the rows and count them on their way out: all, or those with a true ``where`` column."""
+    """Stage the rows and count them on their way out: all, or those whose ``where`` is true."""
     observation, counted = Observation(), F.count_if(where) if where else F.count("*")
     staged = stage(rows.observe(observation, counted.alias("rows")), name)
     return staged, observation.get["rows"]

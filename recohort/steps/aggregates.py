@@ -30,7 +30,7 @@ def _return_revenue(data: Dataset, *names: str) -> DataFrame:
 
 
 def sum_return_horizons(spark: SparkSession, folder: str) -> DataFrame:
-    """Each eligible return's revenue through the last day of every horizon, or until the next one."""
+    """Each eligible return's revenue through the last day of every horizon, or its switch."""
     return _return_revenue(Dataset(spark, folder), *_HORIZON_REVENUE)
 
 
@@ -50,7 +50,8 @@ def count_installs(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_payers(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct paying users per report group, for each of the ten revenue columns."""
-    return _per_report_group(Dataset(spark, folder), users=report.payer_tests(report.LEDGER_AMOUNTS))
+    tests = report.payer_tests(report.LEDGER_AMOUNTS)
+    return _per_report_group(Dataset(spark, folder), users=tests)
 
 
 def sum_zero_filled(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,5 +71,5 @@ def pivot_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpivot_missing(spark: SparkSession, folder: str) -> DataFrame:
-    """The empty cells of the coverage matrix as slices, those of an app without any rows included."""
+    """The empty cells of the coverage matrix as slices, even for an app without any rows."""
     return coverage.unpivot_missing(pivot_coverage(spark, folder))

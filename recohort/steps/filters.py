@@ -34,7 +34,8 @@ def filter_apps(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_date_range(spark: SparkSession, folder: str) -> DataFrame:
     """The install records of the report's days, the whole last day included."""
-    return Dataset(spark, folder).users.where(DEFAULTS.install_days.holds(F.col("install_datetime")))
+    in_range = DEFAULTS.install_days.holds(F.col("install_datetime"))
+    return Dataset(spark, folder).users.where(in_range)
 
 
 def filter_eligible_returns(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,8 @@ def join_activity_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Every backfill event, not just each day's first, with its last activity from that day."""
     data, scope = Dataset(spark, folder), (DEFAULTS.apps, DEFAULTS.backfill_days)
     activity = reinstalls.daily_activity(data.snapshots, *scope)
-    return reinstalls.join_activity_snapshot(reinstalls.backfill_events(data.events, *scope), activity)
+    events = reinstalls.backfill_events(data.events, *scope)
+    return reinstalls.join_activity_snapshot(events, activity)
 
 
 def join_partner(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +30,7 @@ def join_partner(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_identity(spark: SparkSession, folder: str) -> DataFrame:
-    """The candidates for lost reinstalls, once per player that their user is linked to in any app."""
+    """The candidates for lost reinstalls, once per identity link of their user in any app."""
     data = Dataset(spark, folder)
     return links.join_identity(_lost_candidates(data), links.link_rows(data.identities), False)
 

@@ -25,7 +25,8 @@ def _feeds(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 def cast_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed row's logging time as text and as read; null where the text is not a valid time."""
-    return _feeds(spark, folder, "event_time").withColumn("logged_at", times.parse_time("event_time"))
+    logged_at = times.parse_time("event_time")
+    return _feeds(spark, folder, "event_time").withColumn("logged_at", logged_at)
 
 
 def cast_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +37,8 @@ def cast_date(spark: SparkSession, folder: str) -> DataFrame:
 def days_between(spark: SparkSession, folder: str) -> DataFrame:
     """Each upstream return with the calendar days since its user's last activity."""
     days_away = times.days_between("last_active", "install_time")
-    return _upstream(spark, folder, "last_active", "install_time").withColumn("days_away", days_away)
+    returns = _upstream(spark, folder, "last_active", "install_time")
+    return returns.withColumn("days_away", days_away)
 
 
 def impute_last_active(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +104,7 @@ def split_app_code(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_project_id(spark: SparkSession, folder: str) -> DataFrame:
-    """Each feed row with the project that its app code resolves to, or the reason why it does not."""
+    """Each feed row with the project that its app code resolves to, or why it does not."""
     return registry.lookup_project_id(_feeds(spark, folder), Dataset(spark, folder).registry)
 
 

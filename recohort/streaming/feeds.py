@@ -32,7 +32,7 @@ from recohort.streaming.job import StreamJob
 class FeedIngest(StreamJob):
     """One clean table of reinstall events without repeats, split by month.
 
-    Events without an app, a user or a readable time go to ``quarantine`` as they came, with a reason.
+    Events without an app, a user or a readable time go to ``quarantine``, raw and with a reason.
     """
 
     @cached_property
@@ -44,7 +44,8 @@ class FeedIngest(StreamJob):
         return rows.withColumn("reason", feed_fault(return_time_text()))
 
     def prepare(self, nothing: DataFrame) -> None:
-        self.table.create(self._clean(nothing).schema, Layout("return_month", sort_by=["install_time"]))
+        by_return_month = Layout("return_month", sort_by=["install_time"])
+        self.table.create(self._clean(nothing).schema, by_return_month)
         self.quarantine.create(nothing.schema, Layout(cluster_by=["reason"]))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
@@ -70,7 +71,7 @@ class FeedIngest(StreamJob):
 
 
 class NormalReinstalls(StreamJob):
-    """The table of normal reinstalls. A later arrival with an earlier time replaces its day's rows."""
+    """The normal reinstalls. A later arrival with an earlier time replaces its day's rows."""
 
     def source(self) -> DataFrame:
         events = reinstall_events(feed_rows(self._stream))
@@ -80,7 +81,8 @@ class NormalReinstalls(StreamJob):
         self.table.create(RETURN_RECORD, BY_SLICE)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        apply_once(batch, (self.table, lambda notes: merge_events(self.data, self.table, rows, notes)))
+        data, table = self.data, self.table
+        apply_once(batch, (table, lambda notes: merge_events(data, table, rows, notes)))
 
 
 class DailyReturns(StreamJob):
@@ -149,11 +151,11 @@ class ReturnTimeline(StreamJob):
         return upstream_returns(self._stream)
 
     def prepare(self, nothing: DataFrame) -> None:
+        # The feeds' returns go in with the first batch, so that the timeline is built only once.
+        self._waiting = [self.data.feed_returns] if last_batch(self._live.log) < 0 else []
         if not upstream_returns(self.data.inputs.table).inputFiles():
             self.merge(nothing, -1)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        # The feeds' returns go in with the first batch, so that the timeline is built only once.
-        if last_batch(self._live.log) < 0:
-            rows = stack([self.data.feed_returns, rows])
-        self._live.merge(rows, batch + 1, self.data.settings.run_date)
+        self._live.merge(stack([rows, *self._waiting]), batch + 1, self.data.settings.run_date)
+        self._waiting = []

@@ -15,6 +15,7 @@ from recohort.jobs.layouts import bucketed, by_month
 from recohort.jobs.merges import accumulate, combine, not_yet_stored
 from recohort.operators.joins import known, splittable_join, stack
 from recohort.operators.periods import Period
+from recohort.operators.skew import HotKeys
 from recohort.plans.installs import INSTALL, install_revenue
 from recohort.plans.report import payer_tests
 from recohort.plans.spend import LinkedPurchases
@@ -32,7 +33,10 @@ def cohort_totals(installers: DataFrame) -> DataFrame:
     cohorts = installers.groupBy("app_short", month_start("install_date").alias("install_month"))
     return cohorts.agg(
         F.count("user_id").alias("installs"),
-        *[F.count_if(test & known("user_id")).alias(name) for name, test in payer_tests(REVENUE).items()],
+        *[
+            F.count_if(test & known("user_id")).alias(name)
+            for name, test in payer_tests(REVENUE).items()
+        ],
         *[total(name).alias(name) for name in REVENUE],
     )
 
@@ -66,7 +70,8 @@ class InstallRevenue(StreamJob):
             month = month_start("install_date").alias("install_month")
             changed = spent.select("app_short", month).distinct()
             spenders = self.spenders.read().select("*", month)
-            totals = cohort_totals(splittable_join(spenders, changed, cohort, "semi")).drop("installs")
+            affected = splittable_join(spenders, changed, cohort, "semi")
+            totals = cohort_totals(affected).drop("installs")
             sizes = self.table.read().select(*cohort, "installs")
             self.table.upsert(sizes.join(totals, cohort), changed, notes)
 
@@ -80,8 +85,8 @@ class InstallRevenue(StreamJob):
 class ReturnPurchases(StreamJob):
     """Each paid reinstall matched with its players' purchases of the first week.
 
-    Both sides are stored by month. A batch's new returns meet all purchases, and its new purchases
-    meet the earlier returns, each within the months that can match; so every pair is made once.
+    Both sides are stored by month. A batch is matched together with the stored months that it can
+    reach, and a pair is kept in the batch in which the later of its two rows arrives.
     """
 
     _RETURN = ("app_short", "user_id", "install_time", "media_source")
@@ -120,15 +125,18 @@ class ReturnPurchases(StreamJob):
         )
 
     def _matches(self, returns: DataFrame, purchases: DataFrame) -> DataFrame:
-        def week_bounds(rows: DataFrame, time: str, days: int, name: str) -> DataFrame:
-            return rows.select(F.explode(F.array(F.col(time), midnight(time, days))).alias(name))
+        def week_bounds(rows: DataFrame, time: str, days: int) -> DataFrame:
+            return rows.select(F.explode(F.array(F.col(time), midnight(time, days))))
 
-        old_purchases = self.purchases.near(week_bounds(returns, "install_time", MATCH_DAYS, "created"))
-        old_returns = self.returns.near(week_bounds(purchases, "created", -MATCH_DAYS, "install_time"))
+        weeks_after = week_bounds(returns, "install_time", MATCH_DAYS).toDF("created")
+        weeks_before = week_bounds(purchases, "created", -MATCH_DAYS).toDF("install_time")
+        old_purchases = self.purchases.near(weeks_after)
+        old_returns = self.returns.near(weeks_before)
         all_purchases = stack([purchases.withColumn("new_purchase", F.lit(True)), old_purchases])
         all_returns = stack([returns.withColumn("new_return", F.lit(True)), old_returns])
         first_week = Period.following("install_time", MATCH_DAYS)
-        pairs = LinkedPurchases(self.data.links, all_purchases).within(all_returns, first_week)
+        linked = LinkedPurchases(self.data.links, all_purchases)
+        pairs = linked.within(all_returns, first_week, HotKeys.find(all_returns, USER))
         return pairs.where("new_purchase OR new_return").select(*self._MATCH)
 
 

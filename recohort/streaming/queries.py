@@ -45,7 +45,7 @@ def stream_install_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_return_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """Match paid reinstalls with their first week's purchases, whichever of the two arrives first."""
+    """Match paid reinstalls with their first week's purchases, whichever arrives first."""
     return _catch_up(purchases.ReturnPurchases, spark, folder)
 
 

@@ -13,7 +13,8 @@ from tests.support import epoch_seconds
 
 APPS = ["g0_as"] * 9 + ["g1_gp"] * 6 + ["g2_az_2", "g9_gp", "_gp", "", None]
 COUNTRIES = ["US", "US", "UK", "GB", "DE ", "USA", "", None]
-CHANNELS = ["organic"] * 3 + ["restricted", "Facebook Ads", "vungle_int", "星_int", "x" * 300, "", None]
+CHANNELS = [*["organic"] * 3, "restricted", "Facebook Ads", "vungle_int"]
+CHANNELS += ["星_int", "x" * 300, "", None]
 BROKEN_TIMES = [
     None,
     "",
@@ -34,7 +35,8 @@ _EDGES = (
     "2020-12-31 2021-01-01 2022-06-15 2022-07-11 2023-08-31 2023-09-01 2023-09-30 2023-10-01 "
     "2023-10-31 2023-11-01 2023-11-30 2023-12-01"
 )
-DAYS = [_BASE + timedelta(days) for days in _OFFSETS] + list(map(date.fromisoformat, _EDGES.split()))
+DAYS = [_BASE + timedelta(days) for days in _OFFSETS]
+DAYS += map(date.fromisoformat, _EDGES.split())
 CLOCK = [time(0), time(0), time(2, 30), time(2, 45), time(12), time(23, 59, 59)]
 
 _USERS = 30
@@ -74,7 +76,7 @@ class _Maker:
     def feed_row(self) -> tuple:
         returned = self.second()
         logged = returned + timedelta(days=self.pick([0, 0, 0, 0, 1, 20, -1]))
-        texts = [self.sometimes(str(value), self.pick(BROKEN_TIMES)) for value in (returned, logged)]
+        texts = [self.sometimes(str(when), self.pick(BROKEN_TIMES)) for when in (returned, logged)]
         month = self.pick([returned, returned, logged]).date().replace(day=1)
         who = (self.pick(APPS), self.user(self.number(_USERS)), self.pick(COUNTRIES))
         return (*who, *texts, self.pick(CHANNELS), month)
@@ -101,18 +103,21 @@ class _Maker:
         day = self.pick([date(2020, 12, 31), date(2021, 3, 13), _BASE, _BASE, self.pick(DAYS)])
         installed = self.sometimes(datetime.combine(day, self.pick(CLOCK[1:3])))
         ids = (self.pick(APPS), self.user(number), self.player(number))
-        return (*ids, installed, self.pick(COUNTRIES[1:3] + [None]), self.pick([1, 1, 2, 3, 4, 9, None]))
+        country = self.pick([*COUNTRIES[1:3], None])
+        return (*ids, installed, country, self.pick([1, 1, 2, 3, 4, 9, None]))
 
     def purchase(self) -> tuple:
         amount = self.pick([0.25, 1.0, 1.0, 4.5, 20.0, -1.0, -4.5, 0.0, None])
-        return (self.pick(APPS), self.player(self.number(_USERS)), self.sometimes(self.moment()), amount)
+        who = (self.pick(APPS), self.player(self.number(_USERS)))
+        return (*who, self.sometimes(self.moment()), amount)
 
     def return_record(self) -> tuple:
         returned = self.moment()
         day = self.sometimes(returned.date() + timedelta(self.pick([0, 0, 0, 0, 1, -1])))
         active = self.sometimes(returned - timedelta(self.pick([-1, 7, 14, 29, 30, 60, 90, 180])))
         who = (self.pick(APPS), self.user(self.number(_USERS)))
-        return (*who, day, self.sometimes(returned), self.pick(COUNTRIES), self.pick(CHANNELS), active)
+        when = (day, self.sometimes(returned))
+        return (*who, *when, self.pick(COUNTRIES), self.pick(CHANNELS), active)
 
 
 def tables(seed: int) -> dict[str, list[tuple]]:

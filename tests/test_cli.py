@@ -39,4 +39,4 @@ def test_queries_are_listed_with_their_purpose(capsys):
 
 def test_a_backward_range_is_a_usage_error():
     with pytest.raises(SystemExit):
-        main(["backfill", "--input", "a", "--table", "b", "--backfill-days", "2022-02-01:2022-01-01"])
+        main("backfill --input a --table b --backfill-days 2022-02-01:2022-01-01".split())

@@ -1,7 +1,7 @@
 """Every query that has a plain SQL definition gives exactly its rows.
 
-Each runs twice: on the sample tables, where no key is hot, and on the awkward tables with a limit so
-low that the frequent ids take the plans for hot keys while the others do not.
+Each runs twice: on the sample tables, where no key is hot, and on the awkward tables with a limit
+so low that the frequent ids take the plans for hot keys while the others do not.
 """
 
 from __future__ import annotations

@@ -33,7 +33,8 @@ def test_only_the_exact_time_format_is_read(apply):
 
 def test_epoch_milliseconds_are_truncated_and_survive_2038(apply):
     found = apply(times.from_epoch_millis, [0, 1_999, 2_303_665_676_326, 2**63 - 1, None], "long")
-    assert found == [at("1970-01-01"), at("1970-01-01 00:00:01"), at("2042-12-31 19:07:56"), None, None]
+    expected = [at("1970-01-01"), at("1970-01-01 00:00:01"), at("2042-12-31 19:07:56")]
+    assert found == [*expected, None, None]
 
 
 def test_days_and_epoch_seconds_convert_both_ways(apply):
@@ -45,14 +46,16 @@ def test_days_and_epoch_seconds_convert_both_ways(apply):
 def test_time_differences_ignore_the_sessions_daylight_saving(apply):
     def since(function):
         start = F.expr("TIMESTAMP_NTZ '2022-03-12 23:59:00'")
-        return apply(lambda end: function(start, end), [at("2022-03-13 03:59:00.9")], "timestamp_ntz")
+        ends = [at("2022-03-13 03:59:00.9")]
+        return apply(lambda end: function(start, end), ends, "timestamp_ntz")
 
     assert since(times.days_between) == [1]
     assert since(times.seconds_between) == [4 * 3600]
 
 
 def test_the_run_time_defaults_to_todays_midnight(apply):
-    assert apply(lambda _: times.run_time() == times.midnight(F.current_date()), [0], "int") == [True]
+    is_today = times.run_time() == times.midnight(F.current_date())
+    assert apply(lambda _: is_today, [0], "int") == [True]
 
 
 def test_bucket_edges(apply):
@@ -63,7 +66,8 @@ def test_bucket_edges(apply):
 def test_labels_match_exactly(apply):
     channels = ["restricted", "Restricted", None]
     assert apply(labels.unmask_channel, channels, "string") == ["Facebook Ads", "Restricted", None]
-    shown = apply(lambda value: labels.collapse_to_other(value, ["UK"]), ["UK", "GB", None], "string")
+    countries = ["UK", "GB", None]
+    shown = apply(lambda value: labels.collapse_to_other(value, ["UK"]), countries, "string")
     assert shown == ["UK", "Other", "Other"]
 
 

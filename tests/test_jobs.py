@@ -1,4 +1,4 @@
-"""What the batch jobs promise beyond their rows: reruns, restarts, and what they leave untouched."""
+"""What the batch jobs promise beyond their rows: reruns, restarts, and what they leave alone."""
 
 from __future__ import annotations
 

@@ -115,7 +115,8 @@ def test_imputed_absence_beats_the_median_and_the_flat_guess(spark, medium):
 
 def test_segments_are_tight(spark, medium):
     traits = """
-        SELECT app_short, player_id, DATE '2023-12-01' - max(created)::DATE, count(*), sum(revenue_usd)
+        SELECT app_short, player_id, DATE '2023-12-01' - max(created)::DATE,
+               count(*), sum(revenue_usd)
         FROM purchases
         WHERE app_short NOT NULL AND player_id NOT NULL AND revenue_usd > 0
           AND created < DATE '2023-12-01'
@@ -132,14 +133,17 @@ def test_segments_are_tight(spark, medium):
 
 
 def test_identical_payers_form_one_segment(spark):
-    payers = frame(spark, [(3, 1, 2.0)] * 4, "recency_days long, purchase_rows long, revenue double")
+    traits = "recency_days long, purchase_rows long, revenue double"
+    payers = frame(spark, [(3, 1, 2.0)] * 4, traits)
     assigned = segments.assign_segments(payers, segments.fit_segments(payers))
     assert {row.segment for row in assigned.collect()} == {0}
 
 
 def test_the_forecast_beats_last_week_without_seeing_the_future(spark, medium):
     counts = """-- uses: daily_returns
-        WITH counts AS (SELECT app_short, install_date AS day, count(*) n FROM daily_returns GROUP BY ALL),
+        WITH counts AS (
+            SELECT app_short, install_date AS day, count(*) n FROM daily_returns GROUP BY ALL
+        ),
         days AS (
             SELECT app_short, unnest(range(31))::INT AS ahead
             FROM (SELECT DISTINCT app_short FROM counts WHERE day < DATE '2023-10-01')
@@ -147,12 +151,14 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, medium):
         SELECT d.app_short, DATE '2023-10-01' + ahead, coalesce(now.n, 0), coalesce(past.n, 0)
         FROM days d
         LEFT JOIN counts now ON now.app_short = d.app_short AND now.day = DATE '2023-10-01' + ahead
-        LEFT JOIN counts past ON past.app_short = d.app_short AND past.day = DATE '2023-09-24' + ahead % 7
+        LEFT JOIN counts past
+          ON past.app_short = d.app_short AND past.day = DATE '2023-09-24' + ahead % 7
     """
     result = queries.forecast_daily_returns(spark, medium)
     days = checked(result, medium, counts)
     assert (days.forecast_users >= 0).all()
-    model, naive = (np.linalg.norm(days.actual_users - days[name]) for name in ("forecast_users", "naive_users"))
+    guesses = (days.forecast_users, days.naive_users)
+    model, naive = (np.linalg.norm(days.actual_users - guess) for guess in guesses)
     assert model < naive
 
     past_only = Dataset(spark, medium).events.where(F.col("install_date") < date(2023, 10, 1))
@@ -161,7 +167,7 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, medium):
 
 
 def conversion_rate(paths, removed=None):
-    """Push probability along the chain until all of it has ended; ``removed`` swallows its share."""
+    """Push probability along the chain until all has ended; ``removed`` swallows its share."""
     steps = Counter(step for path in paths for step in pairwise(path))
     leaving = Counter(source for path in paths for source in path[:-1])
     mass, paid = {0: 1.0}, 0.0
@@ -212,7 +218,8 @@ def test_without_any_conversion_there_is_no_removal_effect(spark):
 def test_uplift_finds_a_planted_effect_despite_targeting(spark):
     random, rows = np.random.default_rng(3), []
     # Both campaigns go after past spenders. Only "useful" adds revenue: 2 per return.
-    for channel, big_spenders, effect in (("organic", 0.2, 0), ("useful", 0.8, 2), ("useless", 0.8, 0)):
+    campaigns = (("organic", 0.2, 0), ("useful", 0.8, 2), ("useless", 0.8, 0))
+    for channel, big_spenders, effect in campaigns:
         for is_big, noise in zip(random.random(2_000) < big_spenders, random.normal(size=2_000)):
             stratum = ("g0_as", 2022, None, False, int(is_big))
             rows.append((*stratum, channel, float(10 * is_big + effect + noise)))
@@ -223,7 +230,8 @@ def test_uplift_finds_a_planted_effect_despite_targeting(spark):
 
     found = {row.media_source: row for row in uplift.channel_uplift(returns).collect()}
     for channel, effect in (("useful", 2), ("useless", 0)):
-        assert effect - 0.2 < found[channel].uplift_low < effect < found[channel].uplift_high < effect + 0.2
+        low, high = found[channel].uplift_low, found[channel].uplift_high
+        assert effect - 0.2 < low < effect < high < effect + 0.2
     assert (found["incomparable"].matched_returns, found["incomparable"].added_revenue) == (0, None)
 
 

@@ -48,7 +48,8 @@ def hot(request, spark):
 
 
 def test_hot_keys_are_the_largest_of_those_above_the_limit(spark, monkeypatch):
-    rows = frame(spark, [("a", 1)] * 3 + [(None, 1)] * 3 + [("b", 5), ("c", 1)], "key string, n int")
+    counted = [("a", 1)] * 3 + [(None, 1)] * 3 + [("b", 5), ("c", 1)]
+    rows = frame(spark, counted, "key string, n int")
 
     def found(**options):
         hot = HotKeys.find(rows, ["key"], **options)
@@ -79,7 +80,8 @@ def test_running_sum_includes_ties(spark, hot):
         return sum(n for other, when, n in rows if other == key and when and when <= time)
 
     expected = [(key, time, time and total(key, time)) for key, time, _ in rows]
-    assert_same_rows(running(frame(spark, rows, POINTS), ["key"], ["time"], {"id": SUM}, hot), expected)
+    found = running(frame(spark, rows, POINTS), ["key"], ["time"], {"id": SUM}, hot)
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("forward", [False, True])
@@ -102,11 +104,13 @@ def test_period_join(spark, hot):
     period = Period(F.col("start"), F.col("end"))
     sides = frame(spark, left, SPANS), frame(spark, right, POINTS)
     expected = [(span[3], point[2]) for span in left for point in right if inside(span, point)]
-    assert_same_rows(period_join(*sides, ["key"], period, "time", hot).select("span", "id"), expected)
+    found = period_join(*sides, ["key"], period, "time", hot)
+    assert_same_rows(found.select("span", "id"), expected)
 
 
 def totals(spark, left, right):
-    sides = frame(spark, left, SPANS), frame(spark, right, POINTS.replace("id long", "amount double"))
+    amounts = "key string, time timestamp_ntz, amount double"
+    sides = frame(spark, left, SPANS), frame(spark, right, amounts)
     periods = {"total": Period(F.col("start"), F.col("end"))}
     return dict(rows_of(period_totals(*sides, ["key"], periods, "time", "amount", ["span"])))
 
@@ -122,7 +126,8 @@ def test_period_totals(spark):
 def test_a_refund_cancels_exactly_after_a_large_history(spark):
     history = [("a", at("2022-01-01") + timedelta(hours=n), 1e6 / 3) for n in range(50)]
     refunded = [("a", at("2022-06-01"), 0.1), ("a", at("2022-06-02"), -0.1)]
-    assert totals(spark, [("a", at("2022-05-01"), at("2022-07-01"), 1)], history + refunded) == {1: 0.0}
+    summer = [("a", at("2022-05-01"), at("2022-07-01"), 1)]
+    assert totals(spark, summer, history + refunded) == {1: 0.0}
 
 
 def test_label_changes_lets_nulls_equal_each_other(spark):
@@ -145,7 +150,7 @@ def search(edges, sources):
         for node, value in frontier.items():
             for other in neighbours[node] - reached.keys():
                 offers[other].append(value)
-        frontier = {node: min(filter(None, values), default=None) for node, values in offers.items()}
+        frontier = {node: min(filter(None, got), default=None) for node, got in offers.items()}
         hops += 1
     return reached
 
@@ -163,7 +168,8 @@ def edges():
 
 def test_connected_components(spark, edges):
     members = defaultdict(set)
-    for node, component in connected_components(frame(spark, edges, "node long, other long")).collect():
+    components = connected_components(frame(spark, edges, "node long, other long"))
+    for node, component in components.collect():
         members[component].add(node)
     assert set().union(*members.values()) == {end for a, b in edges if a != b for end in (a, b)}
     for component, nodes in members.items():
@@ -171,7 +177,8 @@ def test_connected_components(spark, edges):
 
 
 def test_nearest_sources(spark, edges):
-    sources = {edges[0][0]: 7, edges[100][0]: 3, 1_000: 5, 1_004: 2, 2_001: None, 3_001: 4, 5_000: 1}
+    sources = {edges[0][0]: 7, edges[100][0]: 3, 1_000: 5, 1_004: 2}
+    sources |= {2_001: None, 3_001: 4, 5_000: 1}
     found = nearest_sources(
         frame(spark, edges, "node long, other long"),
         frame(spark, list(sources.items()), "node long, value long"),

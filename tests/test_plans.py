@@ -80,4 +80,5 @@ def test_a_timeline_without_hot_users_takes_one_shuffle(spark, small):
 
 
 def test_the_report_stays_in_the_jvm_and_copies_no_row_per_distinct_count(spark, small):
-    assert not re.search("Python|Expand|Cartesian|NestedLoop", physical_plan(Dataset(spark, small).report))
+    plan = physical_plan(Dataset(spark, small).report)
+    assert not re.search("Python|Expand|Cartesian|NestedLoop", plan)

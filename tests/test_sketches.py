@@ -1,4 +1,4 @@
-"""Estimates against exact answers, on awkward tables and on ones large enough to need estimating."""
+"""Estimates against exact answers, on awkward tables and on ones large enough to need them."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recohort.sketches import distinct, frequent, quantiles, queries
 from recohort.sources.table import Table
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, frame, sql_rows
 
 
 def is_near(estimate, truth):
@@ -45,8 +45,11 @@ def crowd(spark):
 def test_returning_users_per_period(spark, odd):
     exact = """-- uses: usable_events
         SELECT app_short, period, count(*), count(DISTINCT user_id)
-        FROM (SELECT *, unnest([strftime(install_time, '%Y-%m'), strftime(install_time, '%Y'), 'all'])
-                  AS period FROM usable_events)
+        FROM (
+            SELECT *, unnest([strftime(install_time, '%Y-%m'), year(install_time)::TEXT, 'all'])
+                          AS period
+            FROM usable_events
+        )
         GROUP BY ALL
     """
     found = by_key(queries.approx_returning_users(spark, odd).collect(), 2)
@@ -60,7 +63,8 @@ def test_daily_summaries_stay_small_and_merge_accurately(spark, crowd, tmp_path)
     table = Table(spark, str(tmp_path))
     distinct.store_daily_summaries(crowd, table)
     assert table.read().agg(F.max(F.length("users"))).first()[0] < 17_000
-    found = dict(distinct.returning_users_by_period(table.read()).select("period", "approx_users").collect())
+    periods = distinct.returning_users_by_period(table.read())
+    found = dict(periods.select("period", "approx_users").collect())
     assert is_near(found["all"], 300_000) and is_near(found["2023"], 90_000)
 
 
@@ -82,7 +86,8 @@ def test_cohort_payers(spark, odd):
 
 def test_channel_overlap_is_exact_for_small_audiences(spark, odd):
     audiences = """-- uses: usable_events
-        SELECT media_source, list(user_id) FROM usable_events WHERE media_source NOT NULL GROUP BY ALL
+        SELECT media_source, list(user_id) FROM usable_events
+        WHERE media_source NOT NULL GROUP BY ALL
     """
     users = {channel: set(ids) for channel, ids in sorted(sql_rows(odd, audiences))}
     expected = [
@@ -101,7 +106,7 @@ def test_channel_overlap_of_large_audiences(crowd):
 
 def test_absence_quantiles(spark, odd):
     absences = """-- uses: return_timeline
-        SELECT app_short, reinstall_type, list(date_diff('day', last_active::DATE, install_time::DATE))
+        SELECT app_short, reinstall_type, list(install_time::DATE - last_active::DATE)
         FROM return_timeline
         WHERE reinstall_type <> 'lost' AND last_active NOT NULL AND install_time NOT NULL
         GROUP BY ALL
@@ -131,7 +136,7 @@ def test_spend_quantiles(spark, medium):
 
 def test_quantiles_keep_their_rank_at_every_group_size(spark):
     sizes = [*range(1, 210), 999, 2_001, 50_000]
-    groups = spark.range(1).select(F.explode(F.lit(sizes)).alias("app_short"), F.lit("x").alias("media_source"))
+    groups = frame(spark, [(size, "x") for size in sizes], "app_short int, media_source string")
     installs = groups.withColumn("revenue_365", F.explode(F.sequence(F.lit(1), "app_short")))
     for row in quantiles.spend_quantiles(installs.repartition(8)).collect():
         values = range(1, row.payer_count + 1)

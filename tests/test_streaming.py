@@ -25,7 +25,7 @@ JOBS = {
     "stream_normal_reinstalls": (feeds.NormalReinstalls, FEEDS.values(), "table"),
     "stream_daily_returns": (feeds.DailyReturns, FEEDS.values(), "counted"),
     "stream_return_timeline": (feeds.ReturnTimeline, UPSTREAM_RETURNS, "table"),
-    "stream_return_purchases": (purchases.ReturnPurchases, ["paid_reinstalls", "purchases"], "returns"),
+    "stream_return_purchases": (purchases.ReturnPurchases, [FEEDS["paid"], "purchases"], "returns"),
     "stream_install_revenue": (purchases.InstallRevenue, ["purchases"], "table"),
     "stream_spending_spells": (purchases.SpendingSpells, ["purchases"], "table"),
     "stream_latest_activity": (activity.LatestActivity, ["activity_snapshots"], "table"),
@@ -34,7 +34,7 @@ DELIVERIES = 3
 
 
 def deliver_with_a_stop(spark, folder, name):
-    """Deliver the streamed tables in random thirds. The second batch stops just short of its end."""
+    """Deliver the streamed tables in random thirds. The second batch stops short of its end."""
     job_type, streamed, last_table = JOBS[name]
     tables = awkward.tables(seed=2)
     fixed = {table: rows for table, rows in tables.items() if table not in streamed}
@@ -75,7 +75,8 @@ def test_each_bad_event_is_quarantined_once_with_its_raw_text(runs, name):
                OR (retargeting_conversion_type = 'reattribution' AND event_name = 'install'))
     """
     quarantined = job.quarantine.read()
-    assert_same_rows(quarantined.select("feed", "event_time"), sql_rows(job.data.inputs.folder, bad_events))
+    expected = sql_rows(job.data.inputs.folder, bad_events)
+    assert_same_rows(quarantined.select("feed", "event_time"), expected)
     assert {row.reason for row in quarantined.collect()} == {"no_app", "no_user", "bad_time"}
 
 

@@ -19,10 +19,11 @@ RUN_DATE = date(2023, 12, 1)
 def test_an_episode_ends_at_the_last_of_many_rows_of_another_date_at_its_instant(spark):
     instant, first, second = at("2023-03-14"), date(2023, 3, 14), date(2023, 3, 15)
     channels = [(first, "a"), (first, "b"), (second, "c"), (first, "d")]
-    rows = [("g0_as", "u", day, instant, None, channel, None, "hidden") for day, channel in channels]
+    rows = [("g0_as", "u", day, instant, None, name, None, "hidden") for day, name in channels]
     with hot_above(spark, 0):
         episodes = return_timeline(frame(spark, rows, RETURNS), RUN_DATE)
-    assert_same_rows(episodes.select("media_source", "switch_date"), [("a", instant), ("c", instant)])
+    expected = [("a", instant), ("c", instant)]
+    assert_same_rows(episodes.select("media_source", "switch_date"), expected)
 
 
 @pytest.mark.parametrize("build", [return_timeline, return_intervals])

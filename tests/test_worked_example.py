@@ -65,7 +65,10 @@ def three_users(spark, tmp_path_factory):
         "users": [install(1, day("01-10 10:00")), install(3, day("02-01 09:00"), "GB", 2)],
         "identities": links(1, 2, 3),
         "paid_reinstalls": [event("u1", "03-10 12:00", "restricted")],
-        "organic_reinstalls": [event("u1", "03-10 18:00"), event("u2", "05-05 08:00", country="JP")],
+        "organic_reinstalls": [
+            event("u1", "03-10 18:00"),
+            event("u2", "05-05 08:00", country="JP"),
+        ],
         "retargeting_conversions": [
             retargeted("u1", "07-01 09:00", "moloco_int", "reattribution"),
             retargeted("u1", "08-01 09:00", "moloco_int", "re-engagement"),
@@ -183,7 +186,8 @@ def test_identical_records_leave_two_intervals_unless_deduplicated_first(edges):
 
 
 def test_a_lost_user_counts_once_a_day_across_apps(rows):
-    assert [(row.app_short, row.reinstall_type) for row in rows("returns", "u3")] == [("g1_gp", "lost")]
+    (only,) = rows("returns", "u3")
+    assert (only.app_short, only.reinstall_type) == ("g1_gp", "lost")
 
 
 def test_an_event_filed_under_the_next_month_can_be_lost_but_not_normal(rows):
