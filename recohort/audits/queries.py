@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recohort.audits import feeds, loads, records, revenue
+from recohort.audits import feeds, loads, records, report, revenue
 from recohort.plans.dataset import Dataset
 from recohort.settings import DEFAULTS, DayRange
 
@@ -70,3 +70,13 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     players, eligible = data.together("install_players", "eligible_returns")
     return revenue.reconcile(data.purchases, players, eligible, data.credited_links)
+
+
+def other_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """The countries and channels that the report lumps into "Other", with users and revenue."""
+    return report.other_breakdown(Dataset(spark, folder).ledger, DEFAULTS)
+
+
+def horizon_maturity(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each cohort has lived through each horizon, so young ones are not misread."""
+    return report.horizon_maturity(Dataset(spark, folder).ledger, DEFAULTS.run_date)

@@ -11,6 +11,7 @@ from recohort.functions.money import total
 from recohort.functions.times import day_of, run_time, seconds_between
 from recohort.operators.joins import known, splittable_join
 from recohort.plans.links import LINK, link_rows
+from recohort.plans.spend import player_spend
 from recohort.settings import DayRange
 from recohort.sources.schemas import PLAYER, USER
 
@@ -42,15 +43,15 @@ def timeline_faults(timeline: DataFrame, run_date: date) -> DataFrame:
 def identity_fanout(identities: DataFrame, purchases: DataFrame) -> DataFrame:
     """Users with several identity rows in an app, and their revenue counted once and per row."""
     links = link_rows(identities).where(known(*USER)).groupBy(*LINK).agg(F.count("*").alias("rows"))
-    spend = purchases.groupBy(*PLAYER).agg(F.sum("revenue_usd").alias("spend"))
-    users = splittable_join(links, spend, PLAYER, "left").groupBy("app_short", "user_id")
-    return users.agg(
+    links = splittable_join(links, player_spend(purchases), PLAYER, "left")
+    users = links.groupBy("app_short", "user_id").agg(
         F.sum("rows").alias("link_rows"),
         total(F.when(F.isnull("player_id"), F.col("rows"))).alias("null_links"),
         F.count("player_id").alias("player_count"),
         total("spend").alias("revenue_once"),
         total(F.col("spend") * F.col("rows")).alias("revenue_per_link"),
-    ).where(F.col("link_rows") > 1)
+    )
+    return users.where(F.col("link_rows") > 1)
 
 
 def install_record_faults(users: DataFrame, partners: DataFrame, days: DayRange) -> DataFrame:

@@ -1,5 +1,5 @@
-WITH spend AS (SELECT app_short, player_id, sum(revenue_usd) AS spend FROM purchases GROUP BY ALL),
-links AS (
+-- uses: player_spend
+WITH links AS (
     SELECT app AS app_short, id AS user_id, player_id,
            row_number() OVER (PARTITION BY app, id, player_id) AS copy
     FROM identities
@@ -10,6 +10,6 @@ SELECT app_short, user_id, count(*) AS link_rows, count(*) - count(player_id) AS
        coalesce(sum(spend) FILTER (copy = 1), 0) AS revenue_once,
        coalesce(sum(spend), 0) AS revenue_per_link
 FROM links
-LEFT JOIN spend USING (app_short, player_id)
+LEFT JOIN player_spend USING (app_short, player_id)
 GROUP BY ALL
 HAVING link_rows >= 2

@@ -18,7 +18,8 @@ from recohort.plans.dataset import Dataset
 from recohort.queries import all_queries
 from recohort.session import build_session
 from recohort.settings import DEFAULTS, DayRange, Settings
-from recohort.sources.schemas import INPUTS
+from recohort.sources.registry import UnknownApp
+from recohort.sources.schemas import INPUTS, SchemaMismatch
 from recohort.sources.table import Table
 from recohort.streaming import activity, feeds, purchases
 
@@ -188,4 +189,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("recohort").setLevel(logging.INFO)
     args = build_parser().parse_args(arguments)
-    args.run(args)
+    try:
+        args.run(args)
+    except (FileNotFoundError, SchemaMismatch, UnknownApp) as error:
+        raise SystemExit(f"recohort: {error}") from error

@@ -20,6 +20,7 @@ from recohort.operators.joins import splittable_join, stack
 from recohort.operators.ordered import asof_join, with_next
 from recohort.operators.skew import HotKeys
 from recohort.plans.snapshots import midnight_snapshots, user_snapshots
+from recohort.plans.spend import player_spend
 from recohort.sources.schemas import PLAYER, USER
 from recohort.sources.scratch import stage
 from recohort.sources.table import Layout, Table
@@ -85,8 +86,7 @@ def dormant_payers(
         .withColumn("days_away", days_between("last_active_date", F.lit(run_date)))
         .where(F.col("days_away") >= min_days_away)
     )
-    players = purchases.where(F.col("created") < run_time(run_date)).groupBy(*PLAYER)
-    players = players.agg(F.sum("revenue_usd").alias("spend"))
+    players = player_spend(purchases.where(F.col("created") < run_time(run_date)))
     users = splittable_join(links, players, PLAYER).groupBy(*USER)
     payers = users.agg(F.sum("spend").alias("lifetime_revenue")).where("lifetime_revenue > 0")
     return absent.join(payers, list(USER)).select(

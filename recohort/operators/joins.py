@@ -6,8 +6,9 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -15,6 +16,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, and so drops from joins and unions."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def known(*columns: str) -> Column:
     """Whether none of the columns is null."""
     return reduce(operator.and_, map(F.isnotnull, columns))
@@ -52,17 +58,6 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def join_keeping_unmatched(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], nulls_match: bool = False
-) -> DataFrame:
-    """A left join for hot keys on the right, a side that Spark only splits in an inner join.
-
-    Both sides are read twice.
-    """
-    unmatched = splittable_join(left, right.select(*keys).distinct(), keys, "anti", nulls_match)
-    return stack([splittable_join(left, right, keys, "inner", nulls_match), unmatched])
-
-
 def label_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``after`` with ``row_change``: ``inserted``, ``updated`` or ``unchanged``.
 

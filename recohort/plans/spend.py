@@ -24,6 +24,12 @@ from recohort.sources.schemas import PLAYER, USER, USER_DAY
 from recohort.sources.scratch import stage
 
 
+def player_spend(purchases: DataFrame) -> DataFrame:
+    """Each player's ``purchase_rows`` in an app, and their sum as ``spend``."""
+    players = purchases.groupBy(*PLAYER)
+    return players.agg(F.count("*").alias("purchase_rows"), F.sum("revenue_usd").alias("spend"))
+
+
 class LinkedPurchases:
     """The purchases that count for each user.
 
@@ -33,7 +39,7 @@ class LinkedPurchases:
     """
 
     def __init__(self, links: DataFrame, purchases: DataFrame) -> None:
-        sizes = purchases.groupBy(*PLAYER).agg(F.count("*").alias("purchase_rows"))
+        sizes = player_spend(purchases).drop("spend")
         paying = stage(splittable_join(links, sizes, PLAYER), "paying_links")
         self._busy_players = HotKeys.find(paying, PLAYER, weight="purchase_rows")
         busy = self._busy_players.test

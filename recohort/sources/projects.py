@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recohort.operators.joins import no_rows
 from recohort.sources.files import Files
 from recohort.sources.registry import resolve_apps
 
@@ -24,7 +25,7 @@ def read_project_snapshots(folder: str, registry: DataFrame, apps: Sequence[str]
     if tables:
         rows = spark.read.schema(_PROJECT_TABLE).option("basePath", folder).parquet(*tables)
     else:
-        rows = spark.createDataFrame([], _PROJECT_TABLE)
+        rows = no_rows(spark, _PROJECT_TABLE)
     # App codes are unique in the registry, so this side has one row per requested app.
     owners = registry.where(F.col("app_short").isin(list(apps))).select("project_id", "app_short")
     return rows.join(F.broadcast(owners), "project_id")

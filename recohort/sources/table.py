@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recohort.operators.joins import splittable_join
+from recohort.operators.joins import no_rows, splittable_join
 from recohort.sources.files import Files, OwnFolder
 from recohort.sources.schemas import require_columns
 from recohort.sources.scratch import scratch_path
@@ -190,7 +190,7 @@ class Table:
 
     def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], version.schema).limit(0)
+            return no_rows(self.spark, version.schema)
         reader = self.spark.read.schema(version.schema).option("basePath", self.path)
         paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.parquet(*paths).select(version.schema.names)

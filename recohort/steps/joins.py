@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from recohort.operators.joins import join_keeping_unmatched, splittable_join
+from recohort.operators.joins import splittable_join
 from recohort.plans import installs, links, reinstalls, report, returns
 from recohort.plans.dataset import Dataset
+from recohort.plans.spend import player_spend
 from recohort.settings import DEFAULTS
 from recohort.sources.schemas import MINUS_REVENUE, PLAYER
 
@@ -36,9 +38,10 @@ def join_identity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def left_join_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """Each counted install with every purchase of its player; one row of nulls for a non-payer."""
+    """Each counted install with the number and sum of its player's purchases; null without any."""
     data = Dataset(spark, folder)
-    return join_keeping_unmatched(data.install_players, data.purchases, PLAYER)
+    measures = {name: F.sum(name) for name in ("purchase_rows", "revenue_usd")}
+    return installs.spend_by_age(data.install_players, data.purchases, measures)
 
 
 def left_join_first_install(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,9 +51,9 @@ def left_join_first_install(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_fallback_key(spark: SparkSession, folder: str) -> DataFrame:
-    """The purchases that each user's returns can earn: by first install's player, else by link."""
+    """The spend that each user's returns draw on: by first install's player, or else by link."""
     data = Dataset(spark, folder)
-    return splittable_join(data.credited_links, data.purchases, PLAYER)
+    return splittable_join(data.credited_links, player_spend(data.purchases), PLAYER, "left")
 
 
 def left_join_first_return(spark: SparkSession, folder: str) -> DataFrame:

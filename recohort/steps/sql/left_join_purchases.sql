@@ -1,2 +1,4 @@
--- uses: first_install_in_range
-SELECT * FROM first_install_in_range LEFT JOIN purchases USING (app_short, player_id)
+-- uses: first_install_in_range, player_spend
+SELECT * RENAME (spend AS revenue_usd)
+FROM first_install_in_range
+LEFT JOIN player_spend USING (app_short, player_id)

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from recohort.operators.joins import no_rows
 from recohort.plans.dataset import Dataset
 from recohort.sources.scratch import scratch_scope
 from recohort.sources.table import Table
@@ -46,7 +47,7 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``5 minutes``, or stop when none are left."""
         source = self.source()
-        self.prepare(self.data.spark.createDataFrame([], source.schema))
+        self.prepare(no_rows(self.data.spark, source.schema))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = source.writeStream.option("checkpointLocation", f"{self.output}/checkpoint")
         return writer.foreachBatch(self._merge_in_scope).trigger(**trigger).start()

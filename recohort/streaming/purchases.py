@@ -56,7 +56,7 @@ class InstallRevenue(StreamJob):
         return self._stream("purchases")
 
     def prepare(self, nothing: DataFrame) -> None:
-        installers = install_revenue(self.data.install_players, nothing.limit(0))
+        installers = install_revenue(self.data.install_players, nothing)
         self.spenders.create(installers.schema)
         if not self.table.exists():
             self.table.overwrite(cohort_totals(installers))

@@ -8,7 +8,7 @@ import pytest
 
 from recohort.cli import main
 from recohort.sources.table import Table
-from tests.support import assert_matches_definition, at
+from tests.support import assert_matches_definition, assert_matches_sql, at
 
 
 def test_backfill_then_intervals_honour_their_settings(spark, odd, tmp_path, capsys):
@@ -27,6 +27,17 @@ def test_backfill_then_intervals_honour_their_settings(spark, odd, tmp_path, cap
     assert "Reloaded 1 empty slices" in printed and printed.count("Unused: ") == 2
 
 
+def test_a_copied_input_is_compacted_in_place(spark, odd, tmp_path):
+    main(["copy", "activity_snapshots", "--input", odd, "--table", str(tmp_path)])
+    main(["compact", "--table", str(tmp_path), "--key", "event_user"])
+    assert_matches_sql(Table(spark, str(tmp_path)).read(), odd, "FROM activity_snapshots")
+
+
+def test_an_unknown_app_ends_the_command_with_a_message(spark, odd, tmp_path):
+    with pytest.raises(SystemExit, match="Not in the app registry"):
+        main(["backfill", "--input", odd, "--table", str(tmp_path), "--apps", "g9_gp"])
+
+
 def test_a_query_is_written_to_a_new_folder(spark, odd, tmp_path):
     main(["query", "first_installs", "--input", odd, "--parquet", str(tmp_path / "out")])
     assert_matches_definition(spark.read.parquet(str(tmp_path / "out")), odd, "first_installs")
