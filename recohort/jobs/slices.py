@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recohort.jobs.layouts import BY_SLICE
 from recohort.jobs.merges import stored_for
 from recohort.operators.groups import first_per_group
-from recohort.operators.joins import stack
+from recohort.operators.joins import splittable_join, stack
 from recohort.plans import reinstalls
 from recohort.plans.coverage import missing_slices, planned_slices
 from recohort.plans.dataset import Dataset
@@ -69,7 +69,7 @@ def load_slices(
     days = DayRange(first, last)
     events = reinstalls.backfill_events(data.events, apps, days)
     activity = reinstalls.daily_activity(data.snapshots, apps, days)
-    events, activity = (side.join(slices, list(SLICE), "semi") for side in (events, activity))
+    events, activity = (splittable_join(side, slices, SLICE, "semi") for side in (events, activity))
     rows = reinstalls.join_activity_snapshot(first_event_per_day(events), activity)
     write_slices(rows, table, slices, mode, notes)
 

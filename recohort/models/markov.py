@@ -21,7 +21,7 @@ from recohort.operators.skew import HotKeys
 from recohort.plans.events import usable_events
 from recohort.plans.spend import LinkedPurchases
 from recohort.sources.schemas import USER
-from recohort.sources.scratch import stage, stage_counted
+from recohort.sources.scratch import stage
 
 # Up to this many channels, N is a small dense matrix. Beyond it, N is computed with joins.
 MAX_DENSE_CHANNELS = 1_000
@@ -100,11 +100,11 @@ def removal_effects(steps: DataFrame, max_dense: int = MAX_DENSE_CHANNELS) -> Da
     channels = steps.groupBy("channel").agg(
         F.sum("steps").alias("visits"), F.sum("paid").alias("paid")
     )
-    channels, size = stage_counted(channels, "channels")
+    channels = stage(channels, "channels")
     shares = splittable_join(steps.where(known("next")).drop("paid"), channels, ["channel"])
     shares = shares.select("channel", "next", F.col("steps") / F.col("visits"))
     exits = channels.select("channel", (F.col("paid") / F.col("visits")).alias("exit"))
-    solve = _solve_dense if size <= max_dense else _solve_with_joins
+    solve = _solve_dense if channels.count() <= max_dense else _solve_with_joins
     onward = solve(shares.toDF("source", "target", "value"), exits)
 
     paths, paid = steps.where(F.isnull("next")).agg(total("steps"), total("paid")).first()

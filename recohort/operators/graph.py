@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recohort.operators.joins import splittable_join, stack
-from recohort.sources.scratch import stage, stage_counted
+from recohort.sources.scratch import stage
 
 # Most searches end within this many passes, and so never pay for building jumps.
 _PLAIN_PASSES = 6
@@ -43,16 +43,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithm of a chain's length (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020).
     """
-    edges, remaining = stage_counted(_simplified(edges), "edges")
+    edges = stage(_simplified(edges), "edges")
     merges = []
-    while remaining:
+    while not edges.isEmpty():
         seed = F.lit(len(merges))
         draws = [F.struct(F.xxhash64(seed, end), F.col(end).alias("id")) for end in edges.columns]
         lowest = F.min(F.least(*draws))["id"].alias("component")
         merge = stage(_both_ways(edges).groupBy("node").agg(lowest), "merges")
         merges.append(merge)
         merged = _relabel(_relabel(edges, "node", merge), "other", merge)
-        edges, remaining = stage_counted(_simplified(merged), "edges")
+        edges = stage(_simplified(merged), "edges")
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
@@ -101,6 +101,6 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         rivals = stack([best.withColumn("is_news", F.lit(False)), offers]).groupBy("node")
         winner = F.min(F.struct("hops", F.isnull("value"), "value", "is_news")).alias("winner")
         best = rivals.agg(winner).select("node", "winner.hops", "winner.value", "winner.is_news")
-        best, improved = stage_counted(best, "best", where="is_news")
-        if not improved:
+        best = stage(best, "best")
+        if best.where("is_news").isEmpty():
             return best.drop("is_news")

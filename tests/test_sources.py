@@ -105,9 +105,9 @@ def test_a_second_writer_of_the_same_version_fails(spark, tmp_path):
 
 def test_staging_uses_the_sessions_checkpoint_folder_and_a_scope_frees_it(spark):
     with scratch.scratch_scope(spark):
-        staged, count = scratch.stage_counted(spark.range(3), "numbers")
+        staged = scratch.stage(spark.range(3), "numbers")
         file = Path(staged.inputFiles()[0].removeprefix("file://"))
-        assert count == 3 and file.exists()
+        assert staged.count() == 3 and file.exists()
     assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()
 
