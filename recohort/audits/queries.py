@@ -1,4 +1,4 @@
-"""The audits, each computed from an input folder with the default settings."""
+"""The audits, each computed from an input folder."""
 
 from __future__ import annotations
 
@@ -6,77 +6,87 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recohort.audits import feeds, loads, records, report, revenue
 from recohort.plans.dataset import Dataset
-from recohort.settings import DEFAULTS, DayRange
+from recohort.settings import DEFAULTS, DayRange, Settings
 
 
-def resolve_app_codes(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_app_codes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every app code in the feeds with its title, platform and project, or why it has none."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return feeds.app_code_status(data.feed_rows, data.registry)
 
 
-def feed_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+def feed_quality_audit(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Repeated, unreadable, late and misfiled rows per feed and month."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return feeds.feed_quality(data.feed_rows, data.registry)
 
 
-def feed_claim_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def feed_claim_overlap(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which channels claim the same return on the same day, and which one wins it."""
-    return feeds.claim_overlap(Dataset(spark, folder).events)
+    return feeds.claim_overlap(Dataset(spark, folder, settings).events)
 
 
-def return_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def return_funnel(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many feed returns become normal, lost or neither, and how many reach the report."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return feeds.return_funnel(
-        data.events, data.feed_returns, data.eligible_returns, DEFAULTS.apps, DEFAULTS.lost_days
+        data.events, data.feed_returns, data.eligible_returns, settings.apps, settings.lost_days
     )
 
 
-def slice_grid_status(spark: SparkSession, folder: str) -> DataFrame:
+def slice_grid_status(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every planned (app, day) slice, and for an empty one the reason."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return loads.slice_status(
-        data.events, data.snapshots, data.normal, DEFAULTS.apps, DEFAULTS.backfill_days
+        data.events, data.snapshots, data.normal, settings.apps, settings.backfill_days
     )
 
 
-def snapshot_health(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_health(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily snapshots that are missing, partial or contradictory, and so drop or double returns."""
-    days = DayRange(loads.FIRST_SNAPSHOT_DAY, DEFAULTS.run_date)
-    return loads.snapshot_health(Dataset(spark, folder).snapshots, days)
+    days = DayRange(settings.first_snapshot_day, settings.run_date)
+    return loads.snapshot_health(Dataset(spark, folder, settings).snapshots, days)
 
 
-def timeline_audit(spark: SparkSession, folder: str) -> DataFrame:
+def timeline_audit(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Empty, backward and cut-short episodes, and the time that falls in no episode."""
-    return records.timeline_faults(Dataset(spark, folder).timeline, DEFAULTS.run_date)
+    return records.timeline_faults(Dataset(spark, folder, settings).timeline, settings.run_date)
 
 
-def identity_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
+def identity_fanout_audit(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Users with several identity links in one app, whose revenue the report multiplies."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return records.identity_fanout(data.identities, data.purchases)
 
 
-def install_record_audit(spark: SparkSession, folder: str) -> DataFrame:
+def install_record_audit(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Installers dropped for lack of a partner, or placed later than their true first install."""
-    data = Dataset(spark, folder)
-    return records.install_record_faults(data.users, data.partners, DEFAULTS.install_days)
+    data = Dataset(spark, folder, settings)
+    return records.install_record_faults(data.users, data.partners, settings.install_days)
 
 
-def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_reconciliation(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Booked revenue split into what is credited to installs, returns, both or nothing."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     players, eligible = data.together("install_players", "eligible_returns")
     return revenue.reconcile(data.purchases, players, eligible, data.credited_links)
 
 
-def other_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def other_breakdown(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The countries and channels that the report lumps into "Other", with users and revenue."""
-    return report.other_breakdown(Dataset(spark, folder).ledger, DEFAULTS)
+    return report.other_breakdown(Dataset(spark, folder, settings).ledger, settings)
 
 
-def horizon_maturity(spark: SparkSession, folder: str) -> DataFrame:
+def horizon_maturity(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much of each cohort has lived through each horizon, so young ones are not misread."""
-    return report.horizon_maturity(Dataset(spark, folder).ledger, DEFAULTS.run_date)
+    return report.horizon_maturity(Dataset(spark, folder, settings).ledger, settings.run_date)

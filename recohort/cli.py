@@ -10,7 +10,9 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
+from recohort.insights.absence import export_dormant_payers
 from recohort.jobs import builds, rewrites, slices
+from recohort.jobs.intake import load_feeds
 from recohort.jobs.layouts import clustered
 from recohort.jobs.refresh import Refresh
 from recohort.plans.coverage import planned_slices
@@ -97,6 +99,16 @@ def build(args: argparse.Namespace) -> None:
     _BUILDS[args.result](_data(args), _table(args))
 
 
+def intake(args: argparse.Namespace) -> None:
+    """Store the raw feeds typed and split by month, and their bad rows in a quarantine."""
+    load_feeds(_data(args).feed_rows, _table(args), Table(_spark(args), args.quarantine))
+
+
+def audience(args: argparse.Namespace) -> None:
+    """Store the past payers who are away on the run date, split by app."""
+    export_dormant_payers(_data(args), _table(args))
+
+
 def stream(args: argparse.Namespace) -> None:
     """Keep a table current as input files arrive."""
     job = _STREAMS[args.job](_data(args), args.output, args.files_per_batch)
@@ -104,8 +116,8 @@ def stream(args: argparse.Namespace) -> None:
 
 
 def query(args: argparse.Namespace) -> None:
-    """Run a query by name with the default settings, and show or store its result."""
-    result = all_queries()[args.name](_spark(args), args.input)
+    """Run a query by name, and show or store its result."""
+    result = all_queries()[args.name](_spark(args), args.input, _settings(args))
     if args.parquet:
         result.write.parquet(args.parquet)
     else:
@@ -126,6 +138,11 @@ def show(args: argparse.Namespace) -> None:
         print(f"Unused: {folder}")
 
 
+def export(args: argparse.Namespace) -> None:
+    """Write a stored table to a new folder of plain Parquet, for a dashboard or another tool."""
+    _table(args).read().write.parquet(args.parquet)
+
+
 def _day(text: str) -> date:
     return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
 
@@ -138,9 +155,10 @@ def _days(text: str) -> DayRange:
 def _add_settings(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("settings")
     group.add_argument("--apps", type=lambda text: tuple(text.split(",")), default=DEFAULTS.apps)
-    for name in ("backfill_days", "lost_days", "install_days"):
-        flag = f"--{name.replace('_', '-')}"
-        group.add_argument(flag, type=_days, default=getattr(DEFAULTS, name), metavar="FIRST:LAST")
+    for field in fields(Settings):
+        if isinstance(field.default, DayRange):
+            flag = f"--{field.name.replace('_', '-')}"
+            group.add_argument(flag, type=_days, default=field.default, metavar="FIRST:LAST")
     group.add_argument("--run-date", type=_day, default=DEFAULTS.run_date, help="a day, or today")
     group.add_argument("--min-days-away", type=int, default=DEFAULTS.min_days_away)
     group.add_argument("--dedupe-first", action="store_true", help="leave no gaps between episodes")
@@ -173,15 +191,18 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--key", default="user_id", help="the id column")
     sub = command(build, "--input", "--table")
     sub.add_argument("result", choices=_BUILDS)
+    command(intake, "--input", "--table", "--quarantine", settings=False)
+    command(audience, "--input", "--table")
     sub = command(stream, "--input", "--output")
     sub.add_argument("job", choices=_STREAMS)
     sub.add_argument("--every", help="such as '5 minutes'; by default, stop when caught up")
     sub.add_argument("--files-per-batch", type=int)
-    sub = command(query, "--input", settings=False)
+    sub = command(query, "--input")
     sub.add_argument("name", choices=all_queries(), metavar="name")
     sub.add_argument("--parquet", metavar="FOLDER", help="a new folder to write the result to")
     command(queries, settings=False)
     command(show, "--table", settings=False)
+    command(export, "--table", "--parquet", settings=False)
     return parser
 
 

@@ -1,4 +1,4 @@
-"""Identity resolution, computed from an input folder with the default settings."""
+"""Identity resolution, computed from an input folder."""
 
 from __future__ import annotations
 
@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recohort.identity import resolution
 from recohort.plans.dataset import Dataset
+from recohort.settings import DEFAULTS, Settings
 
 
-def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def identity_clusters(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """User ids grouped into persons through shared player ids, however long the chain."""
-    return resolution.identity_clusters(Dataset(spark, folder).identities)
+    return resolution.identity_clusters(Dataset(spark, folder, settings).identities)
 
 
-def recover_lost_installs(spark: SparkSession, folder: str) -> DataFrame:
+def recover_lost_installs(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The nearest known install that each lost user's identity links lead to."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     lost = data.lost_beside(data.normal)
     return resolution.recover_lost_installs(lost, data.identities, data.users)

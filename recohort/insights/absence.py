@@ -19,6 +19,7 @@ from recohort.functions.times import (
 from recohort.operators.joins import splittable_join, stack
 from recohort.operators.ordered import asof_join, with_next
 from recohort.operators.skew import HotKeys
+from recohort.plans.dataset import Dataset
 from recohort.plans.snapshots import midnight_snapshots, user_snapshots
 from recohort.plans.spend import player_spend
 from recohort.sources.schemas import PLAYER, USER
@@ -99,6 +100,8 @@ def dormant_payers(
     )
 
 
-def export_audience(audience: DataFrame, table: Table) -> None:
-    """Store an audience with one folder per app, in place of the earlier export."""
+def export_dormant_payers(data: Dataset, table: Table) -> None:
+    """Store the dormant payers with one folder per app, in place of the earlier export."""
+    run_date, min_days_away = data.settings.run_date, data.settings.min_days_away
+    audience = dormant_payers(data.snapshots, data.links, data.purchases, run_date, min_days_away)
     table.overwrite(audience, _BY_APP)

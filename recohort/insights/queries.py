@@ -1,7 +1,9 @@
-"""The analyses, each computed from an input folder with the default settings."""
+"""The analyses, each computed from an input folder."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recohort.insights import absence, cohorts, episodes, last_touch, multi_touch, traffic
@@ -12,124 +14,152 @@ from recohort.settings import DEFAULTS, Settings
 from recohort.sources.table import Table
 
 
-def net_install_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def net_install_revenue(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each install cohort's revenue after taking out what its users' first returns earned."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return cohorts.net_install_revenue(*data.together("install_revenue", "reinstall_revenue"))
 
 
-def cohort_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_rollup(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Correct subtotals of the cohort report, whose user counts cannot simply be added up."""
-    return cohorts.cohort_rollup(Dataset(spark, folder).ledger)
+    return cohorts.cohort_rollup(Dataset(spark, folder, settings).ledger)
 
 
-def cohort_ltv_curve(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_ltv_curve(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each monthly install cohort's cumulative revenue per user, month by month."""
-    data = Dataset(spark, folder)
-    return cohorts.ltv_curve(data.cohort_members, data.purchases, DEFAULTS.last_full_month)
+    data = Dataset(spark, folder, settings)
+    return cohorts.ltv_curve(data.cohort_members, data.purchases, settings.last_full_month)
 
 
-def cohort_curve_fit(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_curve_fit(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A growth curve for each cohort's revenue per user, projected to the end of year two."""
-    return cohorts.fit_ltv_curves(cohort_ltv_curve(spark, folder))
+    return cohorts.fit_ltv_curves(cohort_ltv_curve(spark, folder, settings))
 
 
-def cohort_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_return_rates(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many users of each cohort and channel reinstall within 30, 90, 180 and 365 days."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return cohorts.return_rates(data.cohort_members, data.events)
 
 
-def return_survival(spark: SparkSession, folder: str) -> DataFrame:
+def return_survival(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per app, the chance that an installer has not yet reinstalled after each number of days."""
-    data = Dataset(spark, folder)
-    return cohorts.return_survival(data.cohort_members, data.events, DEFAULTS.last_full_day)
+    data = Dataset(spark, folder, settings)
+    return cohorts.return_survival(data.cohort_members, data.events, settings.last_full_day)
 
 
-def last_touch_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def last_touch_revenue(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every purchase credited once, to its player's latest install or reinstall before it."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     installs = join_partner(data.users, data.partners)
     return last_touch.last_touch_revenue(Touches(data.events, data.links), installs, data.purchases)
 
 
-def multi_touch_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def multi_touch_revenue(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every purchase split equally among its player's reinstalls in the year before it."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return multi_touch.multi_touch_revenue(Touches(data.events, data.links), data.purchases)
 
 
-def reengagement_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def reengagement_revenue(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Payers and revenue of re-engagements, which end other episodes but never reach the report."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return episodes.reengagement_revenue(*data.together("staged_timeline", "linked_purchases"))
 
 
-def absence_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def absence_threshold_sweep(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How returns and their revenue change if another absence than 30 days is demanded."""
-    data = Dataset(spark, folder, Settings(min_days_away=min(episodes.ABSENCE_THRESHOLDS)))
+    lowest = min(episodes.ABSENCE_THRESHOLDS)
+    data = Dataset(spark, folder, replace(settings, min_days_away=lowest))
     eligible, credited = data.together("eligible_returns", "credited_purchases")
     return episodes.absence_threshold_sweep(eligible, credited)
 
 
-def spend_around_return(spark: SparkSession, folder: str) -> DataFrame:
+def spend_around_return(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each returning user's spend in the 30 days before leaving and the 30 after coming back."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return episodes.spend_around_return(*data.together("staged_timeline", "linked_purchases"))
 
 
-def days_to_first_purchase(spark: SparkSession, folder: str) -> DataFrame:
+def days_to_first_purchase(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How soon after each reinstall the user first pays."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return episodes.days_to_first_purchase(data.events, data.linked_payments)
 
 
-def top_returning_payers(spark: SparkSession, folder: str) -> DataFrame:
+def top_returning_payers(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each app's 100 most valuable returning users, and their share of its return revenue."""
-    return episodes.top_returning_payers(Dataset(spark, folder).reinstall_revenue)
+    return episodes.top_returning_payers(Dataset(spark, folder, settings).reinstall_revenue)
 
 
-def channel_switch_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def channel_switch_matrix(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The channel that first acquired a user, against the channel that brought them back."""
-    return episodes.channel_switches(Dataset(spark, folder).reinstall_revenue)
+    return episodes.channel_switches(Dataset(spark, folder, settings).reinstall_revenue)
 
 
-def repeat_return_value(spark: SparkSession, folder: str) -> DataFrame:
+def repeat_return_value(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Whether second, third and later returns come sooner and earn less than the first."""
-    return episodes.repeat_return_value(Dataset(spark, folder).reinstall_revenue)
+    return episodes.repeat_return_value(Dataset(spark, folder, settings).reinstall_revenue)
 
 
-def paid_organic_mix(spark: SparkSession, folder: str) -> DataFrame:
+def paid_organic_mix(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many returns are paid and how many organic, per app and month."""
-    return traffic.paid_organic_mix(Dataset(spark, folder).events)
+    return traffic.paid_organic_mix(Dataset(spark, folder, settings).events)
 
 
-def cross_app_returns(spark: SparkSession, folder: str) -> DataFrame:
+def cross_app_returns(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often a return to one app is followed within 30 days by a return to another."""
-    return traffic.cross_app_returns(Dataset(spark, folder).events)
+    return traffic.cross_app_returns(Dataset(spark, folder, settings).events)
 
 
-def rolling_returning_users(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_returning_users(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Distinct returning users per app over the trailing 1, 7 and 30 days, for every day."""
-    return traffic.rolling_returning_users(Dataset(spark, folder).events)
+    return traffic.rolling_returning_users(Dataset(spark, folder, settings).events)
 
 
-def daily_inactivity_mix(spark: SparkSession, folder: str) -> DataFrame:
+def daily_inactivity_mix(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The pool of absent users per app and day, in the report's buckets of time away."""
-    return absence.inactivity_mix(Dataset(spark, folder).snapshots)
+    return absence.inactivity_mix(Dataset(spark, folder, settings).snapshots)
 
 
-def snapshot_comebacks(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_comebacks(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Users whom the snapshots show active again after 30 days, and whether a feed reported it."""
-    data = Dataset(spark, folder)
-    return absence.snapshot_comebacks(data.snapshots, data.events, DEFAULTS.min_days_away)
+    data = Dataset(spark, folder, settings)
+    return absence.snapshot_comebacks(data.snapshots, data.events, settings.min_days_away)
 
 
-def dormant_payer_audience(spark: SparkSession, folder: str) -> DataFrame:
+def dormant_payer_audience(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Export the win-back audience: past payers who have been away for at least 30 days."""
-    data, table = Dataset(spark, folder), Table.in_scratch(spark, "dormant_payers")
-    audience = absence.dormant_payers(
-        data.snapshots, data.links, data.purchases, DEFAULTS.run_date, DEFAULTS.min_days_away
-    )
-    absence.export_audience(audience, table)
+    table = Table.in_scratch(spark, "dormant_payers")
+    absence.export_dormant_payers(Dataset(spark, folder, settings), table)
     return table.read()

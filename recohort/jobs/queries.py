@@ -1,4 +1,4 @@
-"""Each job run on an input folder with the default settings, into a new scratch location.
+"""Each job run on an input folder, into a new scratch location.
 
 The functions return what the job stored, read back.
 """
@@ -11,75 +11,85 @@ from recohort.jobs import builds, intake, rewrites, slices
 from recohort.jobs.refresh import Refresh
 from recohort.operators.joins import stack
 from recohort.plans.dataset import Dataset
-from recohort.settings import DEFAULTS
+from recohort.settings import DEFAULTS, Settings
 from recohort.sources.catalog import temporary_name
-from recohort.sources.inputs import UPSTREAM_RETURNS, Inputs
+from recohort.sources.inputs import UPSTREAM_RETURNS
 from recohort.sources.scratch import scratch_path
 from recohort.sources.table import Table
 
 
-def normal_reinstalls(spark: SparkSession, folder: str) -> DataFrame:
+def normal_reinstalls(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Backfill each user's first return per app and day, with that day's last activity."""
     table = Table.in_scratch(spark, "normal_reinstalls")
-    slices.backfill(Dataset(spark, folder), table, DEFAULTS.apps, DEFAULTS.backfill_days)
+    slices.backfill(Dataset(spark, folder, settings), table, settings.apps, settings.backfill_days)
     return table.read()
 
 
-def _with_switch_dates(records: DataFrame, name: str) -> DataFrame:
-    table = Table.in_scratch(records.sparkSession, name)
+def _with_switch_dates(records: DataFrame, settings: Settings) -> DataFrame:
+    table = Table.in_scratch(records.sparkSession, "intervals")
     table.overwrite(records)
-    rewrites.add_switch_dates(table, DEFAULTS.run_date)
+    rewrites.add_switch_dates(table, settings.run_date, settings.dedupe_first)
     return table.read()
 
 
-def reinstall_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def reinstall_intervals(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rewrite the stored normal reinstalls in place, giving each the time of the next one."""
-    return _with_switch_dates(Dataset(spark, folder).normal, "normal_reinstalls")
+    return _with_switch_dates(Dataset(spark, folder, settings).normal, settings)
 
 
-def reengagement_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def reengagement_intervals(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rewrite a stored copy of the direct re-engagements, giving each the time of the next one."""
-    return _with_switch_dates(Inputs(spark, folder).table("reengagements_direct"), "reengagements")
+    data = Dataset(spark, folder, settings)
+    return _with_switch_dates(data.inputs.table("reengagements_direct"), settings)
 
 
-def lost_reinstalls(spark: SparkSession, folder: str) -> DataFrame:
+def lost_reinstalls(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the returns of linked users who have no install record and no normal reinstall."""
     table = Table.in_scratch(spark, "lost_reinstalls")
-    builds.build_lost_reinstalls(Dataset(spark, folder), table)
+    builds.build_lost_reinstalls(Dataset(spark, folder, settings), table)
     return table.read()
 
 
-def return_timeline(spark: SparkSession, folder: str) -> DataFrame:
+def return_timeline(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the timeline of all return types: one episode per app, user and day."""
     table = Table.in_scratch(spark, "return_timeline")
-    builds.build_timeline(Dataset(spark, folder), table)
+    builds.build_timeline(Dataset(spark, folder, settings), table)
     return table.read()
 
 
-def cohort_report(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_report(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the monthly report of installs, payers and revenue for installs and returns."""
     table = Table.in_scratch(spark, "cohort_report")
-    builds.publish_report(Dataset(spark, folder), table)
+    builds.publish_report(Dataset(spark, folder, settings), table)
     return builds.read_report(table)
 
 
-def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def full_refresh(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run all jobs from the raw tables to the report, and summarize the five stored tables."""
-    refresh = Refresh(spark, folder, scratch_path(spark, "refresh"))
+    refresh = Refresh(spark, folder, scratch_path(spark, "refresh"), settings)
     refresh.run()
     return refresh.summary()
 
 
-def load_feed_partitions(spark: SparkSession, folder: str) -> DataFrame:
+def load_feed_partitions(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store the feeds typed and split by month, quarantine bad rows, and count some months."""
     loaded, quarantine = Table.in_scratch(spark, "feeds"), Table.in_scratch(spark, "quarantine")
-    intake.load_feeds(Dataset(spark, folder).feed_rows, loaded, quarantine)
-    return intake.feed_load_summary(loaded, quarantine, DEFAULTS.lost_days)
+    intake.load_feeds(Dataset(spark, folder, settings).feed_rows, loaded, quarantine)
+    return intake.feed_load_summary(loaded, quarantine, settings.lost_days)
 
 
-def load_typed_returns(spark: SparkSession, folder: str) -> DataFrame:
+def load_typed_returns(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Load the upstream returns into a table with declared widths, and quarantine wider rows."""
-    sources = {name: Inputs(spark, folder).as_delivered(name) for name in UPSTREAM_RETURNS}
+    data = Dataset(spark, folder, settings)
+    sources = {name: data.inputs.as_delivered(name) for name in UPSTREAM_RETURNS}
     quarantine = Table.in_scratch(spark, "quarantine")
     with temporary_name(spark, "typed_returns") as target:
         intake.load_typed_returns(sources, target, scratch_path(spark, "typed_returns"), quarantine)

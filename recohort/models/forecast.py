@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +14,6 @@ from recohort.settings import DayRange
 from recohort.sources.schemas import SLICE
 from recohort.sources.scratch import stage
 
-FORECAST_DAYS = DayRange(date(2023, 10, 1), date(2023, 10, 31))
-
 _HISTORY = timedelta(weeks=26)
 # A shorter history than this gives a level but no trend.
 _DAYS_FOR_TREND = 56
@@ -23,7 +21,7 @@ _DAYS_FOR_TREND = 56
 _WEEKDAY_PRIOR = 20
 
 
-def forecast_daily_returns(events: DataFrame, days: DayRange = FORECAST_DAYS) -> DataFrame:
+def forecast_daily_returns(events: DataFrame, days: DayRange) -> DataFrame:
     """For each app and day: the actual users, last week's count, and a forecast from earlier days.
 
     The forecast is the app's linear trend over the half year before, times a factor per weekday.

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from recohort.models.training import (
     ModelStore,
     app_and_channel,
     as_vector,
-    fit_and_store,
     in_split,
     observed,
     split_around,
@@ -22,12 +19,9 @@ from recohort.models.training import (
 )
 from recohort.operators.joins import known
 from recohort.plans.installs import INSTALL, spend_by_age
-from recohort.settings import DEFAULTS, DayRange, Settings
+from recohort.settings import DEFAULTS, Settings
 from recohort.sources.scratch import stage
 
-# The last installs that are a full year old on the default run date are held out for testing.
-TEST_INSTALLS = DayRange(date(2022, 7, 1), date(2022, 11, 30))
-
 # Payers above this quantile of first-year revenue, such as resellers, are not learned from.
 _ORDINARY_PAYERS = 0.998
 
@@ -44,7 +38,6 @@ def predict_install_ltv(
     purchases: DataFrame,
     store: ModelStore,
     settings: Settings = DEFAULTS,
-    test: DayRange = TEST_INSTALLS,
 ) -> DataFrame:
     """Each installer's 365-day revenue, predicted from their first 30 days.
 
@@ -68,7 +61,7 @@ def predict_install_ltv(
     spend = spend.agg(*[total(F.col(name) * F.col("weight")).alias(name) for name in measures])
     examples = stage(spend, "examples").withColumns(
         {
-            "split": split_around(test),
+            "split": split_around(settings.test_installs),
             "features": as_vector([*map(F.col, signals), *app_and_channel(settings)]),
             "label": F.col("year") - F.col("month"),
             "precision": 1 / (10 + F.abs("month")),
@@ -78,7 +71,8 @@ def predict_install_ltv(
     train = examples.where(in_split("train"))
     limits = train.where(F.col("year") > 0).approxQuantile("year", [_ORDINARY_PAYERS], 1e-4)
     train = train.where(F.col("year") <= limits[0]) if limits else train
-    model = fit_and_store(LinearRegression(weightCol="precision", regParam=0.1), train, store)
+    estimator = LinearRegression(weightCol="precision", regParam=0.1)
+    model = store.model(estimator, LinearRegressionModel, train)
     scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(0.0))
     return scored.select(
         "app_short",
@@ -95,7 +89,6 @@ def predict_return(
     purchases: DataFrame,
     store: ModelStore,
     settings: Settings = DEFAULTS,
-    test: DayRange = TEST_INSTALLS,
 ) -> DataFrame:
     """Each installer's chance of reinstalling on days 7 through 365, from their first week."""
     labelled = stage(with_days_to_return(members, events, at_least=7), "installers")
@@ -106,7 +99,7 @@ def predict_return(
     early = [known("purchases"), F.log1p("purchases"), F.log1p(F.greatest("spend", F.lit(0.0)))]
     examples = stage(spend_by_age(labelled, purchases, first_week), "examples").withColumns(
         {
-            "split": split_around(test),
+            "split": split_around(settings.test_installs),
             "features": as_vector([*early, *app_and_channel(settings)]),
             "returned": F.coalesce(F.col("days_to_return") <= 365, F.lit(False)),
         }

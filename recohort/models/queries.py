@@ -1,4 +1,4 @@
-"""Each model fitted on an input folder with the default settings, and stored in scratch."""
+"""Each model fitted on an input folder, and stored in scratch."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recohort.models import forecast, installers, markov, returners, segments, uplift
 from recohort.models.training import ModelStore
 from recohort.plans.dataset import Dataset
-from recohort.settings import DEFAULTS
+from recohort.settings import DEFAULTS, Settings
 from recohort.sources.scratch import scratch_path, stage
 from recohort.sources.table import Table
 
@@ -16,51 +16,67 @@ def _new_store(spark: SparkSession) -> ModelStore:
     return ModelStore(spark, scratch_path(spark, "model"))
 
 
-def predict_install_ltv(spark: SparkSession, folder: str) -> DataFrame:
+def predict_install_ltv(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each installer's 365-day revenue from their first 30 days, to value young cohorts."""
-    data = Dataset(spark, folder)
-    return installers.predict_install_ltv(data.install_players, data.purchases, _new_store(spark))
+    data, store = Dataset(spark, folder, settings), _new_store(spark)
+    return installers.predict_install_ltv(data.install_players, data.purchases, store, settings)
 
 
-def predict_return(spark: SparkSession, folder: str) -> DataFrame:
+def predict_return(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each new installer's chance of reinstalling within a year."""
-    data, store = Dataset(spark, folder), _new_store(spark)
-    return installers.predict_return(data.cohort_members, data.events, data.purchases, store)
+    data, store = Dataset(spark, folder, settings), _new_store(spark)
+    members = data.cohort_members
+    return installers.predict_return(members, data.events, data.purchases, store, settings)
 
 
-def predict_return_payer(spark: SparkSession, folder: str) -> DataFrame:
+def predict_return_payer(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The chance, at the moment of a return, that the user pays within 30 days."""
-    eligible, credited = Dataset(spark, folder).together("eligible_returns", "credited_purchases")
-    return returners.predict_return_payer(eligible, credited, _new_store(spark))
+    data = Dataset(spark, folder, settings)
+    eligible, credited = data.together("eligible_returns", "credited_purchases")
+    return returners.predict_return_payer(eligible, credited, _new_store(spark), settings)
 
 
-def impute_lost_absence(spark: SparkSession, folder: str) -> DataFrame:
+def impute_lost_absence(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Time away learned from normal reinstalls, to replace the flat 181 days of lost ones."""
-    model = Table.in_scratch(spark, "absence_medians")
-    return returners.impute_lost_absence(Dataset(spark, folder).feed_returns, model)
+    data, model = Dataset(spark, folder, settings), Table.in_scratch(spark, "absence_medians")
+    return returners.impute_lost_absence(data.feed_returns, model, settings)
 
 
-def payer_segments(spark: SparkSession, folder: str) -> DataFrame:
+def payer_segments(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Payers clustered by recency, frequency and spend into five segments for campaigns."""
-    traits = segments.payer_traits(Dataset(spark, folder).payments, DEFAULTS.run_date)
+    traits = segments.payer_traits(Dataset(spark, folder, settings).payments, settings.run_date)
     payers = stage(traits, "payers")
     model = Table.in_scratch(spark, "segments")
     model.overwrite(segments.fit_segments(payers))
     return segments.assign_segments(payers, model.read())
 
 
-def forecast_daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_daily_returns(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each app's daily returning users a month ahead, as a yardstick for campaigns and loads."""
-    return forecast.forecast_daily_returns(Dataset(spark, folder).events)
+    data = Dataset(spark, folder, settings)
+    return forecast.forecast_daily_returns(data.events, settings.forecast_days)
 
 
-def markov_channel_credit(spark: SparkSession, folder: str) -> DataFrame:
+def markov_channel_credit(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How far the chance of a purchase falls when each channel is removed from users' paths."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return markov.removal_effects(markov.path_steps(data.events, data.linked_payments))
 
 
-def paid_return_uplift(spark: SparkSession, folder: str) -> DataFrame:
+def paid_return_uplift(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The revenue that each paid win-back channel adds over comparable organic returns."""
-    eligible, linked = Dataset(spark, folder).together("eligible_returns", "linked_purchases")
-    return uplift.channel_uplift(uplift.comparable_returns(eligible, linked, DEFAULTS.run_date))
+    data = Dataset(spark, folder, settings)
+    eligible, linked = data.together("eligible_returns", "linked_purchases")
+    return uplift.channel_uplift(uplift.comparable_returns(eligible, linked, settings.run_date))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +21,11 @@ from recohort.models.training import (
 from recohort.operators.joins import known, splittable_join
 from recohort.plans.returns import days_before_return, episode_periods
 from recohort.plans.spend import LinkedPurchases
-from recohort.settings import DEFAULTS, DayRange, Settings
+from recohort.settings import DEFAULTS, Settings
 from recohort.sources.schemas import USER_DAY
 from recohort.sources.scratch import stage
 from recohort.sources.table import Table
 
-TEST_RETURNS = DayRange(date(2023, 1, 1), date(2023, 9, 30))
-
 # An absence longer than this comes from a broken last_active, such as 0.
 _LONGEST_ABSENCE = 3_650
 # A group's own median counts as much as its parent's when the group has this many returns.
@@ -41,7 +37,6 @@ def predict_return_payer(
     credited: LinkedPurchases,
     store: ModelStore,
     settings: Settings = DEFAULTS,
-    test: DayRange = TEST_RETURNS,
 ) -> DataFrame:
     """Each return's chance of paying within 30 days, from its attributes and the user's past."""
     past = {f"past_{days}": days_before_return(days) for days in (60, 180, 365, 3_650)}
@@ -58,7 +53,7 @@ def predict_return_payer(
     ]
     examples = returns.withColumns(
         {
-            "split": split_around(test),
+            "split": split_around(settings.test_returns),
             "features": as_vector(features),
             "paid": or_zero("revenue_30") > 0,
         }
@@ -99,7 +94,6 @@ def impute_lost_absence(
     feed_returns: DataFrame,
     model: Table,
     settings: Settings = DEFAULTS,
-    test: DayRange = TEST_RETURNS,
 ) -> DataFrame:
     """Days away for every normal and lost return, as learned from the earlier normal ones."""
     is_lost = F.col("reinstall_type") == "lost"
@@ -109,7 +103,7 @@ def impute_lost_absence(
         .groupBy(*USER_DAY, "media_source", "reinstall_type")
         .agg(days_away.alias("actual_days"))
     )
-    is_early = F.col("install_date") < test.first
+    is_early = F.col("install_date") < settings.test_returns.first
     split = first_label({"score": is_lost, "train": is_early}, otherwise="test")
     examples = days.where(is_lost | F.col("actual_days").between(0, _LONGEST_ABSENCE))
     examples = stage(examples.withColumn("split", split), "examples")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,36 +51,33 @@ def as_vector(features: Sequence[Column]) -> Column:
 
 
 class ModelStore:
-    """Fitted models in a folder. Each is saved beside the earlier ones and then made current."""
+    """Fitted models in a folder. Each is saved beside the earlier ones and then made current.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    With ``refit`` off, new rows are scored by the current model as it is.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, refit: bool = True) -> None:
         self._folder = folder
+        self._refit = refit
         self._index = Table(spark, folder)
 
-    def save(self, model: Model) -> None:
-        name = f"model-{uuid4().hex}"
-        model.save(f"{self._folder}/{name}")
-        self._index.annotate({"model": name})
-
-    def load(self, kind: type[Model]) -> Model:
+    def model(self, estimator: Estimator, kind: type[Model], train: DataFrame) -> Model | None:
+        """Fit and store a model, then load the current one. None if there has never been one."""
+        if self._refit and not train.isEmpty():
+            name = f"model-{uuid4().hex}"
+            estimator.fit(train).save(f"{self._folder}/{name}")
+            self._index.annotate({"model": name})
+        if not self._index.exists():
+            _log.warning("There is no model in %s, so it adds 0 to every prediction", self._folder)
+            return None
         return kind.load(f"{self._folder}/{self._index.notes['model']}")
 
 
-def fit_and_store(estimator: Estimator, train: DataFrame, store: ModelStore) -> Model | None:
-    """Fit on the rows and return the model as read back from the store; None without any rows."""
-    if train.isEmpty():
-        _log.warning("There is nothing to train on; every prediction is 0")
-        return None
-    model = estimator.fit(train)
-    store.save(model)
-    return store.load(type(model))
-
-
 def with_probability(examples: DataFrame, outcome: str, store: ModelStore) -> DataFrame:
     """Add the ``probability`` of an outcome, by logistic regression on the ``train`` rows."""
     train = examples.where(in_split("train")).select("features", F.col(outcome).cast("double"))
     estimator = LogisticRegression(labelCol=outcome, regParam=1e-3, maxIter=50, tol=1e-4)
-    model = fit_and_store(estimator, train, store)
+    model = store.model(estimator, LogisticRegressionModel, train)
     if model is None:
         return examples.withColumn("probability", F.lit(0.0))
     return model.transform(examples).withColumn("probability", vector_to_array("probability")[1])

@@ -28,6 +28,15 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def rebalance(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring each key's rows together, but merge small partitions and split those of hot keys.
+
+    Without adaptive execution Spark would ignore the hint, so then this is a plain shuffle.
+    """
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", *keys) if is_adaptive else rows.repartition(*keys)
+
+
 @dataclass(frozen=True, eq=False)
 class HotKeys:
     """A test for the rows of hot keys. It is falsy if there are none."""

@@ -2,66 +2,74 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recohort.plans import coverage, reinstalls, returns
 from recohort.plans.dataset import Dataset
-from recohort.settings import Settings
+from recohort.settings import DEFAULTS, Settings
 
 
-def reinstall_events(spark: SparkSession, folder: str) -> DataFrame:
+def reinstall_events(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The reinstalls of the three feeds as one typed table, tagged paid or organic."""
-    return Dataset(spark, folder).events
+    return Dataset(spark, folder, settings).events
 
 
-def normal_reinstalls_asof(spark: SparkSession, folder: str) -> DataFrame:
+def normal_reinstalls_asof(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each return with its last activity from the latest earlier snapshot, however old that is."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return reinstalls.returns_with_latest_snapshot(data.events, data.snapshots)
 
 
-def first_installs(spark: SparkSession, folder: str) -> DataFrame:
+def first_installs(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each user's first install ever per app, with its player and acquisition channel."""
-    return Dataset(spark, folder).first_installs
+    return Dataset(spark, folder, settings).first_installs
 
 
-def install_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def install_revenue(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each installer's revenue within every horizon of the install, and for life."""
-    return Dataset(spark, folder).install_revenue
+    return Dataset(spark, folder, settings).install_revenue
 
 
-def timeline_dedupe_first(spark: SparkSession, folder: str) -> DataFrame:
+def timeline_dedupe_first(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The timeline without gaps: same-day repeats do not cut an episode short."""
-    return Dataset(spark, folder, Settings(dedupe_first=True)).timeline
+    return Dataset(spark, folder, replace(settings, dedupe_first=True)).timeline
 
 
-def eligible_returns(spark: SparkSession, folder: str) -> DataFrame:
+def eligible_returns(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The returns that count as reinstalls, bucketed by time away and numbered per user."""
-    return Dataset(spark, folder).eligible_returns
+    return Dataset(spark, folder, settings).eligible_returns
 
 
-def reinstall_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def reinstall_revenue(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each eligible return's revenue by horizon, cut off at the user's next return."""
-    return Dataset(spark, folder).reinstall_revenue
+    return Dataset(spark, folder, settings).reinstall_revenue
 
 
-def episode_purchases(spark: SparkSession, folder: str) -> DataFrame:
+def episode_purchases(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The purchases in each episode of the timeline, for drilling into attributed revenue."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return returns.episode_purchases(*data.together("staged_timeline", "linked_purchases"))
 
 
-def attribution_ledger(spark: SparkSession, folder: str) -> DataFrame:
+def attribution_ledger(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Installs and eligible returns per user; an install also shows its first return's revenue."""
-    return Dataset(spark, folder).ledger
+    return Dataset(spark, folder, settings).ledger
 
 
-def missing_slices(spark: SparkSession, folder: str) -> DataFrame:
+def missing_slices(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The (app, day) slices of the normal reinstalls that hold no rows."""
-    return coverage.missing_slices(Dataset(spark, folder).normal)
+    return coverage.missing_slices(Dataset(spark, folder, settings).normal)
 
 
-def coverage_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def coverage_matrix(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A day-by-app matrix of the slices of normal reinstalls that hold rows."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return coverage.coverage_matrix(data.normal, data.settings.apps)

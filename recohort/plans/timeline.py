@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recohort.functions.times import hour_number, run_time
 from recohort.operators.groups import first_and_last, first_per_group, nulls_last
-from recohort.operators.joins import stack
+from recohort.operators.joins import known, stack
 from recohort.operators.ordered import with_next
 from recohort.operators.skew import HotKeys
 from recohort.sources.inputs import UPSTREAM_RETURNS
@@ -57,17 +57,18 @@ def return_intervals(
     Identical records therefore leave two rows, one of zero length, unless ``dedupe_first`` is set.
     """
     records = records.select(*RETURN_COLUMNS)
-    hot = HotKeys.find(records, USER)
+    timed, untimed = records.where(known("install_time")), records.where(~known("install_time"))
+    hot = HotKeys.find(timed, USER)
     if dedupe_first:
-        records = records.distinct()
+        timed = timed.distinct()
     else:
         # A third copy would only give the zero-length row again.
-        records = hot.route(
-            records, hot=lambda rows: first_per_group(rows, RETURN_COLUMNS, ["install_time"], 2)
+        timed = hot.route(
+            timed, hot=lambda rows: first_per_group(rows, RETURN_COLUMNS, ["install_time"], count=2)
         )
-    order = ["install_time", *_TIES]
-    linked = with_next(records, USER, order, {"switch_date": "install_time"}, hot)
-    return linked.withColumn("switch_date", _ending_at("switch_date", run_date)).distinct()
+    linked = with_next(timed, USER, ["install_time", *_TIES], {"switch_date": "install_time"}, hot)
+    ended = linked.withColumn("switch_date", _ending_at("switch_date", run_date)).distinct()
+    return stack([ended, untimed.distinct().withColumn("switch_date", run_time(run_date))])
 
 
 def _episode_order() -> list[Column | str]:

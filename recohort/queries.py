@@ -1,4 +1,4 @@
-"""Every query by name. A query takes a session and an input folder, and returns a DataFrame."""
+"""Every query by name: a function from a session, an input folder and settings to a DataFrame."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 _PACKAGES = ("jobs", "plans", "audits", "insights", "streaming", "identity", "sketches", "models")
 _STEPS = ("storage", "filters", "joins", "aggregates", "windows", "scalars")

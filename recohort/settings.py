@@ -78,6 +78,10 @@ class Settings:
         dedupe_first: Drop same-day repeats before episodes get their ends, so none is cut short.
         countries: Countries shown by name in the report.
         channels: Channels shown by name in the report.
+        first_snapshot_day: The day from which daily snapshots are expected.
+        test_installs: Install days held out to test models. They must be a year old.
+        test_returns: Return days held out to test models. They must be 30 days old.
+        forecast_days: The days for which returning users are forecast.
     """
 
     apps: tuple[str, ...] = REPORT_APPS
@@ -90,6 +94,10 @@ class Settings:
     dedupe_first: bool = False
     countries: tuple[str, ...] = REPORT_COUNTRIES
     channels: tuple[str, ...] = REPORT_CHANNELS
+    first_snapshot_day: date = date(2020, 11, 1)
+    test_installs: DayRange = DayRange(date(2022, 7, 1), date(2022, 11, 30))
+    test_returns: DayRange = DayRange(date(2023, 1, 1), date(2023, 9, 30))
+    forecast_days: DayRange = DayRange(date(2023, 10, 1), date(2023, 10, 31))
 
     @property
     def last_full_day(self) -> date:

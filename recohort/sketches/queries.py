@@ -1,44 +1,54 @@
-"""The estimates, each computed from an input folder with the default settings."""
+"""The estimates, each computed from an input folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recohort.plans.dataset import Dataset
+from recohort.settings import DEFAULTS, Settings
 from recohort.sketches import distinct, frequent, quantiles
-from recohort.sources.inputs import Inputs
 from recohort.sources.table import Table
 
 
-def approx_returning_users(spark: SparkSession, folder: str) -> DataFrame:
+def approx_returning_users(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Distinct returning users per app and period, from stored daily summaries alone."""
     summaries = Table.in_scratch(spark, "daily_summaries")
-    distinct.store_daily_summaries(Dataset(spark, folder).events, summaries)
+    distinct.store_daily_summaries(Dataset(spark, folder, settings).events, summaries)
     return distinct.returning_users_by_period(summaries.read())
 
 
-def approx_cohort_payers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_cohort_payers(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A preview of the report's distinct installer and payer counts."""
-    return distinct.cohort_payers(Dataset(spark, folder).ledger)
+    return distinct.cohort_payers(Dataset(spark, folder, settings).ledger)
 
 
-def approx_channel_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def approx_channel_overlap(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many returning users each pair of channels shares: audiences that are bought twice."""
-    return distinct.channel_overlap(Dataset(spark, folder).events)
+    return distinct.channel_overlap(Dataset(spark, folder, settings).events)
 
 
-def approx_absence_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_absence_quantiles(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How long users stay away, per app and type of return, to check the report's bucket edges."""
-    return quantiles.absence_quantiles(Dataset(spark, folder).timeline)
+    return quantiles.absence_quantiles(Dataset(spark, folder, settings).timeline)
 
 
-def approx_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_spend_quantiles(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The spread of first-year spend among paying installers, per app and channel."""
-    return quantiles.spend_quantiles(Dataset(spark, folder).install_revenue)
+    return quantiles.spend_quantiles(Dataset(spark, folder, settings).install_revenue)
 
 
-def heavy_ids(spark: SparkSession, folder: str) -> DataFrame:
+def heavy_ids(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Placeholder and shared ids that hold at least 1% of a table, and would distort its counts."""
-    inputs = Inputs(spark, folder)
+    inputs = Dataset(spark, folder, settings).inputs
     ids = {name: inputs.table(name).select(column) for name, column in frequent.ID_COLUMNS.items()}
     return frequent.heavy_ids(ids)

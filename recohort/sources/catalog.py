@@ -11,8 +11,11 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VarcharType
 
+from recohort.operators.skew import rebalance
+
 
 def _release_name(spark: SparkSession, name: str) -> None:
     if not spark.catalog.tableExists(name):
@@ -64,5 +67,8 @@ def write_bucketed(
 ) -> None:
     """Recreate a table bucketed by ``key``, so that joins and groupings on it need no shuffle."""
     _release_name(rows.sparkSession, name)
-    writer = rows.hint("rebalance", key).write.bucketBy(buckets, key).sortBy(*sort_by)
+    # With the rows of a bucket together, a task writes one file instead of one for every bucket.
+    numbered = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
+    writer = rebalance(numbered, "_bucket").drop("_bucket").write
+    writer = writer.bucketBy(buckets, key).sortBy(*sort_by)
     writer.saveAsTable(name, format="parquet", path=f"{folder}/{uuid4().hex}")

@@ -4,7 +4,7 @@ Spark cannot overwrite a Parquet folder that it is reading, and a job that stops
 leaves a part of the table missing. So every write goes to a new ``load=<id>`` folder, and is then
 published by one small file that lists the folders which make up the table::
 
-    <table>/load=3f9c.../install_month=2023-08-01/part-....parquet
+    <table>/load=3f9c.../in_month=2023-08-01/part-....parquet
     <table>/_versions/0000000002.json
 
 Until that file exists, readers see the table as it was. A table has one writer at a time.
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recohort.operators.joins import no_rows, splittable_join
+from recohort.operators.skew import rebalance
 from recohort.sources.files import Files, OwnFolder
 from recohort.sources.schemas import require_columns
 from recohort.sources.scratch import scratch_path
@@ -59,12 +60,11 @@ class Layout:
         return {value or _NULL_PARTITION for (value,) in values}
 
     def write(self, rows: DataFrame, folder: str) -> None:
-        """Write the rows. Rebalancing merges small groups and splits hot ones into even files."""
         folders = [self.partition] if self.partition else []
         if self.derived_from:
             rows = rows.withColumn(self.partition, self.partition_value())
         if folders or self.cluster_by:
-            rows = rows.hint("rebalance", *folders, *self.cluster_by)
+            rows = rebalance(rows, *folders, *self.cluster_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)
         rows.write.mode("append").partitionBy(*folders).parquet(folder)

@@ -8,20 +8,26 @@ from recohort.operators.groups import summarize_users
 from recohort.plans import coverage, report
 from recohort.plans.dataset import Dataset
 from recohort.plans.returns import episode_periods
-from recohort.settings import DEFAULTS
+from recohort.settings import DEFAULTS, Settings
 from recohort.sources.schemas import REPORT_GROUP, REVENUE
 
 *_HORIZON_REVENUE, _ALL_REVENUE = REVENUE
 
 
-def sum_lifetime_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def sum_lifetime_revenue(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each installer's revenue for life; null for a non-payer."""
-    return Dataset(spark, folder).install_revenue.select("app_short", "user_id", _ALL_REVENUE)
+    data = Dataset(spark, folder, settings)
+    return data.install_revenue.select("app_short", "user_id", _ALL_REVENUE)
 
 
-def sum_install_horizons(spark: SparkSession, folder: str) -> DataFrame:
+def sum_install_horizons(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each installer's revenue before the last day of every horizon."""
-    return Dataset(spark, folder).install_revenue.select("app_short", "user_id", *_HORIZON_REVENUE)
+    data = Dataset(spark, folder, settings)
+    return data.install_revenue.select("app_short", "user_id", *_HORIZON_REVENUE)
 
 
 def _return_revenue(data: Dataset, *names: str) -> DataFrame:
@@ -29,47 +35,55 @@ def _return_revenue(data: Dataset, *names: str) -> DataFrame:
     return totals.select("app_short", "user_id", "install_date", *names)
 
 
-def sum_return_horizons(spark: SparkSession, folder: str) -> DataFrame:
+def sum_return_horizons(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each eligible return's revenue through the last day of every horizon, or its switch."""
-    return _return_revenue(Dataset(spark, folder), *_HORIZON_REVENUE)
+    return _return_revenue(Dataset(spark, folder, settings), *_HORIZON_REVENUE)
 
 
-def sum_episode_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def sum_episode_revenue(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each eligible return's revenue over its whole episode, both ends included."""
-    return _return_revenue(Dataset(spark, folder), _ALL_REVENUE)
+    return _return_revenue(Dataset(spark, folder, settings), _ALL_REVENUE)
 
 
 def _per_report_group(data: Dataset, **measures: dict) -> DataFrame:
-    return summarize_users(report.with_report_group(data.ledger), REPORT_GROUP, **measures)
+    grouped = report.with_report_group(data.ledger, data.settings)
+    return summarize_users(grouped, REPORT_GROUP, **measures)
 
 
-def count_installs(spark: SparkSession, folder: str) -> DataFrame:
+def count_installs(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Distinct users per report group, not counting hidden returns."""
-    return _per_report_group(Dataset(spark, folder), users={"installs": report.counts_as_install()})
+    data = Dataset(spark, folder, settings)
+    return _per_report_group(data, users={"installs": report.counts_as_install()})
 
 
-def count_payers(spark: SparkSession, folder: str) -> DataFrame:
+def count_payers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Distinct paying users per report group, for each of the ten revenue columns."""
     tests = report.payer_tests(report.LEDGER_AMOUNTS)
-    return _per_report_group(Dataset(spark, folder), users=tests)
+    return _per_report_group(Dataset(spark, folder, settings), users=tests)
 
 
-def sum_zero_filled(spark: SparkSession, folder: str) -> DataFrame:
+def sum_zero_filled(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten revenue columns per report group, with null read as 0."""
     sums = {name: name for name in report.LEDGER_AMOUNTS}
-    return _per_report_group(Dataset(spark, folder), sums=sums)
+    return _per_report_group(Dataset(spark, folder, settings), sums=sums)
 
 
-def count_slice_presence(spark: SparkSession, folder: str) -> DataFrame:
+def count_slice_presence(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The (app, day) slices of the normal reinstalls that hold rows."""
-    return coverage.slice_presence(Dataset(spark, folder).normal)
+    return coverage.slice_presence(Dataset(spark, folder, settings).normal)
 
 
-def pivot_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def pivot_coverage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The loaded slices turned into one row per day and one column per app."""
-    return coverage.coverage_matrix(count_slice_presence(spark, folder), DEFAULTS.apps)
+    return coverage.coverage_matrix(count_slice_presence(spark, folder, settings), settings.apps)
 
 
-def unpivot_missing(spark: SparkSession, folder: str) -> DataFrame:
+def unpivot_missing(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The empty cells of the coverage matrix as slices, even for an app without any rows."""
-    return coverage.unpivot_missing(pivot_coverage(spark, folder))
+    return coverage.unpivot_missing(pivot_coverage(spark, folder, settings))

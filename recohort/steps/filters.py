@@ -7,67 +7,79 @@ from pyspark.sql import functions as F
 
 from recohort.plans import events, installs, links, report, returns, timeline
 from recohort.plans.dataset import Dataset
-from recohort.settings import DEFAULTS
-from recohort.sources.inputs import Inputs
+from recohort.settings import DEFAULTS, Settings
 
 
-def project_rename(spark: SparkSession, folder: str) -> DataFrame:
+def project_rename(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The identity links under the column names that the other tables use."""
-    return links.link_rows(Dataset(spark, folder).identities)
+    return links.link_rows(Dataset(spark, folder, settings).identities)
 
 
-def tag_literal(spark: SparkSession, folder: str) -> DataFrame:
+def tag_literal(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The upstream return records, each tagged with its type of return."""
-    return timeline.upstream_returns(Inputs(spark, folder).table)
+    return timeline.upstream_returns(Dataset(spark, folder, settings).inputs.table)
 
 
-def filter_reattribution(spark: SparkSession, folder: str) -> DataFrame:
+def filter_reattribution(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The raw retargeting rows that are reinstalls."""
-    rows = Dataset(spark, folder).feed_rows.where(events.is_retargeting())
+    rows = Dataset(spark, folder, settings).feed_rows.where(events.is_retargeting())
     return events.filter_reattribution(rows).drop("feed", "install_time")
 
 
-def filter_apps(spark: SparkSession, folder: str) -> DataFrame:
+def filter_apps(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The install records of the report's apps."""
-    return events.filter_apps(Dataset(spark, folder).users, DEFAULTS.apps)
+    return events.filter_apps(Dataset(spark, folder, settings).users, settings.apps)
 
 
-def filter_date_range(spark: SparkSession, folder: str) -> DataFrame:
+def filter_date_range(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The install records of the report's days, the whole last day included."""
-    in_range = DEFAULTS.install_days.holds(F.col("install_datetime"))
-    return Dataset(spark, folder).users.where(in_range)
+    in_range = settings.install_days.holds(F.col("install_datetime"))
+    return Dataset(spark, folder, settings).users.where(in_range)
 
 
-def filter_eligible_returns(spark: SparkSession, folder: str) -> DataFrame:
+def filter_eligible_returns(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The episodes that pass the tests of absence and first install, linked or not."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     episodes = returns.left_join_first_install(data.timeline, data.first_installs)
-    return returns.filter_eligible_returns(episodes, DEFAULTS.min_days_away)
+    return returns.filter_eligible_returns(episodes, settings.min_days_away)
 
 
-def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_rows(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The direct re-engagements without their repeated deliveries."""
-    return Inputs(spark, folder).table("reengagements_direct").distinct()
+    return Dataset(spark, folder, settings).inputs.table("reengagements_direct").distinct()
 
 
-def compose_subqueries(spark: SparkSession, folder: str) -> DataFrame:
+def compose_subqueries(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The members of the install cohorts, as a chain of steps from the raw install records."""
-    data = Dataset(spark, folder)
-    firsts = data.users.transform(installs.first_installs, data.partners, DEFAULTS.apps)
-    return firsts.transform(installs.cohort_members, DEFAULTS.install_days)
+    data = Dataset(spark, folder, settings)
+    firsts = data.users.transform(installs.first_installs, data.partners, settings.apps)
+    return firsts.transform(installs.cohort_members, settings.install_days)
 
 
-def union_reinstall_feeds(spark: SparkSession, folder: str) -> DataFrame:
+def union_reinstall_feeds(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The three feeds' reinstalls under the columns that they share."""
-    return Dataset(spark, folder).events.drop("feed", "install_date", "event_time", "month")
+    data = Dataset(spark, folder, settings)
+    return data.events.drop("feed", "install_date", "event_time", "month")
 
 
-def union_return_types(spark: SparkSession, folder: str) -> DataFrame:
+def union_return_types(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The returns of all five sources under their four types, before they become episodes."""
-    return Dataset(spark, folder).returns
+    return Dataset(spark, folder, settings).returns
 
 
-def union_ledger_branches(spark: SparkSession, folder: str) -> DataFrame:
+def union_ledger_branches(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Install revenue and reinstall revenue in one table, before the minus columns are added."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return report.union_ledger_branches(*data.together("install_revenue", "reinstall_revenue"))

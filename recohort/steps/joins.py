@@ -9,76 +9,91 @@ from recohort.operators.joins import splittable_join
 from recohort.plans import installs, links, reinstalls, report, returns
 from recohort.plans.dataset import Dataset
 from recohort.plans.spend import player_spend
-from recohort.settings import DEFAULTS
+from recohort.settings import DEFAULTS, Settings
 from recohort.sources.schemas import MINUS_REVENUE, PLAYER
 
 
 def _lost_candidates(data: Dataset) -> DataFrame:
-    return reinstalls.lost_candidates(data.events, DEFAULTS.apps, DEFAULTS.lost_days)
+    return reinstalls.lost_candidates(data.events, data.settings.apps, data.settings.lost_days)
 
 
-def join_activity_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def join_activity_snapshot(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every backfill event, not just each day's first, with its last activity from that day."""
-    data, scope = Dataset(spark, folder), (DEFAULTS.apps, DEFAULTS.backfill_days)
+    data, scope = Dataset(spark, folder, settings), (settings.apps, settings.backfill_days)
     activity = reinstalls.daily_activity(data.snapshots, *scope)
     events = reinstalls.backfill_events(data.events, *scope)
     return reinstalls.join_activity_snapshot(events, activity)
 
 
-def join_partner(spark: SparkSession, folder: str) -> DataFrame:
+def join_partner(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The install records that have a known partner, with its channel."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return installs.join_partner(data.users, data.partners)
 
 
-def join_identity(spark: SparkSession, folder: str) -> DataFrame:
+def join_identity(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The candidates for lost reinstalls, once per identity link of their user in any app."""
-    data = Dataset(spark, folder)
-    return links.join_identity(_lost_candidates(data), links.link_rows(data.identities), False)
+    data = Dataset(spark, folder, settings)
+    all_links = links.link_rows(data.identities)
+    return links.join_identity(_lost_candidates(data), all_links, match_app=False)
 
 
-def left_join_purchases(spark: SparkSession, folder: str) -> DataFrame:
+def left_join_purchases(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each counted install with the number and sum of its player's purchases; null without any."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     measures = {name: F.sum(name) for name in ("purchase_rows", "revenue_usd")}
     return installs.spend_by_age(data.install_players, data.purchases, measures)
 
 
-def left_join_first_install(spark: SparkSession, folder: str) -> DataFrame:
+def left_join_first_install(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each episode with its user's first install ever, if there is one."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return returns.left_join_first_install(data.timeline, data.first_installs)
 
 
-def join_fallback_key(spark: SparkSession, folder: str) -> DataFrame:
+def join_fallback_key(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The spend that each user's returns draw on: by first install's player, or else by link."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return splittable_join(data.credited_links, player_spend(data.purchases), PLAYER, "left")
 
 
-def left_join_first_return(spark: SparkSession, folder: str) -> DataFrame:
+def left_join_first_return(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each counted install with the revenue of its user's first eligible return, if any."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     entries = report.union_ledger_branches(*data.together("install_revenue", "reinstall_revenue"))
     install_rows = report.with_first_return(entries).where(report.is_install())
     return install_rows.select(*installs.INSTALL, *MINUS_REVENUE)
 
 
-def anti_join_known_returns(spark: SparkSession, folder: str) -> DataFrame:
+def anti_join_known_returns(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The candidates for lost reinstalls whose user has no normal reinstall of that app."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return reinstalls.anti_join_known_returns(_lost_candidates(data), data.normal)
 
 
-def anti_join_known_users(spark: SparkSession, folder: str) -> DataFrame:
+def anti_join_known_users(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The identity links in which neither the user nor the player has an install record."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return reinstalls.anti_join_known_users(links.link_rows(data.identities), data.users)
 
 
-def join_purchases_to_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def join_purchases_to_episodes(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The purchases within reach of each eligible return, and how many times each one counts."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     pairs = data.credited_purchases.within(data.eligible_returns, returns.episode_reach())
     purchase = ("player_id", "created", "revenue_usd", "weight")
     return pairs.select("app_short", "user_id", "install_date", *purchase)

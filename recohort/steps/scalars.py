@@ -9,113 +9,123 @@ from recohort.functions import labels, times
 from recohort.functions.money import or_zero
 from recohort.plans import coverage, events, reinstalls, timeline
 from recohort.plans.dataset import Dataset
-from recohort.settings import DEFAULTS
+from recohort.settings import DEFAULTS, Settings
 from recohort.sources import registry
-from recohort.sources.inputs import Inputs
 
 
-def _upstream(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    returns = timeline.upstream_returns(Inputs(spark, folder).table)
+def _upstream(data: Dataset, *columns: str) -> DataFrame:
+    returns = timeline.upstream_returns(data.inputs.table)
     return returns.select("app_short", "user_id", *columns)
 
 
-def _feeds(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return Dataset(spark, folder).feed_rows.select("app_short", "customer_user_id", *columns)
+def _feeds(data: Dataset, *columns: str) -> DataFrame:
+    return data.feed_rows.select("app_short", "customer_user_id", *columns)
 
 
-def cast_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+def cast_timestamp(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each feed row's logging time as text and as read; null where the text is not a valid time."""
     logged_at = times.parse_time("event_time")
-    return _feeds(spark, folder, "event_time").withColumn("logged_at", logged_at)
+    return _feeds(Dataset(spark, folder, settings), "event_time").withColumn("logged_at", logged_at)
 
 
-def cast_date(spark: SparkSession, folder: str) -> DataFrame:
+def cast_date(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each purchase with its calendar day."""
-    return Dataset(spark, folder).purchases.withColumn("purchase_date", times.day_of("created"))
+    data = Dataset(spark, folder, settings)
+    return data.purchases.withColumn("purchase_date", times.day_of("created"))
 
 
-def days_between(spark: SparkSession, folder: str) -> DataFrame:
+def days_between(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each upstream return with the calendar days since its user's last activity."""
     days_away = times.days_between("last_active", "install_time")
-    returns = _upstream(spark, folder, "last_active", "install_time")
+    returns = _upstream(Dataset(spark, folder, settings), "last_active", "install_time")
     return returns.withColumn("days_away", days_away)
 
 
-def impute_last_active(spark: SparkSession, folder: str) -> DataFrame:
+def impute_last_active(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each feed event with the last activity that is assumed if its user turns out to be lost."""
-    days = Dataset(spark, folder).events.select("app_short", "user_id", "install_date")
-    return days.withColumn("last_active", reinstalls.impute_last_active("install_date"))
+    days = Dataset(spark, folder, settings).events.select("app_short", "user_id", "install_date")
+    assumed = reinstalls.impute_last_active("install_date", settings.assumed_days_away)
+    return days.withColumn("last_active", assumed)
 
 
-def month_start(spark: SparkSession, folder: str) -> DataFrame:
+def month_start(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each install record with its cohort month."""
     month = times.month_start("install_datetime")
-    return Dataset(spark, folder).users.withColumn("install_month", month)
+    return Dataset(spark, folder, settings).users.withColumn("install_month", month)
 
 
-def as_of_date(spark: SparkSession, folder: str) -> DataFrame:
+def as_of_date(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each upstream return with the moment at which its episode ends if it stays open."""
-    as_of = times.run_time(DEFAULTS.run_date)
-    return _upstream(spark, folder, "install_time").withColumn("as_of", as_of)
+    as_of = times.run_time(settings.run_date)
+    return _upstream(Dataset(spark, folder, settings), "install_time").withColumn("as_of", as_of)
 
 
-def epoch_millis_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+def epoch_millis_to_timestamp(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each snapshot row with its last activity as a time in whole seconds."""
     active_at = times.from_epoch_millis("last_active")
-    return Dataset(spark, folder).snapshots.withColumn("active_at", active_at)
+    return Dataset(spark, folder, settings).snapshots.withColumn("active_at", active_at)
 
 
-def day_to_epoch(spark: SparkSession, folder: str) -> DataFrame:
+def day_to_epoch(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each feed event with the ``hour`` of the snapshot that it is looked up in."""
-    days = Dataset(spark, folder).events.select("app_short", "user_id", "install_date")
+    days = Dataset(spark, folder, settings).events.select("app_short", "user_id", "install_date")
     return days.withColumn("hour", times.day_to_epoch("install_date"))
 
 
-def first_non_null(spark: SparkSession, folder: str) -> DataFrame:
+def first_non_null(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each purchase with the amount that it adds to a total, which is 0 if it has none."""
-    return Dataset(spark, folder).purchases.withColumn("amount", or_zero("revenue_usd"))
+    return Dataset(spark, folder, settings).purchases.withColumn("amount", or_zero("revenue_usd"))
 
 
-def inactivity_bucket(spark: SparkSession, folder: str) -> DataFrame:
+def inactivity_bucket(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each upstream return with its bucket of time away; null below 30 days."""
     bucket = labels.inactivity_bucket(F.col("days_away"))
-    return days_between(spark, folder).withColumn("install_type", bucket)
+    return days_between(spark, folder, settings).withColumn("install_type", bucket)
 
 
-def recode_media_source(spark: SparkSession, folder: str) -> DataFrame:
+def recode_media_source(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each feed row with the channel behind its possibly masked media source."""
     channel = labels.unmask_channel(F.col("media_source"))
-    return _feeds(spark, folder, "media_source").withColumn("channel", channel)
+    return _feeds(Dataset(spark, folder, settings), "media_source").withColumn("channel", channel)
 
 
-def collapse_to_other(spark: SparkSession, folder: str) -> DataFrame:
+def collapse_to_other(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each feed row's country and channel, if the report lists them, and else ``Other``."""
+    data = Dataset(spark, folder, settings)
     shown = {
-        "shown_country": labels.collapse_to_other(F.col("country_code"), DEFAULTS.countries),
-        "shown_channel": labels.collapse_to_other(F.col("media_source"), DEFAULTS.channels),
+        "shown_country": labels.collapse_to_other(F.col("country_code"), settings.countries),
+        "shown_channel": labels.collapse_to_other(F.col("media_source"), settings.channels),
     }
-    return _feeds(spark, folder, "country_code", "media_source").withColumns(shown)
+    return _feeds(data, "country_code", "media_source").withColumns(shown)
 
 
-def split_app_code(spark: SparkSession, folder: str) -> DataFrame:
+def split_app_code(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each feed row with the title and platform in its app code."""
+    data = Dataset(spark, folder, settings)
     title, platform = labels.split_app_code(F.col("app_short"))
-    return _feeds(spark, folder).withColumns({"title": title, "platform": platform})
+    return _feeds(data).withColumns({"title": title, "platform": platform})
 
 
-def lookup_project_id(spark: SparkSession, folder: str) -> DataFrame:
+def lookup_project_id(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each feed row with the project that its app code resolves to, or why it does not."""
-    return registry.lookup_project_id(_feeds(spark, folder), Dataset(spark, folder).registry)
+    data = Dataset(spark, folder, settings)
+    return registry.lookup_project_id(_feeds(data), data.registry)
 
 
-def format_slice_keys(spark: SparkSession, folder: str) -> DataFrame:
+def format_slice_keys(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each slice that has feed events, with its month and its day as text."""
-    slices = coverage.slice_presence(events.usable_events(Dataset(spark, folder).events))
+    slices = coverage.slice_presence(events.usable_events(Dataset(spark, folder, settings).events))
     keys = {"month_key": times.month_key("install_date"), "day_key": times.day_key("install_date")}
     return slices.drop("loaded").withColumns(keys)
 
 
-def slice_grid(spark: SparkSession, folder: str) -> DataFrame:
+def slice_grid(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every backfill day for every app that has any snapshots."""
-    apps = Dataset(spark, folder).snapshots.select("app_short").distinct()
-    return coverage.slice_grid(apps, DEFAULTS.backfill_days)
+    apps = Dataset(spark, folder, settings).snapshots.select("app_short").distinct()
+    return coverage.slice_grid(apps, settings.backfill_days)

@@ -10,22 +10,25 @@ from recohort.jobs.layouts import BUCKETS, BY_USER
 from recohort.plans.coverage import planned_slices
 from recohort.plans.dataset import Dataset
 from recohort.plans.events import filter_months
-from recohort.settings import DEFAULTS
+from recohort.settings import DEFAULTS, Settings
 from recohort.sources import catalog
-from recohort.sources.inputs import UPSTREAM_RETURNS, Inputs
+from recohort.sources.inputs import UPSTREAM_RETURNS
 from recohort.sources.schemas import RETURN_RECORD, STORED_REPORT
 from recohort.sources.scratch import scratch_path
 from recohort.sources.table import Table
 
 
-def scan_table(spark: SparkSession, folder: str) -> DataFrame:
+def scan_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The install columns of the users table, read under its declared schema."""
-    return Dataset(spark, folder).users.select("app_short", "user_id", "install_datetime")
+    return Dataset(spark, folder, settings).users.select("app_short", "user_id", "install_datetime")
 
 
-def scan_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
+def scan_month_partitions(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The paid feed's rows of the months that the backfill reads."""
-    return filter_months(Inputs(spark, folder).table("paid_reinstalls"), DEFAULTS.backfill_days)
+    data = Dataset(spark, folder, settings)
+    return filter_months(data.inputs.table("paid_reinstalls"), settings.backfill_days)
 
 
 def _in_typed_table(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -36,44 +39,50 @@ def _in_typed_table(rows: DataFrame, schema: StructType) -> DataFrame:
         return spark.table(name)
 
 
-def create_typed_table(spark: SparkSession, folder: str) -> DataFrame:
+def create_typed_table(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A new catalog table with the schema of a return record, filled with the lost reinstalls."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, settings)
     return _in_typed_table(data.lost_beside(data.normal), RETURN_RECORD)
 
 
-def insert_from_query(spark: SparkSession, folder: str) -> DataFrame:
+def insert_from_query(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cohort report inserted by position into a catalog table, which narrows its counts."""
-    return _in_typed_table(Dataset(spark, folder).report, STORED_REPORT)
+    return _in_typed_table(Dataset(spark, folder, settings).report, STORED_REPORT)
 
 
-def write_slices(spark: SparkSession, folder: str) -> DataFrame:
+def write_slices(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The slices of the backfill, appended to a new table."""
-    rows, table = Dataset(spark, folder).normal, Table.in_scratch(spark, "normal_reinstalls")
-    planned = planned_slices(spark, DEFAULTS.apps, DEFAULTS.backfill_days)
+    data = Dataset(spark, folder, settings)
+    rows, table = data.normal, Table.in_scratch(spark, "normal_reinstalls")
+    planned = planned_slices(spark, settings.apps, settings.backfill_days)
     slices.write_slices(rows, table, planned, slices.WriteMode.APPEND)
     return table.read()
 
 
-def rewrite_and_swap(spark: SparkSession, folder: str) -> DataFrame:
+def rewrite_and_swap(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A stored copy of the identity links, rewritten in place as distinct links with a count."""
-    table, identities = Table.in_scratch(spark, "identities"), Dataset(spark, folder).identities
+    data = Dataset(spark, folder, settings)
+    table, identities = Table.in_scratch(spark, "identities"), data.identities
     table.overwrite(identities)
     rewrites.rewrite_and_swap(table, lambda rows: rows.groupBy(*rows.columns).count())
     return table.read()
 
 
-def write_clustered(spark: SparkSession, folder: str) -> DataFrame:
+def write_clustered(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The hidden reinstalls as a catalog table bucketed by user and sorted by app and user."""
-    rows, path = Inputs(spark, folder).table("hidden_reinstalls"), scratch_path(spark, "hidden")
+    data = Dataset(spark, folder, settings)
+    rows, path = data.inputs.table("hidden_reinstalls"), scratch_path(spark, "hidden")
     with catalog.temporary_name(spark, "hidden") as name:
         catalog.write_bucketed(rows, name, path, "user_id", BUCKETS, BY_USER.sort_by)
         return spark.table(name)
 
 
-def compact_table(spark: SparkSession, folder: str) -> DataFrame:
+def compact_table(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The upstream return tables loaded into one table in turn, and then compacted."""
-    inputs, table = Inputs(spark, folder), Table.in_scratch(spark, "upstream_returns")
+    data = Dataset(spark, folder, settings)
+    inputs, table = data.inputs, Table.in_scratch(spark, "upstream_returns")
     table.create(RETURN_RECORD)
     for name in UPSTREAM_RETURNS:
         table.append(inputs.table(name))

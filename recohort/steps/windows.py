@@ -6,39 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recohort.plans import events, installs, reinstalls, returns, timeline
 from recohort.plans.dataset import Dataset
-from recohort.settings import DEFAULTS
-from recohort.sources.inputs import Inputs
+from recohort.settings import DEFAULTS, Settings
 
 
-def first_event_per_day(spark: SparkSession, folder: str) -> DataFrame:
+def first_event_per_day(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The backfill's earliest event per user, app and day, before the snapshots drop any."""
-    data = Dataset(spark, folder)
-    in_scope = reinstalls.backfill_events(data.events, DEFAULTS.apps, DEFAULTS.backfill_days)
+    data = Dataset(spark, folder, settings)
+    in_scope = reinstalls.backfill_events(data.events, settings.apps, settings.backfill_days)
     return events.first_event_per_day(in_scope)
 
 
-def next_return_time(spark: SparkSession, folder: str) -> DataFrame:
+def next_return_time(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each distinct hidden reinstall with the time of its user's next one, or the run date."""
-    hidden = Inputs(spark, folder).table("hidden_reinstalls")
-    return timeline.return_intervals(hidden, DEFAULTS.run_date, dedupe_first=True)
+    hidden = Dataset(spark, folder, settings).inputs.table("hidden_reinstalls")
+    return timeline.return_intervals(hidden, settings.run_date, dedupe_first=True)
 
 
-def first_episode_per_day(spark: SparkSession, folder: str) -> DataFrame:
+def first_episode_per_day(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each user's earliest return per app and day over all types: the timeline, not stored."""
-    return Dataset(spark, folder).timeline
+    return Dataset(spark, folder, settings).timeline
 
 
-def first_install_ever(spark: SparkSession, folder: str) -> DataFrame:
+def first_install_ever(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The time of each user's first install ever, which decides whether a return is eligible."""
-    return Dataset(spark, folder).first_installs.select("app_short", "user_id", "install_datetime")
+    data = Dataset(spark, folder, settings)
+    return data.first_installs.select("app_short", "user_id", "install_datetime")
 
 
-def first_install_in_range(spark: SparkSession, folder: str) -> DataFrame:
+def first_install_in_range(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each user's first install within the report's days, with its players and their records."""
-    data = Dataset(spark, folder)
-    return installs.install_players(data.users, data.partners, DEFAULTS.apps, DEFAULTS.install_days)
+    data = Dataset(spark, folder, settings)
+    return installs.install_players(data.users, data.partners, settings.apps, settings.install_days)
 
 
-def number_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def number_episodes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All episodes of the timeline, eligible or not, numbered per user and app."""
-    return returns.number_episodes(Dataset(spark, folder).timeline)
+    return returns.number_episodes(Dataset(spark, folder, settings).timeline)

@@ -5,50 +5,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recohort.plans.dataset import Dataset
+from recohort.settings import DEFAULTS, Settings
 from recohort.sources.scratch import scratch_path
 from recohort.streaming import activity, feeds, purchases
 from recohort.streaming.job import StreamJob
 
 
-def _catch_up(job: type[StreamJob], spark: SparkSession, folder: str) -> DataFrame:
-    return job(Dataset(spark, folder), scratch_path(spark, job.__name__)).catch_up()
+def _catch_up(job: type[StreamJob], data: Dataset) -> DataFrame:
+    return job(data, scratch_path(data.spark, job.__name__)).catch_up()
 
 
-def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_feed_ingest(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Merge the three feeds into one clean event table without repeats, setting bad rows aside."""
-    return _catch_up(feeds.FeedIngest, spark, folder)
+    return _catch_up(feeds.FeedIngest, Dataset(spark, folder, settings))
 
 
-def stream_normal_reinstalls(spark: SparkSession, folder: str) -> DataFrame:
+def stream_normal_reinstalls(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep the normal reinstalls current as feed rows arrive, instead of loading day slices."""
-    return _catch_up(feeds.NormalReinstalls, spark, folder)
+    return _catch_up(feeds.NormalReinstalls, Dataset(spark, folder, settings))
 
 
-def stream_daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_returns(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep live daily counts of reinstall events and returning users per app and channel."""
-    return _catch_up(feeds.DailyReturns, spark, folder)
+    return _catch_up(feeds.DailyReturns, Dataset(spark, folder, settings))
 
 
-def stream_return_timeline(spark: SparkSession, folder: str) -> DataFrame:
+def stream_return_timeline(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Close and split the timeline's episodes as hidden reinstalls and re-engagements arrive."""
-    return _catch_up(feeds.ReturnTimeline, spark, folder)
+    return _catch_up(feeds.ReturnTimeline, Dataset(spark, folder, settings))
 
 
-def stream_latest_activity(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_activity(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Upsert arriving activity snapshots into a table of each user's current state."""
-    return _catch_up(activity.LatestActivity, spark, folder)
+    return _catch_up(activity.LatestActivity, Dataset(spark, folder, settings))
 
 
-def stream_install_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def stream_install_revenue(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep install cohorts' payers and revenue by horizon current as purchases arrive."""
-    return _catch_up(purchases.InstallRevenue, spark, folder)
+    return _catch_up(purchases.InstallRevenue, Dataset(spark, folder, settings))
 
 
-def stream_return_purchases(spark: SparkSession, folder: str) -> DataFrame:
+def stream_return_purchases(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Match paid reinstalls with their first week's purchases, whichever arrives first."""
-    return _catch_up(purchases.ReturnPurchases, spark, folder)
+    return _catch_up(purchases.ReturnPurchases, Dataset(spark, folder, settings))
 
 
-def stream_spending_spells(spark: SparkSession, folder: str) -> DataFrame:
+def stream_spending_spells(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Cut each player's purchases into spells, to spot payers who lapse and return."""
-    return _catch_up(purchases.SpendingSpells, spark, folder)
+    return _catch_up(purchases.SpendingSpells, Dataset(spark, folder, settings))

@@ -43,6 +43,21 @@ def test_a_query_is_written_to_a_new_folder(spark, odd, tmp_path):
     assert_matches_definition(spark.read.parquet(str(tmp_path / "out")), odd, "first_installs")
 
 
+def test_a_query_takes_settings(spark, odd, tmp_path):
+    out = str(tmp_path / "out")
+    main(["query", "first_installs", "--input", odd, "--apps", "g1_gp", "--parquet", out])
+    assert {row.app_short for row in spark.read.parquet(out).collect()} == {"g1_gp"}
+
+
+def test_an_audience_is_split_by_app_and_replaced_by_the_next_one(spark, odd, tmp_path):
+    table, out = str(tmp_path / "audience"), str(tmp_path / "out")
+    for run_date in ("2022-06-15", "2023-12-01"):
+        main(["audience", "--input", odd, "--table", table, "--run-date", run_date])
+    main(["export", "--table", table, "--parquet", out])
+    assert_matches_definition(spark.read.parquet(out), odd, "dormant_payer_audience")
+    assert any("/app=g0_as/" in file for file in Table(spark, table).read().inputFiles())
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
     assert "cohort_report               Publish the monthly report" in capsys.readouterr().out

@@ -128,10 +128,11 @@ def test_an_interrupted_rewrite_loses_nothing_and_a_rerun_finishes_it(table, nor
     assert len(list(Path(table.path).glob("load=*"))) == 1
 
 
-def test_compaction_keeps_the_rows_in_fewer_clustered_and_sorted_files(spark, data, table):
+@pytest.mark.parametrize("switch", ["adaptive.coalescePartitions.enabled", "adaptive.enabled"])
+def test_compaction_keeps_the_rows_in_fewer_clustered_and_sorted_files(spark, data, table, switch):
     table.overwrite(data.snapshots, Layout("hour"))
     fragments = len(table.read().inputFiles())
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, {f"spark.sql.{switch}": "false"}):
         rewrites.compact_table(table, clustered("event_user"))
     assert_same_rows(table.read(), data.snapshots)
     files = [file.select(["app_short", "event_user"]) for file in files_of(table)]

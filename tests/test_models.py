@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from recohort.models import forecast, installers, markov, queries, segments, uplift
 from recohort.models.training import ModelStore
 from recohort.plans.dataset import Dataset
+from recohort.settings import DEFAULTS
 from tests.support import assert_same_rows, at, frame, hot_above, sql_rows, write_inputs
 
 INSTALL_SPLIT = """
@@ -52,7 +53,7 @@ def test_install_value_beats_the_mean(spark, medium):
 
 
 def test_install_value_ignores_the_later_purchases_of_held_out_installs(spark, tmp_path):
-    def predictions(name, later_amount):
+    def predictions(name, later_amount, refit=True):
         users, purchases = [], []
         for number in range(40):
             installed = at("2022-01-01 12:00") + timedelta(10 * number)
@@ -62,11 +63,13 @@ def test_install_value_ignores_the_later_purchases_of_held_out_installs(spark, t
                 purchases.append(("g0_as", f"p{number}", installed + timedelta(days), amount))
         tables = {"users": users, "purchases": purchases, "partners": [(1, "organic")]}
         data = Dataset(spark, write_inputs(tmp_path / name, tables))
-        store = ModelStore(spark, str(tmp_path / "models"))
+        store = ModelStore(spark, str(tmp_path / "models"), refit)
         scored = installers.predict_install_ltv(data.install_players, data.purchases, store)
         return scored.select("user_id", F.round("predicted_365", 4))
 
-    assert_same_rows(predictions("quiet", 0.0), predictions("lavish", 500.0))
+    quiet = predictions("quiet", 0.0)
+    assert_same_rows(predictions("lavish", 500.0), quiet)
+    assert_same_rows(predictions("rescored", 9.0, refit=False), quiet)
     assert len(list((tmp_path / "models").glob("model-*"))) == 2
 
 
@@ -162,7 +165,7 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, medium):
     assert model < naive
 
     past_only = Dataset(spark, medium).events.where(F.col("install_date") < date(2023, 10, 1))
-    blind = forecast.forecast_daily_returns(past_only)
+    blind = forecast.forecast_daily_returns(past_only, DEFAULTS.forecast_days)
     assert_same_rows(blind.drop("actual_users"), result.drop("actual_users"))
 
 
