@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recohort.functions.times import each_day
+from recohort.operators.joins import splittable_join
 from recohort.settings import DayRange
 from recohort.sources.schemas import SLICE
 from recohort.sources.scratch import stage
@@ -30,6 +31,17 @@ def slice_presence(rows: DataFrame) -> DataFrame:
     return rows.select(*SLICE).distinct().withColumn("loaded", F.lit(1).cast("long"))
 
 
+def slice_sizes(rows: DataFrame) -> DataFrame:
+    """The ``row_count`` of each slice that holds any rows."""
+    return rows.groupBy(*SLICE).agg(F.count("*").alias("row_count"))
+
+
+def mark_slices(rows: DataFrame, slices: DataFrame, name: str) -> DataFrame:
+    """Add a column that says whether each row lies in one of the slices."""
+    marks = slices.select(*SLICE).distinct().withColumn(name, F.lit(True))
+    return splittable_join(rows, marks, SLICE, "left").fillna({name: False})
+
+
 def coverage_matrix(rows: DataFrame, apps: Sequence[str]) -> DataFrame:
     """One row per day that occurs and one column per app: 1 if the slice is loaded, else null."""
     cells = [F.max(F.when(F.col("app_short") == app, 1)).cast("long").alias(app) for app in apps]
@@ -49,9 +61,8 @@ def missing_slices(rows: DataFrame, planned: DataFrame | None = None) -> DataFra
     that is absent for all apps goes unnoticed. Loaded apps come from the registry, which keeps the
     lists of them short.
     """
-    loaded = slice_presence(rows)
     if planned is not None:
-        return planned.select(*SLICE).join(loaded, list(SLICE), "anti")
+        return planned.select(*SLICE).join(slice_presence(rows), list(SLICE), "anti")
     days = stage(rows.groupBy("install_date").agg(F.collect_set("app_short").alias("apps")), "days")
     all_apps = days.select(F.explode("apps").alias("app")).agg(F.collect_set("app")).scalar()
     absent = days.select("install_date", F.array_except(all_apps, "apps").alias("apps"))

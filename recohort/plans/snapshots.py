@@ -36,3 +36,13 @@ def export_sizes(snapshots: DataFrame, days: DayRange) -> DataFrame:
         F.count_distinct("event_user").alias("user_count"),
         from_epoch_millis(F.max("last_active")).alias("latest_active"),
     )
+
+
+def user_histories(snapshots: DataFrame) -> DataFrame:
+    """Each user's number of rows, range of snapshots and latest activity, all as raw values."""
+    return snapshots.groupBy("app_short", "event_user").agg(
+        F.count("*").alias("row_count"),
+        F.min("hour").alias("first_hour"),
+        F.max("hour").alias("last_hour"),
+        F.max("last_active").alias("max_last_active"),
+    )

@@ -39,9 +39,10 @@ class LinkedPurchases:
     """
 
     def __init__(self, links: DataFrame, purchases: DataFrame) -> None:
-        sizes = player_spend(purchases).drop("spend")
+        sizes = stage(player_spend(purchases).drop("spend"), "player_sizes")
         paying = stage(splittable_join(links, sizes, PLAYER), "paying_links")
-        self._busy_players = HotKeys.find(paying, PLAYER, weight="purchase_rows")
+        # A player's load is its purchases, and one more copy of them for each of its links.
+        self._busy_players = HotKeys.find(stack([sizes, paying]), PLAYER, weight="purchase_rows")
         busy = self._busy_players.test
         self._busy_users = HotKeys.find(paying.where(~busy), USER, weight="purchase_rows")
 
