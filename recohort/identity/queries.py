@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recohort.identity import resolution
 from recohort.plans.dataset import Dataset
+from recohort.session import side_by_side
 from recohort.settings import DEFAULTS, Settings
 
 
@@ -19,5 +20,7 @@ def recover_lost_installs(
 ) -> DataFrame:
     """The nearest known install that each lost user's identity links lead to."""
     data = Dataset(spark, folder, settings)
-    lost = data.lost_beside(data.normal)
-    return resolution.recover_lost_installs(lost, data.identities, data.users)
+    lost, nearest = side_by_side(
+        spark, lambda: data.lost, lambda: resolution.nearest_installs(data.identities, data.users)
+    )
+    return resolution.recover_lost_installs(lost, nearest)

@@ -40,8 +40,8 @@ def _node(column: str) -> Column:
     return F.concat(F.lit(column[0]), F.col(column))
 
 
-def recover_lost_installs(lost: DataFrame, identities: DataFrame, users: DataFrame) -> DataFrame:
-    """For each lost user, the fewest links to an id with an install, and the earliest such install.
+def nearest_installs(identities: DataFrame, users: DataFrame) -> DataFrame:
+    """For each unknown id that has a path to a known one: the ``hops``, and the earliest install.
 
     No shortest path leads through a known id. So after the first hop the search only runs over the
     links between unknown ids, which are few.
@@ -64,7 +64,11 @@ def recover_lost_installs(lost: DataFrame, identities: DataFrame, users: DataFra
     first_install = F.min(F.coalesce("node_install.value", "other_install.value"))
     neighbours = neighbours.agg(first_install.alias("value"))
     reached = nearest_sources(links.where(~user_known & ~player_known), neighbours)
-    lost_users = lost.select("user_id").distinct().withColumn("node", user)
-    return lost_users.join(reached, "node", "left").select(
-        "user_id", (F.col("hops") + 1).alias("hops"), F.col("value").alias("first_install_time")
-    )
+    hops = (F.col("hops") + 1).alias("hops")
+    return reached.select("node", hops, F.col("value").alias("first_install_time"))
+
+
+def recover_lost_installs(lost: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Each lost user with their row of ``nearest_installs``; nulls if no install is reachable."""
+    lost_users = lost.select("user_id").distinct().withColumn("node", _node("user_id"))
+    return lost_users.join(nearest, "node", "left").drop("node")

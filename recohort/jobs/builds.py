@@ -17,7 +17,7 @@ REPORT_LAYOUT = Layout(sort_by=REPORT_GROUP)
 
 
 def build_lost_reinstalls(data: Dataset, table: Table, notes: Notes | None = None) -> None:
-    table.overwrite(data.lost_beside(data.normal).to(RETURN_RECORD), notes=notes)
+    table.overwrite(data.lost.to(RETURN_RECORD), notes=notes)
 
 
 def build_timeline(data: Dataset, table: Table, notes: Notes | None = None) -> None:

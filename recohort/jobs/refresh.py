@@ -119,7 +119,7 @@ class Refresh:
 
     def _lost_reinstalls(self, notes: Notes) -> None:
         data = self._dataset()
-        data.normal = self.normal.read()
+        data.staged_normal = self.normal.read()
         builds.build_lost_reinstalls(data, self.lost, notes)
 
     def _timeline(self, notes: Notes) -> None:

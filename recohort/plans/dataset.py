@@ -7,6 +7,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recohort.operators.joins import splittable_join
 from recohort.plans import events, installs, links, reinstalls, report, returns, timeline
 from recohort.plans.spend import LinkedPurchases
 from recohort.session import side_by_side
@@ -74,23 +75,35 @@ class Dataset:
         apps, days = self.settings.apps, self.settings.backfill_days
         return reinstalls.normal_reinstalls(self.events, self.snapshots, apps, days)
 
-    def lost_beside(self, normal: DataFrame) -> DataFrame:
-        """The lost reinstalls, given these normal ones."""
-        return reinstalls.lost_reinstalls(
-            self.events,
-            self.identities,
-            self.users,
-            normal,
-            self.settings.apps,
-            self.settings.lost_days,
-            self.settings.assumed_days_away,
-        )
+    @cached_property
+    def staged_normal(self) -> DataFrame:
+        return stage(self.normal, "normal_reinstalls")
+
+    @cached_property
+    def unknown_links(self) -> DataFrame:
+        """The identity rows of which neither the user nor the player has an install record."""
+        unknown = reinstalls.anti_join_known_users(links.link_rows(self.identities), self.users)
+        return stage(unknown, "unknown_links")
+
+    @cached_property
+    def lost_candidates(self) -> DataFrame:
+        """Unknown users' first events per day. Few users are unknown, so that test comes first."""
+        users = self.unknown_links.select("user_id").distinct()
+        their_events = splittable_join(self.events, users, ["user_id"], "semi")
+        apps, days = self.settings.apps, self.settings.lost_days
+        return stage(reinstalls.lost_candidates(their_events, apps, days), "lost_candidates")
+
+    @cached_property
+    def lost(self) -> DataFrame:
+        candidates, normal = self.together("lost_candidates", "staged_normal")
+        days_away = self.settings.assumed_days_away
+        return reinstalls.lost_reinstalls(candidates, self.unknown_links, normal, days_away)
 
     @cached_property
     def feed_returns(self) -> DataFrame:
         """Normal and lost reinstalls, with their ``reinstall_type``."""
-        normal = stage(self.normal, "normal_reinstalls")
-        return timeline.feed_returns(normal, stage(self.lost_beside(normal), "lost_reinstalls"))
+        lost = stage(self.lost, "lost_reinstalls")
+        return timeline.feed_returns(self.staged_normal, lost)
 
     @cached_property
     def returns(self) -> DataFrame:

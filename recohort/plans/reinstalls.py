@@ -18,7 +18,7 @@ from recohort.functions.times import (
 )
 from recohort.operators.joins import known, splittable_join, stack
 from recohort.plans.events import filter_apps, filter_months, first_event_per_day, usable_events
-from recohort.plans.links import join_identity, link_rows
+from recohort.plans.links import join_identity
 from recohort.plans.snapshots import midnight_snapshots, user_snapshots
 from recohort.settings import DEFAULTS, DayRange
 from recohort.sources.schemas import RETURN_COLUMNS, USER, USER_DAY
@@ -113,20 +113,17 @@ def impute_last_active(day: Column | str, days_away: int = DEFAULTS.assumed_days
 
 
 def lost_reinstalls(
-    events: DataFrame,
-    identities: DataFrame,
-    users: DataFrame,
+    candidates: DataFrame,
+    unknown_links: DataFrame,
     normal: DataFrame,
-    apps: Sequence[str],
-    days: DayRange,
     assumed_days_away: int = DEFAULTS.assumed_days_away,
 ) -> DataFrame:
     """Returns by linked users who have no install record and no normal reinstall of that app.
 
-    A return is listed once per link to an unknown player, in any app, so rows may repeat.
+    ``unknown_links`` come from ``anti_join_known_users``. A return is listed once for each of its
+    user's, in any app, so rows may repeat.
     """
-    unknown = anti_join_known_users(link_rows(identities), users)
-    candidates = anti_join_known_returns(lost_candidates(events, apps, days), normal)
-    lost = join_identity(candidates, unknown, match_app=False)
+    without_normal = anti_join_known_returns(candidates, normal)
+    lost = join_identity(without_normal, unknown_links, match_app=False)
     last_active = impute_last_active("install_date", assumed_days_away)
     return lost.withColumn("last_active", last_active).select(*RETURN_COLUMNS)

@@ -44,7 +44,7 @@ def create_typed_table(
 ) -> DataFrame:
     """A new catalog table with the schema of a return record, filled with the lost reinstalls."""
     data = Dataset(spark, folder, settings)
-    return _in_typed_table(data.lost_beside(data.normal), RETURN_RECORD)
+    return _in_typed_table(data.lost, RETURN_RECORD)
 
 
 def insert_from_query(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

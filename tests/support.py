@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -43,12 +43,15 @@ def frame(spark: SparkSession, rows: Rows, schema: str | StructType) -> DataFram
     return spark.createDataFrame(_arrow(rows, schema), schema)
 
 
-def write_inputs(folder: Path, tables: Mapping[str, Rows], part: int = 0) -> str:
-    """Add one file to every input table in the folder; it is empty where no rows are given."""
+def write_inputs(
+    folder: Path, tables: Mapping[str, Rows], part: int = 0, only: Collection[str] = INPUTS
+) -> str:
+    """Add one file to each input table, or to ``only`` some; it is empty if no rows are given."""
     for name, schema in INPUTS.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow(tables.get(name, []), schema), table / f"part-{part}.parquet")
+        if name in only:
+            pq.write_table(_arrow(tables.get(name, []), schema), table / f"part-{part}.parquet")
     return str(folder)
 
 

@@ -94,6 +94,15 @@ def test_replacing_empties_a_slice_that_has_no_rows_any_more(spark, table, norma
     assert_same_rows(table.read(), [row for row in normal if not in_march(row)])
 
 
+def test_a_table_created_by_day_rewrites_only_the_reloaded_days(data, table, normal):
+    table.create(RETURN_RECORD, Layout("install_date"))
+    slices.backfill(data, table, APPS, DAYS)
+    later_in_march = table.read(["2022-03-20"]).inputFiles()
+    slices.backfill(data, table, ["g0_as"], MARCH)
+    assert later_in_march and table.read(["2022-03-20"]).inputFiles() == later_in_march
+    assert_same_rows(table.read(), normal)
+
+
 def test_repair_touches_no_file_and_needs_a_plan_to_see_a_whole_missing_day(data, table, normal):
     without_a_day = [row for row in normal if row[2] != date(2022, 6, 15)]
     damaged = [row for row in without_a_day if (row[0], row[2]) != ("g0_as", MARCH.first)]

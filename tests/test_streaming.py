@@ -88,3 +88,16 @@ def test_a_late_purchase_joins_two_spells_and_exactly_thirty_days_continue_one(s
     expected = [(at(times[0]), at(times[1]), 3, 3.0), (at(times[2]), at(times[2]), 1, 1.0)]
     assert_same_rows(job.catch_up().drop("app_short", "player_id"), expected)
     assert job.table.notes["batch"] == len(times) - 1
+
+
+def test_the_timeline_holds_the_feeds_returns_before_any_file_arrives(spark, tmp_path):
+    tables = awkward.tables(seed=3)
+    fixed = [name for name in tables if name not in UPSTREAM_RETURNS]
+    inputs = write_inputs(tmp_path / "in", tables, only=fixed)
+    data = Dataset(spark, inputs)
+    before = feeds.ReturnTimeline(data, str(tmp_path / "out")).catch_up()
+    assert {row.reinstall_type for row in before.collect()} == {"normal", "lost"}
+
+    write_inputs(tmp_path / "in", tables, only=UPSTREAM_RETURNS)
+    after = feeds.ReturnTimeline(data, str(tmp_path / "out")).catch_up()
+    assert_matches_definition(after, inputs, "return_timeline")
