@@ -63,7 +63,7 @@ class LiveReport:
         """Take in a batch of purchases that no earlier batch held. Batches count from 1."""
 
         def book(notes: Notes) -> None:
-            moved = F.coalesce(*LEDGER_AMOUNTS).isNotNull()
+            moved = F.greatest(*map(F.abs, LEDGER_AMOUNTS)) > 0
             self.entries.append(self._ledger(purchases, batch).where(moved), notes)
 
         def recount(notes: Notes) -> None:

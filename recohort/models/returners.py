@@ -91,9 +91,7 @@ def with_predicted_absence(rows: DataFrame, medians: DataFrame, default: int) ->
 
 
 def impute_lost_absence(
-    feed_returns: DataFrame,
-    model: Table,
-    settings: Settings = DEFAULTS,
+    feed_returns: DataFrame, model: Table, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Days away for every normal and lost return, as learned from the earlier normal ones."""
     is_lost = F.col("reinstall_type") == "lost"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recohort.functions.money import exact
 from recohort.functions.times import day_of, just_after, midnight
-from recohort.operators.joins import known, never_broadcast, stack
+from recohort.operators.joins import known, never_broadcast, splittable_join, stack
 from recohort.operators.ordered import SUM, running
 from recohort.operators.skew import HotKeys
 
@@ -46,20 +46,22 @@ def period_join(
 ) -> DataFrame:
     """One row per span and point of the same key whose time ``at`` lies in the span's period.
 
-    A hot key is joined day by day. That spreads it over the tasks, and each of its points meets
-    only the spans that touch the point's day.
+    A hot key is joined day by day, over the days on which it has points. That spreads it over the
+    tasks, and each of its points meets only the spans that touch the point's day.
     """
-    spans = spans.withColumns({"_start": period.start, "_end": period.end})
-    spans = spans.where(F.col("_start") < F.col("_end"))
-    on = list(keys)
-    if hot:
-        first, last, day = (F.unix_date(day_of(time)) for time in ("_start", "_end", at))
-        days = F.when(hot.test, F.sequence(first, last)).otherwise(F.array(F.lit(0)))
-        spans = never_broadcast(spans.withColumn("_day", F.explode(days)))
-        points = points.withColumn("_day", F.when(hot.test, day).otherwise(0))
-        on.append("_day")
+
+    def at_once(part: DataFrame) -> DataFrame:
+        return part.join(points.where(~hot.test), list(keys))
+
+    def by_day(part: DataFrame) -> DataFrame:
+        dated = points.where(hot.test).withColumn("_day", day_of(at))
+        days = splittable_join(part, dated.select(*keys, "_day").distinct(), keys)
+        touched = days.where(F.col("_day").between(day_of("_start"), day_of("_end")))
+        return splittable_join(never_broadcast(touched), dated, [*keys, "_day"]).drop("_day")
+
+    bounded = spans.withColumns({"_start": period.start, "_end": period.end})
     inside = Period(F.col("_start"), F.col("_end")).holds(F.col(at))
-    return spans.join(points, on).where(inside).drop("_start", "_end", "_day")
+    return hot.route(bounded, ordinary=at_once, hot=by_day).where(inside).drop("_start", "_end")
 
 
 def period_totals(

@@ -77,6 +77,7 @@ class Dataset:
 
     @cached_property
     def staged_normal(self) -> DataFrame:
+        """The normal reinstalls as the lost ones and the timeline read them."""
         return stage(self.normal, "normal_reinstalls")
 
     @cached_property

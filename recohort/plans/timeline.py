@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recohort.functions.times import hour_number, run_time
+from recohort.functions.times import day_of, hour_number, run_time
 from recohort.operators.groups import first_and_last, first_per_group, nulls_last
 from recohort.operators.joins import known, stack
 from recohort.operators.ordered import with_next
@@ -89,20 +89,25 @@ def _in_sequence(returns: DataFrame, keys: Sequence[str]) -> DataFrame:
     return placed.withColumn("opens_day", F.row_number().over(same_day) == 1)
 
 
-def _deciding_rows(returns: DataFrame) -> DataFrame:
-    """Thin out hot users' returns, hour by hour, to those that can open or end an episode.
+def _deciding_rows(returns: DataFrame, block: Column) -> DataFrame:
+    """Within each block of time, the first row of each ``install_date`` and the row after it."""
+    keys = [*USER, "block"]
+    placed = _in_sequence(returns.withColumn("block", block), keys)
+    ends_episode = F.lag("opens_day").over(Window.partitionBy(*keys).orderBy("position"))
+    deciding = placed.withColumn("decides", F.col("opens_day") | ends_episode).where("decides")
+    return deciding.select(*returns.columns)
+
 
-    Those are the first row of each ``install_date`` within the hour and the row right after it. A
-    few rows per hour remain, and they give the same timeline as all rows.
+def _thinned(returns: DataFrame) -> DataFrame:
+    """Reduce hot users' returns, by instant, hour and day, to those that open or end an episode.
+
+    A few rows per day remain, and they give the same timeline as all rows.
     """
     # Among rows of one instant, only the first can open an episode, and the last shows whether any
     # row of that instant follows the one that does.
     instants = first_and_last(returns, [*USER_DAY, "install_time"], _episode_order())
-    hour = [*USER, "hour"]
-    placed = _in_sequence(instants.withColumn("hour", hour_number("install_time")), hour)
-    ends_episode = F.lag("opens_day").over(Window.partitionBy(*hour).orderBy("position"))
-    deciding = placed.withColumn("decides", F.col("opens_day") | ends_episode).where("decides")
-    return deciding.select(*returns.columns)
+    hours = _deciding_rows(instants, hour_number("install_time"))
+    return _deciding_rows(hours, day_of("install_time"))
 
 
 def return_timeline(
@@ -117,7 +122,7 @@ def return_timeline(
     if dedupe_first:
         returns = first_per_group(returns, USER_DAY, _episode_order())
     else:
-        returns = HotKeys.find(returns, USER).route(returns, hot=_deciding_rows)
+        returns = HotKeys.find(returns, USER).route(returns, hot=_thinned)
     episodes = _in_sequence(returns, USER).where("opens_day")
     ended = episodes.withColumn("switch_date", _ending_at("next_time", run_date))
     return ended.select(TIMELINE.names)

@@ -17,6 +17,7 @@ from recohort.jobs.refresh import Refresh, StageFailed
 from recohort.jobs.slices import WriteMode
 from recohort.plans.coverage import planned_slices
 from recohort.plans.dataset import Dataset
+from recohort.plans.report import LEDGER_AMOUNTS
 from recohort.settings import DEFAULTS, DayRange, Settings
 from recohort.sources.registry import UnknownApp
 from recohort.sources.schemas import RETURN_RECORD, SchemaMismatch
@@ -202,6 +203,8 @@ def test_a_restated_report_equals_a_rebuilt_one_across_a_stop(spark, odd, tmp_pa
     restarted.open(data)
     for _ in range(2):
         restarted.restate(withheld, 1)
+    booked = restarted.entries.read().where("batch = 1").select(*LEDGER_AMOUNTS).collect()
+    assert booked and all(any(amounts) for amounts in booked)
     assert dict(restarted.report.read().dtypes)["payers_all"] == "int"
     assert_matches_definition(builds.read_report(restarted.report), odd, "cohort_report")
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from recohort.operators.groups import first_per_group
 from recohort.operators.joins import splittable_join
 from recohort.operators.ordered import SUM, running, with_next
+from recohort.operators.periods import Period, period_join
 from recohort.operators.skew import HotKeys
 from recohort.plans.dataset import Dataset
 from recohort.plans.timeline import return_timeline, upstream_returns
 from recohort.settings import DEFAULTS
+from recohort.sources.scratch import stage
 from tests.support import configured, physical_plan
 
 # Makes kilobytes behave as gigabytes do under the default settings.
@@ -59,6 +61,17 @@ def test_ordered_scans_spread_a_hot_key(skewed):
     assert all(largest_share(rows) < 0.1 for rows in scans(HotKeys(F.col("key") == 0)))
 
 
+def test_a_period_join_spreads_a_hot_keys_rows_of_one_instant(spark, skewed):
+    is_hot = F.col("key") == 0
+    new_year = F.expr("TIMESTAMP_NTZ '2022-01-01'")
+    points = skewed.withColumn("time", F.when(is_hot, new_year).otherwise(F.col("time")))
+    spans = stage(points.select("key", F.col("time").alias("start")).distinct(), "spans")
+    period = Period.following("start", 7)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        pairs = period_join(spans, points, ["key"], period, "time", HotKeys(is_hot))
+        assert largest_share(pairs.where(is_hot)) < 0.2
+
+
 def test_first_per_group_is_cut_down_before_the_shuffle(skewed):
     plan = physical_plan(first_per_group(skewed, ["key"], ["time"]))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
