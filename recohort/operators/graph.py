@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recohort.operators.joins import splittable_join, stack
-from recohort.sources.scratch import stage
+from recohort.sources.scratch import release, stage
 
 # Most searches end within this many passes, and so never pay for building jumps.
 _PLAIN_PASSES = 6
@@ -35,6 +35,13 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
+def _replace(staged: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """Stage the rows of the next pass, and free those of the last."""
+    rows = stage(rows, name)
+    release(staged)
+    return rows
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has a neighbour, with its ``component``: one of that component's nodes.
 
@@ -52,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = stage(_both_ways(edges).groupBy("node").agg(lowest), "merges")
         merges.append(merge)
         merged = _relabel(_relabel(edges, "node", merge), "other", merge)
-        edges = stage(_simplified(merged), "edges")
+        edges = _replace(edges, _simplified(merged), "edges")
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
@@ -94,13 +101,15 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     for passes in count(1):
         offers = splittable_join(arcs, best.where("is_news"), ["node"])
         if passes > _PLAIN_PASSES:
-            jumps = stage(_doubled(jumps if jumps is not None else _single_jumps(arcs)), "jumps")
+            if jumps is None:
+                jumps = stage(_single_jumps(arcs), "jumps")
+            jumps = _replace(jumps, _doubled(jumps), "jumps")
             offers = stack([offers, splittable_join(jumps, best, ["node"])])
         hops = (F.col("hops") + F.col("length")).alias("hops")
         offers = offers.select(F.col("other").alias("node"), hops, "value", news)
         rivals = stack([best.withColumn("is_news", F.lit(False)), offers]).groupBy("node")
         winner = F.min(F.struct("hops", F.isnull("value"), "value", "is_news")).alias("winner")
-        best = rivals.agg(winner).select("node", "winner.hops", "winner.value", "winner.is_news")
-        best = stage(best, "best")
+        winners = rivals.agg(winner).select("node", "winner.hops", "winner.value", "winner.is_news")
+        best = _replace(best, winners, "best")
         if best.where("is_news").isEmpty():
             return best.drop("is_news")

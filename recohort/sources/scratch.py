@@ -11,15 +11,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recohort.sources.files import Files
+from recohort.sources.files import Files, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_staged: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,6 +66,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def stage(rows: DataFrame, name: str) -> DataFrame:
     """Compute the rows now, once, and return them as a scan of a scratch table."""
     spark = rows.sparkSession
-    path = scratch_path(spark, name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    parent = _scope.get() or _run_folder(spark)
+    folder = Files(spark, parent).new_folder(parent, f"{name}-")
+    rows.write.parquet(folder.path, mode="append")
+    staged = spark.read.schema(rows.schema).parquet(folder.path)
+    _staged[staged] = folder
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Free results of ``stage`` that nothing is going to read again."""
+    for rows in staged:
+        _staged.pop(rows).remove()
