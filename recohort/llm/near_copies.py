@@ -1,8 +1,8 @@
 """Grouping documents whose sets of word shingles are nearly the same.
 
 Each distinct set is one *node* with a HyperMinHash sketch. Nodes that agree in a band of registers
-share a bucket, and each is compared with the bucket's first node only: by the sketches' estimate,
-and then on the full sets. However many near copies there are, that takes a few pairs for each.
+share a bucket, and each is compared with the bucket's hub only: by the sketches' estimate, and
+then on the full sets. However many near copies there are, that takes a few pairs for each.
 
 A bucket whose other nodes end up in several components may still hide a link. Its nodes go through
 a prefix filter (Xiao and others, 2008), which names every pair across components that can still
@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from recohort.llm.components import in_components, link_components
 from recohort.llm.hyperminhash import HyperMinHash
 from recohort.llm.tasks import per_row, settle
 from recohort.llm.texts import KEY, changes, hash_each, key_columns, keyed, window_hashes
-from recohort.operators.graph import connected_components
 from recohort.operators.groups import first_per_group
-from recohort.operators.joins import splittable_join
+from recohort.operators.joins import splittable_join, stack
 from recohort.sources.scratch import release
 
 # A pair is verified unless its estimate is this many standard errors below the threshold.
@@ -56,32 +56,35 @@ def _confirmed(
     pairs: DataFrame, sets: DataFrame, sketcher: HyperMinHash, threshold: Fraction
 ) -> DataFrame:
     """The pairs that pass the estimate and then reach the threshold on their full sets."""
-    sketches = _with_both_ends(pairs.distinct(), sets, "registers", "size")
+    both = _with_both_ends(pairs.distinct(), sets, "registers", "size", "shingles")
     inputs = "registers", "other_registers", "size", "other_size"
     estimate = per_row(sketcher.similarity, "value double, buckets int", *inputs)
     error = F.sqrt(float(threshold * (1 - threshold)) / F.col("estimate.buckets"))
     least = float(threshold) - _STANDARD_ERRORS * error - 1 / F.col("estimate.buckets")
-    likely = sketches.withColumn("estimate", estimate).where(F.col("estimate.value") >= least)
+    likely = both.withColumn("estimate", estimate).where(F.col("estimate.value") >= least)
 
-    full = _with_both_ends(likely.select("node", "other"), sets, "shingles", "size")
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-    both = F.col("size") + F.col("other_size")
     part, whole = threshold.as_integer_ratio()
-    return full.where(shared * (part + whole) >= both * part).select("node", "other")
+    reaches = shared * (part + whole) >= (F.col("size") + F.col("other_size")) * part
+    return likely.where(reaches).select(pairs.columns)
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` that is not the first of a ``bucket``, with that first one as ``other``."""
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` and ``bucket`` that it shares, with the ``company`` that it has in them all."""
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("n"))
-    members = splittable_join(banded, buckets.where("n > 1").drop("n"), ["bucket"])
-    return members.where("node != other")
+    sizes = banded.groupBy("bucket").count().where("count > 1")
+    company = F.sum("count").over(Window.partitionBy("node")).alias("company")
+    return splittable_join(banded, sizes, ["bucket"]).select("bucket", "node", company)
 
 
-def _in_components(rows: DataFrame, components: DataFrame, node: str = "node") -> DataFrame:
-    """Set ``component`` to that of the given column's node. A node without links is its own."""
-    found = splittable_join(rows, components.toDF(node, "found"), [node], "left")
-    return found.withColumn("component", F.coalesce("found", node)).drop("found")
+def _with_hubs(shared: DataFrame) -> DataFrame:
+    """Each ``node`` that is not the hub of a ``bucket``, with that hub as ``other``.
+
+    The hub is the node with the most company. Among variants of one text, that is the one closest
+    to the original, which links even variants that are too far from each other.
+    """
+    hubs = shared.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("other"))
+    return splittable_join(shared.drop("company"), hubs, ["bucket"]).where("node != other")
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
@@ -124,31 +127,32 @@ def _pairs_across_components(prefixes: DataFrame) -> DataFrame:
     in_reach = "size <= other_reach and other_size <= least(size, reach)"
     hopeful = splittable_join(prefixes, summaries, ["shingle"]).where(in_reach)
     hopeful = hopeful.where("component != other_component").drop("other_size", "other_reach")
-    return splittable_join(hopeful, smaller, group).where(in_reach).select("node", "other")
+    pairs = splittable_join(hopeful, smaller, group).where(in_reach)
+    return pairs.select("node", "other", "component", "other_component")
 
 
 def _linked_nodes(
     texts: DataFrame, nodes: DataFrame, sketcher: HyperMinHash, width: int, threshold: Fraction
 ) -> DataFrame:
     """The ``digest``, ``doc_id`` and ``component`` of each node that shares a bucket."""
-    members = settle(_bucket_members(nodes), "bucket_members")
-    ends = members.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    shared = settle(_shared_buckets(nodes), "shared_buckets")
+    members, ends = settle(_with_hubs(shared), "bucket_members"), shared.select("node").distinct()
     sets = texts.drop("doc_id").join(nodes.drop("bands").join(ends, "node"), KEY)
     shingles = per_row(partial(shingle_set, width), "array<long>", "text")
     sets = settle(sets.dropDuplicates(KEY).withColumn("shingles", shingles).drop("text"), "sets")
 
-    links = settle(_confirmed(members.select("node", "other"), sets, sketcher, threshold), "links")
-    components = settle(connected_components(links), "components")
+    links = _confirmed(members.select("node", "other"), sets, sketcher, threshold)
+    components = link_components(links)
 
-    unsettled = _unsettled(_in_components(members, components)).distinct()
-    prefixes = settle(_prefixes(sets.join(unsettled, "node"), threshold), "prefixes")
-    bridges = _confirmed(_pairs_across_components(prefixes), sets, sketcher, threshold)
-    placed = _in_components(sets.select("node", "digest", "doc_id"), components)
-    bridges = _with_both_ends(bridges, placed, "component").select("component", "other_component")
-    merges = connected_components(bridges.toDF("node", "other"))
+    unsettled = _unsettled(in_components(members, components)).distinct()
+    unsettled = settle(sets.drop(*KEY, "digest").join(unsettled, "node"), "unsettled")
+    prefixes = settle(_prefixes(unsettled, threshold), "prefixes")
+    bridges = _confirmed(_pairs_across_components(prefixes), unsettled, sketcher, threshold)
+    merges = link_components(bridges.select("component", "other_component"))
 
-    linked = settle(_in_components(placed, merges, "component"), "linked_nodes")
-    release(members, sets, links, components, prefixes)
+    placed = in_components(sets.select("node", "digest", "doc_id"), components)
+    linked = settle(in_components(placed, merges, "component"), "linked_nodes")
+    release(shared, members, sets, unsettled, prefixes)
     return linked
 
 
@@ -168,9 +172,9 @@ def _grouped(
     linked = _linked_nodes(texts, nodes, sketcher, shingle_words, threshold)
 
     smallest = linked.groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    linked = splittable_join(linked, smallest, ["component"]).select("digest", "smallest")
-    leaders = nodes.join(linked, "digest", "left")
-    leaders = leaders.select("digest", F.coalesce("smallest", "doc_id").alias("leader"))
+    linked = splittable_join(linked, smallest, ["component"])
+    offers = stack([nodes, linked.withColumn("doc_id", F.col("smallest"))])
+    leaders = offers.groupBy("digest").agg(F.min("doc_id").alias("leader"))
     component_id = F.coalesce("leader", "doc_id")
     return splittable_join(rows, leaders, ["digest"], "left").select(
         *KEY,

@@ -8,11 +8,12 @@ from random import Random
 import numpy as np
 import pytest
 
+from recohort.llm.components import link_components
 from recohort.llm.hyperminhash import HyperMinHash
 from recohort.llm.near_copies import drop_near_copies, find_near_copies
 from recohort.llm.queries import near_copy_report
 from tests.llm.corpora import assert_matches_its_sql, documents, edited, prose, repetitive
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 SKETCHER = HyperMinHash()
 
@@ -38,6 +39,14 @@ def test_pairs_at_the_threshold_share_a_band(own):
     assert np.mean(shared_bands) == pytest.approx(SKETCHER.bands * 0.75**SKETCHER.rows, rel=0.05)
 
 
+def test_components_join_up_across_tasks(spark):
+    chains = [Random(start).sample(range(start, start + 40), 40) for start in (0, 100, 200)]
+    links = [link for chain in chains for link in zip(chain, chain[1:])]
+    found = link_components(frame(spark, links, "one long, other long"), links_per_task=50).collect()
+    assert len(found) == 120 and len({component for _, component in found}) == 3
+    assert all(node // 100 == component // 100 for node, component in found)
+
+
 def brute_force(rows: list[tuple]) -> list[tuple]:
     sets = {}
     for doc_id, text in rows:
@@ -61,7 +70,7 @@ def near_the_threshold() -> list[tuple]:
     return [*repetitive(seed=3), *zip(random.sample(range(6000, 7000), len(texts)), texts)]
 
 
-# With one register per band, buckets are full of unrelated nodes and their first one finds little.
+# With one register per band, buckets are full of unrelated nodes and their hub finds little.
 @pytest.mark.parametrize("sketcher", [SKETCHER, HyperMinHash(bands=12, rows=1)], ids=["fine", "coarse"])
 def test_groups_equal_brute_force(spark, sketcher):
     rows = near_the_threshold()
