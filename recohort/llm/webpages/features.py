@@ -71,12 +71,10 @@ def _markup(tag: str, names: str) -> list[bool]:
     return hinted + [tag in group for group in _TAG_GROUPS]
 
 
-def _headline(forest: Forest, chars: np.ndarray, bonus: np.ndarray) -> np.ndarray:
+def _headline(forest: Forest, chars: np.ndarray, in_title: np.ndarray, bonus) -> np.ndarray:
     """Each page's likeliest headline among the texts with ``chars``: a high heading or its title."""
-    titled = zip(forest.nodes, forest.page.tolist())
-    in_title = np.array([node.text[:_SHORT_BLOCK] in forest.titles[page] for node, page in titled])
     height = forest.each(lambda node: {"h1": 4, "h2": 1}.get(node.tag, 0))[forest.parent]
-    merit = (chars > 0) * (height + 4 * (in_title & (chars > 9)))
+    merit = (chars > 0) * (height + 4 * in_title)
     return forest.best_of_page((merit > 0) * (merit + bonus + (chars > _SHORT_BLOCK / 2)))
 
 
@@ -109,7 +107,9 @@ def describe(forest: Forest) -> np.ndarray:
     in_content = above(markup[:, : len(CONTENT_HINTS)].any(axis=1) & ~hinted) > 0
     is_header = markup[:, list(HINTS).index("header")]
     in_margin = above(hinted & (2 * chars < chars[forest.root]) & ~(is_header & in_content)) > 0
-    headline = _headline(forest, own * ~in_margin, 1 * in_content + (link_density < 0.5))
+    titled = zip(forest.nodes, forest.page.tolist())
+    in_title = (own > 9) & [node.text[:_SHORT_BLOCK] in forest.titles[at] for node, at in titled]
+    headline = _headline(forest, own * ~in_margin, in_title, 1 * in_content + (link_density < 0.5))
     holds_headline = below(headline) > 0
     has_headline = holds_headline[forest.root]
     seen = np.cumsum(headline)
@@ -133,6 +133,9 @@ def describe(forest: Forest) -> np.ndarray:
     tells_more = holds_headline & (below(is_sentence & ~in_heading & (doubts == 0)) > 0)
     story = forest.best_of_page(tells_more * forest.depth)
 
+    first_block = np.flatnonzero(is_text)
+    first_block = np.append(first_block, 0)[np.searchsorted(first_block, np.arange(len(own)))]
+
     def of_blocks(marked: np.ndarray) -> np.ndarray:
         return below(marked & is_text) / np.maximum(blocks, 1)
 
@@ -148,6 +151,9 @@ def describe(forest: Forest) -> np.ndarray:
         of_blocks(in_heading),
         of_blocks(is_label),
         of_blocks(own_links > 0),
+        of_blocks(link_density > 0.7),
+        is_label[first_block] & ~headline[first_block],
+        in_heading[first_block] & ~headline[first_block],
         of_blocks(forest.each(lambda node: "©" in node.text[:_SHORT_BLOCK])),
     ]
     weight = [
@@ -172,6 +178,10 @@ def describe(forest: Forest) -> np.ndarray:
         *[mark for one in (richest, story) for mark in (one, below(one) > 0, above(one) > 0)],
         (below(richest) > 0)[parent] & (parent >= 0),
         in_content,
+        ~has_headline,
+        (below(in_content)[forest.root] > 0) & (below(in_content) == 0),
+        below(in_title & ~in_margin) > 0,
+        below(in_title & headline)[forest.root] * (above(story) + below(story) == 0),
         above(markup[:, list(HINTS).index("article")]) > 0,
         forest.end == forest.end[forest.root],
     ]

@@ -16,7 +16,7 @@ import numpy as np
 # No content at or below the node; an ancestor of the element that holds it all; or part of it.
 BOILERPLATE, AROUND, CONTENT = STATES = range(3)
 
-_STEPS, _LEARNING_RATE, _SHRINKAGE = 300, 0.15, 0.003
+_STEPS, _LEARNING_RATE, _SHRINKAGE = 600, 0.1, 0.001
 
 
 class Trees(NamedTuple):
