@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recohort.audits import feeds, loads, records, report, revenue
+from recohort.functions.money import returns_doubles
 from recohort.plans.dataset import Dataset
+from recohort.session import side_by_side
 from recohort.settings import DEFAULTS, DayRange, Settings
 
 
@@ -57,6 +60,7 @@ def timeline_audit(spark: SparkSession, folder: str, settings: Settings = DEFAUL
     return records.timeline_faults(Dataset(spark, folder, settings).timeline, settings.run_date)
 
 
+@returns_doubles
 def identity_fanout_audit(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -73,6 +77,7 @@ def install_record_audit(
     return records.install_record_faults(data.users, data.partners, settings.install_days)
 
 
+@returns_doubles
 def revenue_reconciliation(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -82,11 +87,23 @@ def revenue_reconciliation(
     return revenue.reconcile(data.purchases, players, eligible, data.credited_links)
 
 
+@returns_doubles
 def other_breakdown(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The countries and channels that the report lumps into "Other", with users and revenue."""
     return report.other_breakdown(Dataset(spark, folder, settings).ledger, settings)
 
 
+@returns_doubles
 def horizon_maturity(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much of each cohort has lived through each horizon, so young ones are not misread."""
     return report.horizon_maturity(Dataset(spark, folder, settings).ledger, settings.run_date)
+
+
+@returns_doubles
+def report_overcount(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The payers and revenue per report group that only repeated links and install records add."""
+    data, once = Dataset(spark, folder, settings), Dataset(spark, folder, settings)
+    once.eligible_returns, players = data.together("eligible_returns", "install_players")
+    once.install_players = players.withColumn("weight", F.lit(1))
+    once.credited_links = data.credited_links.withColumn("weight", F.lit(1))
+    return report.overcount(*side_by_side(spark, lambda: data.report, lambda: once.report))

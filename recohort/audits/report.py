@@ -1,4 +1,4 @@
-"""What the cohort report's own rules hide: the content of "Other", and horizons still running."""
+"""What the cohort report's own rules hide: what is in "Other", unfinished or counted twice."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recohort.functions.money import total
-from recohort.functions.times import days_between, month_start
+from recohort.functions.times import days_between, month_start, run_time
 from recohort.operators.groups import summarize_users
+from recohort.operators.joins import splittable_join, stack
 from recohort.plans.report import is_install
 from recohort.settings import HORIZONS, Settings
+from recohort.sources.schemas import REPORT_GROUP
 
 
 def other_breakdown(ledger: DataFrame, settings: Settings) -> DataFrame:
@@ -61,3 +63,24 @@ def horizon_maturity(ledger: DataFrame, run_date: date) -> DataFrame:
             total(F.when(is_mature, F.col("revenue"))).alias("mature_revenue"),
         )
     )
+
+
+def overcount(reported: DataFrame, recounted: DataFrame) -> DataFrame:
+    """Each report group's payers and revenue, and by how much each measure exceeds a recount."""
+    measures = reported.drop(*REPORT_GROUP, "installs").columns
+    once = recounted.select(*REPORT_GROUP, F.struct(*measures).alias("once"))
+    extras = [(F.col(name) - F.col("once")[name]).alias(f"extra_{name}") for name in measures]
+    both = splittable_join(reported, once, REPORT_GROUP, nulls_match=True)
+    return both.select(*REPORT_GROUP, "payers_all", "revenue_all", *extras)
+
+
+def published_totals(timeline: DataFrame, report: DataFrame, run_date: date) -> DataFrame:
+    """Per app and type of return, what one day's timeline and report hold."""
+    is_open = (F.col("switch_date") == run_time(run_date)).alias("is_open")
+    rows = stack([timeline.select("app_short", "reinstall_type", is_open), report])
+    return rows.groupBy(F.lit(run_date).alias("run_date"), "app_short", "reinstall_type").agg(
+        F.count("is_open").alias("episodes"),
+        F.count_if("is_open").alias("open_episodes"),
+        F.count("installs").alias("report_rows"),
+        *[total(name).alias(name) for name in ("installs", "revenue_30", "revenue_all")],
+    )

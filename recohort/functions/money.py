@@ -1,9 +1,21 @@
-"""Amounts of money."""
+"""Amounts of money.
+
+Amounts become decimals where purchases are read, and stay decimals in every sum and stored state.
+In floating point, a fully refunded purchase can come out a hair above zero and count as a payer,
+depending on the order of the rows. Only final results are doubles again.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+# The type in which sums of exact amounts are stored.
+EXACT_SUM = "decimal(38, 6)"
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -17,10 +29,24 @@ def total(amount: Column | str) -> Column:
 
 
 def exact(amount: Column) -> Column:
-    """The amount as a decimal, for running totals that are subtracted from each other later.
+    """The amount to a millionth of a dollar, which Spark keeps through any sum or multiple.
 
-    In floating point, such a difference keeps the rounding error of everything before it, and a
-    fully refunded purchase could come out a hair above zero and count as a payer. The two spare
-    decimal places are the ones that Spark gives up when it adds decimals of full precision.
+    NaN, infinities and amounts of a trillion dollars or more are no amounts, and give null.
     """
-    return amount.cast("decimal(36, 12)").cast("decimal(38, 14)")
+    return amount.try_cast("decimal(18, 6)")
+
+
+def as_doubles(rows: DataFrame) -> DataFrame:
+    """The rows with their exact amounts as doubles, to be shown, divided or learned from."""
+    names = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    return rows.withColumns({name: F.col(name).cast("double") for name in names}) if names else rows
+
+
+def returns_doubles(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a query hand out its exact amounts as doubles."""
+
+    @wraps(query)
+    def converted(*arguments, **options) -> DataFrame:
+        return as_doubles(query(*arguments, **options))
+
+    return converted

@@ -8,16 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recohort.functions.labels import inactivity_bucket
+from recohort.functions.money import as_doubles
 from recohort.functions.times import (
     day_to_epoch,
     days_between,
     epoch_to_day,
     from_epoch_millis,
     from_epoch_seconds,
+    month_start,
     run_time,
 )
 from recohort.operators.joins import splittable_join, stack
-from recohort.operators.ordered import asof_join, with_next
+from recohort.operators.ordered import MAX, asof_join, running, with_next
 from recohort.operators.skew import HotKeys
 from recohort.plans.dataset import Dataset
 from recohort.plans.snapshots import midnight_snapshots, user_snapshots
@@ -26,6 +28,8 @@ from recohort.sources.schemas import PLAYER, USER
 from recohort.sources.scratch import stage
 from recohort.sources.table import Layout, Table
 
+RETENTION_DAYS = (1, 7, 30)
+
 # The folders are named by a copy of the app code, because a folder name cannot hold every text.
 _BY_APP = Layout("app", "app_short", sort_by=("user_id",))
 
@@ -70,6 +74,34 @@ def snapshot_comebacks(snapshots: DataFrame, events: DataFrame, min_days_away: i
     )
 
 
+def return_retention(eligible: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """How many returns a snapshot observes after each number of days, and finds still active.
+
+    A snapshot vouches for the days before its own, and shows activity up to ``last_active``. A
+    return only needs the furthest of each as of its switch, so it is never paired with snapshots.
+    """
+    vouches = F.date_sub(epoch_to_day("hour"), 1)
+    believable = user_snapshots(snapshots).where(F.col("last_active") / 1000 <= F.col("hour"))
+    states = believable.groupBy(*USER, "hour").agg(_latest_active_day().alias("active")).select(
+        *USER,
+        from_epoch_seconds("hour").alias("switch_date"),
+        vouches.alias("observed"),
+        F.least(vouches, "active").alias("retained"),
+    )
+    merged = stack([eligible.where(F.isnotnull("install_time")), states])
+    folds = {"observed": MAX, "retained": MAX}
+    returns = running(merged, USER, ["switch_date"], folds, HotKeys.find(states, USER))
+
+    measures = [F.count("*").alias("return_count")]
+    for days in RETENTION_DAYS:
+        seen, kept = (F.count_if(days_between("install_time", name) >= days) for name in folds)
+        counts = {"observed": seen, "retained": kept, "retention": F.try_divide(kept, seen)}
+        measures += [value.alias(f"{name}_{days}") for name, value in counts.items()]
+    month = month_start("install_date").alias("install_month")
+    group = "app_short", month, "media_source", "install_type"
+    return returns.where(F.isnotnull("install_time")).groupBy(*group).agg(*measures)
+
+
 def dormant_payers(
     snapshots: DataFrame, links: DataFrame, purchases: DataFrame, run_date: date, min_days_away: int
 ) -> DataFrame:
@@ -90,7 +122,7 @@ def dormant_payers(
     players = player_spend(purchases.where(F.col("created") < run_time(run_date)))
     users = splittable_join(links, players, PLAYER).groupBy(*USER)
     payers = users.agg(F.sum("spend").alias("lifetime_revenue")).where("lifetime_revenue > 0")
-    return absent.join(payers, list(USER)).select(
+    return absent.join(as_doubles(payers), list(USER)).select(
         "app_short",
         "user_id",
         "last_active_date",
@@ -104,4 +136,6 @@ def export_dormant_payers(data: Dataset, table: Table) -> None:
     """Store the dormant payers with one folder per app, in place of the earlier export."""
     run_date, min_days_away = data.settings.run_date, data.settings.min_days_away
     audience = dormant_payers(data.snapshots, data.links, data.purchases, run_date, min_days_away)
+    data.inputs.check_opened()
     table.overwrite(audience, _BY_APP)
+    table.free_replaced()

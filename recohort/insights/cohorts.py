@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recohort.functions.money import or_zero, total
+from recohort.functions.money import as_doubles, or_zero, total
 from recohort.functions.times import days_between, month_start
 from recohort.operators.groups import summarize_users
 from recohort.plans.events import daily_returns
@@ -101,13 +101,14 @@ def ltv_curve(members: DataFrame, purchases: DataFrame, last_month: date) -> Dat
         .withColumn("month", F.add_months("install_month", F.col("age_months").cast("int")))
     )
     so_far = F.sum("revenue").over(Window.partitionBy(*COHORT).orderBy("age_months"))
-    return (
+    curve = (
         ages.join(earned, [*COHORT, "month"], "left")
-        .fillna(0, ["payers", "revenue"])
+        .withColumns({name: or_zero(name) for name in ("payers", "revenue")})
         .select(*COHORT, "age_months", "cohort_users", "payers", "revenue")
         .withColumn("cumulative_revenue", so_far)
-        .withColumn("revenue_per_user", F.col("cumulative_revenue") / F.col("cohort_users"))
     )
+    per_user = F.col("cumulative_revenue") / F.col("cohort_users")
+    return as_doubles(curve).withColumn("revenue_per_user", per_user)
 
 
 def fit_ltv_curves(curves: DataFrame, months: int = 24, min_points: int = 3) -> DataFrame:

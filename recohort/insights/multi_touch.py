@@ -4,8 +4,8 @@ Purchases and touches are never paired. A first scan along time counts the touch
 each purchase, which fixes the size of its shares. A second scan accumulates the shares, and a touch
 earns what has accumulated between its opening and its closing.
 
-Both scans run per owner of touches: the player that they were copied to, or the busy user that
-lends them. The purchases of a player that borrows are scanned under both of its owners.
+Both scans run per owner of touches: the player that they were copied to, or the busy users that
+lend them. The purchases of a player that borrows are scanned under both of its owners.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recohort.functions.money import total
+from recohort.functions.money import as_doubles, total
 from recohort.insights.touches import TOUCH, Touches
 from recohort.operators.joins import known, splittable_join, stack
 from recohort.operators.ordered import SUM, asof_join, running, with_next
@@ -103,7 +103,7 @@ def _bounds(spans: DataFrame) -> DataFrame:
 
 def _shares(counted: DataFrame) -> DataFrame:
     """What one open touch gets from each purchase."""
-    return counted.select(
+    return as_doubles(counted).select(
         *_OWNER,
         *_ORDER,
         F.col("purchase_rows").alias("assisted_purchases"),

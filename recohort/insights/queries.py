@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recohort.functions.money import returns_doubles
 from recohort.insights import absence, cohorts, episodes, last_touch, multi_touch, traffic
 from recohort.insights.touches import Touches
 from recohort.plans.dataset import Dataset
@@ -14,6 +15,7 @@ from recohort.settings import DEFAULTS, Settings
 from recohort.sources.table import Table
 
 
+@returns_doubles
 def net_install_revenue(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -22,6 +24,7 @@ def net_install_revenue(
     return cohorts.net_install_revenue(*data.together("install_revenue", "reinstall_revenue"))
 
 
+@returns_doubles
 def cohort_rollup(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Correct subtotals of the cohort report, whose user counts cannot simply be added up."""
     return cohorts.cohort_rollup(Dataset(spark, folder, settings).ledger)
@@ -52,6 +55,7 @@ def return_survival(spark: SparkSession, folder: str, settings: Settings = DEFAU
     return cohorts.return_survival(data.cohort_members, data.events, settings.last_full_day)
 
 
+@returns_doubles
 def last_touch_revenue(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -69,6 +73,7 @@ def multi_touch_revenue(
     return multi_touch.multi_touch_revenue(Touches(data.events, data.links), data.purchases)
 
 
+@returns_doubles
 def reengagement_revenue(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -77,6 +82,7 @@ def reengagement_revenue(
     return episodes.reengagement_revenue(*data.together("staged_timeline", "linked_purchases"))
 
 
+@returns_doubles
 def absence_threshold_sweep(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -87,6 +93,7 @@ def absence_threshold_sweep(
     return episodes.absence_threshold_sweep(eligible, credited)
 
 
+@returns_doubles
 def spend_around_return(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -110,6 +117,7 @@ def top_returning_payers(
     return episodes.top_returning_payers(Dataset(spark, folder, settings).reinstall_revenue)
 
 
+@returns_doubles
 def channel_switch_matrix(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -156,6 +164,12 @@ def snapshot_comebacks(
     return absence.snapshot_comebacks(data.snapshots, data.events, settings.min_days_away)
 
 
+def return_retention(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many returning users still play 1, 7 and 30 days after coming back."""
+    data = Dataset(spark, folder, settings)
+    return absence.return_retention(data.eligible_returns, data.snapshots)
+
+
 def dormant_payer_audience(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -28,5 +28,6 @@ def apply_once(batch: int, *writes: Write) -> None:
         if last < batch:
             with scratch_scope(table.spark):
                 write({"batch": batch})
+            table.tidy()
             # The version before this one stays, for readers that are in the middle of it.
             table.free_replaced(keep_versions=2)

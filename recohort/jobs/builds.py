@@ -1,34 +1,80 @@
 """The tables that are rebuilt as a whole: lost reinstalls, the timeline and the cohort report.
 
 Apps, date ranges and the run date are those of the dataset's settings. A rerun replaces the table.
+Nothing is published if an input that was read lacks a column.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from recohort.jobs.layouts import BY_USER
 from recohort.plans.dataset import Dataset
-from recohort.sources.inputs import UPSTREAM_RETURNS
-from recohort.sources.schemas import REPORT, REPORT_GROUP, RETURN_RECORD, STORED_REPORT, TIMELINE
+from recohort.settings import today
+from recohort.sources.schemas import (
+    INPUTS,
+    REPORT,
+    REPORT_GROUP,
+    RETURN_RECORD,
+    STORED_REPORT,
+    TIMELINE,
+)
 from recohort.sources.table import Layout, Notes, Table
 
 REPORT_LAYOUT = Layout(sort_by=REPORT_GROUP)
 
 
+def from_stored(
+    data: Dataset,
+    normal: Table | None = None,
+    lost: Table | None = None,
+    timeline: Table | None = None,
+) -> Dataset:
+    """The dataset, made to build on the given stored results. One that is missing is an error."""
+    for name, table in (("staged_normal", normal), ("lost", lost), ("timeline", timeline)):
+        if table:
+            setattr(data, name, table.read())
+    return data
+
+
+def _rebuild(
+    data: Dataset, table: Table, rows: DataFrame, layout: Layout, notes: Notes | None
+) -> None:
+    data.inputs.check_opened()
+    table.overwrite(rows, layout, notes)
+    table.free_replaced()
+
+
 def build_lost_reinstalls(data: Dataset, table: Table, notes: Notes | None = None) -> None:
-    table.overwrite(data.lost.to(RETURN_RECORD), notes=notes)
+    _rebuild(data, table, data.lost.to(RETURN_RECORD), Layout(), notes)
 
 
 def build_timeline(data: Dataset, table: Table, notes: Notes | None = None) -> None:
-    """Store the timeline, after checking that every source has the seven return columns."""
-    data.inputs.check(*UPSTREAM_RETURNS)
-    table.overwrite(data.timeline.to(TIMELINE), BY_USER, notes)
+    _rebuild(data, table, data.timeline.to(TIMELINE), BY_USER, notes)
 
 
 def publish_report(data: Dataset, table: Table, notes: Notes | None = None) -> None:
     """Store the report with 32-bit counts. A count that does not fit fails the job."""
-    table.overwrite(data.report.to(STORED_REPORT), REPORT_LAYOUT, notes)
+    _rebuild(data, table, data.report.to(STORED_REPORT), REPORT_LAYOUT, notes)
+
+
+def publish_daily(
+    data: Dataset, output: str, timeline_name: str, report_name: str, run_date: date | None = None
+) -> None:
+    """Store the timeline and report of a run date, today by default, under two catalog names.
+
+    Each name switches from one whole load to the next, so a run that stops leaves both readable.
+    """
+    settings = replace(data.settings, run_date=run_date or today())
+    data = Dataset(data.spark, data.inputs.folder, settings)
+    data.inputs.check(*INPUTS.keys() - {"app_registry"})
+    timeline = Table(data.spark, f"{output}/return_timeline", timeline_name)
+    build_timeline(data, timeline)
+    report = Table(data.spark, f"{output}/cohort_report", report_name)
+    publish_report(from_stored(data, timeline=timeline), report)
 
 
 def read_report(table: Table) -> DataFrame:

@@ -47,6 +47,8 @@ def load_feeds(feed_rows: DataFrame, loaded: Table, quarantine: Table) -> None:
     good = checked.where(F.isnull("reason")).drop("reason")
     loaded.overwrite(good.withColumns(typed), FEED_LAYOUT)
     quarantine.overwrite(checked.where(F.isnotnull("reason")), FEED_LAYOUT)
+    for table in (loaded, quarantine):
+        table.free_replaced()
 
 
 def read_months(table: Table, days: DayRange) -> DataFrame:
@@ -92,3 +94,4 @@ def load_typed_returns(
     insert_by_position(records.where(rejected.isNull()), target)
     too_wide = records.where(rejected.isNotNull()).withColumn("rejected_column", rejected)
     quarantine.overwrite(too_wide, Layout(cluster_by=["rejected_column"]))
+    quarantine.free_replaced()

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from recohort.sources.table import Layout
 
-# A change to a few users rewrites only their buckets. A large bucket is written as many files.
-BUCKETS = 16
-
 
 def by_month(day: str, *sort_by: str) -> Layout:
     """One folder per month of a date or timestamp column, for tables that change by the day."""
@@ -18,9 +15,9 @@ def clustered(key: str) -> Layout:
     return Layout(cluster_by=(key,), sort_by=("app_short", key))
 
 
-def bucketed(key: str) -> Layout:
-    """One folder per hash bucket of an id, sorted by app and id, for tables that change by id."""
-    return Layout("bucket", f"pmod(xxhash64({key}), {BUCKETS})", sort_by=("app_short", key))
+def keyed(*key: str) -> Layout:
+    """For tables that change by key: a write adds just the new rows of the keys that changed."""
+    return Layout(cluster_by=key[:1], sort_by=key, key=key)
 
 
 BY_SLICE = by_month("install_date", "app_short", "user_id")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recohort.functions.money import EXACT_SUM
 from recohort.jobs.batches import apply_once
-from recohort.jobs.builds import REPORT_LAYOUT
-from recohort.operators.joins import splittable_join
+from recohort.jobs.layouts import keyed
+from recohort.operators.joins import splittable_join, stack
 from recohort.plans.dataset import Dataset
 from recohort.plans.installs import install_revenue
 from recohort.plans.report import (
@@ -18,13 +19,14 @@ from recohort.plans.report import (
     with_report_group,
 )
 from recohort.plans.returns import reinstall_revenue
-from recohort.plans.spend import LinkedPurchases
+from recohort.plans.spend import LinkedPurchases, exact_amounts
 from recohort.session import side_by_side
 from recohort.settings import DEFAULTS, Settings
-from recohort.sources.schemas import REPORT_GROUP, STORED_REPORT
+from recohort.sources.schemas import PLAYER, REPORT_GROUP, STORED_REPORT, USER
 from recohort.sources.scratch import stage
 from recohort.sources.table import Notes, Table
 
+_MEASURES = [name for name in STORED_REPORT.names if name not in REPORT_GROUP]
 _WATCHED = ("payers_all", "revenue_365", "revenue_all")
 
 
@@ -32,8 +34,9 @@ class LiveReport:
     """A cohort report in one folder with the installs, returns and links that it was built from.
 
     Payer counts cannot be added up, and a refund can take a payer away. Revenue per user can be
-    added up. So each batch of purchases is booked as further ledger entries, and the groups that
-    got any are counted again from theirs. Earlier purchases are never read again.
+    added up. So each batch of purchases is booked as further ledger entries for the users of its
+    players. The report then moves by the difference between those users' figures with and without
+    the new entries. No other user is worked on, and earlier purchases are never read again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
@@ -55,37 +58,62 @@ class LiveReport:
             lambda: self._returns.overwrite(data.eligible_returns),
             lambda: self._links.overwrite(data.credited_links),
         )
-        self.entries.overwrite(self._ledger(data.purchases, 0), notes=notes)
+        self.entries.overwrite(_ledger(*self._basis(), data.purchases, 0), notes=notes)
         report = cohort_report(self.entries.read(), self._settings)
-        self.report.overwrite(report.to(STORED_REPORT), REPORT_LAYOUT, notes)
+        self.report.overwrite(report.to(STORED_REPORT), keyed(*REPORT_GROUP), notes)
 
     def restate(self, purchases: DataFrame, batch: int) -> None:
         """Take in a batch of purchases that no earlier batch held. Batches count from 1."""
 
         def book(notes: Notes) -> None:
-            moved = F.greatest(*map(F.abs, LEDGER_AMOUNTS)) > 0
-            self.entries.append(self._ledger(purchases, batch).where(moved), notes)
+            ledger = _ledger(*self._basis_for(purchases), exact_amounts(purchases), batch)
+            self.entries.append(ledger.where(F.greatest(*map(F.abs, LEDGER_AMOUNTS)) > 0), notes)
 
         def recount(notes: Notes) -> None:
-            entries = with_report_group(self.entries.read(), self._settings)
-            new = entries.where(F.col("batch") == batch)
-            groups = stage(new.select(*REPORT_GROUP).distinct(), "groups")
-            affected = splittable_join(entries, groups, REPORT_GROUP, "semi", nulls_match=True)
-            ledger = affected.groupBy(*LEDGER_LABELS).agg(
-                *[F.sum(name).alias(name) for name in LEDGER_AMOUNTS]
-            )
-            recounted = cohort_report(ledger, self._settings)
-            self.report.upsert(recounted.to(STORED_REPORT), groups, notes)
+            self.report.append(self._restated_groups(batch), notes)
 
         apply_once(batch, (self.entries, book), (self.report, recount))
 
-    def _ledger(self, purchases: DataFrame, batch: int) -> DataFrame:
-        credited = LinkedPurchases(self._links.read(), purchases)
-        ledger = attribution_ledger(
-            install_revenue(self._installs.read(), purchases),
-            reinstall_revenue(self._returns.read(), credited),
-        )
-        return ledger.withColumn("batch", F.lit(batch).cast("long"))
+    def _basis(self) -> list[DataFrame]:
+        return [table.read() for table in (self._installs, self._returns, self._links)]
+
+    def _basis_for(self, purchases: DataFrame) -> list[DataFrame]:
+        """The installs, returns and links of the users whom the purchases count for."""
+        players = stage(purchases.select(*PLAYER).distinct().dropna(), "players")
+        links = stage(self._links.matching(players), "links")
+        users = stage(stack([links, self._installs.matching(players)]).select(*USER), "users")
+        own = [stage(table.matching(users), "own") for table in (self._installs, self._returns)]
+        return [*own, links]
+
+    def _restated_groups(self, batch: int) -> DataFrame:
+        is_new = F.col("batch") == batch
+        new = with_report_group(self.entries.read().where(is_new), self._settings)
+        entries = stage(self.entries.matching(stage(new.select(*USER), "users")), "entries")
+        groups = stage(new.select(*REPORT_GROUP).distinct(), "groups")
+
+        def figures(rows: DataFrame) -> DataFrame:
+            sums = [F.sum(name).alias(name) for name in LEDGER_AMOUNTS]
+            report = cohort_report(rows.groupBy(*LEDGER_LABELS).agg(*sums), self._settings)
+            return splittable_join(report, groups, REPORT_GROUP, "semi", nulls_match=True)
+
+        def signed(report: DataFrame, sign: int) -> DataFrame:
+            return report.withColumns(
+                {name: F.col(name).cast(EXACT_SUM) * sign for name in _MEASURES}
+            )
+
+        stored, before = self.report.matching(groups), figures(entries.where(~is_new))
+        terms = stack([signed(stored, 1), signed(before, -1), signed(figures(entries), 1)])
+        totals = terms.groupBy(*REPORT_GROUP).agg(*[F.sum(name).alias(name) for name in _MEASURES])
+        return totals.to(STORED_REPORT)
+
+
+def _ledger(
+    installs: DataFrame, returns: DataFrame, links: DataFrame, purchases: DataFrame, batch: int
+) -> DataFrame:
+    earned = reinstall_revenue(returns, LinkedPurchases(links, purchases))
+    ledger = attribution_ledger(install_revenue(installs, purchases), earned)
+    amounts = {name: F.col(name).cast(EXACT_SUM) for name in LEDGER_AMOUNTS}
+    return ledger.withColumns({**amounts, "batch": F.lit(batch).cast("long")})
 
 
 def report_movement(before: DataFrame, after: DataFrame) -> DataFrame:

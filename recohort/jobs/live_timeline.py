@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from recohort.functions.times import run_time
 from recohort.jobs.batches import apply_once
-from recohort.jobs.layouts import bucketed
-from recohort.jobs.merges import stored_for
-from recohort.operators.joins import splittable_join, stack
-from recohort.plans.timeline import return_timeline
-from recohort.sources.schemas import USER
+from recohort.jobs.layouts import BY_USER, keyed
+from recohort.plans.timeline import close_open_ends, open_timeline
+from recohort.sources.schemas import TIMELINE, USER
 from recohort.sources.scratch import stage
 from recohort.sources.table import Notes, Table
 
-_LAYOUT = bucketed("user_id")
+
+class _OpenEnded(Table):
+    """A timeline that stores open ends as null, so that a new run date rewrites no row."""
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        run_date = self.notes.get("run_date")
+        return close_open_ends(super().read(partitions), run_date and date.fromisoformat(run_date))
 
 
 class LiveTimeline:
@@ -30,11 +33,12 @@ class LiveTimeline:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.log = Table(spark, f"{folder}/returns")
-        self.timeline = Table(spark, f"{folder}/timeline")
+        self.timeline = _OpenEnded(spark, f"{folder}/timeline")
 
     def merge(self, returns: DataFrame, batch: int, run_date: date) -> None:
         """Take in a batch of typed returns, and let open episodes end at ``run_date``."""
-        self.log.create(returns.schema, _LAYOUT)
+        self.log.create(returns.schema, BY_USER)
+        self.timeline.create(TIMELINE, keyed(*USER))
         apply_once(
             batch,
             (self.log, lambda notes: self.log.append(returns, notes)),
@@ -42,27 +46,9 @@ class LiveTimeline:
         )
 
     def _update(self, returns: DataFrame, run_date: date, notes: Notes) -> None:
-        stored_run_date = self.timeline.notes.get("run_date")
-        notes = {**notes, "run_date": run_date.isoformat()}
-        if stored_run_date is None:
-            self.timeline.overwrite(return_timeline(self.log.read(), run_date), _LAYOUT, notes)
-        elif stored_run_date == notes["run_date"]:
-            users = stage(returns.select(*USER).distinct(), "users")
-            self.timeline.upsert(self._episodes_of(users, run_date), users, notes)
+        if self.timeline.is_empty():
+            history = self.log.read()
         else:
-            rows = self._moved(returns, date.fromisoformat(stored_run_date), run_date)
-            self.timeline.overwrite(rows, _LAYOUT, notes)
-
-    def _episodes_of(self, users: DataFrame, run_date: date) -> DataFrame:
-        return return_timeline(stage(stored_for(self.log, users), "returns"), run_date)
-
-    def _moved(self, returns: DataFrame, old_run_date: date, run_date: date) -> DataFrame:
-        """The whole timeline under a new run date, which moves the end of every open episode."""
-        old_end, switch = run_time(old_run_date), F.col("switch_date")
-        # An episode that a return closed at that very instant only looks open.
-        ambiguous = self.log.read().where(F.col("install_time") == old_end)
-        users = stage(stack([returns, ambiguous]).select(*USER).distinct(), "users")
-        others = splittable_join(self.timeline.read(), users, USER, "anti", nulls_match=True)
-        extended = F.when(switch == old_end, run_time(run_date)).otherwise(switch)
-        others = others.withColumn("switch_date", extended)
-        return stack([others, self._episodes_of(users, run_date)])
+            users = stage(returns.select(*USER).distinct(), "users")
+            history = stage(self.log.matching(users), "returns")
+        self.timeline.append(open_timeline(history), {**notes, "run_date": run_date.isoformat()})

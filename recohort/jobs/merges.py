@@ -1,4 +1,4 @@
-"""Ways to merge new rows into a stored table. Each reads only the partitions that they touch."""
+"""Ways to merge new rows into a stored table. Each writes only the keys that they touch."""
 
 from __future__ import annotations
 
@@ -12,12 +12,6 @@ from recohort.sources.scratch import stage
 from recohort.sources.table import Notes, Table
 
 
-def stored_for(table: Table, keys: DataFrame) -> DataFrame:
-    """The stored rows that equal a row of ``keys`` on its columns; nulls equal each other."""
-    stored = table.near(keys)
-    return splittable_join(stored, keys.distinct(), keys.columns, "semi", nulls_match=True)
-
-
 def not_yet_stored(table: Table, rows: DataFrame) -> DataFrame:
     """The distinct rows that the table does not hold."""
     stored = table.near(rows)
@@ -33,19 +27,18 @@ def combine(
 ) -> None:
     """For the keys of the given rows, store ``reduce`` of the old and the new rows together.
 
-    ``reduce`` must accept its own results as input.
+    ``reduce`` must accept its own results as input, and ``keys`` must be the table's key.
     """
     if table.is_empty():
         table.append(reduce(rows), notes)
         return
     reduced = stage(reduce(rows), "reduced")
-    touched = reduced.select(*keys)
-    table.upsert(reduce(stack([stored_for(table, touched), reduced])), touched, notes)
+    table.append(reduce(stack([table.matching(reduced.select(*keys)), reduced])), notes)
 
 
 def accumulate(
     table: Table, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None
 ) -> None:
     """Add the rows' other columns to the stored totals of their keys."""
-    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in rows.dtypes if name not in keys]
     combine(table, rows, keys, lambda parts: parts.groupBy(*keys).agg(*sums), notes)

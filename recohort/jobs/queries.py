@@ -5,8 +5,11 @@ The functions return what the job stored, read back.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from recohort.audits.report import published_totals
 from recohort.jobs import builds, intake, rewrites, slices
 from recohort.jobs.refresh import Refresh
 from recohort.operators.joins import stack
@@ -14,7 +17,7 @@ from recohort.plans.dataset import Dataset
 from recohort.settings import DEFAULTS, Settings
 from recohort.sources.catalog import temporary_name
 from recohort.sources.inputs import UPSTREAM_RETURNS
-from recohort.sources.scratch import scratch_path
+from recohort.sources.scratch import scratch_path, stage
 from recohort.sources.table import Table
 
 
@@ -94,3 +97,16 @@ def load_typed_returns(
     with temporary_name(spark, "typed_returns") as target:
         intake.load_typed_returns(sources, target, scratch_path(spark, "typed_returns"), quarantine)
         return stack([spark.table(target), quarantine.read()])
+
+
+def publish_daily_tables(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish the timeline and report on two days running, and sum up what their names show."""
+    data, output, readings = Dataset(spark, folder, settings), scratch_path(spark, "daily"), []
+    with temporary_name(spark, "timeline") as timeline, temporary_name(spark, "report") as report:
+        for day in (settings.run_date, settings.run_date + timedelta(days=1)):
+            builds.publish_daily(data, output, timeline, report, day)
+            shown = published_totals(spark.table(timeline), spark.table(report), day)
+            readings.append(stage(shown, "reading"))
+    return stack(readings)

@@ -8,7 +8,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recohort.functions.times import run_time
 from recohort.jobs import builds, rewrites, slices
 from recohort.jobs.layouts import BY_SLICE
 from recohort.operators.joins import stack
@@ -34,9 +33,9 @@ class StageFailed(RuntimeError):
 class Refresh:
     """Builds five tables in ``output``, each stage from the stored results of the ones before it.
 
-    A stage publishes its progress together with its rows. A refresh with the same input folder,
-    settings and ``label`` resumes after the last finished stage; give a new label to start over,
-    for example because the raw tables have changed.
+    A stage publishes its progress together with its rows. A refresh with the same input files,
+    settings and ``label`` resumes after the last finished stage, and any other starts over. With a
+    ``database``, each table is also published in it under the name of its folder.
     """
 
     def __init__(
@@ -46,14 +45,19 @@ class Refresh:
         output: str,
         settings: Settings = DEFAULTS,
         label: str = "",
+        database: str | None = None,
     ) -> None:
         self._spark, self._folder, self._settings = spark, folder, settings
-        self._identity = hashlib.sha256(repr((folder, settings, label)).encode()).hexdigest()
-        self.normal = Table(spark, f"{output}/reinstall_intervals")
-        self.reengagements = Table(spark, f"{output}/reengagement_intervals")
-        self.lost = Table(spark, f"{output}/lost_reinstalls")
-        self.timeline = Table(spark, f"{output}/return_timeline")
-        self.report = Table(spark, f"{output}/cohort_report")
+        self._label = label, database
+
+        def table(name: str) -> Table:
+            return Table(spark, f"{output}/{name}", database and f"{database}.{name}")
+
+        self.normal = table("reinstall_intervals")
+        self.reengagements = table("reengagement_intervals")
+        self.lost = table("lost_reinstalls")
+        self.timeline = table("return_timeline")
+        self.report = table("cohort_report")
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -66,6 +70,8 @@ class Refresh:
         data = self._dataset()
         data.inputs.check(*INPUTS)
         resolve_apps(data.registry, self._settings.apps)
+        inputs = data.inputs.fingerprint(), self._settings, self._label
+        identity = hashlib.sha256(repr(inputs).encode()).hexdigest()
         stages = [
             ("backfill", self.normal, self._backfill),
             ("repair", self.normal, self._repair),
@@ -77,14 +83,15 @@ class Refresh:
         ]
         ran: list[str] = []
         for number, (name, table, action) in enumerate(stages):
-            if not ran and self._is_finished(table, number):
+            if not ran and _is_finished(table, identity, number):
                 continue
             _log.info("Starting stage: %s", name)
             try:
                 with scratch_scope(self._spark):
-                    action({"refresh": self._identity, "stage": number})
+                    action({"refresh": identity, "stage": number})
             except Exception as error:
                 raise StageFailed(name) from error
+            table.free_replaced()
             ran.append(name)
         return ran
 
@@ -92,10 +99,6 @@ class Refresh:
         """One row per stored table: its rows, its apps, and its first and last day."""
         return stack(_summarize(name, table.read()) for name, table in self.tables.items())
 
-    def _is_finished(self, table: Table, stage: int) -> bool:
-        notes = table.notes
-        return notes.get("refresh") == self._identity and notes["stage"] >= stage
-
     def _dataset(self) -> Dataset:
         return Dataset(self._spark, self._folder, self._settings)
 
@@ -118,8 +121,7 @@ class Refresh:
         self._add_switch_dates(self.reengagements, notes)
 
     def _lost_reinstalls(self, notes: Notes) -> None:
-        data = self._dataset()
-        data.staged_normal = self.normal.read()
+        data = builds.from_stored(self._dataset(), normal=self.normal)
         builds.build_lost_reinstalls(data, self.lost, notes)
 
     def _timeline(self, notes: Notes) -> None:
@@ -129,20 +131,20 @@ class Refresh:
         builds.build_timeline(data, self.timeline, notes)
 
     def _upstream(self, name: str) -> DataFrame:
-        delivered = self._dataset().inputs.table(name)
-        if name != "reengagements_direct":
-            return delivered
-        # Repeats at the run date's very midnight all end at that instant, so the rewrite keeps only
-        # one of them, while the timeline needs to see that there were several.
-        at_midnight = F.col("install_time").eqNullSafe(run_time(self._settings.run_date))
-        return stack([self.reengagements.read().where(~at_midnight), delivered.where(at_midnight)])
+        if name == "reengagements_direct":
+            return self.reengagements.read()
+        return self._dataset().inputs.table(name)
 
     def _report(self, notes: Notes) -> None:
-        data = self._dataset()
-        data.timeline = self.timeline.read()
+        data = builds.from_stored(self._dataset(), timeline=self.timeline)
         builds.publish_report(data, self.report, notes)
 
 
+def _is_finished(table: Table, identity: str, stage: int) -> bool:
+    notes = table.notes
+    return notes.get("refresh") == identity and notes["stage"] >= stage
+
+
 def _summarize(name: str, rows: DataFrame) -> DataFrame:
     day = "install_date" if "install_date" in rows.columns else "install_month"
     return rows.select(

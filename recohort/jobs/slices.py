@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recohort.jobs.layouts import BY_SLICE
-from recohort.jobs.merges import stored_for
 from recohort.operators.groups import first_per_group
 from recohort.operators.joins import splittable_join, stack
 from recohort.plans import reinstalls
-from recohort.plans.coverage import missing_slices, planned_slices
+from recohort.plans.coverage import SliceFilter, missing_slices, planned_slices
 from recohort.plans.dataset import Dataset
 from recohort.plans.events import first_event_per_day
 from recohort.settings import DayRange
+from recohort.sources.projects import read_project_snapshots
 from recohort.sources.registry import resolve_apps
 from recohort.sources.schemas import RETURN_RECORD, SLICE, USER_DAY
 from recohort.sources.scratch import stage
@@ -43,6 +43,7 @@ def write_slices(
         table.append(rows, notes)
     else:
         table.upsert(rows, slices.select(*SLICE), notes)
+    table.free_replaced()
 
 
 def backfill(
@@ -51,24 +52,32 @@ def backfill(
     apps: Sequence[str],
     days: DayRange,
     mode: WriteMode = WriteMode.REPLACE,
+    projects: str | None = None,
 ) -> None:
-    """Load every slice of these apps and days. Fails on an app that the registry lacks."""
+    """Load every slice of these apps and days. Fails on an app that the registry lacks.
+
+    ``projects`` is a folder with one snapshot table per project, to read instead of the stacked one.
+    """
     resolve_apps(data.registry, apps)
-    rows = reinstalls.normal_reinstalls(data.events, data.snapshots, apps, days)
+    snapshots = read_project_snapshots(projects, data.registry, apps) if projects else data.snapshots
+    rows = reinstalls.normal_reinstalls(data.events, snapshots, apps, days)
+    data.inputs.check_opened()
     write_slices(rows, table, planned_slices(data.spark, apps, days), mode)
 
 
 def load_slices(
     data: Dataset, table: Table, slices: DataFrame, mode: WriteMode, notes: Notes | None = None
 ) -> None:
-    """Load any set of slices, given as rows of ``app_short`` and ``install_date``."""
-    extent = slices.agg(F.collect_set("app_short"), F.min("install_date"), F.max("install_date"))
-    apps, first, last = extent.first()
-    if not apps:
+    """Load any set of slices, given as rows of ``app_short`` and ``install_date``.
+
+    Only their months of the feeds and their days of the snapshots are read.
+    """
+    wanted = SliceFilter(slices, data.settings.apps)
+    if not wanted:
         return
-    days = DayRange(first, last)
-    events = reinstalls.backfill_events(data.events, apps, days)
-    activity = reinstalls.daily_activity(data.snapshots, apps, days)
+    events = reinstalls.filed_in_own_month(wanted.feed_rows(data.events))
+    activity = reinstalls.snapshot_activity(wanted.snapshots(data.snapshots))
+    data.inputs.check_opened()
     events, activity = (splittable_join(side, slices, SLICE, "semi") for side in (events, activity))
     rows = reinstalls.join_activity_snapshot(first_event_per_day(events), activity)
     write_slices(rows, table, slices, mode, notes)
@@ -98,12 +107,13 @@ def merge_events(
     table.create(RETURN_RECORD, BY_SLICE)
     in_scope = reinstalls.backfill_events(events, apps, data.settings.backfill_days)
     arrivals = stage(in_scope.select(*USER_DAY, *contest), "arrivals")
-    first, last = arrivals.agg(F.min("install_date"), F.max("install_date")).first()
-    if first is None:
+    wanted = SliceFilter(arrivals, apps)
+    if not wanted:
         return
-    holders = stored_for(table, arrivals.select(*USER_DAY)).select(arrivals.columns)
+    holders = table.matching(arrivals.select(*USER_DAY)).select(arrivals.columns)
     rivals = stack([holders, arrivals.withColumn("new", F.lit(True))]).fillna({"new": False})
     winners = first_per_group(rivals, USER_DAY, [*contest, "new"]).where("new")
-    activity = reinstalls.daily_activity(data.snapshots, apps, DayRange(first, last))
+    activity = reinstalls.snapshot_activity(wanted.snapshots(data.snapshots))
     rows = stage(reinstalls.join_activity_snapshot(winners, activity), "new_winners")
     table.upsert(rows, rows.select(*USER_DAY), notes)
+    table.free_replaced(keep_versions=2)

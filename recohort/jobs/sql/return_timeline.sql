@@ -1,4 +1,4 @@
--- uses: all_returns
+-- uses: all_returns, run_midnight
 WITH sequenced AS (
     SELECT *, row_number() OVER sequence AS place, lead(install_time) OVER sequence AS next_time
     FROM all_returns
@@ -9,7 +9,7 @@ WITH sequenced AS (
 )
 SELECT DISTINCT ON (app_short, user_id, install_date)
        * EXCLUDE (reinstall_type, precedence, place, next_time),
-       coalesce(next_time, TIMESTAMP '2023-12-01') AS switch_date,
+       coalesce(next_time, (FROM run_midnight)) AS switch_date,
        reinstall_type
 FROM sequenced
 ORDER BY place

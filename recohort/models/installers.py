@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recohort.functions.money import total
+from recohort.functions.money import as_doubles, total
 from recohort.insights.cohorts import with_days_to_return
 from recohort.models.training import (
     ModelStore,
@@ -22,9 +22,6 @@ from recohort.plans.installs import INSTALL, spend_by_age
 from recohort.settings import DEFAULTS, Settings
 from recohort.sources.scratch import stage
 
-# Payers above this quantile of first-year revenue, such as resellers, are not learned from.
-_ORDINARY_PAYERS = 0.998
-
 
 def _between_ages(first: int | None, end: int, value: Column | str) -> Column:
     """The sum of a daily value from the age ``first``, or any age, to just before ``end``."""
@@ -42,8 +39,9 @@ def predict_install_ltv(
     """Each installer's 365-day revenue, predicted from their first 30 days.
 
     The revenue of those days is known, so a linear model predicts only the rest of the year, from
-    how much and on how many days the user paid early and late in the month. Big spenders vary most,
-    and are weighted down accordingly.
+    how much and on how many days the user paid early and late in the month. A user's error grows with
+    their spend and is weighted down accordingly, so a reseller has no more say than any other payer.
+    Without any install to learn from, the rest of the year is taken to bring as much as the month.
     """
     signals = {
         "first_week": _between_ages(0, 7, "revenue_usd"),
@@ -59,21 +57,18 @@ def predict_install_ltv(
     }
     spend = spend_by_age(players.where(known("user_id")), purchases, measures).groupBy(*INSTALL)
     spend = spend.agg(*[total(F.col(name) * F.col("weight")).alias(name) for name in measures])
-    examples = stage(spend, "examples").withColumns(
+    examples = stage(as_doubles(spend), "examples").withColumns(
         {
             "split": split_around(settings.test_installs),
             "features": as_vector([*map(F.col, signals), *app_and_channel(settings)]),
             "label": F.col("year") - F.col("month"),
-            "precision": 1 / (10 + F.abs("month")),
+            "precision": F.pow(10 + F.abs("month"), -2),
         }
     )
 
-    train = examples.where(in_split("train"))
-    limits = train.where(F.col("year") > 0).approxQuantile("year", [_ORDINARY_PAYERS], 1e-4)
-    train = train.where(F.col("year") <= limits[0]) if limits else train
     estimator = LinearRegression(weightCol="precision", regParam=0.1)
-    model = store.model(estimator, LinearRegressionModel, train)
-    scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(0.0))
+    model = store.model(estimator, LinearRegressionModel, examples.where(in_split("train")))
+    scored = model.transform(examples) if model else examples.withColumn("prediction", F.col("month"))
     return scored.select(
         "app_short",
         "user_id",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recohort.functions.money import as_doubles
 from recohort.models import forecast, installers, markov, returners, segments, uplift
 from recohort.models.training import ModelStore
 from recohort.plans.dataset import Dataset
@@ -51,7 +52,7 @@ def impute_lost_absence(
 def payer_segments(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Payers clustered by recency, frequency and spend into five segments for campaigns."""
     traits = segments.payer_traits(Dataset(spark, folder, settings).payments, settings.run_date)
-    payers = stage(traits, "payers")
+    payers = stage(as_doubles(traits), "payers")
     model = Table.in_scratch(spark, "segments")
     model.overwrite(segments.fit_segments(payers))
     return segments.assign_segments(payers, model.read())

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recohort.functions.money import or_zero, total
+from recohort.functions.money import or_zero
 from recohort.functions.times import days_between
 from recohort.operators.joins import splittable_join
 from recohort.plans.returns import days_before_return, episode_periods
@@ -23,8 +23,11 @@ from recohort.sources.scratch import stage
 
 STRATUM = ("app_short", "return_year", "install_type", "is_lost", "spend_tier")
 
-# A stratum needs this many organic returns to serve as a comparison.
-_MIN_CONTROLS = 5
+# Ever finer strata. Past spend comes first, because it is what campaigns aim at.
+_LEVELS = (STRATUM[4:], STRATUM[2:], STRATUM)
+
+# A stratum's own organic returns count as much as the coarser stratum's when it has this many.
+_PRIOR_CONTROLS = 5
 # Each tier of last year's spend is this many times the one below it.
 _TIER_RATIO = 4.0
 _Z_95 = 1.96
@@ -43,15 +46,46 @@ def comparable_returns(eligible: DataFrame, linked: LinkedPurchases, run_date: d
         (F.col("reinstall_type") == "lost").alias("is_lost"),
         tier.alias("spend_tier"),
         "media_source",
-        or_zero("revenue_30").alias("revenue"),
+        or_zero("revenue_30").cast("double").alias("revenue"),
     )
 
 
+def _organic_summary() -> Column:
+    n = F.sum("n")
+    mean = F.sum(F.col("n") * F.col("mean")) / n
+    square = F.sum(F.col("n") * (F.col("spread") + F.col("mean") ** 2)) / n
+    return F.struct(n.alias("n"), mean.alias("mean"), F.abs(square - mean**2).alias("spread"))
+
+
+def _with_expected(treated: DataFrame, controls: DataFrame) -> DataFrame:
+    """Add the organic revenue ``expected`` in each cell, and that estimate's variance as ``doubt``.
+
+    A stratum with few organic returns is drawn toward the coarser one, which stands in if it has
+    none.
+    """
+    overall = controls.agg(_organic_summary()).scalar()
+    compared = treated.withColumn("own", overall).withColumns(
+        {"expected": F.col("own.mean"), "doubt": F.col("own.spread") / F.col("own.n")}
+    )
+    trust = or_zero(F.col("own.n") / (F.col("own.n") + _PRIOR_CONTROLS))
+    own_doubt = or_zero(F.col("own.spread") / F.col("own.n"))
+    refined = {
+        "expected": trust * or_zero("own.mean") + (1 - trust) * F.col("expected"),
+        "doubt": trust**2 * own_doubt + (1 - trust) ** 2 * F.col("doubt"),
+    }
+    for keys in _LEVELS:
+        level = controls.groupBy(*keys).agg(_organic_summary().alias("own"))
+        compared = splittable_join(compared.drop("own"), level, keys, "left", nulls_match=True)
+        compared = compared.withColumns(refined)
+    return compared
+
+
 def channel_uplift(returns: DataFrame) -> DataFrame:
     """Per paid channel, its returns' 30-day revenue against that of comparable organic returns.
 
-    ``matched_returns`` of the ``paid_returns`` have a comparison, and the other columns describe
-    those; they are null if there are none. The 95% interval treats returns as independent.
+    The figures cover all ``paid_returns``, and are null only if no return at all is organic.
+    ``matched_returns`` of them have organic returns in their very stratum. The 95% interval treats
+    returns and strata as independent.
     """
     is_organic = F.lower(F.trim("media_source")) == "organic"
     channel = F.when(~is_organic, F.col("media_source")).alias("media_source")
@@ -60,23 +94,18 @@ def channel_uplift(returns: DataFrame) -> DataFrame:
         F.avg("revenue").alias("mean"),
         F.var_pop("revenue").alias("spread"),
     )
-    cells = stage(cells, "strata")
-    controls = cells.where(F.isnull("media_source") & (F.col("n") >= _MIN_CONTROLS))
-    controls = controls.select(*STRATUM, F.struct("n", "mean", "spread").alias("control"))
-    treated = cells.where(F.isnotnull("media_source"))
-    compared = splittable_join(treated, controls, STRATUM, "left", nulls_match=True)
-
-    n = F.when(F.isnotnull("control"), F.col("n"))
-    gap, matched = F.col("mean") - F.col("control.mean"), F.sum(n)
-    uplift = F.sum(n * gap) / matched
-    paid_noise = F.sum(n * (F.col("spread") + gap * gap)) - matched * uplift * uplift
-    control_noise = F.sum(F.pow(n, 2) * F.col("control.spread") / (F.col("control.n") - 1))
-    error = F.sqrt(F.abs(paid_noise) + control_noise) / matched
+    cells, is_paid = stage(cells, "strata"), F.isnotnull("media_source")
+    compared = _with_expected(cells.where(is_paid), cells.where(~is_paid))
+
+    n, gap, paid = F.col("n"), F.col("mean") - F.col("expected"), F.sum("n")
+    uplift = F.sum(n * gap) / paid
+    paid_noise = F.sum(n * (F.col("spread") + gap * gap)) - paid * uplift * uplift
+    error = F.sqrt(F.abs(paid_noise) + F.sum(n**2 * F.col("doubt"))) / paid
     return compared.groupBy("media_source").agg(
-        F.sum("n").alias("paid_returns"),
-        total(n).alias("matched_returns"),
-        (F.sum(n * F.col("mean")) / matched).alias("revenue_per_return"),
-        (F.sum(n * F.col("control.mean")) / matched).alias("organic_per_return"),
+        paid.alias("paid_returns"),
+        F.sum(F.when(F.isnotnull("own"), n).otherwise(0)).alias("matched_returns"),
+        (F.sum(n * F.col("mean")) / paid).alias("revenue_per_return"),
+        (F.sum(n * F.col("expected")) / paid).alias("organic_per_return"),
         uplift.alias("uplift_per_return"),
         (uplift - _Z_95 * error).alias("uplift_low"),
         (uplift + _Z_95 * error).alias("uplift_high"),

@@ -8,8 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recohort.functions.money import exact
-from recohort.functions.times import day_of, just_after, midnight
+from recohort.functions.times import day_of, just_after, midnight, month_start
 from recohort.operators.joins import known, never_broadcast, splittable_join, stack
 from recohort.operators.ordered import SUM, running
 from recohort.operators.skew import HotKeys
@@ -46,8 +45,9 @@ def period_join(
 ) -> DataFrame:
     """One row per span and point of the same key whose time ``at`` lies in the span's period.
 
-    A hot key is joined day by day, over the days on which it has points. That spreads it over the
-    tasks, and each of its points meets only the spans that touch the point's day.
+    A hot key is joined day by day, over the days on which it has points, which a span looks up
+    by month. That spreads it over the tasks, and each of its points meets only the spans that touch
+    the point's day.
     """
 
     def at_once(part: DataFrame) -> DataFrame:
@@ -55,7 +55,10 @@ def period_join(
 
     def by_day(part: DataFrame) -> DataFrame:
         dated = points.where(hot.test).withColumn("_day", day_of(at))
-        days = splittable_join(part, dated.select(*keys, "_day").distinct(), keys)
+        months = dated.groupBy(*keys, month_start(at).alias("_month"))
+        months = splittable_join(part, months.agg(F.collect_set("_day").alias("_day")), keys)
+        months = months.where(F.col("_month").between(month_start("_start"), day_of("_end")))
+        days = months.withColumn("_day", F.explode("_day")).drop("_month")
         touched = days.where(F.col("_day").between(day_of("_start"), day_of("_end")))
         return splittable_join(never_broadcast(touched), dated, [*keys, "_day"]).drop("_day")
 
@@ -77,7 +80,9 @@ def period_totals(
 
     This is for keys with many spans and many points. A sum is the difference between the running
     totals at the period's two bounds, so the work grows with spans plus points and not with their
-    product. A period without amounts gives null, and a group with only empty periods is left out.
+    product. Amounts must be decimals or integers, or the difference keeps the rounding errors of
+    all that came before. A period without amounts gives null, and a group with only empty periods
+    is left out.
     """
     bounds = [
         F.struct(
@@ -94,7 +99,7 @@ def period_totals(
         *keys,
         F.col(at).alias("_at"),
         F.lit(True).alias("_is_point"),
-        exact(F.col(amount)).alias("_amount"),
+        F.col(amount).alias("_amount"),
         F.lit(1).alias("_count"),
     )
     merged = stack([readings, steps]).where(known(*keys, "_at"))
@@ -106,7 +111,7 @@ def period_totals(
         return F.sum(F.when(F.col("_period") == name, signed))
 
     sums = [
-        F.when(growth(name, "_count") > 0, growth(name, "_amount").cast("double")).alias(name)
+        F.when(growth(name, "_count") > 0, growth(name, "_amount")).alias(name)
         for name in periods
     ]
     return read.where(~F.col("_is_point")).groupBy(*per).agg(*sums)

@@ -13,13 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recohort.sources.scratch import stage
+
 HOT_KEY_SETTING = "spark.recohort.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 25_000
 
-# Hot keys are listed in the plan, the largest first. A key that misses the list has less than one
-# in this many of the rows, and so can take the ordinary plan without holding up the others.
-MAX_LISTED_KEYS = 10_000
-
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -48,12 +46,16 @@ class HotKeys:
         """Count the rows of each key now; with ``weight``, a row stands for that many rows.
 
         This reads the key columns only, and shuffles one digest and one count per key and task.
+        The hot digests are staged, however many there are, and the test is a join with them.
         """
-        digest = F.xxhash64(*keys)
-        sizes = rows.groupBy(digest.alias("digest")).agg(F.sum(weight or F.lit(1)).alias("size"))
-        hot = sizes.where(F.col("size") > hot_key_rows(rows.sparkSession))
-        largest = hot.orderBy(F.desc("size")).limit(MAX_LISTED_KEYS).collect()
-        return cls(digest.isin([row.digest for row in largest]) if largest else None)
+        digest = F.xxhash64(*keys).alias("_hot_digest")
+        sizes = rows.groupBy(digest).agg(F.sum(weight or F.lit(1)).alias("size"))
+        hot = sizes.where(F.col("size") > hot_key_rows(rows.sparkSession)).drop("size")
+        hot = stage(hot, "hot_keys")
+        if hot.isEmpty():
+            return cls()
+        own_digest = F.xxhash64(*[F.col(key).outer() for key in keys])
+        return cls(hot.where(F.col("_hot_digest") == own_digest).exists())
 
     @classmethod
     def every_key(cls) -> HotKeys:

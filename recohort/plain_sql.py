@@ -2,7 +2,8 @@
 
 The ``sql`` folder of a package holds one DuckDB statement per result. They serve as executable
 definitions: the tests compare the Spark plans with them. A statement reads the input tables by
-name, and may read other statements, which it lists in a line ``-- uses: first, second``.
+name, and may read other statements, which it lists in a line ``-- uses: first, second``. To run
+another statement over changed inputs, it includes that statement's text as ``{name}``.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ def statement(name: str) -> str:
 def self_contained(text: str) -> str:
     """The SQL text, preceded by the statements that it uses."""
     parts = [f"{name} AS (\n{_texts()[name]})" for name in dict.fromkeys(_needs(text))]
+    text = re.sub(r"\{(\w+)\}", lambda name: _texts()[name[1]], text)
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM (\n{text})" if parts else text
 
 

@@ -2,18 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recohort.functions.times import each_day
+from recohort.functions.times import SECONDS_PER_DAY, each_day
 from recohort.operators.joins import splittable_join
 from recohort.settings import DayRange
 from recohort.sources.schemas import SLICE
 from recohort.sources.scratch import stage
 
 
+class SliceFilter:
+    """Filters for the scans behind a set of slices, which let them skip all other partitions.
+
+    Each of ``apps`` gets a list of its days, and all other apps share one. So the calendar bounds
+    what is brought to the driver. It is falsy if there are no slices.
+    """
+
+    def __init__(self, slices: DataFrame, apps: Sequence[str]) -> None:
+        listed = F.col("app_short").isin(list(apps))
+        lists = slices.groupBy(F.when(listed, F.col("app_short"))).agg(F.collect_set("install_date"))
+        self._days = [
+            (~listed if app is None else F.col("app_short") == app, days)
+            for app, days in lists.collect()
+            if days
+        ]
+
+    def __bool__(self) -> bool:
+        return bool(self._days)
+
+    def feed_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._test("month", lambda day: f"DATE '{day.replace(day=1)}'"))
+
+    def snapshots(self, rows: DataFrame) -> DataFrame:
+        epoch = date(1970, 1, 1)
+        return rows.where(self._test("hour", lambda day: f"{(day - epoch).days * SECONDS_PER_DAY}L"))
+
+    def _test(self, column: str, literal: Callable[[date], str]) -> Column:
+        tests = [
+            is_app & F.expr(f"{column} IN ({', '.join(sorted({*map(literal, days)}))})")
+            for is_app, days in self._days
+        ]
+        return reduce(operator.or_, tests)
+
+
 def slice_grid(apps: DataFrame, days: DayRange) -> DataFrame:
     """Each row of ``apps`` once per day of the range, as ``install_date``."""
     return apps.withColumn("install_date", each_day(F.lit(days.first), F.lit(days.last)))

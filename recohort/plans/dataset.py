@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recohort.operators.joins import splittable_join
 from recohort.plans import events, installs, links, reinstalls, report, returns, timeline
-from recohort.plans.spend import LinkedPurchases
+from recohort.plans.spend import LinkedPurchases, exact_amounts
 from recohort.session import side_by_side
 from recohort.settings import DEFAULTS, Settings
 from recohort.sources.inputs import Inputs
@@ -28,6 +29,7 @@ class Dataset:
         self.spark = spark
         self.inputs = Inputs(spark, folder)
         self.settings = settings
+        self._staging_firsts = Lock()
 
     def together(self, *names: str) -> list:
         """The named results, built at the same time. They should not stage the same things."""
@@ -50,9 +52,14 @@ class Dataset:
         return self.inputs.table("partners")
 
     @cached_property
-    def purchases(self) -> DataFrame:
+    def raw_purchases(self) -> DataFrame:
+        """The purchases with their amounts as delivered, for results that only list them."""
         return self.inputs.table("purchases")
 
+    @cached_property
+    def purchases(self) -> DataFrame:
+        return exact_amounts(self.raw_purchases)
+
     @cached_property
     def payments(self) -> DataFrame:
         """The purchases that brought money in: no refunds, and no zero or null amounts."""
@@ -124,6 +131,15 @@ class Dataset:
     def first_installs(self) -> DataFrame:
         return installs.first_installs(self.users, self.partners, self.settings.apps)
 
+    @cached_property
+    def _staged_firsts(self) -> DataFrame:
+        return stage(self.first_installs, "first_installs")
+
+    def _shared_firsts(self) -> DataFrame:
+        """The first installs, staged once for the two branches that are built at the same time."""
+        with self._staging_firsts:
+            return self._staged_firsts
+
     @cached_property
     def cohort_members(self) -> DataFrame:
         return installs.cohort_members(self.first_installs, self.settings.install_days)
@@ -140,7 +156,7 @@ class Dataset:
     @cached_property
     def eligible_returns(self) -> DataFrame:
         eligible = returns.eligible_returns(
-            self.timeline, self.identities, self.first_installs, self.settings.min_days_away
+            self.timeline, self.identities, self._shared_firsts(), self.settings.min_days_away
         )
         return stage(eligible, "eligible_returns")
 
@@ -160,7 +176,7 @@ class Dataset:
     @cached_property
     def credited_links(self) -> DataFrame:
         """Each user's players as the report counts them."""
-        return returns.credited_links(self.identities, self.first_installs)
+        return returns.credited_links(self.identities, self._shared_firsts())
 
     @cached_property
     def credited_purchases(self) -> LinkedPurchases:

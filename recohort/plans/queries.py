@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recohort.functions.money import returns_doubles
 from recohort.plans import coverage, reinstalls, returns
 from recohort.plans.dataset import Dataset
 from recohort.settings import DEFAULTS, Settings
@@ -29,6 +30,7 @@ def first_installs(spark: SparkSession, folder: str, settings: Settings = DEFAUL
     return Dataset(spark, folder, settings).first_installs
 
 
+@returns_doubles
 def install_revenue(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each installer's revenue within every horizon of the install, and for life."""
     return Dataset(spark, folder, settings).install_revenue
@@ -46,6 +48,7 @@ def eligible_returns(spark: SparkSession, folder: str, settings: Settings = DEFA
     return Dataset(spark, folder, settings).eligible_returns
 
 
+@returns_doubles
 def reinstall_revenue(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each eligible return's revenue by horizon, cut off at the user's next return."""
     return Dataset(spark, folder, settings).reinstall_revenue
@@ -54,9 +57,11 @@ def reinstall_revenue(spark: SparkSession, folder: str, settings: Settings = DEF
 def episode_purchases(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The purchases in each episode of the timeline, for drilling into attributed revenue."""
     data = Dataset(spark, folder, settings)
+    data.purchases = data.raw_purchases
     return returns.episode_purchases(*data.together("staged_timeline", "linked_purchases"))
 
 
+@returns_doubles
 def attribution_ledger(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -24,16 +24,23 @@ from recohort.settings import DEFAULTS, DayRange
 from recohort.sources.schemas import RETURN_COLUMNS, USER, USER_DAY
 
 
+def filed_in_own_month(events: DataFrame) -> DataFrame:
+    return events.where(F.col("month") == month_start("install_date"))
+
+
 def backfill_events(events: DataFrame, apps: Sequence[str], days: DayRange) -> DataFrame:
     """The events that a load of those days sees: the ones filed under their own day's month."""
     in_months = filter_months(filter_apps(events, apps), days)
-    day = F.when(F.col("month") == month_start("install_date"), F.col("install_date"))
-    return in_months.where(days.holds(day))
+    return filed_in_own_month(in_months).where(days.holds(F.col("install_date")))
 
 
 def daily_activity(snapshots: DataFrame, apps: Sequence[str], days: DayRange) -> DataFrame:
+    return snapshot_activity(filter_apps(snapshots, apps), days)
+
+
+def snapshot_activity(snapshots: DataFrame, days: DayRange | None = None) -> DataFrame:
     """Users' last activity according to each midnight snapshot, keyed like a return of that day."""
-    return midnight_snapshots(filter_apps(snapshots, apps), days).select(
+    return midnight_snapshots(snapshots, days).select(
         "app_short",
         F.col("event_user").alias("user_id"),
         F.col("snapshot_date").alias("install_date"),
@@ -45,8 +52,10 @@ def join_activity_snapshot(returns: DataFrame, activity: DataFrame) -> DataFrame
     """Return records, with ``last_active`` from the snapshot of the return's own day.
 
     A return without a snapshot row is dropped, and one whose rows disagree is kept once per value.
+    ``returns`` must be distinct. Repeated snapshot rows go before they are shuffled, so the join
+    forms no pair that is not a row of the result.
     """
-    return splittable_join(returns, activity, USER_DAY).select(*RETURN_COLUMNS).distinct()
+    return returns.join(activity.distinct(), list(USER_DAY)).select(*RETURN_COLUMNS)
 
 
 def normal_reinstalls(

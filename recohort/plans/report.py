@@ -77,7 +77,7 @@ def with_first_return(entries: DataFrame) -> DataFrame:
     added = {"has_returned": F.count("return_number").over(same_user) > 0}
     for name, span in zip(MINUS_REVENUE, MINUS_SPANS, strict=True):
         earned = F.max(F.when(is_first, F.col(f"revenue_{span}"))).over(same_user)
-        added[name] = F.when(is_install(), earned).otherwise(0.0)
+        added[name] = F.when(is_install(), earned).otherwise(0)
     return entries.withColumns(added)
 
 

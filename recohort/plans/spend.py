@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recohort.functions.money import exact
 from recohort.operators.joins import splittable_join, stack
 from recohort.operators.ordered import asof_join
 from recohort.operators.periods import Period, period_join, period_totals
@@ -24,6 +25,10 @@ from recohort.sources.schemas import PLAYER, USER, USER_DAY
 from recohort.sources.scratch import stage
 
 
+def exact_amounts(purchases: DataFrame) -> DataFrame:
+    return purchases.withColumn("revenue_usd", exact(F.col("revenue_usd")))
+
+
 def player_spend(purchases: DataFrame) -> DataFrame:
     """Each player's ``purchase_rows`` in an app, and their sum as ``spend``."""
     players = purchases.groupBy(*PLAYER)
@@ -40,14 +45,14 @@ class LinkedPurchases:
 
     def __init__(self, links: DataFrame, purchases: DataFrame) -> None:
         sizes = stage(player_spend(purchases).drop("spend"), "player_sizes")
-        paying = stage(splittable_join(links, sizes, PLAYER), "paying_links")
+        paying = stage(links.join(sizes, list(PLAYER)), "paying_links")
         # A player's load is its purchases, and one more copy of them for each of its links.
         self._busy_players = HotKeys.find(stack([sizes, paying]), PLAYER, weight="purchase_rows")
         busy = self._busy_players.test
         self._busy_users = HotKeys.find(paying.where(~busy), USER, weight="purchase_rows")
 
         paying = paying.drop("purchase_rows")
-        self._at_users = splittable_join(purchases.where(~busy), paying.where(~busy), PLAYER)
+        self._ordinary = purchases.where(~busy), paying.where(~busy)
         self._at_players = purchases.where(busy)
         self._busy_links = paying.where(busy)
 
@@ -57,7 +62,7 @@ class LinkedPurchases:
         Here a user may have any number of episodes, if those with very many are given as ``hot``.
         """
         hot |= self._busy_users
-        parts = [period_join(episodes, self._at_users, USER, period, "created", hot)]
+        parts = [period_join(episodes, self._at_users(episodes), USER, period, "created", hot)]
         if self._busy_players:
             copies, hot = self._copied_to_players(episodes), HotKeys.every_key()
             parts.append(period_join(copies, self._at_players, PLAYER, period, "created", hot))
@@ -71,7 +76,7 @@ class LinkedPurchases:
         """
         spans, busy_user = _keyed(episodes), self._busy_users.test
         created, revenue, weight = F.col("created"), F.col("revenue_usd"), F.col("weight")
-        weighted = self._at_users.withColumn("revenue_usd", revenue * weight)
+        weighted = self._at_users(episodes).withColumn("revenue_usd", revenue * weight)
         read_off = partial(period_totals, periods=periods, at="created", amount="revenue_usd")
 
         reach = Period.around(periods.values())
@@ -91,7 +96,7 @@ class LinkedPurchases:
     def first_from(self, episodes: DataFrame, time: str, name: str) -> DataFrame:
         """The episodes with ``name``: the time of their first purchase at or after ``time``."""
         asking = _keyed(episodes).select(*USER, "episode", time)
-        sides = [(asking, self._at_users, USER, self._busy_users)]
+        sides = [(asking, self._at_users(episodes), USER, self._busy_users)]
         if self._busy_players:
             copies = self._copied_to_players(asking)
             sides.append((copies, self._at_players, PLAYER, HotKeys.every_key()))
@@ -101,6 +106,11 @@ class LinkedPurchases:
         )
         return _attach(episodes, found.groupBy("episode").agg(F.min("match.created").alias(name)))
 
+    def _at_users(self, episodes: DataFrame) -> DataFrame:
+        """Ordinary players' purchases, copied to those of their users who have an episode."""
+        purchases, links = self._ordinary
+        return purchases.join(links.join(episodes, list(USER), "semi"), list(PLAYER))
+
     def _copied_to_players(self, episodes: DataFrame) -> DataFrame:
         return stage(splittable_join(episodes, self._busy_links, USER), "copied_episodes")
 

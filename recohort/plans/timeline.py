@@ -119,10 +119,18 @@ def return_timeline(
     same day; the time up to the following episode belongs to none. With ``dedupe_first`` repeats go
     first, and a user's episodes follow each other without gaps.
     """
+    return close_open_ends(open_timeline(returns, dedupe_first), run_date)
+
+
+def close_open_ends(timeline: DataFrame, run_date: date | None) -> DataFrame:
+    return timeline.withColumn("switch_date", _ending_at("switch_date", run_date))
+
+
+def open_timeline(returns: DataFrame, dedupe_first: bool = False) -> DataFrame:
+    """The timeline for any run date: an episode that no return has ended has no ``switch_date``."""
     if dedupe_first:
         returns = first_per_group(returns, USER_DAY, _episode_order())
     else:
         returns = HotKeys.find(returns, USER).route(returns, hot=_thinned)
     episodes = _in_sequence(returns, USER).where("opens_day")
-    ended = episodes.withColumn("switch_date", _ending_at("next_time", run_date))
-    return ended.select(TIMELINE.names)
+    return episodes.withColumnRenamed("next_time", "switch_date").select(TIMELINE.names)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 
@@ -37,6 +37,10 @@ MASKED_CHANNELS = {"restricted": "Facebook Ads"}
 ABSENCE_EDGES = (30, 60, 90, 180)
 
 
+def today() -> date:
+    return datetime.now(UTC).date()
+
+
 @dataclass(frozen=True)
 class DayRange:
     """Calendar days from ``first`` through ``last``, both included."""

@@ -32,7 +32,7 @@ def absence_quantiles(timeline: DataFrame) -> DataFrame:
 
 def spend_quantiles(installs: DataFrame) -> DataFrame:
     """First-year spend of paying installers, per app and acquisition channel."""
-    spend = F.col("revenue_365")
+    spend = F.col("revenue_365").cast("double")
     channels = installs.where(spend > 0).groupBy("app_short", "media_source")
     return channels.agg(
         F.count("*").alias("payer_count"),

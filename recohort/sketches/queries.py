@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recohort.functions.money import returns_doubles
 from recohort.plans.dataset import Dataset
 from recohort.settings import DEFAULTS, Settings
 from recohort.sketches import distinct, frequent, quantiles
@@ -19,6 +20,7 @@ def approx_returning_users(
     return distinct.returning_users_by_period(summaries.read())
 
 
+@returns_doubles
 def approx_cohort_payers(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -40,6 +42,7 @@ def approx_absence_quantiles(
     return quantiles.absence_quantiles(Dataset(spark, folder, settings).timeline)
 
 
+@returns_doubles
 def approx_spend_quantiles(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Typed and bucketed tables in the session's catalog, for consumers that read by table name.
+"""Views, typed tables and bucketed tables in the catalog, for consumers that read by name.
 
 The tables are external and each one gets a new folder, so recreating a table only repoints its
 name and removes no files.
@@ -35,9 +35,27 @@ def temporary_name(spark: SparkSession, prefix: str) -> Iterator[str]:
     try:
         yield name
     finally:
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW":
+            spark.sql("DROP VIEW IDENTIFIER(:name)", args={"name": name})
         _release_name(spark, name)
 
 
+def point_view(spark: SparkSession, name: str, schema: StructType, folders: Sequence[str]) -> None:
+    """Make ``name`` a view of the Parquet files in the folders. An existing view switches at once."""
+
+    def quoted(text: str) -> str:
+        return "`" + text.replace("`", "``") + "`"
+
+    def columns(value: str) -> str:
+        typed = [(quoted(field.name), field.dataType.simpleString()) for field in schema]
+        return ", ".join(f"CAST({value or column} AS {kind}) AS {column}" for column, kind in typed)
+
+    scans = [f"SELECT {columns('')} FROM parquet.{quoted(folder)}" for folder in folders]
+    query = " UNION ALL ".join(scans) or f"SELECT {columns('NULL')} WHERE false"
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{verb} VIEW {'.'.join(map(quoted, name.split('.')))} AS {query}")
+
+
 def create_typed_table(
     spark: SparkSession,
     name: str,
@@ -63,9 +81,13 @@ def insert_by_position(rows: DataFrame, name: str) -> None:
 
 
 def write_bucketed(
-    rows: DataFrame, name: str, folder: str, key: str, buckets: int, sort_by: Sequence[str]
+    rows: DataFrame, name: str, folder: str, key: str, buckets: int | None, sort_by: Sequence[str]
 ) -> None:
-    """Recreate a table bucketed by ``key``, so that joins and groupings on it need no shuffle."""
+    """Recreate a table bucketed by ``key``, so that joins and groupings on it need no shuffle.
+
+    Without a number of ``buckets``, there is one for each shuffle partition of the session.
+    """
+    buckets = buckets or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     _release_name(rows.sparkSession, name)
     # With the rows of a bucket together, a task writes one file instead of one for every bucket.
     numbered = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))

@@ -17,6 +17,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path in a form that means the same in any session and working folder."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def is_file(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isFile()
 
@@ -27,6 +31,10 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from recohort.session import side_by_side
 from recohort.sources.files import Files
-from recohort.sources.schemas import INPUTS, TIME, require_columns
+from recohort.sources.schemas import INPUTS, INT, LONG, TIME, require_columns
 
 # The reinstall feeds by their short names.
 FEEDS = {
@@ -26,6 +27,9 @@ UPSTREAM_RETURNS = {
     "reengagements_direct": "re-engagement",
 }
 
+# Times are read as UTC, and Spark takes a number in a folder's name for 32 bits wide if it fits.
+_READ_AS = {TimestampType(): TIME, INT: LONG}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -33,19 +37,21 @@ class Inputs:
 
     spark: SparkSession
     folder: str
+    _unchecked: set[str] = field(default_factory=set, init=False, compare=False)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
         """A table under its declared schema."""
+        self._unchecked.add(name)
         return self.spark.read.schema(INPUTS[name]).parquet(self.path(name))
 
     def as_delivered(self, name: str) -> DataFrame:
-        """A table under the schema that its files have, with every time read as UTC."""
+        """A table under the schema that its files have, but for the types that read as others."""
         fields = [
-            StructField(field.name, TIME) if field.dataType == TimestampType() else field
-            for field in self.spark.read.parquet(self.path(name)).schema
+            StructField(column.name, _READ_AS.get(column.dataType, column.dataType))
+            for column in self.spark.read.parquet(self.path(name)).schema
         ]
         return self.spark.read.schema(StructType(fields)).parquet(self.path(name))
 
@@ -55,6 +61,18 @@ class Inputs:
         for name, table in zip(names, tables, strict=True):
             require_columns(name, table.schema, INPUTS[name])
 
+    def check_opened(self) -> None:
+        """Check the tables that were opened since the last call. Jobs do so before they publish."""
+        if names := sorted(self._unchecked):
+            self.check(*names)
+            self._unchecked.difference_update(names)
+
+    def fingerprint(self) -> int | None:
+        """A value that changes when any input file is added, removed or rewritten."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([self.path(name) for name in INPUTS])
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it, under its declared schema."""
         reader = self.spark.readStream.schema(INPUTS[name])

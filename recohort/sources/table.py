@@ -17,12 +17,13 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recohort.operators.joins import no_rows, splittable_join
 from recohort.operators.skew import rebalance
+from recohort.sources.catalog import point_view
 from recohort.sources.files import Files, OwnFolder
 from recohort.sources.schemas import require_columns
 from recohort.sources.scratch import scratch_path
@@ -30,8 +31,17 @@ from recohort.sources.scratch import scratch_path
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# In a table with a key, each stored row has the number of the version that wrote it.
+_WRITTEN = "_written"
+
+# With more loads than this, ``tidy`` merges some.
+MAX_LOADS = 8
+
 Notes = Mapping[str, str | int]
 
+# The load folders that this run has written and not yet freed, by path.
+_own_loads: dict[str, OwnFolder] = {}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -42,12 +52,14 @@ class Layout:
         derived_from: An SQL expression for that column, if it is not one of the table's own.
         cluster_by: Rows that agree on these columns go to one file, unless they overfill it.
         sort_by: The order of the rows within each file.
+        key: Appended rows supersede all earlier rows that agree with them on these columns.
     """
 
     partition: str | None = None
     derived_from: str | None = None
     cluster_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    key: Sequence[str] = ()
 
     def partition_value(self) -> Column:
         return F.expr(self.derived_from or self.partition)
@@ -87,6 +99,20 @@ class _Version:
         schema, layout = StructType.fromJson(values.pop("schema")), Layout(**values.pop("layout"))
         return cls(schema=schema, layout=layout, **values)
 
+    def loads(self) -> dict[str, list[str]]:
+        """The folders of each load, the oldest load first."""
+        loads: dict[str, list[str]] = {}
+        for folder in self.folders:
+            loads.setdefault(folder.partition("/")[0], []).append(folder)
+        return loads
+
+    def current_rows(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that no later write has superseded."""
+        if self.layout.key and len(self.loads()) > 1:
+            age = F.rank().over(Window.partitionBy(*self.layout.key).orderBy(F.desc(_WRITTEN)))
+            stored = stored.withColumn("_age", age).where("_age = 1")
+        return stored.select(self.schema.names)
+
     def folders_in(self, partitions: Collection[str]) -> list[str]:
         values = (unquote(folder.partition("/")[2].partition("=")[2]) for folder in self.folders)
         return [folder for folder, value in zip(self.folders, values) if value in partitions]
@@ -97,13 +123,16 @@ class Table:
 
     Each write may carry ``notes``, such as the number of the batch that it applies. They are
     published together with the rows, so after a stop they tell exactly what has been done.
+
+    A write under a ``name`` also shows the table in the catalog, as a view of its current files
+    that any SQL reader can use. All later writes keep that view current.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None) -> None:
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
-        self._own_loads: list[OwnFolder] = []
+        self._naming = {"name": name} if name else {}
         self._known_number = 0
 
     @classmethod
@@ -127,12 +156,22 @@ class Table:
         """The table as it is now, or only the partitions with the given values."""
         version = self._current()
         folders = version.folders if partitions is None else version.folders_in(partitions)
-        return self._scan(version, folders)
+        return version.current_rows(self._scan(version, folders))
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which the given rows belong."""
         version = self._current()
-        return self._scan(version, _touched(version, rows))
+        return version.current_rows(self._scan(version, _touched(version, rows)))
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``keys`` on its columns; nulls equal each other.
+
+        If the table has a key, these must be columns of it. No other stored row is sorted.
+        """
+        version = self._current()
+        stored = self._scan(version, _touched(version, keys))
+        found = splittable_join(stored, keys.distinct(), keys.columns, "semi", nulls_match=True)
+        return version.current_rows(found)
 
     def create(self, schema: StructType, layout: Layout = Layout()) -> None:
         """Publish an empty table, unless one exists."""
@@ -159,10 +198,28 @@ class Table:
         touched = _touched(version, keys)
         if touched:
             require_columns(self.path, version.schema, rows.schema)
-            stored = self._scan(version, touched)
+            stored = version.current_rows(self._scan(version, touched))
             kept = splittable_join(stored, keys.distinct(), keys.columns, "anti", nulls_match=True)
             rows = kept.unionByName(rows, allowMissingColumns=True)
-        self._add(replace(version, folders=sorted({*version.folders} - {*touched})), rows, notes)
+        self._add(_without(version, touched), rows, notes)
+
+    def tidy(self) -> None:
+        """Merge the latest loads if there are too many, leaving the table's rows as they are.
+
+        An older load joins in only if it is no larger than the newer ones together, so small
+        batches do not rewrite a large table.
+        """
+        version = self._current()
+        loads = list(version.loads().values())
+        if len(loads) <= MAX_LOADS:
+            return
+        sizes = [sum(self._files.size(f"{self.path}/{name}") for name in load) for load in loads]
+        first = MAX_LOADS - 1
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        merged = [folder for load in loads[first:] for folder in load]
+        rows = version.current_rows(self._scan(version, merged))
+        self._add(_without(version, merged), rows, None)
 
     def annotate(self, notes: Notes) -> None:
         """Publish notes without changing any row."""
@@ -173,37 +230,41 @@ class Table:
         """Load folders that none of the latest versions reads: replaced, or never published."""
         numbers = range(self._latest_number(), 0, -1)[:keep_versions]
         versions = [self._version(number) for number in numbers]
-        used = {folder.partition("/")[0] for version in versions for folder in version.folders}
+        used = {load for version in versions for load in version.loads()}
         loads = [name for name in self._files.names(self.path) if name.startswith("load=")]
         return [f"{self.path}/{name}" for name in loads if name not in used]
 
     def free_replaced(self, keep_versions: int = 1) -> None:
-        """Remove the unused folders that this object wrote.
+        """Remove the unused folders that this run wrote.
 
         Folders of earlier runs are never removed. ``unused_folders`` lists them for whoever owns
         the retention of the storage.
         """
-        unused = set(self.unused_folders(keep_versions))
-        for load in [load for load in self._own_loads if load.path in unused]:
-            load.remove()
-            self._own_loads.remove(load)
+        for path in self.unused_folders(keep_versions):
+            if load := _own_loads.pop(path, None):
+                load.remove()
 
     def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+        schema = StructType([*version.schema])
+        if version.layout.key:
+            schema.add(_WRITTEN, "integer")
         if not folders:
-            return no_rows(self.spark, version.schema)
-        reader = self.spark.read.schema(version.schema).option("basePath", self.path)
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.parquet(*paths).select(version.schema.names)
+        return reader.parquet(*paths).select(schema.names)
 
     def _add(self, base: _Version, rows: DataFrame, notes: Notes | None) -> None:
         require_columns(self.path, base.schema, rows.schema)
+        if base.layout.key:
+            rows = rows.withColumn(_WRITTEN, F.lit(base.number + 1))
         load = self._files.new_folder(self.path, "load=")
         try:
             base.layout.write(rows, load.path)
         except Exception:
             load.remove()
             raise
-        self._own_loads.append(load)
+        _own_loads[load.path] = load
         folders = [*base.folders, *self._data_folders(load, base.layout)]
         self._publish(replace(base, folders=folders, notes={**base.notes, **(notes or {})}))
 
@@ -214,8 +275,14 @@ class Table:
         return [f"{name}/{part}" for part in self._files.names(load.path) if "=" in part]
 
     def _publish(self, changed: _Version) -> None:
-        version = replace(changed, number=changed.number + 1)
+        version = replace(changed, number=changed.number + 1, notes=changed.notes | self._naming)
+        name, layout = version.notes.get("name"), version.layout
+        if name and (layout.key or layout.partition and not layout.derived_from):
+            raise ValueError("A table with a name needs files that hold whole and current rows only")
         self._files.create_text(self._version_path(version.number), version.to_json())
+        if name:
+            folders = [self._files.qualified(f"{self.path}/{each}") for each in version.folders]
+            point_view(self.spark, name, version.schema, folders)
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
@@ -239,5 +306,9 @@ class Table:
         return self._version(number) if number else _Version()
 
 
+def _without(version: _Version, folders: Collection[str]) -> _Version:
+    return replace(version, folders=[name for name in version.folders if name not in folders])
+
+
 def _touched(version: _Version, keys: DataFrame) -> list[str]:
     return version.folders_in(version.layout.partitions_of(keys)) if version.folders else []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recohort.functions.money import returns_doubles
 from recohort.operators.groups import summarize_users
 from recohort.plans import coverage, report
 from recohort.plans.dataset import Dataset
@@ -14,6 +15,7 @@ from recohort.sources.schemas import REPORT_GROUP, REVENUE
 *_HORIZON_REVENUE, _ALL_REVENUE = REVENUE
 
 
+@returns_doubles
 def sum_lifetime_revenue(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -22,6 +24,7 @@ def sum_lifetime_revenue(
     return data.install_revenue.select("app_short", "user_id", _ALL_REVENUE)
 
 
+@returns_doubles
 def sum_install_horizons(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -35,6 +38,7 @@ def _return_revenue(data: Dataset, *names: str) -> DataFrame:
     return totals.select("app_short", "user_id", "install_date", *names)
 
 
+@returns_doubles
 def sum_return_horizons(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -42,6 +46,7 @@ def sum_return_horizons(
     return _return_revenue(Dataset(spark, folder, settings), *_HORIZON_REVENUE)
 
 
+@returns_doubles
 def sum_episode_revenue(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -66,6 +71,7 @@ def count_payers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
     return _per_report_group(Dataset(spark, folder, settings), users=tests)
 
 
+@returns_doubles
 def sum_zero_filled(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten revenue columns per report group, with null read as 0."""
     sums = {name: name for name in report.LEDGER_AMOUNTS}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recohort.functions.money import returns_doubles
 from recohort.plans import events, installs, links, report, returns, timeline
 from recohort.plans.dataset import Dataset
 from recohort.settings import DEFAULTS, Settings
@@ -77,6 +78,7 @@ def union_return_types(
     return Dataset(spark, folder, settings).returns
 
 
+@returns_doubles
 def union_ledger_branches(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recohort.functions.money import returns_doubles
 from recohort.operators.joins import splittable_join
 from recohort.plans import installs, links, reinstalls, report, returns
 from recohort.plans.dataset import Dataset
@@ -24,6 +25,7 @@ def join_activity_snapshot(
     data, scope = Dataset(spark, folder, settings), (settings.apps, settings.backfill_days)
     activity = reinstalls.daily_activity(data.snapshots, *scope)
     events = reinstalls.backfill_events(data.events, *scope)
+    events = events.drop("feed", "traffic", "event_time", "month").distinct()
     return reinstalls.join_activity_snapshot(events, activity)
 
 
@@ -40,6 +42,7 @@ def join_identity(spark: SparkSession, folder: str, settings: Settings = DEFAULT
     return links.join_identity(_lost_candidates(data), all_links, match_app=False)
 
 
+@returns_doubles
 def left_join_purchases(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -57,12 +60,14 @@ def left_join_first_install(
     return returns.left_join_first_install(data.timeline, data.first_installs)
 
 
+@returns_doubles
 def join_fallback_key(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The spend that each user's returns draw on: by first install's player, or else by link."""
     data = Dataset(spark, folder, settings)
     return splittable_join(data.credited_links, player_spend(data.purchases), PLAYER, "left")
 
 
+@returns_doubles
 def left_join_first_return(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -89,6 +94,7 @@ def anti_join_known_users(
     return reinstalls.anti_join_known_users(links.link_rows(data.identities), data.users)
 
 
+@returns_doubles
 def join_purchases_to_episodes(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -31,7 +31,7 @@ def cast_timestamp(spark: SparkSession, folder: str, settings: Settings = DEFAUL
 def cast_date(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each purchase with its calendar day."""
     data = Dataset(spark, folder, settings)
-    return data.purchases.withColumn("purchase_date", times.day_of("created"))
+    return data.raw_purchases.withColumn("purchase_date", times.day_of("created"))
 
 
 def days_between(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -78,7 +78,7 @@ def day_to_epoch(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 
 def first_non_null(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each purchase with the amount that it adds to a total, which is 0 if it has none."""
-    return Dataset(spark, folder, settings).purchases.withColumn("amount", or_zero("revenue_usd"))
+    return Dataset(spark, folder, settings).raw_purchases.withColumn("amount", or_zero("revenue_usd"))
 
 
 def inactivity_bucket(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from recohort.jobs import rewrites, slices
-from recohort.jobs.layouts import BUCKETS, BY_USER
+from recohort.jobs.layouts import BY_USER
 from recohort.plans.coverage import planned_slices
 from recohort.plans.dataset import Dataset
 from recohort.plans.events import filter_months
@@ -75,7 +75,7 @@ def write_clustered(spark: SparkSession, folder: str, settings: Settings = DEFAU
     data = Dataset(spark, folder, settings)
     rows, path = data.inputs.table("hidden_reinstalls"), scratch_path(spark, "hidden")
     with catalog.temporary_name(spark, "hidden") as name:
-        catalog.write_bucketed(rows, name, path, "user_id", BUCKETS, BY_USER.sort_by)
+        catalog.write_bucketed(rows, name, path, "user_id", buckets=None, sort_by=BY_USER.sort_by)
         return spark.table(name)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recohort.functions.times import from_epoch_millis, from_epoch_seconds
 from recohort.jobs.batches import apply_once
-from recohort.jobs.layouts import bucketed
+from recohort.jobs.layouts import keyed
 from recohort.jobs.merges import combine
 from recohort.plans.snapshots import user_snapshots
 from recohort.sources.schemas import USER
@@ -32,7 +32,7 @@ class LatestActivity(StreamJob):
         )
 
     def prepare(self, nothing: DataFrame) -> None:
-        self.table.create(nothing.schema, bucketed("user_id"))
+        self.table.create(nothing.schema, keyed(*USER))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         table = self.table

@@ -11,7 +11,7 @@ from recohort.functions.labels import unmask_channel
 from recohort.functions.times import month_start, parse_time
 from recohort.jobs.batches import apply_once, last_batch
 from recohort.jobs.intake import feed_fault
-from recohort.jobs.layouts import BY_SLICE, by_month
+from recohort.jobs.layouts import BY_SLICE, by_month, keyed
 from recohort.jobs.live_timeline import LiveTimeline
 from recohort.jobs.merges import accumulate, not_yet_stored
 from recohort.jobs.slices import merge_events
@@ -108,7 +108,8 @@ class DailyReturns(StreamJob):
         )
 
     def prepare(self, nothing: DataFrame) -> None:
-        self.table.create(self._increments(nothing, self._users(nothing)).schema)
+        counts = self._increments(nothing, self._users(nothing))
+        self.table.create(counts.schema, keyed(*self._GROUP))
         self.counted.create(self._users(nothing).schema, by_month("return_date"))
 
     def merge(self, rows: DataFrame, batch: int) -> None:

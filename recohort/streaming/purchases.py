@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recohort.functions.money import total
+from recohort.functions.money import EXACT_SUM, total
 from recohort.functions.times import day_of, midnight, month_start, parse_time
 from recohort.jobs.batches import apply_once
-from recohort.jobs.layouts import bucketed, by_month
+from recohort.jobs.layouts import by_month, keyed
 from recohort.jobs.merges import accumulate, combine, not_yet_stored
-from recohort.operators.joins import known, splittable_join, stack
+from recohort.operators.joins import known, stack
 from recohort.operators.periods import Period
 from recohort.operators.skew import HotKeys
 from recohort.plans.installs import INSTALL, install_revenue
+from recohort.plans.links import distinct_links, link_rows
 from recohort.plans.report import payer_tests
-from recohort.plans.spend import LinkedPurchases
+from recohort.plans.spend import LinkedPurchases, exact_amounts
 from recohort.sources.schemas import PLAYER, REVENUE, USER
 from recohort.sources.scratch import stage
 from recohort.sources.table import Notes, Table
@@ -27,6 +29,9 @@ from recohort.streaming.job import StreamJob
 SPELL_GAP = timedelta(days=30)
 MATCH_DAYS = 7
 
+_INSTALLER = tuple(dict.fromkeys([*USER, *INSTALL]))
+_COHORT = ("app_short", "install_month")
+
 
 def cohort_totals(installers: DataFrame) -> DataFrame:
     """Installs, payers and revenue per app and month, from one row per installer."""
@@ -41,11 +46,17 @@ def cohort_totals(installers: DataFrame) -> DataFrame:
     )
 
 
+def _difference(rows: DataFrame, less: DataFrame, keys: Sequence[str]) -> DataFrame:
+    measures = rows.drop(*keys).columns
+    terms = stack([rows, less.withColumns({name: -F.col(name) for name in measures})])
+    return terms.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
+
+
 class InstallRevenue(StreamJob):
     """Install cohorts' payers and revenue by horizon.
 
-    A refund can take a payer away, so ``spenders`` keeps the revenue of each installer who has any,
-    and the cohorts that a batch touches are counted again from it.
+    A refund can take a payer away, so ``spenders`` keeps the revenue of each installer who has any.
+    A cohort moves by the difference between its spenders in the batch, before and after it.
     """
 
     @cached_property
@@ -53,31 +64,27 @@ class InstallRevenue(StreamJob):
         return self._open("spenders")
 
     def source(self) -> DataFrame:
-        return self._stream("purchases")
+        return exact_amounts(self._stream("purchases"))
 
     def prepare(self, nothing: DataFrame) -> None:
         installers = install_revenue(self.data.install_players, nothing)
-        self.spenders.create(installers.schema)
+        self.spenders.create(installers.schema, keyed(*_INSTALLER))
         if not self.table.exists():
-            self.table.overwrite(cohort_totals(installers))
+            self.table.overwrite(cohort_totals(installers), keyed(*_COHORT))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        spent = install_revenue(self.data.install_players, rows).where(known("revenue_all"))
-        spent = stage(spent, "spent")
+        players = self.data.install_players.join(rows.select(*PLAYER).distinct(), [*PLAYER], "semi")
+        spent = stage(install_revenue(players, rows).where(known("revenue_all")), "spent")
 
         def recount(notes: Notes) -> None:
-            cohort = ["app_short", "install_month"]
-            month = month_start("install_date").alias("install_month")
-            changed = spent.select("app_short", month).distinct()
-            spenders = self.spenders.read().select("*", month)
-            affected = splittable_join(spenders, changed, cohort, "semi")
-            totals = cohort_totals(affected).drop("installs")
-            sizes = self.table.read().select(*cohort, "installs")
-            self.table.upsert(sizes.join(totals, cohort), changed, notes)
+            after = stage(self.spenders.matching(spent.select(*_INSTALLER)), "spenders")
+            before = _difference(after, spent, _INSTALLER)
+            moved = _difference(cohort_totals(after), cohort_totals(before), _COHORT)
+            accumulate(self.table, moved, _COHORT, notes)
 
         apply_once(
             batch,
-            (self.spenders, lambda notes: accumulate(self.spenders, spent, INSTALL, notes)),
+            (self.spenders, lambda notes: accumulate(self.spenders, spent, _INSTALLER, notes)),
             (self.table, recount),
         )
 
@@ -85,8 +92,8 @@ class InstallRevenue(StreamJob):
 class ReturnPurchases(StreamJob):
     """Each paid reinstall matched with its players' purchases of the first week.
 
-    Both sides are stored by month. A batch is matched together with the stored months that it can
-    reach, and a pair is kept in the batch in which the later of its two rows arrives.
+    Both sides are stored by month. New returns meet all purchases of their players, and new
+    purchases meet the stored returns of their users, so no pair is ever formed twice.
     """
 
     _RETURN = ("app_short", "user_id", "install_time", "media_source")
@@ -130,14 +137,24 @@ class ReturnPurchases(StreamJob):
 
         weeks_after = week_bounds(returns, "install_time", MATCH_DAYS).toDF("created")
         weeks_before = week_bounds(purchases, "created", -MATCH_DAYS).toDF("install_time")
-        old_purchases = self.purchases.near(weeks_after)
-        old_returns = self.returns.near(weeks_before)
-        all_purchases = stack([purchases.withColumn("new_purchase", F.lit(True)), old_purchases])
-        all_returns = stack([returns.withColumn("new_return", F.lit(True)), old_returns])
         first_week = Period.following("install_time", MATCH_DAYS)
-        linked = LinkedPurchases(self.data.links, all_purchases)
-        pairs = linked.within(all_returns, first_week, HotKeys.find(all_returns, USER))
-        return pairs.where("new_purchase OR new_return").select(*self._MATCH)
+        links = link_rows(self.data.identities)
+
+        def of(rows: DataFrame, owners: DataFrame, key: Sequence[str]) -> DataFrame:
+            return rows.join(owners.select(*key).distinct(), list(key), "semi")
+
+        def pairs(returns: DataFrame, purchases: DataFrame, links: DataFrame) -> DataFrame:
+            links = stage(distinct_links(links), "links")
+            returns = of(returns, links, USER)
+            linked = LinkedPurchases(links, of(purchases, links, PLAYER))
+            return linked.within(returns, first_week, HotKeys.find(returns, USER))
+
+        all_purchases = stack([purchases, self.purchases.near(weeks_after)])
+        found = [pairs(returns, all_purchases, of(links, returns, USER))]
+        if not self.returns.is_empty():
+            old_returns = self.returns.near(weeks_before)
+            found.append(pairs(old_returns, purchases, of(links, purchases, PLAYER)))
+        return stack(found).select(*self._MATCH)
 
 
 def merge_spells(spells: DataFrame) -> DataFrame:
@@ -164,18 +181,18 @@ class SpendingSpells(StreamJob):
     """Each player's spells of paying, separated by over 30 days. A late purchase may join two."""
 
     def source(self) -> DataFrame:
-        purchases = self._stream("purchases")
+        purchases = exact_amounts(self._stream("purchases"))
         return purchases.where(known(*PLAYER, "created") & (F.col("revenue_usd") > 0)).select(
             "app_short",
             "player_id",
             F.col("created").alias("spell_start"),
             F.col("created").alias("spell_end"),
             F.lit(1).cast("long").alias("purchase_rows"),
-            F.col("revenue_usd").alias("revenue"),
+            F.col("revenue_usd").cast(EXACT_SUM).alias("revenue"),
         )
 
     def prepare(self, nothing: DataFrame) -> None:
-        self.table.create(nothing.schema, bucketed("player_id"))
+        self.table.create(nothing.schema, keyed(*PLAYER))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         table = self.table

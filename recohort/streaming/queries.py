@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recohort.functions.money import returns_doubles
 from recohort.plans.dataset import Dataset
 from recohort.settings import DEFAULTS, Settings
 from recohort.sources.scratch import scratch_path
@@ -50,6 +51,7 @@ def stream_latest_activity(
     return _catch_up(activity.LatestActivity, Dataset(spark, folder, settings))
 
 
+@returns_doubles
 def stream_install_revenue(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -64,6 +66,7 @@ def stream_return_purchases(
     return _catch_up(purchases.ReturnPurchases, Dataset(spark, folder, settings))
 
 
+@returns_doubles
 def stream_spending_spells(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

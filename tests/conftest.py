@@ -37,6 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,6 +52,11 @@ def medium(samples) -> str:
     return str(samples / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large(samples) -> str:
+    return str(samples / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("odd"), awkward.tables(seed=1))

@@ -18,7 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from recohort import plain_sql
+from recohort.functions.money import as_doubles
 from recohort.operators.skew import HOT_KEY_SETTING
+from recohort.sources import table as stored_tables
 from recohort.sources.schemas import INPUTS
 from recohort.sources.table import Table
 
@@ -55,8 +57,25 @@ def write_inputs(
     return str(folder)
 
 
+def returning_users(count: int, day: str = "2022-06-01") -> dict[str, Rows]:
+    """Tables in which each of so many users installs, and on the given day comes back and pays."""
+    back, installed = at(day), at("2022-01-01")
+    ids = [(f"u{number}", f"p{number}") for number in range(count)]
+    event = ("US", str(back), str(back), "vungle_int", back.date().replace(day=1))
+    record = (back.date(), back, "US", "organic", installed)
+    return {
+        "partners": [(1, "organic")],
+        "users": [("g0_as", user, player, installed, "US", 1) for user, player in ids],
+        "identities": [(user, "g0_as", player) for user, player in ids],
+        "hidden_reinstalls": [("g0_as", user, *record) for user, _ in ids],
+        "paid_reinstalls": [("g0_as", user, *event) for user, _ in ids],
+        "activity_snapshots": [("g0_as", user, 0, epoch_seconds(back) + 3600) for user, _ in ids],
+        "purchases": [("g0_as", player, back, 1.0) for _, player in ids],
+    }
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
-    return [tuple(row) for row in result.collect()]
+    return [tuple(row) for row in as_doubles(result).collect()]
 
 
 def physical_plan(result: DataFrame) -> str:
@@ -102,14 +121,17 @@ def assert_same_rows(found: DataFrame | Rows, expected: DataFrame | Rows) -> Non
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> int:
+    """Compare the columns and rows, and return the number of rows."""
     expected = run_sql(folder, sql)
     assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert_same_rows(result, rows)
+    return len(rows)
 
 
-def assert_matches_definition(result: DataFrame, folder: str, name: str) -> None:
-    assert_matches_sql(result, folder, plain_sql.statement(name))
+def assert_matches_definition(result: DataFrame, folder: str, name: str) -> int:
+    return assert_matches_sql(result, folder, plain_sql.statement(name))
 
 
 @contextmanager
@@ -143,6 +165,11 @@ def stop_before_publishing(table: Table) -> Iterator[None]:
         yield
 
 
+def start_a_new_run() -> None:
+    """Forget which folders this run wrote, as the next process would."""
+    stored_tables._own_loads.clear()
+
+
 def selected(request, parameter: str) -> list:
     """The values of a parameter among the tests of this module that are going to run."""
     items = [item for item in request.session.items if item.path == request.path]

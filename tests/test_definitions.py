@@ -24,7 +24,10 @@ def comparisons(request, spark, pool):
     folder = request.getfixturevalue(request.param)
 
     def compare(name):
-        assert_matches_definition(QUERIES[name](spark, folder), folder, name)
+        result = QUERIES[name](spark, folder)
+        assert "decimal" not in result.schema.simpleString()
+        rows = assert_matches_definition(result, folder, name)
+        assert rows or request.param == "small", "two empty results prove nothing"
 
     with hot_above(spark, HOT_KEY_ROWS[request.param]):
         started = {name: pool.submit(compare, name) for name in selected(request, "name")}

@@ -19,14 +19,18 @@ from recohort.plans.coverage import planned_slices
 from recohort.plans.dataset import Dataset
 from recohort.plans.report import LEDGER_AMOUNTS
 from recohort.settings import DEFAULTS, DayRange, Settings
+from recohort.sources.inputs import FEEDS
 from recohort.sources.registry import UnknownApp
 from recohort.sources.schemas import RETURN_RECORD, SchemaMismatch
 from recohort.sources.table import Layout, Table
+from tests import awkward
 from tests.support import (
     Stopped,
     assert_matches_definition,
     assert_same_rows,
+    at,
     configured,
+    epoch_seconds,
     frame,
     rows_of,
     stop_before_publishing,
@@ -117,6 +121,30 @@ def test_repair_touches_no_file_and_needs_a_plan_to_see_a_whole_missing_day(data
     assert stored_files < set(table.read().inputFiles())
 
 
+def test_gaps_two_years_apart_read_only_their_own_partitions(spark, data, table, normal, tmp_path):
+    days = date(2021, 3, 13), date(2023, 3, 13)
+    hours = [epoch_seconds(at(str(day))) for day in days]
+    needed = {f"month={day.replace(day=1)}" for day in days} | {f"hour={hour}" for hour in hours}
+    for name in (*FEEDS.values(), "activity_snapshots"):
+        rows, folder = data.inputs.table(name), tmp_path / f"{name}.parquet"
+        rows.write.partitionBy(rows.columns[-1]).parquet(str(folder))
+        # Damaged on purpose, so that reading any other partition fails. The first gives the schema.
+        for file in sorted(folder.glob("*/*.parquet"))[1:]:
+            if file.parent.name not in needed:
+                file.write_bytes(b"not Parquet")
+    gaps = frame(spark, [("g0_as", day) for day in days], "app_short string, install_date date")
+    expected = [row for row in normal if row[0] == "g0_as" and row[2] in days]
+    assert {row[2] for row in expected} == set(days)
+
+    partitioned = Dataset(spark, str(tmp_path))
+    fill(table, [])
+    slices.repair_missing_slices(partitioned, table, gaps)
+    assert_same_rows(table.read(), expected)
+    fill(table, [])
+    slices.merge_events(partitioned, table, data.events.join(gaps, gaps.columns, "semi"))
+    assert_same_rows(table.read(), expected)
+
+
 def test_merging_events_displaces_later_winners_and_can_be_repeated(data, table, normal):
     is_morning = F.hour("install_time") < 12
     slices.merge_events(data, table, data.events.where(~is_morning))
@@ -133,7 +161,7 @@ def test_an_interrupted_rewrite_loses_nothing_and_a_rerun_finishes_it(table, nor
         rewrites.add_switch_dates(table, DEFAULTS.run_date)
     assert_same_rows(table.read(), normal)
     for _ in range(2):
-        rewrites.add_switch_dates(table, DEFAULTS.run_date)
+        rewrites.add_switch_dates(Table(table.spark, table.path), DEFAULTS.run_date)
     assert_matches_definition(table.read(), odd, "reinstall_intervals")
     assert len(list(Path(table.path).glob("load=*"))) == 1
 
@@ -209,7 +237,8 @@ def test_a_restated_report_equals_a_rebuilt_one_across_a_stop(spark, odd, tmp_pa
     assert_matches_definition(builds.read_report(restarted.report), odd, "cohort_report")
 
 
-def test_a_refresh_reports_the_failed_stage_and_resumes_there(spark, odd, tmp_path):
+def test_a_refresh_resumes_at_the_failed_stage_and_starts_over_for_new_files(spark, tmp_path):
+    odd = write_inputs(tmp_path / "in", awkward.tables(1))
     refresh = Refresh(spark, odd, str(tmp_path))
     with stop_before_publishing(refresh.lost), pytest.raises(StageFailed) as failure:
         refresh.run()
@@ -219,12 +248,17 @@ def test_a_refresh_reports_the_failed_stage_and_resumes_there(spark, odd, tmp_pa
     restarted = Refresh(spark, odd, str(tmp_path))
     assert restarted.run() == ["lost reinstalls", "timeline", "report"]
     assert restarted.run() == []
+    direct = rows_of(restarted.reengagements.read().drop("switch_date"))
+    as_stored = write_inputs(tmp_path / "stored", awkward.tables(1) | {"reengagements_direct": direct})
     for name, stored in restarted.tables.items():
-        assert_matches_definition(stored.read(), odd, name)
+        assert_matches_definition(stored.read(), as_stored, name)
 
     relabelled = Refresh(spark, odd, str(tmp_path), label="again")
     with stop_before_publishing(relabelled.normal), pytest.raises(StageFailed, match="backfill"):
         relabelled.run()
+    write_inputs(tmp_path / "in", awkward.tables(2), part=1, only=["purchases"])
+    with stop_before_publishing(restarted.normal), pytest.raises(StageFailed, match="backfill"):
+        restarted.run()
 
 
 def test_a_refresh_checks_its_apps_before_it_writes(spark, odd, tmp_path):

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from recohort.operators import skew
+from recohort.functions.money import exact
 from recohort.operators.graph import connected_components, nearest_sources
 from recohort.operators.joins import label_changes
 from recohort.operators.ordered import SUM, asof_join, running, with_next
@@ -47,7 +47,7 @@ def hot(request, spark):
     return {"no key": HotKeys(), "one key": one, "every key": HotKeys.every_key()}[request.param]
 
 
-def test_hot_keys_are_the_largest_of_those_above_the_limit(spark, monkeypatch):
+def test_hot_keys_are_all_those_above_the_limit(spark):
     counted = [("a", 1)] * 3 + [(None, 1)] * 3 + [("b", 5), ("c", 1)]
     rows = frame(spark, counted, "key string, n int")
 
@@ -59,8 +59,8 @@ def test_hot_keys_are_the_largest_of_those_above_the_limit(spark, monkeypatch):
     with hot_above(spark, 2):
         assert found() == {"a", None}
         assert found(weight="n") == {"a", "b", None}
-        monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
-        assert found(weight="n") == {"b"}
+        many = spark.range(60_000).select((F.col("id") % 20_000).alias("key"))
+        assert many.where(HotKeys.find(many, ["key"]).test).count() == 60_000
 
 
 def test_with_next(spark, hot):
@@ -110,7 +110,8 @@ def test_period_join(spark, hot):
 
 def totals(spark, left, right):
     amounts = "key string, time timestamp_ntz, amount double"
-    sides = frame(spark, left, SPANS), frame(spark, right, amounts)
+    amounts = frame(spark, right, amounts).withColumn("amount", exact(F.col("amount")))
+    sides = frame(spark, left, SPANS), amounts
     periods = {"total": Period(F.col("start"), F.col("end"))}
     return dict(rows_of(period_totals(*sides, ["key"], periods, "time", "amount", ["span"])))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from recohort.operators.joins import splittable_join
 from recohort.operators.ordered import SUM, running, with_next
 from recohort.operators.periods import Period, period_join
 from recohort.operators.skew import HotKeys
+from recohort.plans import dataset
 from recohort.plans.dataset import Dataset
 from recohort.plans.timeline import return_timeline, upstream_returns
 from recohort.settings import DEFAULTS
@@ -95,3 +97,18 @@ def test_a_timeline_without_hot_users_takes_one_shuffle(spark, small):
 def test_the_report_stays_in_the_jvm_and_copies_no_row_per_distinct_count(spark, small):
     plan = physical_plan(Dataset(spark, small).report)
     assert not re.search("Python|Expand|Cartesian|NestedLoop", plan)
+
+
+def test_snapshots_lose_their_repeats_before_they_are_shuffled(spark, small):
+    with configured(spark, SCALED_DOWN):
+        plan = physical_plan(Dataset(spark, small).normal)
+    assert re.search(r"Exchange.*\n.*HashAggregate.*last_active.*\n.*Project", plan)
+    assert plan.count("Exchange") == 3
+
+
+def test_first_installs_are_computed_once_for_returns_and_links(spark, small):
+    with mock.patch.object(dataset, "stage", wraps=stage) as staging:
+        data = Dataset(spark, small)
+        data.together("eligible_returns", "credited_links")
+    assert [call.args[1] for call in staging.call_args_list].count("first_installs") == 1
+    assert not any("users.parquet" in file for file in data.credited_links.inputFiles())

@@ -24,6 +24,7 @@ from tests.support import (
     frame,
     physical_plan,
     rows_of,
+    start_a_new_run,
     stop_before_publishing,
 )
 
@@ -85,8 +86,9 @@ def test_only_folders_of_the_same_run_are_ever_removed(spark, table):
     bystander = Path(table.path) / "notes.txt"
     bystander.write_text("not the table's")
     (first_load,) = Path(table.path).glob("load=*")
-    later_run = Table(spark, table.path)
+    start_a_new_run()
     for _ in range(2):
+        later_run = Table(spark, table.path)
         later_run.overwrite(later_run.read())
     later_run.free_replaced()
     assert later_run.unused_folders() == [str(first_load)]

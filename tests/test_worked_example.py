@@ -8,6 +8,7 @@ import pytest
 
 from recohort.plans.dataset import Dataset
 from recohort.plans.timeline import return_intervals
+from recohort.queries import all_queries
 from recohort.settings import Settings
 from tests.support import assert_same_rows, at, epoch_seconds, write_inputs
 
@@ -115,6 +116,55 @@ def test_report(three_users):
     assert_same_rows(three_users.report, expected)
 
 
+def result(data, name):
+    return all_queries()[name](data.spark, data.inputs.folder, data.settings).drop("app_short")
+
+
+def test_reconciliation(three_users):
+    # Rows, booked, install only, return only, both, neither, and the two credits.
+    months = {
+        1: (2, 3, 3, 0, 0, 0, 3, 0),
+        3: (2, 12, 4, 0, 8, 0, 12, 8),
+        5: (1, 32, 0, 32, 0, 0, 0, 32),
+        6: (2, 192, 128, 0, 64, 0, 192, 64),
+        7: (1, 16, 0, 0, 16, 0, 16, 32),
+    }
+    expected = [(date(2021, n, 1), rows, *map(float, sums)) for n, (rows, *sums) in months.items()]
+    assert_same_rows(result(three_users, "revenue_reconciliation"), expected)
+
+
+def test_survival(three_users):
+    # u1 is back after 59 days. No feed reports u3, who is watched until 2023-10-31.
+    expected = [(59, 2, 1, 0, 0.5), (1002, 1, 0, 1, 0.5)]
+    assert_same_rows(result(three_users, "return_survival"), expected)
+
+
+def test_value_curves(three_users):
+    curves = result(three_users, "cohort_ltv_curve")
+    paid = [(1, 0, 3.0, 3.0), (1, 2, 12.0, 15.0), (1, 6, 16.0, 31.0), (2, 4, 192.0, 192.0)]
+    expected = [(date(2021, n, 1), age, 1, 1, spent, total, total) for n, age, spent, total in paid]
+    assert_same_rows(curves.where("revenue != 0"), expected)
+    assert curves.count() == 34 + 33
+
+
+def test_comebacks(three_users):
+    expected = [("u1", day("07-01"), day("01-20 12:00"), day("03-25 12:00"), 64, True)]
+    assert_same_rows(result(three_users, "snapshot_comebacks"), expected)
+
+
+def test_timeline_audit(three_users):
+    counts = [("normal", 2, 1), ("lost", 1, 1), ("hidden", 1, 0), ("re-engagement", 1, 1)]
+    expected = [(kind, episodes, 0, still_open, 0, 0, 0, 0) for kind, episodes, still_open in counts]
+    assert_same_rows(result(three_users, "timeline_audit"), expected)
+
+
+def test_retention(three_users):
+    # The snapshot of July shows that u1 played until 15 days after the return in March.
+    observed = result(three_users, "return_retention").where("observed_1 > 0")
+    expected = (date(2021, 3, 1), "Facebook Ads", "30-59", 1, 1, 1, 1.0, 1, 1, 1.0, 1, 0, 0.0)
+    assert_same_rows(observed, [expected])
+
+
 @pytest.fixture(scope="module")
 def edges(spark, tmp_path_factory):
     """One user per edge case; the tests below say what each one is about."""
