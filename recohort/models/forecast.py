@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from recohort.functions.money import or_zero
@@ -14,9 +12,10 @@ from recohort.settings import DayRange
 from recohort.sources.schemas import SLICE
 from recohort.sources.scratch import stage
 
-_HISTORY = timedelta(weeks=26)
-# A shorter history than this gives a level but no trend.
-_DAYS_FOR_TREND = 56
+# A day counts half as much as one that is this many days more recent.
+_HALF_LIFE = 60
+# The slope is drawn toward 0 as much as eight flat weeks would draw it, which tames short histories.
+_SLOPE_PRIOR = 56**3 / 12
 # Each weekday starts with this many notional users, which keeps a quiet app's factors near 1.
 _WEEKDAY_PRIOR = 20
 
@@ -24,28 +23,31 @@ _WEEKDAY_PRIOR = 20
 def forecast_daily_returns(events: DataFrame, days: DayRange) -> DataFrame:
     """For each app and day: the actual users, last week's count, and a forecast from earlier days.
 
-    The forecast is the app's linear trend over the half year before, times a factor per weekday.
+    The forecast is the app's linear trend times a factor per weekday. Both are fitted to all
+    earlier days, with weights that fade with age.
     """
     day, users, offset = F.col("install_date"), F.col("users"), F.col("offset")
     counts = daily_returns(events).where(day <= days.last).groupBy(*SLICE)
     counts = stage(counts.agg(F.count("*").alias("users")), "daily_counts")
     starts = counts.where(day < days.first).groupBy("app_short").agg(F.min(day).alias("start"))
-    first = F.greatest("start", F.lit(days.first - _HISTORY))
     series = (
-        starts.select("app_short", each_day(first, F.lit(days.last)).alias("install_date"))
+        starts.select("app_short", each_day(F.col("start"), F.lit(days.last)).alias("install_date"))
         .join(counts, list(SLICE), "left")
         .withColumns({"users": or_zero(users), "offset": days_between(F.lit(days.first), day)})
     )
 
-    past = F.when(offset < 0, users)
     app = Window.partitionBy("app_short")
     weekday = Window.partitionBy("app_short", F.dayofweek(day))
-    line = F.regr_intercept(past, offset).over(app) + F.regr_slope(past, offset).over(app) * offset
-    has_trend = F.count(past).over(app) >= _DAYS_FOR_TREND
-    level = F.greatest(F.when(has_trend, line).otherwise(F.avg(past).over(app)), F.lit(0.0))
+
+    def faded_sum(value: Column | int, within: WindowSpec = app) -> Column:
+        return F.sum(F.when(offset < 0, F.pow(2.0, offset / _HALF_LIFE)) * value).over(within)
+
+    centred = F.col("centred")
+    series = series.withColumn("centred", offset - faded_sum(offset) / faded_sum(1))
+    slope = faded_sum(centred * users) / (faded_sum(centred * centred) + _SLOPE_PRIOR)
+    level = F.greatest(faded_sum(users) / faded_sum(1) + slope * centred, F.lit(0.0))
     seen, expected = (
-        or_zero(F.sum(F.when(offset < 0, value)).over(weekday)) + _WEEKDAY_PRIOR
-        for value in (users, F.col("level"))
+        or_zero(faded_sum(value, weekday)) + _WEEKDAY_PRIOR for value in (users, F.col("level"))
     )
     last_week = F.max(F.when(offset.between(-7, -1), users)).over(weekday)
     return (

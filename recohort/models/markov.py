@@ -7,9 +7,8 @@ probability ``pays[c]``. Removing c loses exactly their product, so one N values
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +19,9 @@ from recohort.operators.ordered import with_next
 from recohort.operators.skew import HotKeys
 from recohort.plans.events import usable_events
 from recohort.plans.spend import LinkedPurchases
+from recohort.session import side_by_side
 from recohort.sources.schemas import USER
-from recohort.sources.scratch import stage
-
-# Up to this many channels, N is a small dense matrix. Beyond it, N is computed with joins.
-MAX_DENSE_CHANNELS = 1_000
+from recohort.sources.scratch import release, stage
 
 _NEGLIGIBLE = 1e-10
 
@@ -50,22 +47,6 @@ def path_steps(events: DataFrame, payments: LinkedPurchases) -> DataFrame:
     )
 
 
-def _solve_dense(shares: DataFrame, exits: DataFrame) -> DataFrame:
-    """Each channel's ``pays`` and ``repeats`` (N[c, c]), with N as the inverse of I - Q.
-
-    ``shares`` holds Q, and ``exits`` the chance that a channel is followed by a payment.
-    """
-    moves, ends = shares.toArrow(), exits.toArrow()
-    names = ends["channel"].combine_chunks()
-    cells = tuple(pc.index_in(moves[end], names).to_numpy() for end in ("source", "target"))
-    matrix = np.eye(len(names))
-    matrix[cells] -= moves["value"].to_numpy()
-    visits = np.linalg.inv(matrix)
-    pays = visits @ ends["exit"].to_numpy()
-    solved = pa.table({"channel": names, "pays": pays, "repeats": visits.diagonal()})
-    return shares.sparkSession.createDataFrame(solved)
-
-
 def _summed(*matrices: DataFrame) -> DataFrame:
     return stack(matrices).groupBy("source", "target").agg(F.sum("value").alias("value"))
 
@@ -76,13 +57,22 @@ def _product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
     return terms.select("source", "target", (F.col("a") * F.col("b")).alias("value"))
 
 
-def _solve_with_joins(shares: DataFrame, exits: DataFrame) -> DataFrame:
-    """The same with N as (I + Q)(I + Q^2)(I + Q^4)..., so each pass covers paths twice as long."""
-    visits = exits.select("channel", "channel", F.lit(1.0)).toDF(*shares.columns)
+def _solve(shares: DataFrame, exits: DataFrame) -> DataFrame:
+    """Each channel's ``pays`` and ``repeats`` (N[c, c]).
+
+    ``shares`` holds the transitions Q, and ``exits`` the chance that a channel is followed by a
+    payment. N is (I + Q)(I + Q^2)(I + Q^4)..., so each pass covers paths twice as long.
+    """
+    visits = stage(exits.select("channel", "channel", F.lit(1.0)).toDF(*shares.columns), "visits")
     power = stage(shares, "power")
     while power.agg(total("value")).first()[0] > _NEGLIGIBLE:
-        visits = stage(_summed(visits, _product_terms(visits, power)), "visits")
-        power = stage(_summed(_product_terms(power, power)), "power")
+        shorter = visits, power
+        visits, power = side_by_side(
+            shares.sparkSession,
+            partial(stage, _summed(visits, _product_terms(visits, power)), "visits"),
+            partial(stage, _summed(_product_terms(power, power)), "power"),
+        )
+        release(*shorter)
     reached = splittable_join(visits, exits.withColumnRenamed("channel", "target"), ["target"])
     return reached.groupBy(F.col("source").alias("channel")).agg(
         F.sum(F.col("value") * F.col("exit")).alias("pays"),
@@ -90,7 +80,7 @@ def _solve_with_joins(shares: DataFrame, exits: DataFrame) -> DataFrame:
     )
 
 
-def removal_effects(steps: DataFrame, max_dense: int = MAX_DENSE_CHANNELS) -> DataFrame:
+def removal_effects(steps: DataFrame) -> DataFrame:
     """Per channel, the chain's conversion rate with it and without it, and the relative fall.
 
     A chain that is estimated from whole paths visits each state, on average, exactly as often as
@@ -104,8 +94,7 @@ def removal_effects(steps: DataFrame, max_dense: int = MAX_DENSE_CHANNELS) -> Da
     shares = splittable_join(steps.where(known("next")).drop("paid"), channels, ["channel"])
     shares = shares.select("channel", "next", F.col("steps") / F.col("visits"))
     exits = channels.select("channel", (F.col("paid") / F.col("visits")).alias("exit"))
-    solve = _solve_dense if channels.count() <= max_dense else _solve_with_joins
-    onward = solve(shares.toDF("source", "target", "value"), exits)
+    onward = _solve(shares.toDF("source", "target", "value"), exits)
 
     paths, paid = steps.where(F.isnull("next")).agg(total("steps"), total("paid")).first()
     lost = F.least(F.col("visits") / F.col("repeats") * F.col("pays"), F.lit(paid))

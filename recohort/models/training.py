@@ -19,6 +19,9 @@ from recohort.sources.table import Table
 
 _log = logging.getLogger(__name__)
 
+# Without any row to learn from, an outcome is as likely as not.
+PRIOR_PROBABILITY = 0.5
+
 
 def split_around(test: DayRange, day: str = "install_date") -> Column:
     """``train`` before the test days, ``test`` on them, and ``score`` after them."""
@@ -68,7 +71,7 @@ class ModelStore:
             estimator.fit(train).save(f"{self._folder}/{name}")
             self._index.annotate({"model": name})
         if not self._index.exists():
-            _log.warning("There is no model in %s, so it adds 0 to every prediction", self._folder)
+            _log.warning("There is no model in %s, so predictions are the prior", self._folder)
             return None
         return kind.load(f"{self._folder}/{self._index.notes['model']}")
 
@@ -79,5 +82,5 @@ def with_probability(examples: DataFrame, outcome: str, store: ModelStore) -> Da
     estimator = LogisticRegression(labelCol=outcome, regParam=1e-3, maxIter=50, tol=1e-4)
     model = store.model(estimator, LogisticRegressionModel, train)
     if model is None:
-        return examples.withColumn("probability", F.lit(0.0))
+        return examples.withColumn("probability", F.lit(PRIOR_PROBABILITY))
     return model.transform(examples).withColumn("probability", vector_to_array("probability")[1])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import pairwise
 
@@ -14,7 +14,7 @@ from recohort.models import forecast, installers, markov, queries, segments, upl
 from recohort.models.training import ModelStore
 from recohort.plans.dataset import Dataset
 from recohort.settings import DEFAULTS
-from tests.support import assert_same_rows, at, frame, hot_above, sql_rows, write_inputs
+from tests.support import assert_same_rows, at, frame, hot_above, rows_of, sql_rows, write_inputs
 
 INSTALL_SPLIT = """
     CASE WHEN install_date < DATE '2022-07-01' THEN 'train'
@@ -40,13 +40,13 @@ def assert_ranks_and_is_calibrated(scored, outcome, least_area):
     assert test.probability.mean() == pytest.approx(happened.mean(), abs=0.05)
 
 
-def test_install_value_beats_the_mean(spark, medium):
+def test_install_value_beats_the_mean(spark, large):
     labels = f"""-- uses: install_revenue
         SELECT app_short, user_id, {INSTALL_SPLIT},
                if(split = 'score', NULL, coalesce(revenue_365, 0))
         FROM install_revenue WHERE user_id NOT NULL
     """
-    scored = checked(queries.predict_install_ltv(spark, medium), medium, labels)
+    scored = checked(queries.predict_install_ltv(spark, large), large, labels)
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]
     errors = [test.actual_365 - guess for guess in (test.predicted_365, train.actual_365.mean())]
     assert np.linalg.norm(errors[0]) < 0.9 * np.linalg.norm(errors[1])
@@ -73,7 +73,7 @@ def test_install_value_ignores_the_later_purchases_of_held_out_installs(spark, t
     assert len(list((tmp_path / "models").glob("model-*"))) == 2
 
 
-def test_return_chance_ranks_held_out_installers(spark, medium):
+def test_return_chance_ranks_held_out_installers(spark, large):
     labels = f"""-- uses: cohort_members, reinstall_events
         SELECT app_short, user_id, {INSTALL_SPLIT},
                CASE WHEN install_date < DATE '2022-12-01' THEN EXISTS (
@@ -82,11 +82,11 @@ def test_return_chance_ranks_held_out_installers(spark, medium):
                      AND e.install_date - m.install_date BETWEEN 7 AND 365) END
         FROM cohort_members m
     """
-    scored = checked(queries.predict_return(spark, medium), medium, labels)
+    scored = checked(queries.predict_return(spark, large), large, labels)
     assert_ranks_and_is_calibrated(scored, "returned", least_area=0.55)
 
 
-def test_payer_chance_ranks_held_out_returns(spark, medium):
+def test_payer_chance_ranks_held_out_returns(spark, large):
     labels = """-- uses: reinstall_revenue
         SELECT app_short, user_id, install_date,
                CASE WHEN install_date < DATE '2023-01-01' THEN 'train'
@@ -94,10 +94,34 @@ def test_payer_chance_ranks_held_out_returns(spark, medium):
                if(split = 'score', NULL, coalesce(revenue_30 > 0, false))
         FROM reinstall_revenue WHERE install_date NOT NULL
     """
-    scored = checked(queries.predict_return_payer(spark, medium), medium, labels)
+    scored = checked(queries.predict_return_payer(spark, large), large, labels)
     assert_ranks_and_is_calibrated(scored, "paid", least_area=0.75)
 
 
+@pytest.mark.parametrize("query", [queries.predict_return, queries.predict_return_payer])
+def test_a_classifier_ignores_purchases_after_the_moment_that_it_predicts_from(spark, tmp_path, query):
+    def probabilities(name, later_amount):
+        tables = defaultdict(list, partners=[(1, "organic")])
+        for number in range(60):
+            user, player = f"u{number}", f"p{number}"
+            installed = at("2022-01-01 12:00") + timedelta(10 * number)
+            back = installed + timedelta(100)
+            tables["users"].append(("g0_as", user, player, installed, "US", 1))
+            tables["identities"].append((user, "g0_as", player))
+            tables["hidden_reinstalls"].append(("g0_as", user, back.date(), back, "US", "", installed))
+            event = ("g0_as", user, "US", str(back), str(back), "organic", back.date().replace(day=1))
+            tables["organic_reinstalls"] += [event] * (number % 2)
+            later = float(number % 3) if back.year < 2023 else later_amount
+            for time, amount in ((installed, float(number % 6)), (back, later)):
+                tables["purchases"].append(("g0_as", player, time, amount))
+        scored = query(spark, write_inputs(tmp_path / name, tables))
+        return rows_of(scored.select("user_id", F.round("probability", 4)))
+
+    quiet = probabilities("quiet", 0.0)
+    assert len({probability for _, probability in quiet}) > 1
+    assert_same_rows(probabilities("lavish", 500.0), quiet)
+
+
 def test_imputed_absence_beats_the_median_and_the_flat_guess(spark, medium):
     labels = """-- uses: normal_reinstalls, lost_reinstalls
         SELECT app_short, user_id, install_date, if(year(install_date) < 2023, 'train', 'test'),
@@ -142,7 +166,7 @@ def test_identical_payers_form_one_segment(spark):
     assert {row.segment for row in assigned.collect()} == {0}
 
 
-def test_the_forecast_beats_last_week_without_seeing_the_future(spark, medium):
+def test_the_forecast_beats_last_week_without_seeing_the_future(spark, large):
     counts = """-- uses: daily_returns
         WITH counts AS (
             SELECT app_short, install_date AS day, count(*) n FROM daily_returns GROUP BY ALL
@@ -157,14 +181,14 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, medium):
         LEFT JOIN counts past
           ON past.app_short = d.app_short AND past.day = DATE '2023-09-24' + ahead % 7
     """
-    result = queries.forecast_daily_returns(spark, medium)
-    days = checked(result, medium, counts)
+    result = queries.forecast_daily_returns(spark, large)
+    days = checked(result, large, counts)
     assert (days.forecast_users >= 0).all()
     guesses = (days.forecast_users, days.naive_users)
     model, naive = (np.linalg.norm(days.actual_users - guess) for guess in guesses)
     assert model < naive
 
-    past_only = Dataset(spark, medium).events.where(F.col("install_date") < date(2023, 10, 1))
+    past_only = Dataset(spark, large).events.where(F.col("install_date") < date(2023, 10, 1))
     blind = forecast.forecast_daily_returns(past_only, DEFAULTS.forecast_days)
     assert_same_rows(blind.drop("actual_users"), result.drop("actual_users"))
 
@@ -210,7 +234,7 @@ def test_removal_effects_equal_a_simulated_chain(spark, odd):
     with hot_above(spark, 25):
         data = Dataset(spark, odd)
         steps = markov.path_steps(data.events, data.linked_payments)
-        assert_same_rows(markov.removal_effects(steps, max_dense=0), expected)
+        assert_same_rows(markov.removal_effects(steps), expected)
 
 
 def test_without_any_conversion_there_is_no_removal_effect(spark):
@@ -235,7 +259,9 @@ def test_uplift_finds_a_planted_effect_despite_targeting(spark):
     for channel, effect in (("useful", 2), ("useless", 0)):
         low, high = found[channel].uplift_low, found[channel].uplift_high
         assert effect - 0.2 < low < effect < high < effect + 0.2
-    assert (found["incomparable"].matched_returns, found["incomparable"].added_revenue) == (0, None)
+    # No organic return is in this one's app, so those of its spend tier stand in.
+    assert found["incomparable"].matched_returns == 0
+    assert found["incomparable"].added_revenue == pytest.approx(5, abs=0.1)
 
 
 def test_uplift_accounts_for_every_mature_paid_return(spark, odd):
@@ -244,5 +270,7 @@ def test_uplift_accounts_for_every_mature_paid_return(spark, odd):
         WHERE media_source NOT IN ('organic', '') AND install_time < DATE '2023-11-01'
         GROUP BY ALL
     """
-    found = queries.paid_return_uplift(spark, odd).select("media_source", "paid_returns")
-    assert_same_rows(found, sql_rows(odd, paid))
+    found = queries.paid_return_uplift(spark, odd).collect()
+    assert_same_rows([row[:2] for row in found], sql_rows(odd, paid))
+    for row in found:
+        assert row.added_revenue == pytest.approx(row.uplift_per_return * row.paid_returns)
