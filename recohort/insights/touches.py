@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recohort.operators.groups import first_per_group
-from recohort.operators.joins import never_broadcast, splittable_join
+from recohort.operators.joins import splittable_join
 from recohort.operators.skew import HotKeys
 from recohort.plans.events import usable_events
 from recohort.plans.links import LINK
@@ -16,17 +15,24 @@ from recohort.sources.scratch import stage
 TOUCH = ("touched_at", "media_source")
 
 
+def _loans(busy_links: DataFrame) -> DataFrame:
+    """Each player's set of busy users, named by a 128-bit digest that needs no list of them."""
+    halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "user_id"))) for seed in (0, 1)]
+    return busy_links.distinct().groupBy(*PLAYER).agg(F.concat_ws("-", *halves).alias("user_id"))
+
+
 class Touches:
     """An event touches every player that its user is linked to.
 
     Events are normally copied to those players. A placeholder user with millions of events and
     millions of players would make that quadratic, so the events of such a busy user stay where they
-    are, and its players borrow them. A player borrows from at most one user, its busiest.
+    are, and its players borrow them. Players who have the same busy users share one *lender*, which
+    holds the distinct events of all those users and stands in ``user_id`` like one of them.
 
     Attributes:
         copied: The touches that were copied, by player.
-        loans: The links along which players borrow; None if no user is busy.
-        lent: The touches that are borrowed, by user; None if no user is busy.
+        loans: Each borrowing player's lender; None if no user is busy.
+        lent: The touches that are borrowed, by lender; None if no user is busy.
     """
 
     def __init__(self, events: DataFrame, links: DataFrame) -> None:
@@ -37,9 +43,11 @@ class Touches:
 
         counts = events.groupBy(*USER).count()
         if busy := HotKeys.find(splittable_join(links, counts, USER), USER, weight="count"):
-            offers = splittable_join(links.where(busy.test), never_broadcast(counts), USER)
-            busiest = first_per_group(offers, PLAYER, [-F.col("count"), "user_id"])
-            self.loans = stage(busiest.select(*LINK), "loans")
-            self.lent = stage(of_users.where(busy.test).distinct(), "lent_touches")
-            links = links.join(self.loans, list(LINK), "anti")
+            busy_links, links = links.where(busy.test), links.where(~busy.test)
+            self.loans = stage(_loans(busy_links), "loans")
+            # The links of any one of its players tell which users a lender stands for.
+            lenders = self.loans.groupBy(*USER).agg(F.min("player_id").alias("player_id"))
+            members = lenders.withColumnRenamed("user_id", "lender").join(busy_links, list(PLAYER))
+            lent = splittable_join(of_users, members, USER).withColumn("user_id", F.col("lender"))
+            self.lent = stage(lent.select(*USER, *TOUCH).distinct(), "lent_touches")
         self.copied = splittable_join(of_users, links, USER).select(*PLAYER, *TOUCH)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,6 @@ from recohort.sources.table import Layout, Table
 _HLL_BITS = 14
 # A theta sketch is exact up to 2^16 users, and has a standard error of 0.4% beyond.
 _THETA_BITS = 16
-# Channels are dealt into this many blocks, so that their pairs spread over its square of tasks.
-_BLOCKS = 4
 
 
 def _user_digest(test: Column) -> Column:
@@ -67,18 +67,20 @@ def cohort_payers(ledger: DataFrame) -> DataFrame:
 def channel_overlap(events: DataFrame) -> DataFrame:
     """Estimated audiences, union and intersection of every two channels.
 
-    The events are read once, into one sketch per channel. Only those sketches are paired.
+    The events are read once, into one sketch per channel. Only those sketches are paired: in a
+    cross join of blocks of channels, with at least as many pairs of blocks as shuffle partitions.
     """
     audience = F.theta_sketch_agg(_user_digest(F.lit(True)), _THETA_BITS).alias("audience")
     channels = usable_events(events).where(known("media_source")).groupBy("media_source")
     channels = stage(channels.agg(audience), "audiences")
+    blocks = math.isqrt(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
 
     def side(own: str, other: str) -> DataFrame:
         return channels.select(
             F.col("media_source").alias(f"channel_{own}"),
             F.col("audience").alias(own),
-            F.pmod(F.hash("media_source"), F.lit(_BLOCKS)).alias(f"block_{own}"),
-            F.explode(F.lit(list(range(_BLOCKS)))).alias(f"block_{other}"),
+            F.pmod(F.hash("media_source"), F.lit(blocks)).alias(f"block_{own}"),
+            F.explode(F.lit(list(range(blocks)))).alias(f"block_{other}"),
         )
 
     pairs = side("a", "b").join(side("b", "a"), ["block_a", "block_b"])

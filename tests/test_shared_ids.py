@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recohort.insights.last_touch import last_touch_revenue
 from recohort.insights.multi_touch import multi_touch_revenue
 from recohort.insights.touches import Touches
-from recohort.operators.joins import no_rows
+from recohort.operators.joins import no_rows, stack
 from recohort.operators.periods import Period
 from recohort.plans.installs import install_revenue
 from recohort.plans.spend import LinkedPurchases
@@ -54,9 +54,10 @@ def test_all_users_share_one_player(rows):
     assert_same_rows(revenue.groupBy("revenue_all").count(), [(float(SIZE), SIZE)])
 
 
-def test_all_players_share_one_user(spark, rows):
-    events = rows("user_id", "install_time", "media_source", user="shared")
-    touches = Touches(events, rows("user_id", "player_id", user="shared"))
+def test_all_players_share_two_users_who_report_the_same_events(spark, rows):
+    users = "shared", "also shared"
+    events = stack(rows("user_id", "install_time", "media_source", user=user) for user in users)
+    touches = Touches(events, stack(rows("user_id", "player_id", user=user) for user in users))
     purchases = rows("player_id", "created", "revenue_usd")
 
     records = "app_short string, player_id string, install_datetime timestamp_ntz"
