@@ -6,7 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -19,7 +19,8 @@ from recohort.plans.coverage import planned_slices
 from recohort.plans.dataset import Dataset
 from recohort.queries import all_queries
 from recohort.session import build_session
-from recohort.settings import DEFAULTS, DayRange, Settings
+from recohort.settings import DEFAULTS, DayRange, Settings, today
+from recohort.sources.inputs import FEEDS
 from recohort.sources.registry import UnknownApp
 from recohort.sources.schemas import INPUTS, SchemaMismatch
 from recohort.sources.table import Table
@@ -56,19 +57,28 @@ def _data(args: argparse.Namespace) -> Dataset:
 
 
 def _table(args: argparse.Namespace) -> Table:
-    return Table(_spark(args), args.table)
+    return Table(_spark(args), args.table, args.publish_as)
+
+
+def _list_unused(table: Table) -> None:
+    """Name the folders of earlier runs, which this run may not remove."""
+    for folder in table.unused_folders():
+        print(f"Unused: {folder}")
 
 
 def refresh(args: argparse.Namespace) -> None:
     """Run all jobs from the raw tables to the report, resuming after the last finished stage."""
-    job = Refresh(_spark(args), args.input, args.output, _settings(args), args.label)
+    job = Refresh(_spark(args), args.input, args.output, _settings(args), args.label, args.database)
     job.run()
     job.summary().show(truncate=False)
+    for table in job.tables.values():
+        _list_unused(table)
 
 
 def backfill(args: argparse.Namespace) -> None:
     """Load the normal reinstalls of the apps and backfill days into a table."""
-    slices.backfill(_data(args), _table(args), args.apps, args.backfill_days, args.mode)
+    scope = args.apps, args.backfill_days
+    slices.backfill(_data(args), _table(args), *scope, args.mode, args.projects)
 
 
 def repair(args: argparse.Namespace) -> None:
@@ -81,7 +91,10 @@ def repair(args: argparse.Namespace) -> None:
 
 def copy(args: argparse.Namespace) -> None:
     """Store a copy of an input table, which can then be rewritten or compacted in place."""
-    _table(args).overwrite(_data(args).inputs.table(args.name))
+    inputs, table = _data(args).inputs, _table(args)
+    inputs.check(args.name)
+    table.overwrite(inputs.table(args.name))
+    table.free_replaced()
 
 
 def intervals(args: argparse.Namespace) -> None:
@@ -95,13 +108,23 @@ def compact(args: argparse.Namespace) -> None:
 
 
 def build(args: argparse.Namespace) -> None:
-    """Rebuild the lost reinstalls, the timeline or the report from the raw tables."""
-    _BUILDS[args.result](_data(args), _table(args))
+    """Rebuild the lost reinstalls, the timeline or the report, from raw or stored tables."""
+    paths = args.normal, args.lost, args.timeline
+    data = builds.from_stored(_data(args), *[path and Table(_spark(args), path) for path in paths])
+    _BUILDS[args.result](data, _table(args))
+
+
+def publish(args: argparse.Namespace) -> None:
+    """Publish the run date's timeline and report under two lasting catalog names."""
+    names = args.timeline_name, args.report_name
+    builds.publish_daily(_data(args), args.output, *names, args.run_date)
 
 
 def intake(args: argparse.Namespace) -> None:
     """Store the raw feeds typed and split by month, and their bad rows in a quarantine."""
-    load_feeds(_data(args).feed_rows, _table(args), Table(_spark(args), args.quarantine))
+    data = _data(args)
+    data.inputs.check(*FEEDS.values())
+    load_feeds(data.feed_rows, _table(args), Table(_spark(args), args.quarantine))
 
 
 def audience(args: argparse.Namespace) -> None:
@@ -132,10 +155,7 @@ def queries(args: argparse.Namespace) -> None:
 
 def show(args: argparse.Namespace) -> None:
     """Show a stored table, and the folders in it that are no longer used."""
-    table = _table(args)
-    table.read().show()
-    for folder in table.unused_folders():
-        print(f"Unused: {folder}")
+    _table(args).read().show()
 
 
 def export(args: argparse.Namespace) -> None:
@@ -144,7 +164,7 @@ def export(args: argparse.Namespace) -> None:
 
 
 def _day(text: str) -> date:
-    return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
+    return today() if text == "today" else date.fromisoformat(text)
 
 
 def _days(text: str) -> DayRange:
@@ -159,7 +179,7 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
         if isinstance(field.default, DayRange):
             flag = f"--{field.name.replace('_', '-')}"
             group.add_argument(flag, type=_days, default=field.default, metavar="FIRST:LAST")
-    group.add_argument("--run-date", type=_day, default=DEFAULTS.run_date, help="a day, or today")
+    group.add_argument("--run-date", type=_day, default="today", help="by default, today (UTC)")
     group.add_argument("--min-days-away", type=int, default=DEFAULTS.min_days_away)
     group.add_argument("--dedupe-first", action="store_true", help="leave no gaps between episodes")
 
@@ -174,14 +194,18 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         for path in paths:
             sub.add_argument(path, required=True, metavar="FOLDER")
+        if "--table" in paths:
+            sub.add_argument("--publish-as", metavar="NAME", help="a catalog name for the table")
         if settings:
             _add_settings(sub)
         return sub
 
     sub = command(refresh, "--input", "--output")
     sub.add_argument("--label", default="", help="a new label starts over instead of resuming")
+    sub.add_argument("--database", help="also publish the tables in this catalog database")
     sub = command(backfill, "--input", "--table")
     sub.add_argument("--mode", type=slices.WriteMode, choices=slices.WriteMode, default="replace")
+    sub.add_argument("--projects", metavar="FOLDER", help="one snapshot table per project_id")
     sub = command(repair, "--input", "--table")
     sub.add_argument("--planned", action="store_true", help="expect every app and backfill day")
     sub = command(copy, "--input", "--table", settings=False)
@@ -191,6 +215,11 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--key", default="user_id", help="the id column")
     sub = command(build, "--input", "--table")
     sub.add_argument("result", choices=_BUILDS)
+    for stored in ("--normal", "--lost", "--timeline"):
+        sub.add_argument(stored, metavar="FOLDER", help="a stored table to build on")
+    sub = command(publish, "--input", "--output")
+    sub.add_argument("--timeline-name", default="return_timeline")
+    sub.add_argument("--report-name", default="cohort_report")
     command(intake, "--input", "--table", "--quarantine", settings=False)
     command(audience, "--input", "--table")
     sub = command(stream, "--input", "--output")
@@ -212,5 +241,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     try:
         args.run(args)
+        if "table" in args:
+            _list_unused(_table(args))
     except (FileNotFoundError, SchemaMismatch, UnknownApp) as error:
         raise SystemExit(f"recohort: {error}") from error

@@ -4,11 +4,21 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from recohort.cli import main
+from recohort.cli import build_parser, main
+from recohort.plans.dataset import Dataset
+from recohort.settings import today
 from recohort.sources.table import Table
-from tests.support import assert_matches_definition, assert_matches_sql, at
+from tests import awkward
+from tests.support import (
+    assert_matches_definition,
+    assert_matches_sql,
+    at,
+    start_a_new_run,
+    write_inputs,
+)
 
 
 def test_backfill_then_intervals_honour_their_settings(spark, odd, tmp_path, capsys):
@@ -16,8 +26,8 @@ def test_backfill_then_intervals_honour_their_settings(spark, odd, tmp_path, cap
     scope = ["--input", odd, "--apps", "g0_as", *table]
     main(["backfill", *scope, "--backfill-days", "2022-03-13"])
     main(["repair", *scope, "--backfill-days", "2022-03-13:2022-03-14", "--planned"])
+    start_a_new_run()
     main(["intervals", *table, "--run-date", "2022-04-01"])
-    main(["show", *table])
 
     rows = Table(spark, str(tmp_path)).read().collect()
     loaded = {(row.app_short, row.install_date) for row in rows}
@@ -31,6 +41,36 @@ def test_a_copied_input_is_compacted_in_place(spark, odd, tmp_path):
     main(["copy", "activity_snapshots", "--input", odd, "--table", str(tmp_path)])
     main(["compact", "--table", str(tmp_path), "--key", "event_user"])
     assert_matches_sql(Table(spark, str(tmp_path)).read(), odd, "FROM activity_snapshots")
+    assert len(list(tmp_path.glob("load=*"))) == 1
+
+
+def test_stages_build_on_stored_tables_and_a_renamed_column_publishes_nothing(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "in", awkward.tables(seed=1))
+    data = Dataset(spark, inputs)
+    projects, normal, lost, timeline, report = (str(tmp_path / name) for name in "pnltr")
+    by_project = data.snapshots.join(data.registry.select("app_short", "project_id"), "app_short")
+    by_project.drop("app_short").write.partitionBy("project_id").parquet(projects)
+    # This folder has no snapshots of its own, so no stage can fall back on them.
+    source = write_inputs(tmp_path / "rest", awkward.tables(seed=1) | {"activity_snapshots": []})
+    scope = ["--input", source, "--run-date", "2023-12-01", "--table"]
+    build_report = ["build", "report", *scope, report, "--timeline", timeline]
+
+    with pytest.raises(SystemExit, match="No table has been published"):
+        main(build_report)
+    main(["backfill", *scope, normal, "--projects", projects])
+    main(["build", "lost", *scope, lost, "--normal", normal])
+    main(["build", "timeline", *scope, timeline, "--normal", normal, "--lost", lost])
+    main([*build_report, "--publish-as", "staged_report"])
+
+    file = tmp_path / "rest/purchases.parquet/part-0.parquet"
+    pq.write_table(pq.read_table(file).rename_columns({"revenue_usd": "amount"}), file)
+    with pytest.raises(SystemExit, match="purchases lacks revenue_usd"):
+        main(build_report)
+    assert_matches_definition(spark.table("staged_report"), inputs, "cohort_report")
+
+
+def test_the_run_date_is_today_unless_given():
+    assert build_parser().parse_args(["intervals", "--table", "t"]).run_date == today()
 
 
 def test_an_unknown_app_ends_the_command_with_a_message(spark, odd, tmp_path):
@@ -52,7 +92,10 @@ def test_a_query_takes_settings(spark, odd, tmp_path):
 def test_an_audience_is_split_by_app_and_replaced_by_the_next_one(spark, odd, tmp_path):
     table, out = str(tmp_path / "audience"), str(tmp_path / "out")
     for run_date in ("2022-06-15", "2023-12-01"):
-        main(["audience", "--input", odd, "--table", table, "--run-date", run_date])
+        start_a_new_run()
+        scope = ["--input", odd, "--table", table, "--run-date", run_date]
+        main(["audience", *scope, "--publish-as", "audience"])
+    assert_matches_definition(spark.table("audience"), odd, "dormant_payer_audience")
     main(["export", "--table", table, "--parquet", out])
     assert_matches_definition(spark.read.parquet(out), odd, "dormant_payer_audience")
     assert any("/app=g0_as/" in file for file in Table(spark, table).read().inputFiles())
