@@ -179,13 +179,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
     schema = StructType([texts.schema[0], *added])
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc_ids = batch[0]
-            for part in slices(batch["text"], _SLICE_BYTES):
-                ids = encode_texts(vocabulary, part)
-                decoded = [decode_ids(vocabulary, ids)] if round_trip else []
-                yield pa.record_batch([doc_ids[: len(part)], ids, *decoded], names=schema.names)
-                doc_ids = doc_ids[len(part) :]
+        for rows in (batch[at] for batch in batches for at in slices(batch["text"], _SLICE_BYTES)):
+            ids = encode_texts(vocabulary, rows["text"])
+            decoded = [decode_ids(vocabulary, ids)] if round_trip else []
+            yield pa.record_batch([rows["doc_id"], ids, *decoded], names=schema.names)
 
     return texts.mapInArrow(on_batches, schema)
 

@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recohort.llm.suffix_ranks import POSITION, rank_suffixes
-from recohort.llm.tasks import expand_rows, per_row, settle
+from recohort.llm.suffix_ranks import POSITION, expand_spans, rank_suffixes
+from recohort.llm.tasks import per_row, settle
 from recohort.llm.texts import (
     KEY,
     SPANS,
@@ -40,7 +40,9 @@ from recohort.llm.texts import (
 from recohort.operators.joins import stack
 from recohort.sources.scratch import release
 
-_BLOCK = 500_000
+# An anchor is hot if a few megabytes of text have more pieces with it than this.
+_HOT_PIECES = 8
+_BLOCK = 2**15
 _LOW_HALF = np.uint64(2**32 - 1)
 
 
@@ -52,22 +54,45 @@ def _substring_hashes(text: bytes, width: int) -> np.ndarray:
     return scramble(hashes)
 
 
+def _cut_block(length: int, anchor_bytes: int, block: bytes, wanted: np.ndarray) -> tuple:
+    """The pieces of the wanted windows: where they start, their size, anchor and hash."""
+    hashes = _substring_hashes(block, anchor_bytes)
+    placed = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
+    lowest = fold_windows(placed, length - anchor_bytes + 1, np.minimum)
+    cuts = np.flatnonzero(changes(lowest, wanted))
+    firsts, ends = cuts[wanted[cuts]], np.append(cuts[1:], len(wanted))[wanted[cuts]]
+    spans = zip(firsts.tolist(), (ends + length - 1).tolist())
+    contents = hash_each([block[first:end] for first, end in spans])
+    anchors = hashes[lowest[firsts] & _LOW_HALF]
+    return firsts, ends - firsts, anchors.view(np.int64), contents.view(np.int64)
+
+
+def _salted(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which pieces have a hot anchor, and the salt that takes them away from the anchor's task.
+
+    One of them stays unsalted, to tell that task that the anchor has pieces elsewhere.
+    """
+    _, firsts, which, counts = np.unique_all(anchors)
+    is_hot = counts[which] > _HOT_PIECES
+    salts = is_hot * (anchors.sum() | 1)
+    salts[firsts] = 0
+    return is_hot, salts
+
+
 def _pieces(
     length: int, anchor_bytes: int, text: bytes, starts: np.ndarray, stops: np.ndarray
 ) -> Iterator[tuple]:
-    """Cut the given spans of windows into pieces: their span, anchor and hash."""
-    undecided = covered(starts, stops, len(text) - length + 1)
-    for offset in range(0, len(undecided), _BLOCK):
-        block, wanted = text[offset : offset + _BLOCK + length - 1], undecided[offset:][:_BLOCK]
-        hashes = _substring_hashes(block, anchor_bytes)
-        placed = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
-        lowest = fold_windows(placed, length - anchor_bytes + 1, np.minimum)
-        cuts = np.flatnonzero(changes(lowest, wanted))
-        firsts, ends = cuts[wanted[cuts]], np.append(cuts[1:], len(wanted))[wanted[cuts]]
-        spans = zip(firsts.tolist(), (ends + length - 1).tolist())
-        contents = hash_each([block[first:end] for first, end in spans])
-        anchors = hashes[lowest[firsts] & _LOW_HALF]
-        yield offset + firsts, offset + ends, anchors.view(np.int64), contents.view(np.int64)
+    """Cut the given spans of windows into pieces, reading only the bytes in those windows."""
+    in_window = covered(starts, stops + length - 1, len(text))
+    wanted = covered(starts, stops, len(text))[in_window][: 1 - length]
+    positions, text = np.flatnonzero(in_window), np.frombuffer(text, np.uint8)[in_window].tobytes()
+    blocks = []
+    for at in range(0, len(wanted), _BLOCK):
+        block = text[at : at + _BLOCK + length - 1]
+        firsts, *columns = _cut_block(length, anchor_bytes, block, wanted[at : at + _BLOCK])
+        blocks.append((positions[at + firsts], *columns))
+    firsts, sizes, anchors, contents = map(np.concatenate, zip(*blocks))
+    yield firsts, sizes, anchors, contents, *_salted(anchors)
 
 
 def _copies_and_rivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,27 +101,28 @@ def _copies_and_rivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         is_first = changes(batch["anchor"], batch["content"])
         is_copy = ~is_first & changes(*batch.select(POSITION).columns)
         anchor = np.cumsum(changes(batch["anchor"])) - 1
-        has_rivals = np.bincount(anchor, is_first) > 1
+        has_rivals = np.bincount(anchor, is_first) + np.bincount(anchor, batch["is_hot"]) > 1
         # The anchors at either end may have further pieces in a neighbouring batch.
         has_rivals[[0, -1]] = True
-        marked = batch.select([*POSITION, "stop"]).append_column("is_copy", pa.array(is_copy))
+        marked = batch.select([*POSITION, "size"]).append_column("is_copy", pa.array(is_copy))
         yield marked.filter(is_copy | (is_first & has_rivals[anchor]))
 
 
-def _as_lists(start: Column | str, stop: Column | str) -> list[Column]:
-    return [F.collect_list(start).alias("starts"), F.collect_list(stop).alias("stops")]
+def _as_spans(size: Column | int) -> list[Column]:
+    start = F.col("start")
+    return [F.collect_list(start).alias("starts"), F.collect_list(start + size).alias("stops")]
 
 
 def _condense(texts: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
     """Per document, the spans of windows in copied pieces (``is_copy``), and those left to sort."""
-    cut = partial(_pieces, length, anchor_bytes)
-    columns = "start int, stop int, anchor long, content long"
-    pieces = expand_rows(texts, cut, columns, ["text", "starts", "stops"], KEY)
-    marked = pieces.orderBy("anchor", "content", *POSITION).mapInArrow(
-        _copies_and_rivals, "doc long, version long, start int, stop int, is_copy boolean"
+    columns = "size int, anchor long, content long, is_hot boolean, salt long"
+    pieces = expand_spans(texts, partial(_pieces, length, anchor_bytes), columns)
+    pieces = pieces.repartition("anchor", "salt").drop("salt")
+    marked = pieces.sortWithinPartitions("anchor", "content", *POSITION).mapInArrow(
+        _copies_and_rivals, "doc long, version long, start int, size int, is_copy boolean"
     )
     by_document = marked.repartition(*KEY).groupBy(*KEY, "is_copy")
-    return settle(by_document.agg(*_as_lists("start", "stop")), "pieces")
+    return settle(by_document.agg(*_as_spans(F.col("size"))), "pieces")
 
 
 def _repeated_windows(texts: DataFrame, length: int, anchors: Sequence[int]) -> DataFrame:
@@ -115,7 +141,7 @@ def _repeated_windows(texts: DataFrame, length: int, anchors: Sequence[int]) ->
 
     later = rank_suffixes(undecided, length).where("later").repartition(*KEY)
     release(*staged)
-    found.append(later.groupBy(*KEY).agg(*_as_lists("start", F.col("start") + 1)))
+    found.append(later.groupBy(*KEY).agg(*_as_spans(1)))
     merged = [F.flatten(F.collect_list(name)).alias(name) for name in ("starts", "stops")]
     return stack(found).groupBy(*KEY).agg(*merged)
 

@@ -10,7 +10,7 @@ task ranks its own range, and ranks that were cut by the edge of a range are joi
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -19,8 +19,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from recohort.llm.tasks import expand_rows, settle
+from recohort.llm.tasks import settle, slices
 from recohort.llm.texts import KEY, changes, covered, eight_bytes
 from recohort.sources.scratch import release
 
@@ -28,9 +30,35 @@ POSITION = [*KEY, "start"]
 
 _RANKED = "doc long, version long, start int, rank long, later boolean, edge array<long>"
 _RANKS_PER_TASK = 2**40
+_SLICE_BYTES = 2_000_000
 _BLOCK = 100_000
 
 
+def expand_spans(texts: DataFrame, function: Callable, returns: str) -> DataFrame:
+    """Turn the spans of texts into rows that have a ``POSITION`` and the columns in ``returns``.
+
+    ``function`` takes some texts laid end to end, and the starts and stops of all their spans. It
+    yields blocks of an array of positions and one array per column.
+    """
+    schema = StructType.fromDDL(f"doc long, version long, start int, {returns}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[at] for batch in batches for at in slices(batch["text"], _SLICE_BYTES)):
+            parts = rows["text"].to_pylist()
+            offsets = np.cumsum([0, *map(len, parts[:-1])])
+            spans = [
+                rows[name].flatten().to_numpy() + np.repeat(offsets, rows[name].value_lengths())
+                for name in ("starts", "stops")
+            ]
+            for positions, *columns in function(b"".join(parts), *spans):
+                owners = np.searchsorted(offsets, positions, side="right") - 1
+                place = [*rows.select(KEY).take(owners).columns, positions - offsets[owners]]
+                yield pa.record_batch([*place, *columns], schema=arrow_schema)
+
+    return texts.mapInArrow(on_batches, schema)
+
+
 def _seeds(
     width: int, offsets: Sequence[int], text: bytes, starts: np.ndarray, stops: np.ndarray
 ) -> Iterator[tuple]:
@@ -91,13 +119,32 @@ def _joined_up(ranked: DataFrame) -> DataFrame:
     return suffixes.select(*POSITION, rank.alias("rank"), later.alias("later"))
 
 
+def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in batches:
+        if last := np.flatnonzero(changes(*batch.select(KEY).columns))[-1]:
+            yield pa.concat_batches([*waiting, batch[:last]])
+            waiting = []
+        waiting.append(batch[last:])
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _paired(ranks: DataFrame, offset: int) -> DataFrame:
     """Each rank with the one ``offset`` bytes ahead. Where that one has left, so does this."""
-    in_strides = Window.partitionBy(*KEY).orderBy(F.col("start") % offset, "start")
-    ahead = ranks.withColumns(
-        {"ahead": F.lead("rank").over(in_strides), "at": F.lead("start").over(in_strides)}
-    )
-    return ahead.where(F.col("at") == F.col("start") + offset).select(*POSITION, "rank", "ahead")
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_documents(batches):
+            places = np.cumsum(changes(*rows.select(KEY).columns)) << 32 | rows["start"].to_numpy()
+            order = np.argsort(places)
+            places = places[order]
+            ahead = np.searchsorted(places, places + offset, side="right") - 1
+            is_there = places[ahead] == places + offset
+            ranks_ahead = rows["rank"].take(order[ahead[is_there]])
+            yield rows.take(order[is_there]).append_column("ahead", ranks_ahead)
+
+    by_document = ranks.select(*POSITION, "rank").repartition(*KEY).sortWithinPartitions(*KEY)
+    return by_document.mapInArrow(pair, "doc long, version long, start int, rank long, ahead long")
 
 
 def rank_suffixes(texts: DataFrame, length: int, seed_bytes: int = 32) -> DataFrame:
@@ -115,9 +162,8 @@ def rank_suffixes(texts: DataFrame, length: int, seed_bytes: int = 32) -> DataFr
         lengths.insert(0, (lengths[0] + 1) // 2)
     offsets = [longer - shorter for shorter, longer in pairwise(lengths)]
 
-    columns = ", ".join(["start int", *[f"from_{at} long" for at in range(0, lengths[0], 8)]])
-    seeds = partial(_seeds, lengths[0], offsets)
-    stored = _sort_and_rank(expand_rows(texts, seeds, columns, ["text", "starts", "stops"], KEY))
+    columns = ", ".join(f"from_{at} long" for at in range(0, lengths[0], 8))
+    stored = _sort_and_rank(expand_spans(texts, partial(_seeds, lengths[0], offsets), columns))
     for offset in offsets:
         ranks = _joined_up(stored)
         if ranks.where("later").isEmpty():

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -96,8 +96,8 @@ def expand_rows(
     return rows.select(*keep, *inputs).mapInArrow(on_batches, schema)
 
 
-def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive runs of whole texts, each of about ``size`` bytes."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
     cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // size)) + 1
-    return (texts[start:stop] for start, stop in pairwise([0, *cuts, len(texts)]))
+    return starmap(slice, pairwise([0, *cuts, len(texts)]))

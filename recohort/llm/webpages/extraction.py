@@ -67,8 +67,9 @@ def main_texts(weights: np.ndarray, pages: Sequence[str]) -> list[tuple[str, flo
 
 def _extract_batch(weights: np.ndarray, pages: pa.Array) -> list[tuple[str, float]]:
     results = []
-    for part in slices(pages, _SLICE_BYTES):
-        results += main_texts(weights, [html.decode(errors="replace") for html in part.to_pylist()])
+    for at in slices(pages, _SLICE_BYTES):
+        part = [html.decode(errors="replace") for html in pages[at].to_pylist()]
+        results += main_texts(weights, part)
     return results
 
 

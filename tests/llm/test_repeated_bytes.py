@@ -75,6 +75,16 @@ def test_odd_ids_repeated_rows_borders_and_a_very_long_text(spark):
     assert_same_rows(removal(spark, [*rows, (1, twice)]), [*expected, expected[0]])
 
 
+def test_a_passage_that_is_hot_in_some_tasks_and_first_seen_in_another(spark):
+    random = Random(3)
+    passage = prose(random, 30)
+    texts = [prose(random, 30) for _ in range(400)]
+    texts[50], texts[200:] = passage, [f"{prose(random, 2)} {passage} {n % 3}" for n in range(200)]
+    rows = list(enumerate(texts))
+    with configured(spark, MANY_EDGES):
+        assert_same_rows(removal(spark, rows), brute_force(rows, 100))
+
+
 def test_no_documents_give_no_rows(spark):
     assert removal(spark, []) == []
 
