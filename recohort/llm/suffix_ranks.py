@@ -6,6 +6,7 @@ length compared. A suffix leaves as soon as its rank is unique.
 
 Positions are part of the sort key, so a prefix that is everywhere spreads over many tasks. Each
 task ranks its own range, and ranks that were cut by the edge of a range are joined up afterwards.
+Between two sorts, ranks travel back to their documents packed into arrays.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from recohort.llm.tasks import settle, slices
@@ -28,7 +30,18 @@ from recohort.sources.scratch import release
 
 POSITION = [*KEY, "start"]
 
-_RANKED = "doc long, version long, start int, rank long, later boolean, edge array<long>"
+_POSITION = "doc long, version long, start int"
+_SUFFIX = np.dtype({"names": [*POSITION, "rank", "later"], "formats": "i8 i8 i4 i8 ?".split()})
+_RANKED = pa.schema(
+    {
+        "bucket": pa.int64(),
+        "suffixes": pa.binary(),
+        "edge": pa.list_(pa.int64()),
+        "rank": pa.int64(),
+        "has_ties": pa.bool_(),
+    }
+)
+_SUFFIXES_PER_BUCKET = 400_000
 _RANKS_PER_TASK = 2**40
 _SLICE_BYTES = 2_000_000
 _BLOCK = 100_000
@@ -40,7 +53,7 @@ def expand_spans(texts: DataFrame, function: Callable, returns: str) -> DataFram
     ``function`` takes some texts laid end to end, and the starts and stops of all their spans. It
     yields blocks of an array of positions and one array per column.
     """
-    schema = StructType.fromDDL(f"doc long, version long, start int, {returns}")
+    schema = StructType.fromDDL(f"{_POSITION}, {returns}")
     arrow_schema = to_arrow_schema(schema)
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,77 +87,89 @@ def _seeds(
         yield block, *[(key ^ np.uint64(2**63)).view(np.int64) for key in keys]
 
 
-def _rank_range(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rank one sorted range, and add two rows without a position that name its outermost keys."""
+def _packed(suffixes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row for each bucket of documents, with their suffixes as bytes."""
+    bucket = (suffixes["doc"] ^ suffixes["version"]) % buckets
+    order = np.argsort(bucket)
+    firsts = np.flatnonzero(changes(bucket[order]))
+    parts = zip(bucket[order[firsts]], np.split(suffixes.take(order), firsts[1:]))
+    rows = [{"bucket": number, "suffixes": part.tobytes()} for number, part in parts]
+    return pa.RecordBatch.from_pylist(rows, _RANKED)
+
+
+def _rank_range(
+    keys: Sequence[str], buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Rank one sorted range, and add two rows that name its outermost keys as ``edge``."""
     rank = TaskContext.get().partitionId() * _RANKS_PER_TASK
-    before = None
+    before, has_ties = None, False
     for batch in batches:
         # The row before the batch shows whether its first group carries on.
         rows = batch if before is None else pa.concat_batches([before, batch])
         opens = changes(*rows.select(keys).columns)[-len(batch) :]
-        moved = changes(*rows.select(POSITION).columns)[-len(batch) :]
+        later = changes(*rows.select(POSITION).columns)[-len(batch) :] & ~opens
         ranks = rank + np.cumsum(opens)
-        no_edges = pa.nulls(len(batch), pa.list_(pa.int64()))
-        ranked = pa.record_batch(
-            [*batch.select(POSITION).columns, ranks, moved & ~opens, no_edges],
-            names=[*POSITION, "rank", "later", "edge"],
-        )
+        suffixes = np.rec.fromarrays([*batch.select(POSITION).columns, ranks, later], _SUFFIX)
         # The outermost rows stay even if they look unique, since they may tie across the edge.
         is_unique = opens & np.append(opens[1:], False)
         is_unique[0] = False
-        yield ranked.filter(~is_unique)
+        yield _packed(np.asarray(suffixes).compress(~is_unique), buckets)
         if before is None:
             lowest = {"rank": ranks[0], "edge": [batch[key][0].as_py() for key in keys]}
-        before, rank = batch[-1:], ranks[-1]
+        before, rank, has_ties = batch[-1:], ranks[-1], has_ties or bool(later.any())
     if before is not None:
         highest = {"rank": rank, "edge": [before[key][0].as_py() for key in keys]}
-        yield pa.RecordBatch.from_pylist([lowest, highest], ranked.schema)
-
-
-def _sort_and_rank(suffixes: DataFrame) -> DataFrame:
-    keys = suffixes.drop(*POSITION).columns
-    in_order = suffixes.orderBy(*keys, *POSITION)
-    return settle(in_order.mapInArrow(partial(_rank_range, keys), _RANKED), "suffix_ranks")
-
+        yield pa.RecordBatch.from_pylist([lowest, {**highest, "has_ties": has_ties}], _RANKED)
 
-def _joined_up(ranked: DataFrame) -> DataFrame:
-    """Give a key that spans several ranges the rank that it has in the first of them."""
-    lowest = F.min("rank").over(Window.partitionBy("edge")).alias("lowest")
-    edges = ranked.where(F.isnotnull("edge")).select("rank", lowest)
-    # There is at most one such row per shuffle partition.
-    carried_on = F.broadcast(edges.where("lowest < rank").distinct())
-    suffixes = ranked.where(F.isnotnull("start")).join(carried_on, "rank", "left")
-    later = F.col("later") | F.isnotnull("lowest")
-    rank = F.coalesce("lowest", "rank")
-    return suffixes.select(*POSITION, rank.alias("rank"), later.alias("later"))
 
-
-def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting = []
-    for batch in batches:
-        if last := np.flatnonzero(changes(*batch.select(KEY).columns))[-1]:
-            yield pa.concat_batches([*waiting, batch[:last]])
-            waiting = []
-        waiting.append(batch[last:])
-    if waiting:
-        yield pa.concat_batches(waiting)
+def _unpacked(carried_on: np.ndarray, rows: pa.Table) -> dict[str, np.ndarray]:
+    """The rows' suffixes. A key that spans several ranges gets the rank that it has in the first."""
+    records = np.frombuffer(b"".join(rows["suffixes"].to_pylist()), _SUFFIX)
+    suffixes = {name: records[name].copy() for name in _SUFFIX.names}
+    found = np.searchsorted(carried_on[0], suffixes["rank"])
+    is_carried = carried_on[0, found] == suffixes["rank"]
+    suffixes["rank"][is_carried] = carried_on[1, found[is_carried]]
+    suffixes["later"] |= is_carried
+    return suffixes
 
 
-def _paired(ranks: DataFrame, offset: int) -> DataFrame:
+def _paired(offset: int, suffixes: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Each rank with the one ``offset`` bytes ahead. Where that one has left, so does this."""
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_documents(batches):
-            places = np.cumsum(changes(*rows.select(KEY).columns)) << 32 | rows["start"].to_numpy()
-            order = np.argsort(places)
-            places = places[order]
-            ahead = np.searchsorted(places, places + offset, side="right") - 1
-            is_there = places[ahead] == places + offset
-            ranks_ahead = rows["rank"].take(order[ahead[is_there]])
-            yield rows.take(order[is_there]).append_column("ahead", ranks_ahead)
-
-    by_document = ranks.select(*POSITION, "rank").repartition(*KEY).sortWithinPartitions(*KEY)
-    return by_document.mapInArrow(pair, "doc long, version long, start int, rank long, ahead long")
+    ids, versions = (pd.factorize(suffixes[name])[0] for name in KEY)
+    places = pd.factorize(ids << 32 | versions)[0] << 32 | suffixes["start"]
+    order = np.argsort(places)
+    places = places[order]
+    ahead = np.searchsorted(places, places + offset, side="right") - 1
+    is_there = places[ahead] == places + offset
+    pairs = {name: suffixes[name][order[is_there]] for name in (*POSITION, "rank")}
+    return pairs | {"ahead": suffixes["rank"][order[ahead[is_there]]]}
+
+
+class _Round:
+    """Suffixes sorted by all their columns other than the position, ranked and staged."""
+
+    def __init__(self, suffixes: DataFrame, buckets: int) -> None:
+        keys = suffixes.drop(*POSITION).columns
+        rank_range, schema = partial(_rank_range, keys, buckets), from_arrow_schema(_RANKED)
+        ranked = suffixes.orderBy(*keys, *POSITION).mapInArrow(rank_range, schema)
+        self.stored = settle(ranked, "suffix_ranks")
+
+        # There are two edges per shuffle partition.
+        edges = self.stored.where(F.isnotnull("edge")).select("rank", "edge", "has_ties").collect()
+        lowest, carried_on = {}, {}
+        for rank, edge in sorted((row.rank, tuple(row.edge)) for row in edges):
+            if lowest.setdefault(edge, rank) < rank:
+                carried_on[rank] = lowest[edge]
+        self._carried_on = np.array([*carried_on.items(), (2**63 - 1, 0)]).T.copy()
+        self.has_ties = bool(carried_on) or any(row.has_ties for row in edges)
+
+    def by_documents(self, function: Callable[[dict], dict], returns: str) -> DataFrame:
+        """What ``function`` makes of the ranked suffixes of one bucket of documents at a time."""
+        unpack = partial(_unpacked, self._carried_on)
+        buckets = self.stored.where(F.isnotnull("bucket")).select("bucket", "suffixes")
+        return buckets.groupBy("bucket").applyInArrow(
+            lambda rows: pa.table(function(unpack(rows))), f"{_POSITION}, rank long, {returns}"
+        )
 
 
 def rank_suffixes(texts: DataFrame, length: int, seed_bytes: int = 32) -> DataFrame:
@@ -162,12 +187,16 @@ def rank_suffixes(texts: DataFrame, length: int, seed_bytes: int = 32) -> DataFr
         lengths.insert(0, (lengths[0] + 1) // 2)
     offsets = [longer - shorter for shorter, longer in pairwise(lengths)]
 
+    spans = texts.select(F.inline(F.arrays_zip("starts", "stops")))
+    wanted = spans.agg(F.sum(F.col("stops") - F.col("starts"))).first()[0] or 0
+    buckets = wanted * 2 ** len(offsets) // _SUFFIXES_PER_BUCKET + 1
+
     columns = ", ".join(f"from_{at} long" for at in range(0, lengths[0], 8))
-    stored = _sort_and_rank(expand_spans(texts, partial(_seeds, lengths[0], offsets), columns))
+    ranks = _Round(expand_spans(texts, partial(_seeds, lengths[0], offsets), columns), buckets)
     for offset in offsets:
-        ranks = _joined_up(stored)
-        if ranks.where("later").isEmpty():
+        if not ranks.has_ties:
             break
-        shorter, stored = stored, _sort_and_rank(_paired(ranks, offset))
-        release(shorter)
-    return _joined_up(stored)
+        pairs = ranks.by_documents(partial(_paired, offset), "ahead long")
+        shorter, ranks = ranks, _Round(pairs, buckets)
+        release(shorter.stored)
+    return ranks.by_documents(dict, "later boolean")
