@@ -164,7 +164,8 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
 def decode_ids(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.Array:
     """The bytes of each list of ids; null if the list is null or has an id that is no token's."""
     flat = ids.flatten().fill_null(-1).to_numpy()
-    tokens = vocabulary.tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(vocabulary.tokens))))
+    is_unknown = (flat < 0) | (flat >= len(vocabulary.tokens))
+    tokens = vocabulary.tokens.take(pa.array(flat, mask=is_unknown))
     offsets = np.append(0, np.cumsum(ids.value_lengths().fill_null(0)))
     return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 

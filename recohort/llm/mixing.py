@@ -105,7 +105,9 @@ def _share_out(siblings: DataFrame, parent: Sequence[str], level: str) -> DataFr
     family = Window.partitionBy(*parent)
     before = family.orderBy(F.col("capacity") / F.col("weight"), level)
     before = before.rowsBetween(Window.unboundedPreceding, -1)
-    taken, used = (F.coalesce(F.sum(name).over(before), F.lit(0)) for name in ("capacity", "weight"))
+    taken, used = (
+        F.coalesce(F.sum(name).over(before), F.lit(0)) for name in ("capacity", "weight")
+    )
     rate = (F.col("budget") - taken) / F.greatest(F.sum("weight").over(family) - used, "weight")
     exact = F.least("capacity", F.max("rate").over(family) * F.col("weight"))
     shares = siblings.withColumn("rate", rate).withColumn("exact", exact)
@@ -148,7 +150,7 @@ def leaf_budgets(docs: DataFrame, recipe: Recipe, tokens: Column | None = None)
 
 
 def _crossing(rows: DataFrame, position: str) -> DataFrame:
-    """Per leaf, the position at which its tokens reach ``rest``, and what is left to reach there."""
+    """Per leaf, the position at which its tokens reach ``rest``, and the rest left there."""
     totals = rows.groupBy(*LEAF, position, "rest").agg(F.sum("tokens").alias("tokens"))
     through = F.sum("tokens").over(Window.partitionBy(*LEAF).orderBy(position))
     left = totals.withColumn("rest", F.col("rest") - through + F.col("tokens"))

@@ -123,7 +123,7 @@ def _rank_range(
 
 
 def _unpacked(carried_on: np.ndarray, rows: pa.Table) -> dict[str, np.ndarray]:
-    """The rows' suffixes. A key that spans several ranges gets the rank that it has in the first."""
+    """The rows' suffixes. A key that spans several ranges gets its rank in the first."""
     records = np.frombuffer(b"".join(rows["suffixes"].to_pylist()), _SUFFIX)
     suffixes = {name: records[name].copy() for name in _SUFFIX.names}
     found = np.searchsorted(carried_on[0], suffixes["rank"])

@@ -72,7 +72,7 @@ def _markup(tag: str, names: str) -> list[bool]:
 
 
 def _headline(forest: Forest, chars: np.ndarray, in_title: np.ndarray, bonus) -> np.ndarray:
-    """Each page's likeliest headline among the texts with ``chars``: a high heading or its title."""
+    """Each page's likeliest headline among texts with ``chars``: a heading or its title."""
     height = forest.each(lambda node: {"h1": 4, "h2": 1}.get(node.tag, 0))[forest.parent]
     merit = (chars > 0) * (height + 4 * in_title)
     return forest.best_of_page((merit > 0) * (merit + bonus + (chars > _SHORT_BLOCK / 2)))

@@ -81,7 +81,8 @@ class _Site:
     def box(self, kind: str | None, *parts: str) -> str:
         tag = _SEMANTIC_TAGS.get(kind, "div") if self.chance(self.semantic) else "div"
         names = self.maybe(0.7, self.word)
-        if kind and self.chance(self.named if kind in _SEMANTIC_TAGS else self.named + self.semantic):
+        named = self.named if kind in _SEMANTIC_TAGS else self.named + self.semantic
+        if kind and self.chance(named):
             names += " " + self.random.choice(HINTS[kind].split())
         inner = _tag("div", *parts) if self.chance(0.12) else "".join(parts)
         return _tag(f'{tag} class="{names}"', inner)
@@ -111,7 +112,8 @@ class _Site:
         return self.box("byline", self.words(1, 3), " ", self.maybe(0.6, self.link))
 
     def hidden(self) -> str:
-        return _tag(self.random.choice(["div hidden", 'p style="display:none"']), self.sentences(40))
+        tag = self.random.choice(["div hidden", 'p style="display:none"'])
+        return _tag(tag, self.sentences(40))
 
     def sidebar(self) -> str:
         def teaser() -> str:
@@ -121,7 +123,8 @@ class _Site:
         return self.box("sidebar", self.maybe(0.7, self.label), self.maybe(0.55, *parts))
 
     def comments(self) -> str:
-        item, most = self.random.choice(["div", "div", "li", "article"]), self.random.randint(9, 150)
+        item = self.random.choice(["div", "div", "li", "article"])
+        most = self.random.randint(9, 150)
         name = "comment" if self.chance(self.named) else self.word()
         signature = self.random.choice(["div", "p", "b", "span", 'a href="/"'])
 
@@ -134,7 +137,8 @@ class _Site:
         return self.box("comments", self.maybe(0.7, self.label), thread, self.maybe(0.3, self.form))
 
     def footer(self) -> str:
-        rights = _tag(self.random.choice(["p", "span"]), "© " * self.chance(0.7), self.sentences(25))
+        tag = self.random.choice(["p", "span"])
+        rights = _tag(tag, "© " * self.chance(0.7), self.sentences(25))
         return self.box("footer", self.maybe(0.4, self.links, lambda: self.line(60)), rights)
 
     def block(self, tag: str, text: str) -> str:
@@ -214,7 +218,8 @@ class _Site:
             columns = [_tag("table", _tag("tr", *[_tag("td", column) for column in columns]))]
         elif self.chance(0.4):
             columns = [self.box(self.random.choice([None, "main", "main", "byline"]), *columns)]
-        page = self.maybe(0.7, self.masthead, self.menu) + self.maybe(busy, self.notice, self.advert)
+        page = self.maybe(0.7, self.masthead, self.menu)
+        page += self.maybe(busy, self.notice, self.advert)
         page += "".join(columns) + self.maybe(0.9, self.footer) + self.maybe(busy / 2, self.notice)
         return _tag(self.random.choice(["span"] * 6 + ["div"] * 3 + ["form"]), page)
 

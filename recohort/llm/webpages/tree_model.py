@@ -64,7 +64,7 @@ def content_marginals(weights: np.ndarray, trees: Trees) -> np.ndarray:
 
 
 def gradient(weights: np.ndarray, trees: Trees, states: np.ndarray) -> np.ndarray:
-    """The gradient of the negative log likelihood of the states: expected less observed features."""
+    """The gradient of the negative log likelihood: expected less observed features."""
     surplus = edge_marginals(log_potentials(weights, trees), trees)
     surplus[np.arange(len(states)), np.append(states, AROUND)[trees.parent], states] -= 1
     surplus = surplus.reshape(len(states), -1)
