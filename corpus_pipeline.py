@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each hands over as Parquet in the shared folder."""
+    """Apply the stages to the folder's documents, handing over as Parquet in the shared folder."""
     docs, stored = read_table(spark, sf_dir, "documents"), []
     for name, apply in STAGES:
         docs = settle(apply(spark, docs, sf_dir), name)
