@@ -56,10 +56,13 @@ def backfill(
 ) -> None:
     """Load every slice of these apps and days. Fails on an app that the registry lacks.
 
-    ``projects`` is a folder with one snapshot table per project, to read instead of the stacked one.
+    ``projects`` is a folder with one snapshot table per project, to use for the stacked one.
     """
     resolve_apps(data.registry, apps)
-    snapshots = read_project_snapshots(projects, data.registry, apps) if projects else data.snapshots
+    if projects:
+        snapshots = read_project_snapshots(projects, data.registry, apps)
+    else:
+        snapshots = data.snapshots
     rows = reinstalls.normal_reinstalls(data.events, snapshots, apps, days)
     data.inputs.check_opened()
     write_slices(rows, table, planned_slices(data.spark, apps, days), mode)

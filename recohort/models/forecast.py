@@ -14,7 +14,7 @@ from recohort.sources.scratch import stage
 
 # A day counts half as much as one that is this many days more recent.
 _HALF_LIFE = 60
-# The slope is drawn toward 0 as much as eight flat weeks would draw it, which tames short histories.
+# Eight notional flat weeks draw the slope toward 0, which tames short histories.
 _SLOPE_PRIOR = 56**3 / 12
 # Each weekday starts with this many notional users, which keeps a quiet app's factors near 1.
 _WEEKDAY_PRIOR = 20

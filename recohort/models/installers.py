@@ -39,8 +39,8 @@ def predict_install_ltv(
     """Each installer's 365-day revenue, predicted from their first 30 days.
 
     The revenue of those days is known, so a linear model predicts only the rest of the year, from
-    how much and on how many days the user paid early and late in the month. A user's error grows with
-    their spend and is weighted down accordingly, so a reseller has no more say than any other payer.
+    how much and on how many days the user paid early and late in the month. Errors grow with spend
+    and are weighted down accordingly, so a reseller has no more say than any other payer.
     Without any install to learn from, the rest of the year is taken to bring as much as the month.
     """
     signals = {
@@ -68,7 +68,8 @@ def predict_install_ltv(
 
     estimator = LinearRegression(weightCol="precision", regParam=0.1)
     model = store.model(estimator, LinearRegressionModel, examples.where(in_split("train")))
-    scored = model.transform(examples) if model else examples.withColumn("prediction", F.col("month"))
+    prior = F.col("month")
+    scored = model.transform(examples) if model else examples.withColumn("prediction", prior)
     return scored.select(
         "app_short",
         "user_id",

@@ -26,7 +26,8 @@ class SliceFilter:
 
     def __init__(self, slices: DataFrame, apps: Sequence[str]) -> None:
         listed = F.col("app_short").isin(list(apps))
-        lists = slices.groupBy(F.when(listed, F.col("app_short"))).agg(F.collect_set("install_date"))
+        by_app = slices.groupBy(F.when(listed, F.col("app_short")))
+        lists = by_app.agg(F.collect_set("install_date"))
         self._days = [
             (~listed if app is None else F.col("app_short") == app, days)
             for app, days in lists.collect()
@@ -40,8 +41,10 @@ class SliceFilter:
         return rows.where(self._test("month", lambda day: f"DATE '{day.replace(day=1)}'"))
 
     def snapshots(self, rows: DataFrame) -> DataFrame:
-        epoch = date(1970, 1, 1)
-        return rows.where(self._test("hour", lambda day: f"{(day - epoch).days * SECONDS_PER_DAY}L"))
+        def hour(day: date) -> str:
+            return f"{(day - date(1970, 1, 1)).days * SECONDS_PER_DAY}L"
+
+        return rows.where(self._test("hour", hour))
 
     def _test(self, column: str, literal: Callable[[date], str]) -> Column:
         tests = [

@@ -41,7 +41,7 @@ def temporary_name(spark: SparkSession, prefix: str) -> Iterator[str]:
 
 
 def point_view(spark: SparkSession, name: str, schema: StructType, folders: Sequence[str]) -> None:
-    """Make ``name`` a view of the Parquet files in the folders. An existing view switches at once."""
+    """Make ``name`` a view of the Parquet files in the folders. It switches in one step."""
 
     def quoted(text: str) -> str:
         return "`" + text.replace("`", "``") + "`"

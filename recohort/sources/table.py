@@ -278,7 +278,7 @@ class Table:
         version = replace(changed, number=changed.number + 1, notes=changed.notes | self._naming)
         name, layout = version.notes.get("name"), version.layout
         if name and (layout.key or layout.partition and not layout.derived_from):
-            raise ValueError("A table with a name needs files that hold whole and current rows only")
+            raise ValueError("A named table needs files that hold only whole and current rows")
         self._files.create_text(self._version_path(version.number), version.to_json())
         if name:
             folders = [self._files.qualified(f"{self.path}/{each}") for each in version.folders]

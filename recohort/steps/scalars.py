@@ -78,7 +78,8 @@ def day_to_epoch(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 
 def first_non_null(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each purchase with the amount that it adds to a total, which is 0 if it has none."""
-    return Dataset(spark, folder, settings).raw_purchases.withColumn("amount", or_zero("revenue_usd"))
+    data = Dataset(spark, folder, settings)
+    return data.raw_purchases.withColumn("amount", or_zero("revenue_usd"))
 
 
 def inactivity_bucket(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
