@@ -19,12 +19,15 @@ from recohort.llm.mixing import Recipe, mix_sources
 from recohort.llm.near_copies import find_near_copies
 from recohort.llm.repeated_bytes import remove_repeated_bytes
 from recohort.llm.repeated_words import remove_repeated_words
-from recohort.llm.texts import WORD, text_bytes
+from recohort.llm.texts import text_bytes
 from recohort.llm.webpages.extraction import extract_main_text, train_extractor
 from recohort.llm.webpages.layouts import starter_pages
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
+# Any run of ASCII white space other than a single space.
+_ODD_SPACING = r"\s(?:\s+|(?<! ))"
+
 # Four fifths of the corpus in size, with curated domains and smaller languages read up to twice.
 TRAINING_MIX = Recipe(
     domains={
@@ -72,7 +75,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_word_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many words every document loses to repeated passages, and a digest of the rest."""
     cut = remove_repeated_words(read_table(spark, folder, "documents"), window_words=35)
-    kept = F.array_join(F.regexp_extract_all("text", F.lit(WORD), 0), " ")
+    kept = F.trim(F.regexp_replace("text", _ODD_SPACING, " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 

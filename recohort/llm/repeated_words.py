@@ -12,25 +12,18 @@ their document. A passage in a third of the corpus is thus one row per task in e
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from itertools import compress
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from recohort.llm.tasks import expand_rows, per_row, settle
-from recohort.llm.texts import (
-    KEY,
-    MULTIPLIERS,
-    SPANS,
-    covered,
-    hash_each,
-    keyed,
-    runs,
-    window_hashes,
-)
+from recohort.llm.tasks import settle, slices
+from recohort.llm.texts import KEY, MULTIPLIERS, SPANS, fold_windows, keyed, runs, window_hashes
+from recohort.llm.words import Words
 
 # Perfect difference sets by period: every non-zero difference arises in exactly one way.
 DIFFERENCE_COVERS = {
@@ -46,55 +39,68 @@ DIFFERENCE_COVERS = {
 # A longer period takes fewer anchors, but leaves them shorter and likelier to meet by chance.
 _LEAST_ANCHOR_SHARE = 0.4
 
-_WORD_AND_SPACE = re.compile(rb"\S+\s*")
+# Texts are worked on in slices of this size, whose arrays stay in the processor's cache.
+_SLICE_BYTES = 250_000
 
 
 class _Cover:
-    """The steps that look at one document, for windows of the given number of words."""
+    """The steps that look at a slice of documents, for windows of the given number of words."""
 
     def __init__(self, window: int) -> None:
         longest = window + 1 - _LEAST_ANCHOR_SHARE * window
         self.window = window
         self.period = max(period for period in DIFFERENCE_COVERS if period <= longest)
         self.anchor = window - self.period + 1
-        self.residues = np.array(DIFFERENCE_COVERS[self.period])
-
-    def _anchor_starts(self, words: int) -> np.ndarray:
-        limit = words - self.anchor + 1 if words >= self.window else 0
-        starts = (np.arange(0, limit, self.period)[:, None] + self.residues).ravel()
-        return starts[starts < limit]
-
-    def _candidates(self, words: int, lone_anchors: np.ndarray) -> np.ndarray:
-        """Which windows hold an anchor that occurs elsewhere."""
-        shared = np.zeros(words, bool)
-        shared[self._anchor_starts(words)] = True
-        shared[lone_anchors] = False
-        stops, windows = np.flatnonzero(shared) + 1, max(words - self.window + 1, 0)
-        return covered(np.maximum(stops - self.period, 0), np.minimum(stops, windows), windows)
-
-    def anchors(self, text: bytes) -> Iterator[tuple]:
-        hashes = hash_each(text.split())
-        starts = self._anchor_starts(len(hashes))
-        yield starts, window_hashes(hashes, self.anchor)[starts]
-
-    def extensions(self, text: bytes, lone_anchors: np.ndarray) -> Iterator[tuple]:
-        words = text.split()
-        starts = np.flatnonzero(self._candidates(len(words), lone_anchors))
-        if len(starts):
-            hashes = hash_each(words)
-            high, low = (window_hashes(hashes, self.window, each)[starts] for each in MULTIPLIERS)
-            yield starts, high, low >> 32
-
-    def cut(self, text: bytes, lone_anchors: np.ndarray, lone_windows: np.ndarray) -> tuple:
-        words = len(text.split())
-        repeated = self._candidates(words, lone_anchors)
-        repeated[lone_windows] = False
-        starts = np.flatnonzero(repeated)
-        if not len(starts):
-            return text, words, 0, []
-        removed = covered(starts, starts + self.window, words)
-        kept = compress(_WORD_AND_SPACE.findall(text), (~removed).tolist())
-        return b"".join(kept), words, int(removed.sum()), runs(removed)
+        self.in_cover = np.isin(np.arange(self.period), DIFFERENCE_COVERS[self.period])
+
+    def _anchored(self, words: Words) -> np.ndarray:
+        """Which words start an anchor. A text that is shorter than a window has none."""
+        fits = (words.left >= self.anchor) & (words.position + words.left >= self.window)
+        return fits & self.in_cover[words.position % self.period]
+
+    def _candidates(self, words: Words, lone_anchors: pa.ListArray) -> np.ndarray:
+        """Which words start a window that holds an anchor which occurs elsewhere."""
+        shared = self._anchored(words) & ~words.listed(lone_anchors)
+        in_reach = fold_windows(np.pad(shared, (0, self.period - 1)), self.period, np.logical_or)
+        return in_reach & (words.left >= self.window)
+
+    def anchors(self, rows: pa.RecordBatch, words: Words) -> list:
+        starts = np.flatnonzero(self._anchored(words))
+        return [*_places(rows, words, starts), window_hashes(words.hashes(), self.anchor)[starts]]
+
+    def extensions(self, rows: pa.RecordBatch, words: Words) -> list:
+        starts = np.flatnonzero(self._candidates(words, rows["lone_anchors"]))
+        hashes = words.hashes()
+        high, low = (window_hashes(hashes, self.window, each)[starts] for each in MULTIPLIERS)
+        return [*_places(rows, words, starts), high, low >> 32]
+
+    def cut(self, rows: pa.RecordBatch, words: Words) -> list:
+        repeated = self._candidates(words, rows["lone_anchors"])
+        repeated &= ~words.listed(rows["lone_windows"])
+        removed = fold_windows(np.pad(repeated, (self.window - 1, 0)), self.window, np.logical_or)
+        n_removed = np.bincount(words.owner[removed], minlength=len(rows))
+        texts, spans = list(words.texts), [[]] * len(rows)
+        for text in np.flatnonzero(n_removed).tolist():
+            own = removed[words.of_text(text)]
+            texts[text], spans[text] = words.joined(text, ~own), runs(own)
+        return [rows["doc_id"], texts, words.counts, n_removed, spans]
+
+
+def _places(rows: pa.RecordBatch, words: Words, starts: np.ndarray) -> list:
+    """The ``KEY`` of the given words' documents, and their positions there."""
+    return [*rows.select(KEY).take(words.owner[starts]).columns, words.position[starts]]
+
+
+def _by_slices(texts: DataFrame, step: Callable, keep: list[str], returns: str) -> DataFrame:
+    """The ``keep`` columns and those in ``returns``, as a step makes them from rows and words."""
+    schema = StructType([*texts.select(*keep).schema, *StructType.fromDDL(returns)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[at] for batch in batches for at in slices(batch["text"], _SLICE_BYTES)):
+            yield pa.record_batch(step(rows, Words(rows["text"])), schema=arrow_schema)
+
+    return texts.mapInArrow(on_batches, schema)
 
 
 def _seen_once(hashed: DataFrame, name: str) -> DataFrame:
@@ -123,14 +129,12 @@ def remove_repeated_words(docs: DataFrame, window_words: int = 35) -> DataFrame:
         raise ValueError("A window needs at least one word")
     cover, texts = _Cover(window_words), keyed(docs)
 
-    anchors = expand_rows(texts, cover.anchors, "start int, hash long", ["text"], KEY)
+    anchors = _by_slices(texts, cover.anchors, KEY, "start int, hash long")
     texts = texts.join(_seen_once(anchors, "lone_anchors"), KEY, "left")
 
-    inputs = ["text", "lone_anchors"]
-    windows = expand_rows(texts, cover.extensions, "start int, high long, low int", inputs, KEY)
+    windows = _by_slices(texts, cover.extensions, KEY, "start int, high long, low int")
     texts = texts.join(_seen_once(windows, "lone_windows"), KEY, "left")
 
     fields = f"text binary, n_words long, n_removed long, removed {SPANS}"
-    cut = per_row(cover.cut, fields, *inputs, "lone_windows")
-    result = texts.select("doc_id", cut.alias("cut")).select("doc_id", "cut.*")
+    result = _by_slices(texts, cover.cut, ["doc_id"], fields)
     return result.withColumn("text", F.col("text").cast("string"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from itertools import pairwise, starmap
 
 import numpy as np
@@ -10,13 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from recohort.sources.scratch import stage
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BATCH_ROWS = 100_000
 
 
 def settle(rows: DataFrame, name: str) -> DataFrame:
@@ -61,41 +60,6 @@ def per_row(function: Callable, returns: str, *inputs: Column | str) -> Column:
     return per_batch(lambda *columns: list(map(function, *map(_values, columns))), returns, *inputs)
 
 
-def expand_rows(
-    rows: DataFrame,
-    function: Callable[..., Iterable[Sequence[np.ndarray]]],
-    returns: str,
-    inputs: Sequence[str],
-    keep: Sequence[str],
-) -> DataFrame:
-    """Turn each row into many, which have its ``keep`` columns and the columns in ``returns``.
-
-    ``function`` takes a row's inputs as in ``per_row``, and yields blocks of one array per column.
-    """
-    schema = StructType([*rows.select(*keep).schema, *StructType.fromDDL(returns)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def assemble(batch: pa.RecordBatch, blocks: list[tuple]) -> pa.RecordBatch:
-        origins, *columns = zip(*blocks)
-        kept = batch.select(keep).take(np.repeat(origins, [len(part) for part in columns[0]]))
-        return pa.record_batch([*kept.columns, *map(np.concatenate, columns)], schema=arrow_schema)
-
-    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks, waiting = [], 0
-            for origin, values in enumerate(zip(*[_values(batch[name]) for name in inputs])):
-                for block in function(*values):
-                    blocks.append((origin, *block))
-                    waiting += len(block[0])
-                    if waiting >= _BATCH_ROWS:
-                        yield assemble(batch, blocks)
-                        blocks, waiting = [], 0
-            if waiting:
-                yield assemble(batch, blocks)
-
-    return rows.select(*keep, *inputs).mapInArrow(on_batches, schema)
-
-
 def slices(texts: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive runs of whole texts, each of about ``size`` bytes."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
