@@ -67,9 +67,14 @@ def just_after(time: Column | str) -> Column:
     return _column(time) + F.expr("INTERVAL 1 MICROSECOND")
 
 
+def second_number(time: Column | str) -> Column:
+    """Whole seconds since the epoch."""
+    return F.floor(seconds_between(_epoch(), time))
+
+
 def hour_number(time: Column | str) -> Column:
     """Hours since the epoch."""
-    return F.floor(seconds_between(_epoch(), time) / 3600)
+    return F.floor(second_number(time) / 3600)
 
 
 def run_time(run_date: date | None = None) -> Column:

@@ -2,6 +2,7 @@
 
 A window puts all rows of a key into one task. Here that is done for ordinary keys only. A hot key
 is cut into hours that are scanned in parallel, and just one summary row per hour meets in one task.
+``with_next`` cuts the hours into seconds too, and ``running`` first reduces rows that tie to one.
 
 Every operator takes the ``hot`` keys as an argument, so that the caller can find them in whatever
 is cheapest to count. With hot keys, the input is read more than once.
@@ -15,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recohort.functions.times import hour_number
+from recohort.functions.times import hour_number, second_number
 from recohort.operators.groups import nulls_last
 from recohort.operators.joins import known, never_broadcast, splittable_join, stack
 from recohort.operators.skew import HotKeys
@@ -50,20 +51,27 @@ def with_next(
         window = Window.partitionBy(*keys).orderBy(*in_order)
         return part.withColumns({name: F.lead(old).over(window) for name, old in values.items()})
 
-    def by_hour(part: DataFrame) -> DataFrame:
+    def by_blocks(part: DataFrame) -> DataFrame:
         wanted = F.struct(*[F.col(old).alias(name) for name, old in values.items()])
-        in_hour = Window.partitionBy(*keys, "_hour").orderBy(*in_order)
-        scanned = part.withColumn("_hour", hour_number(order[0])).withColumns(
-            {"_next": F.lead(wanted).over(in_hour), "_head": F.first(wanted).over(in_hour)}
+        in_second = Window.partitionBy(*keys, "_second").orderBy(*in_order)
+        blocks = {"_second": second_number(order[0]), "_hour": hour_number(order[0])}
+        linked = part.withColumns(blocks).withColumns(
+            {"_next": F.lead(wanted).over(in_second), "_head": F.first(wanted).over(in_second)}
         )
-        # Only each hour's last row moves on to meet the other hours; the rest stay spread out.
+        # Only each second's last row moves on to meet the rest of its hour, and only each hour's
+        # last row to meet the other hours. All other rows stay spread out.
         is_last = F.isnull("_next")
-        last_rows = Window.partitionBy(*keys, is_last, F.when(~is_last, F.col("_hour")))
-        next_head = F.lead("_head").over(last_rows.orderBy(*nulls_last("_hour")))
-        linked = scanned.withColumn("_next", F.coalesce("_next", next_head))
+        for wider in ["_hour"], []:
+            last_rows = Window.partitionBy(*keys, *wider, "_is_last", "_stays")
+            last_rows = last_rows.orderBy(*nulls_last("_second"))
+            following = F.coalesce("_next", F.lead("_head").over(last_rows))
+            places = {"_is_last": is_last, "_stays": F.when(~is_last, F.col("_second"))}
+            linked = linked.withColumns(places).withColumns(
+                {"_next": following, "_head": F.first("_head").over(last_rows)}
+            )
         return linked.select(*part.columns, "_next.*")
 
-    return hot.route(rows, ordinary=at_once, hot=by_hour)
+    return hot.route(rows, ordinary=at_once, hot=by_blocks)
 
 
 def running(

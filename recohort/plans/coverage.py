@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recohort.functions.times import SECONDS_PER_DAY, each_day
-from recohort.operators.joins import splittable_join
+from recohort.operators.joins import known, splittable_join
 from recohort.settings import DayRange
 from recohort.sources.schemas import SLICE
 from recohort.sources.scratch import stage
@@ -98,12 +98,13 @@ def missing_slices(rows: DataFrame, planned: DataFrame | None = None) -> DataFra
     """The slices without rows.
 
     Without ``planned`` slices, every app that occurs is expected on every day that occurs, so a day
-    that is absent for all apps goes unnoticed. Loaded apps come from the registry, which keeps the
-    lists of them short.
+    that is absent for all apps goes unnoticed. Only days are gathered into lists, so the calendar
+    bounds every row however many apps there are.
     """
     if planned is not None:
         return planned.select(*SLICE).join(slice_presence(rows), list(SLICE), "anti")
-    days = stage(rows.groupBy("install_date").agg(F.collect_set("app_short").alias("apps")), "days")
-    all_apps = days.select(F.explode("apps").alias("app")).agg(F.collect_set("app")).scalar()
-    absent = days.select("install_date", F.array_except(all_apps, "apps").alias("apps"))
-    return absent.select(F.explode("apps").alias("app_short"), "install_date")
+    by_app = rows.groupBy("app_short").agg(F.collect_set("install_date").alias("days"))
+    loaded = stage(by_app, "loaded_days")
+    all_days = loaded.select(F.explode("days").alias("day")).agg(F.collect_set("day")).scalar()
+    absent = loaded.where(known("app_short")).withColumn("days", F.array_except(all_days, "days"))
+    return absent.select("app_short", F.explode("days").alias("install_date"))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recohort.functions.times import day_of, hour_number, run_time
+from recohort.functions.times import day_of, hour_number, run_time, second_number
 from recohort.operators.groups import first_and_last, first_per_group, nulls_last
 from recohort.operators.joins import known, stack
 from recohort.operators.ordered import with_next
@@ -99,15 +99,16 @@ def _deciding_rows(returns: DataFrame, block: Column) -> DataFrame:
 
 
 def _thinned(returns: DataFrame) -> DataFrame:
-    """Reduce hot users' returns, by instant, hour and day, to those that open or end an episode.
+    """Reduce hot users' returns, in ever longer blocks, to those that open or end an episode.
 
     A few rows per day remain, and they give the same timeline as all rows.
     """
     # Among rows of one instant, only the first can open an episode, and the last shows whether any
     # row of that instant follows the one that does.
-    instants = first_and_last(returns, [*USER_DAY, "install_time"], _episode_order())
-    hours = _deciding_rows(instants, hour_number("install_time"))
-    return _deciding_rows(hours, day_of("install_time"))
+    returns = first_and_last(returns, [*USER_DAY, "install_time"], _episode_order())
+    for block in second_number, hour_number, day_of:
+        returns = _deciding_rows(returns, block("install_time"))
+    return returns
 
 
 def return_timeline(

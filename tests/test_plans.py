@@ -14,6 +14,7 @@ from recohort.operators.ordered import SUM, running, with_next
 from recohort.operators.periods import Period, period_join
 from recohort.operators.skew import HotKeys
 from recohort.plans import dataset
+from recohort.plans.coverage import missing_slices
 from recohort.plans.dataset import Dataset
 from recohort.plans.timeline import return_timeline, upstream_returns
 from recohort.settings import DEFAULTS
@@ -63,6 +64,22 @@ def test_ordered_scans_spread_a_hot_key(skewed):
     assert all(largest_share(rows) < 0.1 for rows in scans(HotKeys(F.col("key") == 0)))
 
 
+def test_the_next_row_is_found_without_gathering_a_hot_keys_hour(skewed):
+    within_an_hour = F.expr("TIMESTAMP_NTZ '2022-01-01' + (id div 20) * INTERVAL 1 SECOND")
+    burst, hot = skewed.withColumn("time", within_an_hour), HotKeys(F.col("key") == 0)
+    linked = with_next(burst, ["key"], ["time", "id"], {"next": "id"}, hot)
+    assert largest_share(linked) < 0.1
+    assert linked.where("next = id + 3").count() == 19_999
+
+
+def test_missing_slices_gather_days_and_never_apps(spark):
+    day = F.date_add(F.lit(DEFAULTS.run_date), (F.col("id") % 3).cast("int"))
+    apps = spark.range(30_000).withColumn("app_short", F.col("id").cast("string"))
+    missing = missing_slices(apps.withColumn("install_date", day))
+    assert set(re.findall(r"collect_set\((\w+)", physical_plan(missing))) == {"day"}
+    assert missing.distinct().count() == 60_000
+
+
 def test_a_period_join_spreads_a_hot_keys_rows_of_one_instant(spark, skewed):
     is_hot = F.col("key") == 0
     new_year = F.expr("TIMESTAMP_NTZ '2022-01-01'")
