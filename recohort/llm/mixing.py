@@ -23,8 +23,9 @@ LEAF = ["domain", "lang", "source"]
 OTHER_DOMAIN = "other"
 UNKNOWN = "unknown"
 
-# A leaf's order is cut into ranges by this many leading bits, and only one range is ever sorted.
-_RANGE_BITS = 14
+# A leaf's order is cut into ever narrower ranges by this many leading bits. Each pass brings at
+# most 128 sums of a leaf together, and only the last range's documents are ever sorted.
+_RANGE_BITS = (7, 14)
 
 
 @dataclass(frozen=True)
@@ -176,9 +177,11 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     # Whole epochs need no order. The last one ends at the draw that completes the budget.
     draw = F.xxhash64(F.lit(recipe.seed), "epochs", "identity")
     drawn = splittable_join(placed, plan.where("rest > 0"), LEAF).withColumn("draw", draw)
-    drawn = drawn.withColumn("range", F.shiftright("draw", 64 - _RANGE_BITS))
-    last_range = splittable_join(drawn.drop("rest"), _crossing(drawn, "range"), [*LEAF, "range"])
-    ends = _crossing(last_range, "draw").select(*LEAF, F.col("draw").alias("last_draw"))
+    for bits in _RANGE_BITS:
+        drawn = drawn.withColumn("range", F.shiftright("draw", 64 - bits))
+        last_range = stage(_crossing(drawn, "range"), "last_range")
+        drawn = splittable_join(drawn.drop("rest"), last_range, [*LEAF, "range"])
+    ends = _crossing(drawn, "draw").select(*LEAF, F.col("draw").alias("last_draw"))
     plan = stage(plan.join(ends, LEAF, "left"), "mix_plan")
     release(placed)
 
