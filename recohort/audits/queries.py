@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recohort.audits import feeds, loads, records, report, revenue
 from recohort.functions.money import returns_doubles
 from recohort.plans.dataset import Dataset
+from recohort.plans.spend import LinkedPurchases
 from recohort.session import side_by_side
 from recohort.settings import DEFAULTS, DayRange, Settings
 
@@ -105,5 +106,6 @@ def report_overcount(spark: SparkSession, folder: str, settings: Settings = DEFA
     data, once = Dataset(spark, folder, settings), Dataset(spark, folder, settings)
     once.eligible_returns, players = data.together("eligible_returns", "install_players")
     once.install_players = players.withColumn("weight", F.lit(1))
-    once.credited_links = data.credited_links.withColumn("weight", F.lit(1))
+    links = data.credited_links.withColumn("weight", F.lit(1))
+    once.credited_purchases = LinkedPurchases(links, data.purchases)
     return report.overcount(*side_by_side(spark, lambda: data.report, lambda: once.report))

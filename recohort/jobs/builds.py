@@ -26,6 +26,9 @@ from recohort.sources.table import Layout, Notes, Table
 
 REPORT_LAYOUT = Layout(sort_by=REPORT_GROUP)
 
+# A timeline comes clustered by user, and only has to be sorted.
+TIMELINE_LAYOUT = Layout(sort_by=BY_USER.sort_by)
+
 
 def from_stored(
     data: Dataset,
@@ -53,7 +56,7 @@ def build_lost_reinstalls(data: Dataset, table: Table, notes: Notes | None = Non
 
 
 def build_timeline(data: Dataset, table: Table, notes: Notes | None = None) -> None:
-    _rebuild(data, table, data.timeline.to(TIMELINE), BY_USER, notes)
+    _rebuild(data, table, data.timeline.to(TIMELINE), TIMELINE_LAYOUT, notes)
 
 
 def publish_report(data: Dataset, table: Table, notes: Notes | None = None) -> None:

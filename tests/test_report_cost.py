@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from recohort.jobs.builds import build_timeline
 from recohort.operators import sieve
 from recohort.plans.dataset import Dataset
+from recohort.sources.table import Table
 from tests.support import (
     assert_matches_definition,
     at,
     configured,
     epoch_seconds,
     hot_above,
+    physical_plan,
     returning_users,
     write_inputs,
 )
@@ -64,3 +68,17 @@ def test_a_sieve_loses_no_key_even_when_it_is_full(spark, max_words, most_passed
     with hot_above(spark, 0), mock.patch.object(sieve, "MAX_WORDS", max_words):
         passed = sieve.Sieve(rows.where("id < 1000"), ["key"]).sift(rows)
     assert passed.where("id < 1000").count() == 1_000 and passed.count() <= most_passed
+
+
+def test_the_report_shuffles_the_purchases_once(data):
+    assert_matches_definition(data.report, data.inputs.folder, "cohort_report")
+    data.report.collect()
+    assert shuffle_sizes(data.report).count(USERS * DAYS) == 1
+
+
+def test_the_timeline_is_stored_by_user_without_a_second_shuffle(spark, data, tmp_path):
+    write = DataFrameWriter.parquet
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+        build_timeline(data, Table(spark, str(tmp_path / "timeline")))
+    (keys,) = re.findall(r"Exchange (\S+ \S+)", physical_plan(writes.call_args.args[0]._df))
+    assert re.match(r"hashpartitioning\(user_id#\d+, \d+\)", keys)
