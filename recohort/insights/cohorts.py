@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from recohort.functions.money import as_doubles, or_zero, total
 from recohort.functions.times import days_between, month_start
 from recohort.operators.groups import summarize_users
+from recohort.operators.skew import tasks_for
 from recohort.plans.events import daily_returns
 from recohort.plans.report import (
     counts_as_install,
@@ -20,6 +21,7 @@ from recohort.plans.report import (
     with_first_return,
 )
 from recohort.sources.schemas import MINUS_REVENUE, MINUS_SPANS, PLAYER, USER
+from recohort.sources.scratch import stage
 
 COHORT = ("app_short", "install_month")
 RETURN_HORIZONS = (30, 90, 180, 365)
@@ -55,10 +57,12 @@ def cohort_rollup(ledger: DataFrame) -> DataFrame:
     """Subtotals for every subset of app, year and type, with each user counted once per subtotal.
 
     A user has at most one ledger row per app and day, so the rows are brought together by user once
-    and the eight copies of them are reduced where they are made.
+    and the eight copies of them are reduced where they are made. A task holds all its copies in
+    memory, so the number of tasks grows with the ledger.
     """
     amounts = ("revenue_30", "revenue_all")
-    rows = ledger.repartition("user_id").withColumns(
+    entries = stage(ledger.select(*USER, "install_date", "reinstall_type", *amounts), "ledger")
+    rows = entries.repartition(tasks_for(entries), "user_id").withColumns(
         {
             "install_year": F.year("install_date").cast("long"),
             "installed": counts_as_install(),

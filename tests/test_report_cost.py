@@ -9,6 +9,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from recohort.insights.cohorts import cohort_rollup
 from recohort.jobs.builds import build_timeline
 from recohort.operators import sieve
 from recohort.plans.dataset import Dataset
@@ -82,3 +83,18 @@ def test_the_timeline_is_stored_by_user_without_a_second_shuffle(spark, data, tm
         build_timeline(data, Table(spark, str(tmp_path / "timeline")))
     (keys,) = re.findall(r"Exchange (\S+ \S+)", physical_plan(writes.call_args.args[0]._df))
     assert re.match(r"hashpartitioning\(user_id#\d+, \d+\)", keys)
+
+
+@pytest.mark.parametrize("size", [500_000, 2_000_000])
+def test_a_task_of_the_rollup_gets_no_more_rows_from_a_larger_ledger(spark, size):
+    ledger = spark.range(size).selectExpr(
+        "string(id) AS user_id",
+        "'g0_as' AS app_short",
+        "DATE '2022-01-01' AS install_date",
+        "'install' AS reinstall_type",
+        "1 AS revenue_30",
+        "1 AS revenue_all",
+    )
+    plan = physical_plan(cohort_rollup(ledger))
+    (tasks,) = re.findall(r"hashpartitioning\(user_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert size / int(tasks) <= 50_000
