@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from recohort.audits import feeds, loads, records, report, revenue
 from recohort.functions.money import returns_doubles
 from recohort.plans.dataset import Dataset
-from recohort.plans.spend import LinkedPurchases
 from recohort.session import side_by_side
 from recohort.settings import DEFAULTS, DayRange, Settings
 
@@ -104,8 +103,9 @@ def horizon_maturity(spark: SparkSession, folder: str, settings: Settings = DEFA
 def report_overcount(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The payers and revenue per report group that only repeated links and install records add."""
     data, once = Dataset(spark, folder, settings), Dataset(spark, folder, settings)
-    once.eligible_returns, players = data.together("eligible_returns", "install_players")
+    shared = data.together("eligible_returns", "install_players", "credited_purchases")
+    once.eligible_returns, players, credited = shared
+    once.purchases, once.payers = data.purchases, data.payers
     once.install_players = players.withColumn("weight", F.lit(1))
-    links = data.credited_links.withColumn("weight", F.lit(1))
-    once.credited_purchases = LinkedPurchases(links, data.purchases)
+    once.credited_purchases = credited.counted_once()
     return report.overcount(*side_by_side(spark, lambda: data.report, lambda: once.report))

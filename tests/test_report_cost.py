@@ -9,6 +9,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from recohort.audits.queries import report_overcount
 from recohort.insights.cohorts import cohort_rollup
 from recohort.jobs.builds import build_timeline
 from recohort.operators import sieve
@@ -98,3 +99,9 @@ def test_a_task_of_the_rollup_gets_no_more_rows_from_a_larger_ledger(spark, size
     plan = physical_plan(cohort_rollup(ledger))
     (tasks,) = re.findall(r"hashpartitioning\(user_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
     assert size / int(tasks) <= 50_000
+
+
+def test_the_report_and_its_recount_share_one_shuffle_of_the_purchases(spark, data):
+    extras = report_overcount(spark, data.inputs.folder)
+    assert_matches_definition(extras, data.inputs.folder, "report_overcount")
+    assert shuffle_sizes(extras).count(USERS * DAYS) == 1
