@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from itertools import permutations
+from decimal import Decimal
+from itertools import permutations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from recohort.functions.money import exact
+from recohort.functions.money import EXACT_SUM, exact, sparse_sum
 from recohort.jobs.live_report import LiveReport
 from recohort.plans.dataset import Dataset
 from recohort.streaming.purchases import InstallRevenue
@@ -58,3 +59,13 @@ def test_a_stream_takes_the_payers_away(spark, refunded, tmp_path):
 def test_what_is_no_amount_reads_as_null(spark):
     amounts = frame(spark, [(float(text),) for text in ("nan", "inf", "1e12", "0.1")], "usd double")
     assert rows_of(amounts.select(exact(F.col("usd")))) == [(None,), (None,), (None,), (0.1,)]
+
+
+def test_a_sparse_sum_is_exactly_the_sum(spark):
+    amounts = [None, *map(Decimal, ["0", "-0.000001", "0.99", "-2.99", "999999999999999.999999"])]
+    groups = enumerate(product(amounts, repeat=3))
+    cases = [(key, usd) for key, group in groups for usd in group]
+    rows = frame(spark, cases, f"key long, usd {EXACT_SUM}")
+    sums = rows.groupBy("key").agg(F.sum("usd"), sparse_sum(rows, "usd"))
+    assert sums.dtypes[1][1] == sums.dtypes[2][1]
+    assert all(plain == sparse for _, plain, sparse in sums.collect())

@@ -13,6 +13,7 @@ from recohort.audits.queries import report_overcount
 from recohort.insights.cohorts import cohort_rollup
 from recohort.jobs.builds import build_timeline
 from recohort.operators import sieve
+from recohort.operators.groups import summarize_users
 from recohort.plans.dataset import Dataset
 from recohort.sources.table import Table
 from tests.support import (
@@ -105,3 +106,10 @@ def test_the_report_and_its_recount_share_one_shuffle_of_the_purchases(spark, da
     extras = report_overcount(spark, data.inputs.folder)
     assert_matches_definition(extras, data.inputs.folder, "report_overcount")
     assert shuffle_sizes(extras).count(USERS * DAYS) == 1
+
+
+def test_sums_alone_are_not_grouped_by_user_first(spark):
+    rows = spark.range(1_000, numPartitions=2).selectExpr("id AS user_id", "id % 2 AS kind")
+    sums = summarize_users(rows, ["kind"], sums={"odd_rows": "kind"})
+    assert sorted(sums.collect()) == [(0, 0), (1, 500)]
+    assert shuffle_sizes(sums) == [4]
