@@ -8,11 +8,12 @@ from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from recohort.audits.queries import report_overcount
 from recohort.insights.cohorts import cohort_rollup
 from recohort.jobs.builds import build_timeline
-from recohort.operators import sieve
+from recohort.operators import sieve, skew
 from recohort.operators.groups import summarize_users
 from recohort.plans.dataset import Dataset
 from recohort.sources.table import Table
@@ -113,3 +114,10 @@ def test_sums_alone_are_not_grouped_by_user_first(spark):
     sums = summarize_users(rows, ["kind"], sums={"odd_rows": "kind"})
     assert sorted(sums.collect()) == [(0, 0), (1, 500)]
     assert shuffle_sizes(sums) == [4]
+
+
+def test_the_ledger_reaches_the_report_in_tasks_of_bounded_size(data):
+    with mock.patch.object(skew, "TASK_ROWS", 40):
+        ledger = data.ledger.withColumn("task", F.spark_partition_id())
+    tasks = ledger.toArrow()["task"].to_pandas()
+    assert len(tasks) == 2 * USERS and tasks.value_counts().max() <= 80
